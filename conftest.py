@@ -1,0 +1,3 @@
+"""Make the shared fixtures available to every test folder."""
+
+pytest_plugins = ["tests.support.compare", "tests.support.fixtures"]

@@ -1,15 +1,19 @@
 """Price levels: spikes that could distort a test, and each variant's CPM without them."""
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlift.config import MIN_IMPS
 from reportlift.functions.statistics import MAD_TO_SIGMA, array_median
-from reportlift.operators.skew import join_summary, with_running
-from reportlift.operators.variants import MEASURES, Measure, qualified, variant_totals
+from reportlift.operators.skew import with_running
+from reportlift.operators.variants import MEASURES, Measure, qualified, tag_totals, with_variant
 from reportlift.schema import VARIANT_KEY
 from reportlift.scratch import materialize
 
+MAX_VALUES_PER_TASK = 2_000_000
+
 # Huber's constant, at which the estimate is 95% as efficient as the mean on normally distributed values.
 _HUBER_LIMIT = 1.345
 
@@ -38,40 +42,87 @@ def site_cpm_anomalies(
     )
 
 
-def _once(value):
+def _once(value: Column) -> Column:
     """Evaluate a costly value once per row; Spark would copy a plain expression into each of its uses."""
     return F.explode(F.array(value))
 
 
-def robust_cpm(rows: DataFrame, min_imps: int = MIN_IMPS) -> DataFrame:
+def robust_cpm(
+    rows: DataFrame, min_imps: int = MIN_IMPS, max_values_per_task: int = MAX_VALUES_PER_TASK
+) -> DataFrame:
     """Give each qualified variant's mean, median and Huber location over its positive CPM values.
 
-    All three are exact. Equal values are counted first, and the rest takes running totals over the sorted
-    distinct values, which are spread over many tasks even for one variant.
+    All three are exact. A variant whose values fit one task is solved there. Larger ones are solved by
+    running totals over their sorted distinct values, which are spread over many tasks.
     """
-    positive = {
+    tags = materialize(_priced_tags(rows, min_imps))
+    values = rows.filter("cpm > 0").join(tags, ["report_type", "debug"])
+    is_large = F.col("value_count") > max_values_per_task
+    solved = _solve_in_tasks(values.filter(~is_large))
+    if not tags.filter(is_large).isEmpty():
+        solved = solved.unionByName(_solve_by_sweeps(values.filter(is_large)))
+    return tags.filter("variant = tag").join(solved, "variant").select(
+        *VARIANT_KEY, "value_count", "mean_cpm", "median_cpm", "robust_cpm"
+    )
+
+
+def _priced_tags(rows: DataFrame, min_imps: int) -> DataFrame:
+    """Number the tags of qualified variants, and give each its variant's number, value count and mean."""
+    measures = {
+        "peak_imps": MEASURES["peak_imps"],
         "value_count": Measure("count_if(cpm > 0)"),
         "value_sum": Measure("sum(cpm) FILTER (WHERE cpm > 0)"),
     }
-    totals = qualified(variant_totals(rows, measures={**MEASURES, **positive}), min_imps)
-    variants = materialize(
-        totals.filter("value_count > 0").selectExpr(
-            "monotonically_increasing_id() AS variant", *VARIANT_KEY, "value_count", "value_sum / value_count AS mean_cpm"
-        )
+    of_variant = Window.partitionBy(*VARIANT_KEY)
+    value_count = F.sum("value_count").over(of_variant)
+    tags = with_variant(tag_totals(rows, measures=measures)).repartition(*VARIANT_KEY)
+    numbered = tags.withColumn("tag", F.monotonically_increasing_id()).withColumns(
+        {
+            "variant": F.min("tag").over(of_variant),
+            "peak_imps": F.max("peak_imps").over(of_variant),
+            "value_count": value_count,
+            "mean_cpm": F.try_divide(F.sum("value_sum").over(of_variant), value_count),
+        }
     )
-    counts = variant_totals(rows.filter("cpm > 0"), ["cpm"]).join(variants, list(VARIANT_KEY))
-    values = materialize(counts.selectExpr("variant", "value_count", "cpm AS value", "row_count AS weight"))
-
+    return qualified(numbered, min_imps)
+
+
+def _solve_in_tasks(values: DataFrame) -> DataFrame:
+    def solve(prices: np.ndarray) -> list[float]:
+        median = np.median(prices)
+        offsets = np.sort(prices - median)
+        reach = _HUBER_LIMIT * MAD_TO_SIGMA * np.median(np.abs(offsets))
+        if reach == 0:
+            return [median, median]
+        # The pull is linear between these points, so interpolating it finds its exact root.
+        points = np.union1d(offsets - reach, offsets + reach)
+        behind, not_ahead = np.searchsorted(offsets, [points - reach, points + reach])
+        sums = np.append(0, np.cumsum(offsets))
+        within = sums[not_ahead] - sums[behind] - (not_ahead - behind) * points
+        pull = within + reach * (len(offsets) - not_ahead - behind)
+        turn = np.argmax(pull <= 0)
+        return [median, median + np.interp(0, -pull[turn - 1 : turn + 1], points[turn - 1 : turn + 1])]
+
+    @F.arrow_udf("array<double>")
+    def solutions(variants: pa.Array) -> pa.Array:
+        return pa.array([solve(prices.values.to_numpy()) for prices in variants], pa.list_(pa.float64()))
+
+    variants = values.groupBy("variant").agg(F.collect_list("cpm").alias("prices"))
+    solved = variants.withColumn("solution", solutions("prices"))
+    return solved.selectExpr("variant", "solution[0] AS median_cpm", "solution[1] AS robust_cpm")
+
+
+def _solve_by_sweeps(prices: DataFrame) -> DataFrame:
+    distinct = prices.groupBy("variant", "value_count", F.col("cpm").alias("value"))
+    values = materialize(distinct.agg(F.count("*").alias("weight")))
     medians = materialize(_weighted_median(values))
-    centred = values.join(medians, "variant").selectExpr("variant", "value_count", "value - median AS value", "weight")
-    spreads = _weighted_median(centred.withColumn("value", F.abs("value")))
-    limits = spreads.selectExpr("variant", f"{_HUBER_LIMIT} * {MAD_TO_SIGMA} * median AS reach").filter("reach > 0")
-    shifts = _huber_location(centred.join(materialize(limits), "variant"))
+    centred = values.join(medians, "variant").withColumn("value", F.expr("value - median")).drop("median")
 
-    return (
-        variants.join(medians, "variant")
-        .join(shifts, "variant", "left")
-        .selectExpr(*VARIANT_KEY, "value_count", "mean_cpm", "median AS median_cpm", "median + nvl(location, 0) AS robust_cpm")
+    spreads = _weighted_median(centred.withColumn("value", F.abs("value")))
+    limits = spreads.select("variant", (_HUBER_LIMIT * MAD_TO_SIGMA * F.col("median")).alias("reach"))
+    shifts = _huber_location(centred.join(materialize(limits.filter("reach > 0")), "variant"))
+    return medians.join(shifts, "variant", "left").selectExpr(
+        "variant", "median AS median_cpm", "median + nvl(location, 0) AS robust_cpm"
     )
 
 

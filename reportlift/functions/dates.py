@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 _DAY_SECONDS = 86_400
 _HOUR_SECONDS = 3_600
 
+# The format that a cast reads, which is much faster than parsing by a pattern.
+_CAST_FORMAT = "yyyy-M-d"
+
 # The digits that each supported element of a datetime pattern stands for.
 _PATTERN_DIGITS = {
     "yyyy": "(?!0000)[0-9]{4}",
@@ -21,7 +24,12 @@ _PATTERN_DIGITS = {
 
 def parse_date(text: Column, formats: Sequence[str]) -> Column:
     """Read a real day written in one of the numeric datetime patterns, with nothing around it; else null."""
-    return F.coalesce(*[F.when(text.rlike(_shape(form)), F.try_to_date(text, form)) for form in formats])
+
+    def read(date_format: str) -> Column:
+        day = text.try_cast("date") if date_format == _CAST_FORMAT else F.try_to_date(text, date_format)
+        return F.when(text.rlike(_shape(date_format)), day)
+
+    return F.coalesce(*map(read, formats))
 
 
 def _shape(date_format: str) -> str:
@@ -33,6 +41,12 @@ def _shape(date_format: str) -> str:
     return r"\A" + "".join(_PATTERN_DIGITS.get(element, re.escape(element)) for element in elements) + r"\z"
 
 
+def utc_now() -> datetime:
+    """Return the present time, cut to the milliseconds that ready events carry."""
+    now = datetime.now(UTC)
+    return now.replace(microsecond=now.microsecond // 1000 * 1000)
+
+
 def as_utc(moment: datetime) -> datetime:
     """Return a moment in UTC, taking a time without a zone to be UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -45,12 +59,14 @@ def instant(moment: datetime) -> Column:
 
 def utc_date(timestamp: Column) -> Column:
     """Return the UTC day of an instant."""
-    return F.to_date(_utc_clock(timestamp))
+    return _utc_clock(timestamp).cast("date")
 
 
 def iso_instant(timestamp: Column) -> Column:
     """Write an instant like ``2024-02-01T08:00:00.000Z``."""
-    return F.date_format(_utc_clock(timestamp), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    clock = _utc_clock(timestamp).cast("string")
+    milliseconds = F.pmod(F.unix_millis(timestamp), F.lit(1_000))
+    return F.format_string("%sT%s.%03dZ", clock.substr(1, 10), clock.substr(12, 8), milliseconds)
 
 
 def lookback_cutoff(run_time: Column, days: int) -> Column:

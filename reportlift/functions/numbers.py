@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # What may decorate a number: thousands separators, currency and percent signs, and white space.
 _DECORATION = r"[,$%\x{FEFF}\p{IsWhite_Space}]"
+_USUAL_DECORATION = ",$%\xa0"
 _LEADING_NUMBER = r"\A[+-]?(?:Infinity|(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)"
 
 
@@ -17,8 +18,16 @@ def parse_number(text: Column) -> Column:
 
     Text that starts with no number, and null, give 0. The result is never NaN or negative zero.
     """
-    digits = F.regexp_substr(F.regexp_replace(text, _DECORATION, ""), F.lit(_LEADING_NUMBER))
-    return F.coalesce(digits.cast("double") + 0.0, F.lit(0.0))
+    bare = reduce(F.replace, map(F.lit, _USUAL_DECORATION), text)
+    # Most cells are plain decimals, which a cast reads several times faster than the patterns. It would also
+    # accept words such as NaN and hexadecimal numbers, so it only gets text that starts as a decimal.
+    starts_as_decimal = bare.between("0", "9~") & ~bare.between("0X", "0y")
+    leading = F.regexp_extract(F.regexp_replace(text, _DECORATION, ""), _LEADING_NUMBER, 0)
+    return F.coalesce(
+        F.when(starts_as_decimal, bare.try_cast("double")),
+        F.nullif(leading, F.lit("")).cast("double") + 0.0,
+        F.lit(0.0),
+    )
 
 
 def is_finite(number: Column) -> Column:

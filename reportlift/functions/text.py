@@ -43,4 +43,7 @@ def lower_case(text: Column) -> Column:
 def decode_base64(data: Column) -> Column:
     """Decode standard or URL-safe base64, ignoring ASCII white space; null for any other text."""
     standard = F.replace(F.replace(data, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))
-    return F.when(data.rlike(r"\A[\w+/=\s-]*+\z"), F.try_to_binary(standard, F.lit("base64")))
+    unwrapped = F.when(data.rlike(r"\A[\w+/=-]*+\z"), standard).when(
+        data.rlike(r"\A[\w+/=\s-]*+\z"), F.regexp_replace(standard, r"\s", "")
+    )
+    return F.try_to_binary(unwrapped, F.lit("base64"))

@@ -62,7 +62,7 @@ def compact_tables(dataset: Dataset) -> None:
     def rewrite(table: Table) -> Write:
         row_counts = dict(file_census(table).filter(is_fragmented).select("date", "row_count").collect())
         check = partial(_check_row_counts, table, row_counts)
-        return Write(table.spec, table.read_partitions(row_counts), "replace", check)
+        return Write(table.spec, table.read_partitions(row_counts), "compact", check)
 
     with dataset.job():
         tables = [dataset.table(spec) for spec in REPORTS.values()]

@@ -22,7 +22,7 @@ def site_profiles(rows: DataFrame) -> DataFrame:
     return sites.filter("ctr > 0 AND ecpm > 0")
 
 
-def cluster_sites(rows: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
+def cluster_sites(rows: DataFrame, segments: int = 5, starts: int = 6) -> DataFrame:
     """Add a ``cluster`` to each site's profile, by k-means on the standardised logarithms of its traits.
 
     K-means can settle on a poor solution, so the best of several ``starts`` is kept.
@@ -40,7 +40,10 @@ def cluster_sites(rows: DataFrame, segments: int = 5, starts: int = 4) -> DataFr
     points = sites.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster").fit(points)
+        kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster")
+        model = kmeans.fit(points)
+        # Outliers can use up the usual two seeding steps and leave fewer centres than were asked for.
+        return model if len(model.clusterCenters()) == segments else kmeans.setInitSteps(segments).fit(points)
 
     models = run_concurrently(rows.sparkSession, fit, range(starts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from reportlift.config import MIN_IMPS, STRICT_DATE_FORMATS
 from reportlift.functions.dates import parse_date
 from reportlift.functions.numbers import fits_bigint, is_finite, parse_number
-from reportlift.functions.text import is_filled
 from reportlift.schema import COUNTS, FIELDS, METRICS, REPORT_COLUMNS, TEXTS
 
 ROW_COUNTS = ("total_rows", "inserted_rows", "skipped_rows", "rejected_rows")
@@ -30,14 +29,18 @@ def check_records(records: DataFrame, date_formats: Sequence[str] = STRICT_DATE_
     Empty text becomes null and unreadable numbers 0. ``bad_field`` names the first field at fault, and
     ``raw`` then keeps the record's original cells; both are null for a valid record.
     """
-    typed = parse_numbers(records.withColumn("raw", F.struct(*FIELDS))).withColumns(
-        {"date": parse_date(F.col("date"), date_formats), **{text: F.expr(f"nullif({text}, '')") for text in TEXTS}}
-    )
-    bad_field = F.when(F.col("date").isNull() & is_filled(F.col("raw.date")), "date")
+    kept = records.selectExpr("*", *[f"{field} AS raw_{field}" for field in FIELDS])
+    texts = {text: F.expr(f"nullif({text}, '')") for text in TEXTS}
+    typed = parse_numbers(kept).withColumns({"date": parse_date(F.col("date"), date_formats), **texts})
+
+    bad_field = F.when(F.expr("date IS NULL AND raw_date != ''"), "date")
     for metric in METRICS:
         is_valid = fits_bigint if metric in COUNTS else is_finite
         bad_field = bad_field.when(~is_valid(F.col(metric)), metric)
-    return typed.withColumn("bad_field", bad_field).withColumn("raw", F.expr("nvl2(bad_field, raw, NULL)"))
+    cells = ", ".join(f"raw_{field} AS {field}" for field in FIELDS)
+    return typed.withColumn("bad_field", bad_field).selectExpr(
+        *records.columns, "bad_field", f"if(bad_field IS NULL, NULL, struct({cells})) AS raw"
+    )
 
 
 def tally_tags(checked: DataFrame, min_imps: int = MIN_IMPS) -> DataFrame:

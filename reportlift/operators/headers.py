@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reportlift.config import HEADER_SCAN_LINES
 from reportlift.functions.cells import header_names
 from reportlift.functions.text import any_of, lower_case
+from reportlift.operators.skew import join_summary
 from reportlift.schema import FIELDS
 
 # The words by which a column name suggests each field.
@@ -28,6 +29,8 @@ FIELD_TERMS = {
 # The name that the standard export gives each field.
 STANDARD_NAMES = {**{field: field for field in FIELDS}, "imps": "imps."}
 
+_LAYOUT = ("found", "header")
+
 
 def looks_like_header(scan_lines: int = HEADER_SCAN_LINES) -> Column:
     """True for a line near the top that mentions both the tag and the impressions, even in a title."""
@@ -56,6 +59,12 @@ def locate_headers(lines: DataFrame, scan_lines: int = HEADER_SCAN_LINES) -> Dat
 
 
 def bind_columns(headers: DataFrame) -> DataFrame:
+    """Add the bindings of ``bind_layouts`` to headers, working them out once for all files of a layout."""
+    layouts = bind_layouts(headers.select(*_LAYOUT).distinct())
+    return join_summary(headers, layouts, _LAYOUT)
+
+
+def bind_layouts(headers: DataFrame) -> DataFrame:
     """Add each header's column ``names`` and the ``positions`` of ``FIELDS`` in it, null if unbound.
 
     A field's candidate is the leftmost name with one of its terms, provided the header was ``found``. The
@@ -90,10 +99,10 @@ def resolve_columns(headers: DataFrame) -> DataFrame:
 
 def layout_census(headers: DataFrame) -> DataFrame:
     """Count the files of each header layout, and name the fields that it loses or binds ambiguously."""
-    layouts = headers.groupBy("found", "header").agg(
+    layouts = headers.groupBy(*_LAYOUT).agg(
         F.count("*").alias("file_count"), F.sum("body_lines").alias("body_lines")
     )
-    bound = bind_columns(layouts).withColumn("bindings", F.map_from_arrays(F.lit(list(FIELDS)), "positions"))
+    bound = bind_layouts(layouts).withColumn("bindings", F.map_from_arrays(F.lit(list(FIELDS)), "positions"))
 
     def fields_where(condition: str) -> str:
         return f"sort_array(map_keys(map_filter(bindings, (field, position) -> {condition})))"

@@ -8,13 +8,13 @@ shuffle, so a tag that holds most of the rows costs no more than any other.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlift.config import MIN_IMPS
 from reportlift.functions.tags import names_variant, split_variant_tag
-from reportlift.operators.skew import join_summary
 from reportlift.schema import RATES, VARIANT_KEY
+from reportlift.scratch import materialize
 
 
 class Measure(NamedTuple):
@@ -114,14 +114,16 @@ def qualify_history_variants(rows: DataFrame, min_imps: int = MIN_IMPS) -> DataF
 
 def join_qualified_variants(rows: DataFrame, min_imps: int = MIN_IMPS) -> DataFrame:
     """Keep every row, however small, of the qualified variants, and add its test key and label."""
-    variants = qualify_history_variants(rows, min_imps).select(*VARIANT_KEY).distinct()
-    return join_summary(with_variant(rows), variants, VARIANT_KEY, "left_semi")
+    tags = with_variant(tag_totals(rows))
+    variant_peaks = tags.withColumn("peak_imps", F.max("peak_imps").over(Window.partitionBy(*VARIANT_KEY)))
+    spellings = materialize(qualified(variant_peaks, min_imps).select(*VARIANT_KEY, "debug"))
+    return rows.join(spellings, ["report_type", "debug"]).select(*rows.columns, "test_key", "variant_label")
 
 
 def tag_catalogue(rows: DataFrame) -> DataFrame:
     """List every stored tag with its test key, label and rows, and how many tags spell the same variant."""
     tags = split_tags(tag_totals(drop_untagged(rows)))
-    spellings = tags.groupBy(*VARIANT_KEY).agg(F.count("*").alias("spellings"))
-    return join_summary(tags, spellings, VARIANT_KEY, "left").select(
-        "report_type", "debug", "test_key", "variant_label", "row_count", "spellings"
-    )
+    # Tags that name no variant each get a window of their own instead of all sharing that of the null key.
+    same_variant = Window.partitionBy(*VARIANT_KEY, F.expr("nvl2(test_key, NULL, debug)"))
+    spellings = F.when(F.col("test_key").isNotNull(), F.count("*").over(same_variant)).alias("spellings")
+    return tags.select("report_type", "debug", "test_key", "variant_label", "row_count", spellings)

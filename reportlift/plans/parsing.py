@@ -12,6 +12,7 @@ from reportlift.operators.records import parse_reports
 from reportlift.operators.skew import join_summary
 from reportlift.plans.common import RUN_TIME, read_parsed
 from reportlift.schema import METRICS
+from reportlift.scratch import materialize
 from reportlift.sources.archives import unpack_files
 from reportlift.sources.tables import read_table
 
@@ -62,7 +63,7 @@ def parse_report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_rows(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every valid record as a report row, before the traffic threshold is applied."""
     files, records = read_parsed(spark, data_dir)
-    typed = cleaning.check_records(records).join(files.select("file_id", "report_type"), "file_id")
+    typed = materialize(cleaning.check_records(records)).join(files.select("file_id", "report_type"), "file_id")
     return cleaning.valid_rows(typed.withColumn("ingest_timestamp", instant(run_time)))
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reportlift.folders import FreshFolder, escape_glob
 
+_ROW_GROUP_ROWS = 100_000
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
@@ -46,6 +48,11 @@ def scratch_scope() -> Iterator[None]:
             _cleanup.reset(token)
 
 
+def write_splittable(rows: DataFrame, path: str) -> None:
+    """Write Parquet with small row groups, so that many tasks can read back what one task wrote."""
+    rows.write.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).mode("append").parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of a scratch table.
 
@@ -54,5 +61,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(path)
+    write_splittable(rows, path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -11,6 +11,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Settings that Spark only accepts when a session starts. A load generates more classes than the default cache
+# holds, and recording the Python call site of every expression would slow down building its plans.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Tune a session for these jobs. No result depends on it, and explicit settings are kept."""
@@ -19,8 +26,11 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List a table's date folders with one task per core instead of one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        # Report rows compress so well that a file of a few megabytes is already worth splitting.
+        # Reports compress so well that a megabyte of file or shuffle data is already worth splitting.
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # Cleaning a record generates methods longer than the JVM will compile, unless Spark splits them.
+        "spark.sql.codegen.hugeMethodLimit": "8000",
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
@@ -29,9 +39,9 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "reportlift") -> SparkSession:
-    """Return a tuned session in UTC; the master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return apply_defaults(builder.getOrCreate())
+    """Return the active session or start a tuned one; the master and resources come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+    return apply_defaults(SparkSession.getActiveSession() or builder.getOrCreate())
 
 
 def run_concurrently(

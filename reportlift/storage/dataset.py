@@ -15,6 +15,7 @@ from importlib.resources import files
 from itertools import groupby
 from string import Template
 from typing import Literal, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,10 @@ from reportlift.folders import Folder, FreshFolder, escape_glob
 from reportlift.functions.text import WHITE_SPACE
 from reportlift.operators.experiments import VIEW_NAME
 from reportlift.schema import ddl
-from reportlift.scratch import scratch_scope
+from reportlift.scratch import scratch_scope, write_splittable
 from reportlift.session import apply_defaults, run_concurrently
-from reportlift.sources.tables import union_reports
-from reportlift.storage.specs import BY_NAME, CORE_TABLES, REPORTS, TableSpec
+from reportlift.sources.tables import ANY_FILE_AGE, union_reports
+from reportlift.storage.specs import BY_NAME, CORE_TABLES, OUTBOX, REPORTS, TableSpec
 from reportlift.storage.sql import quote
 from reportlift.storage.table import ORIGIN_COLUMNS, ROWS_PER_FILE, Table
 
@@ -36,14 +37,14 @@ _READY, _DONE = "ready", "done"
 
 @dataclass(frozen=True)
 class Write:
-    """Rows to append to a table, or to replace its partitions with.
+    """Rows to append to a table, or to replace its partitions with; 'compact' replaces with the fewest files.
 
     ``check`` receives the staged copy of the rows, and can call the whole change off by raising.
     """
 
     spec: TableSpec
     rows: DataFrame
-    mode: Literal["append", "replace"] = "append"
+    mode: Literal["append", "replace", "compact"] = "append"
     check: Callable[[DataFrame], None] | None = None
 
 
@@ -76,7 +77,7 @@ class Dataset:
         self._creating = threading.Lock()
 
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {quote(self.location)}")
-        registered = spark.catalog.getDatabase(self.database).locationUri
+        registered = unquote(spark.catalog.getDatabase(self.database).locationUri)
         if Folder(spark, registered).path != self.location:
             raise ValueError(f"Database {self.database} already exists at {registered}")
 
@@ -113,6 +114,11 @@ class Dataset:
         """Return the rows of all three report tables."""
         return union_reports({report_type: self.read(spec) for report_type, spec in REPORTS.items()})
 
+    def follow_outbox(self) -> DataFrame:
+        """Return the ready events as a stream."""
+        reader = self.spark.readStream.schema(ddl(OUTBOX.columns)).options(**ANY_FILE_AGE)
+        return reader.parquet(escape_glob(self.table(OUTBOX).path))
+
     def test_view(self) -> DataFrame:
         """Return the view that ``deploy`` created."""
         return self.spark.table(f"{self.database}.{VIEW_NAME}")
@@ -167,7 +173,7 @@ class Dataset:
     def _stage(self, change: Folder, staged: _Staged, write: Write) -> None:
         origin = {"_change_id": F.lit(change.name), "_row_id": F.monotonically_increasing_id()}
         rows = self.table(write.spec).conform(write.rows).withColumns(origin)
-        rows.write.parquet(f"{change.path}/{staged.folder}")
+        write_splittable(rows, f"{change.path}/{staged.folder}")
         if write.check:
             write.check(self._read_staged(change, staged))
 
@@ -178,8 +184,8 @@ class Dataset:
     def _apply(self, change: Folder, resumed: bool) -> None:
         def apply(staged: _Staged) -> None:
             table, rows = self.table(BY_NAME[staged.table]), self._read_staged(change, staged)
-            if staged.mode == "replace":
-                table.replace(rows)
+            if staged.mode != "append":
+                table.replace(rows, full_files=staged.mode == "compact")
             elif resumed:
                 table.resume_append(rows, change.name)
             else:

@@ -15,6 +15,7 @@ from reportlift.storage.specs import TableSpec
 from reportlift.storage.sql import quote
 
 ROWS_PER_FILE = 2_000_000
+_MIN_ROWS_PER_TASK = 200_000
 
 # Appended files also record which change wrote each row. The catalog does not list these columns.
 ORIGIN_COLUMNS = {"_change_id": "string", "_row_id": "bigint"}
@@ -98,9 +99,9 @@ class Table:
         stored = files.filter(F.col("_change_id") == change_id).select("_row_id")
         self.append(staged.join(stored, "_row_id", "left_anti").select(*staged.columns))
 
-    def replace(self, staged: DataFrame) -> None:
+    def replace(self, staged: DataFrame, full_files: bool = False) -> None:
         """Overwrite the partitions that the staged rows fall into, or all of an unpartitioned table."""
-        arranged = self._arrange(staged) if self.spec.partition_by else staged
+        arranged = self._arrange(staged, full_files) if self.spec.partition_by else staged
         if arranged is not None:
             arranged.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite=True)
 
@@ -116,28 +117,31 @@ class Table:
                 self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
 
-    def _arrange(self, staged: DataFrame) -> DataFrame | None:
-        """Distribute and sort rows so that they make few, full, clustered files; None if there are none.
+    def _arrange(self, staged: DataFrame, full_files: bool = False) -> DataFrame | None:
+        """Distribute and sort rows so that they make few, clustered files; None if there are no rows.
 
-        A partition that fits one file goes to one task. Larger ones are cut into ranges of the clustering
+        A partition that fits one task goes to one task. Larger ones are cut into ranges of the clustering
         columns, with the row id last so that even a single huge tag and site is spread over many tasks.
+        Unless ``full_files`` are asked for, tasks get smaller when that puts idle cores to work.
         """
         column, cluster_by = self.spec.partition_by, self.spec.cluster_by
         if column is None:
             return None if staged.isEmpty() else staged.hint("rebalance")
         sizes = dict(staged.groupBy(column).count().collect())
-        large = {value: size for value, size in sizes.items() if size > self.rows_per_file}
-        small = {value: size for value, size in sizes.items() if value not in large}
+        cores = self.spark.sparkContext.defaultParallelism
+        fair_share = max(sum(sizes.values()) // cores, _MIN_ROWS_PER_TASK)
+        task_rows = self.rows_per_file if full_files else min(self.rows_per_file, fair_share)
+        large = {value: size for value, size in sizes.items() if size > task_rows}
+        small = {value: size for value, size in sizes.items() if size <= task_rows}
         is_large = is_among(column, large).eqNullSafe(True)
 
         parts = []
-        if small:
-            busy_cores = min(len(small), self.spark.sparkContext.defaultParallelism)
-            tasks = max(busy_cores, math.ceil(sum(small.values()) / self.rows_per_file))
-            parts.append(staged.filter(~is_large).repartition(tasks, column))
         if large:
-            tasks = math.ceil(sum(large.values()) / self.rows_per_file)
+            tasks = math.ceil(sum(large.values()) / task_rows)
             parts.append(staged.filter(is_large).repartitionByRange(tasks, column, *cluster_by, "_row_id"))
+        if small:
+            tasks = max(min(len(small), cores), math.ceil(sum(small.values()) / task_rows))
+            parts.append(staged.filter(~is_large).repartition(tasks, column))
         return reduce(DataFrame.union, parts).sortWithinPartitions(column, *cluster_by) if parts else None
 
     def _refresh(self) -> None:

@@ -6,12 +6,13 @@ its sources in the ledger, or its staged change in the journal, so nothing is st
 
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reportlift.config import DEFAULT_INGEST, IngestSettings
+from reportlift.functions.dates import utc_now
 from reportlift.jobs.landing import ingest_listed
 from reportlift.jobs.mailbox import ingest_mailbox
 from reportlift.sources.landing import follow_reports
@@ -19,12 +20,6 @@ from reportlift.storage.dataset import Dataset
 from reportlift.streaming.batches import for_each_batch
 
 
-def utc_now() -> datetime:
-    """Return the present time, cut to the milliseconds that ready events carry."""
-    now = datetime.now(UTC)
-    return now.replace(microsecond=now.microsecond // 1000 * 1000)
-
-
 def stream_folder(
     dataset: Dataset,
     folder: str,

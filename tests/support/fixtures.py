@@ -1,0 +1,93 @@
+"""The session, input folders and datasets that tests work with."""
+
+import os
+from collections.abc import Callable, Iterator
+from functools import cache
+from pathlib import Path
+
+import duckdb
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import SparkSession
+
+from reportlift.schema import INPUT_TABLES, REPORT_TABLES, ddl
+from reportlift.session import STARTUP_SETTINGS, apply_defaults
+from reportlift.sources.tables import table_path
+from reportlift.storage.dataset import Dataset
+from tests.support.builders import arrow_table
+from tests.support.odd_rows import odd_tables
+from tests.support.plain_ingest import Mailbox
+
+
+def sample_dir(scale: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
+@cache
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
+def report_rows(data_dir: str) -> list[dict]:
+    return [row | {"report_type": kind} for kind, name in REPORT_TABLES.items() for row in table_rows(data_dir, name)]
+
+
+def plain_mailbox(data_dir: str) -> Mailbox:
+    return Mailbox(table_rows(data_dir, "mail_messages"), table_rows(data_dir, "mail_payloads"))
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config(map=STARTUP_SETTINGS)
+        # Far from UTC on purpose: no result may depend on the session's time zone.
+        .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return apply_defaults(session)
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """Change session settings for one test."""
+    before = {}
+
+    def apply(settings: dict) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def data_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The smallest sample tables, with the odd rows added."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    for name, rows in odd_tables().items():
+        table = arrow_table(ddl(INPUT_TABLES[name]), table_rows(sample_dir("sf0.001"), name) + rows)
+        pq.write_table(table, table_path(folder, name))
+    return folder
+
+
+@pytest.fixture(scope="session")
+def run_sql(data_dir: str) -> Callable[[str], list[dict]]:
+    """Run DuckDB SQL over the tables of ``data_dir``."""
+    connection = duckdb.connect()
+    for name in INPUT_TABLES:
+        connection.read_parquet(table_path(data_dir, name)).create_view(name)
+    return lambda statement: connection.sql(statement).to_arrow_table().to_pylist()
+
+
+@pytest.fixture
+def dataset(spark: SparkSession, tmp_path: Path) -> Dataset:
+    return Dataset(spark, str(tmp_path / "dataset"))
