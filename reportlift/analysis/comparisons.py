@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlift.config import DEFAULT_EXPERIMENT, ExperimentSettings
-from reportlift.functions.numbers import pct_delta
 from reportlift.functions.tags import split_variant_tag
 from reportlift.functions.text import lower_case
 from reportlift.operators.experiments import (
@@ -186,7 +185,7 @@ def diagnose_tests(rows: DataFrame, settings: ExperimentSettings = DEFAULT_EXPER
     is_qualified = F.col("peak_imps") > settings.min_imps
     label = F.when(is_qualified, F.col("variant_label"))
 
-    def has_both_arms(labels):
+    def has_both_arms(labels: Column) -> Column:
         return F.bool_or(labels.eqNullSafe(settings.control)) & F.bool_or(labels.eqNullSafe(settings.treatment))
 
     has_all_rates = F.expr(" AND ".join(f"has_{rate}" for rate in RATES))

@@ -130,6 +130,7 @@ def bootstrap_cpm_deltas(
 
     variant_days = variant_totals(rows.filter("cpm > 0 AND date IS NOT NULL"), ["date"])
     days = pivot_arms(variant_days, {"sum": "cpm_sum", "count": "cpm_count"}, ["date"], settings)
+    day = F.struct("date", "default_sum", "default_count", "active_sum", "active_count")
     tests = (
         days.filter("default_count > 0 AND active_count > 0")
         .groupBy(*TEST_KEY)
@@ -137,7 +138,7 @@ def bootstrap_cpm_deltas(
             F.expr("count(*) AS day_count"),
             F.expr("sum(default_sum) / sum(default_count) AS default_cpm"),
             F.expr("sum(active_sum) / sum(active_count) AS active_cpm"),
-            F.expr("sort_array(collect_list(struct(date, default_sum, default_count, active_sum, active_count))) AS days"),
+            F.sort_array(F.collect_list(day)).alias("days"),
         )
     )
     sampled = keep_paired(tests.filter(F.col("day_count") >= min_days), rows, settings)

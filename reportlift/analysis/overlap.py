@@ -52,12 +52,13 @@ def interference_groups(rows: DataFrame) -> DataFrame:
     A group is named by its least test key. Each test is linked only to the first test of each of its
     site-days, which connects the same tests as linking all of them would.
     """
-    tags = with_variant(rows.select("report_type", "debug").distinct())
+    site_day = [*_SITE, "date"]
+    appearances = materialize(rows.select(*site_day, "debug").distinct())
+    tags = with_variant(appearances.select("report_type", "debug").distinct())
     tests = materialize(tags.select(*TEST_KEY).distinct().withColumn("node", F.monotonically_increasing_id()))
     nodes = materialize(tags.join(tests, list(TEST_KEY)).select("report_type", "debug", "node"))
 
-    site_day = [*_SITE, "date"]
-    visits = rows.filter(_IS_PLACED).select(*site_day, "debug").distinct().join(nodes, ["report_type", "debug"])
+    visits = appearances.filter(_IS_PLACED).join(nodes, ["report_type", "debug"])
     hosts = visits.groupBy(*site_day).agg(F.min("node").alias("a"), F.max("node").alias("last")).filter("a < last")
     links = join_summary(visits, hosts, site_day).selectExpr("a", "node AS b")
 

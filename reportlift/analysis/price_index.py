@@ -30,7 +30,8 @@ def daily_price_index(rows: DataFrame, penalty: float = 5.0, max_dense_days: int
     cells = materialize(cells)
     days = _summarize_days(cells)
     spark = rows.sparkSession
-    numbered = cells.join(spark.createDataFrame(days.select(["report_type", "date", "day", "level"])), ["report_type", "date"])
+    calendar = spark.createDataFrame(days.select(["report_type", "date", "day", "level"]))
+    numbered = cells.join(calendar, ["report_type", "date"])
     sites = numbered.groupBy("report_type", "site").agg(
         F.collect_list("day").alias("days"),
         (1 / (F.count("*") + penalty)).alias("damping"),

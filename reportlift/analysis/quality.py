@@ -56,7 +56,7 @@ def metric_consistency(rows: DataFrame) -> DataFrame:
     """Count per site the rows whose rates, which are copied from the files, are absent or do not add up."""
 
     def contradicts(stored: str, expected: str) -> str:
-        # Reports round to two decimals; the last term keeps a value right on the limit from flickering.
+        # Reports give two decimals; the last term keeps a value right on the limit from flickering.
         return f"imps > 0 AND abs({stored} - {expected}) > 0.01D + 0.05D * abs({expected}) + 1e-9"
 
     checks = {

@@ -24,7 +24,8 @@ def reconcile_events(events: DataFrame, rows: DataFrame, triggers: DataFrame) ->
         F.count("*").alias("stored_rows")
     )
     moments = materialize(announced.unionByName(stored, allowMissingColumns=True))
-    counts = [F.expr(f"sum(nvl({name}, 0)) AS {name}") for name in ("announced_reports", "announced_rows", "stored_rows")]
+    counted = ("announced_reports", "announced_rows", "stored_rows")
+    counts = [F.expr(f"sum(nvl({name}, 0)) AS {name}") for name in counted]
     runs = with_latest_run(moments, "moment", triggers).groupBy("run_at", "report_type").agg(*counts)
     return runs.withColumn("missing_rows", F.expr("announced_rows - stored_rows"))
 

@@ -17,7 +17,7 @@ def t_test_p_value(statistic: Column, degrees: Column) -> Column:
     """Return the two-sided tail probability of Student's t distribution."""
     square, half = statistic * statistic, F.lit(0.5)
     tail = _incomplete_beta(degrees / (degrees + square), degrees / 2, half)
-    # Near zero the argument above rounds to 1, so the probability is taken from the other end.
+    # Near zero the argument above is 1 to within a double's precision, so the other end is used.
     centre = _incomplete_beta(square / (degrees + square), half, degrees / 2)
     return F.when(square < 1, 1 - centre).otherwise(tail)
 

@@ -51,7 +51,7 @@ def read_sources(sources: DataFrame, unpacked: DataFrame, settings: IngestSettin
     lines = materialize(unpacked)
     parsed = parse_reports(lines.filter("status = 'ok'"), settings.header_scan_lines)
     unusable = lines.filter("status IN ('error', 'no_csv')").select("file_id", "status", "error")
-    problems = unusable.unionByName(parsed.malformed, allowMissingColumns=True)
+    problems = unusable.unionByName(parsed.malformed, allowMissingColumns=True).dropDuplicates(["file_id"])
     outcome = (
         F.when(F.col("error").isNotNull(), "failed")
         .when(F.expr("filename IS NULL OR status = 'no_csv'"), "no_report")

@@ -32,7 +32,8 @@ class ClickRateModel:
 def placement_totals(rows: DataFrame) -> DataFrame:
     """Total the impressions and clicks of each report type and placement over its plausible, dated rows."""
     plausible = rows.filter("date IS NOT NULL AND imps > 0 AND clicks BETWEEN 0 AND imps")
-    return plausible.groupBy("report_type", *PLACEMENT).agg(F.sum("imps").alias("imps"), F.sum("clicks").alias("clicks"))
+    placements = plausible.groupBy("report_type", *PLACEMENT)
+    return placements.agg(F.sum("imps").alias("imps"), F.sum("clicks").alias("clicks"))
 
 
 def fit_click_rates(rows: DataFrame, sweeps: int = 2, prior_clicks: float = 20.0) -> ClickRateModel:

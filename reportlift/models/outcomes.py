@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportlift.config import DEFAULT_EXPERIMENT, ExperimentSettings
@@ -40,7 +40,7 @@ def early_features(rows: DataFrame, days: int = 7, settings: ExperimentSettings
     early_days = variant_days.join(starts, list(TEST_KEY)).filter(F.datediff("date", "start").between(0, days - 1))
     early = pivot_arms(merge_totals(early_days, VARIANT_KEY, _MEASURES), _EARLY_VALUES, settings=settings)
 
-    def largest_change(kind: str):
+    def largest_change(kind: str) -> Column:
         """The largest rate change, from -1 for none over 0 at the threshold to 1 at twice the threshold."""
         changes = [relative_change(F.col(f"active_{kind}_{rate}"), F.col(f"default_{kind}_{rate}")) for rate in RATES]
         excess = F.try_divide(F.greatest(*map(F.abs, changes)), F.lit(settings.delta_threshold)) - 1

@@ -2,16 +2,16 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlift.config import DEFAULT_EXPERIMENT, ExperimentSettings
 from reportlift.operators.experiments import keep_paired, pivot_arms
 from reportlift.operators.history import drop_superseded
 from reportlift.operators.variants import variant_totals
-from reportlift.schema import TEST_KEY
+from reportlift.schema import ARMS, TEST_KEY
 
-# A trend is followed for a week, for half of the next, and so on, because few trends in traffic last.
+# Each week follows the trend half as far as the week before, because few trends in traffic last.
 _WEEKLY_DAMPING = 0.5
 _Z_95 = 1.96
 
@@ -29,20 +29,23 @@ def forecast_rollout(
     A test is running if both arms qualify and have traffic in the last ``running_days``. Its recent days are
     restated as if the control had served all traffic, and extrapolated with a damped trend to give
     ``default_revenue``. ``active_revenue`` applies the test's lift in revenue per impression to that.
-    ``gain_low`` and ``gain_high`` show what the uncertainty of the lift, at 95%, means for ``rollout_gain``.
+    ``gain_low`` and ``gain_high`` show what the uncertainty of the lift, at 95%, means for ``rollout_gain``;
+    they are null unless the arms shared a site on at least two days.
+
     Only rows dated before ``as_of`` are used, and repeated or restated loads count once.
     """
     known = rows.filter(F.col("date") < as_of)
     recent = drop_superseded(known.filter(F.col("date") >= as_of - timedelta(history_days)))
-    days = keep_paired(_test_days(recent, settings), known, settings).withColumn("age", F.datediff(F.lit(as_of), "date"))
-    tests = _fit_trend(_with_lift(days)).filter(F.col("idle_days") <= running_days)
-
-    days_ahead = f"(span - 1) / 2 + 4 + 7 * ({_WEEKLY_DAMPING} - pow({_WEEKLY_DAMPING}, week)) / (1 - {_WEEKLY_DAMPING})"
-    forecast = tests.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks)))).withColumns(
-        {
-            "week_start": F.date_add(F.lit(as_of), 7 * (F.col("week") - 1)),
-            "default_revenue": F.expr(f"7 * greatest(level + trend * ({days_ahead}), 0)"),
-        }
+    days = _test_days(recent, settings).withColumn("age", F.datediff(F.lit(as_of), "date"))
+    tests = _with_trend(_summarize_tests(_with_lift(keep_paired(days, known, settings))))
+    running = tests.filter((F.col("default_age") <= running_days) & (F.col("active_age") <= running_days))
+
+    week = F.col("week")
+    to_first_week = (F.col("span") + 7) / 2
+    to_this_week = 7 * (_WEEKLY_DAMPING - _WEEKLY_DAMPING**week) / (1 - _WEEKLY_DAMPING)
+    per_day = F.col("level") + F.col("trend") * (to_first_week + to_this_week)
+    forecast = running.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks)))).withColumns(
+        {"week_start": F.date_add(F.lit(as_of), 7 * (week - 1)), "default_revenue": F.greatest(7 * per_day, F.lit(0))}
     )
     return forecast.selectExpr(
         *TEST_KEY,
@@ -74,7 +77,7 @@ def _with_lift(days: DataFrame) -> DataFrame:
     """Add the test's ``lift``, from shared site-days if it has any, and each day's revenue without it."""
     of_test = Window.partitionBy(*TEST_KEY)
 
-    def ratio(above: str, below: str):
+    def ratio(above: str, below: str) -> Column:
         return F.try_divide(F.sum(above).over(of_test), F.sum(below).over(of_test))
 
     matched = ratio("active_matched", "default_matched")
@@ -85,30 +88,32 @@ def _with_lift(days: DataFrame) -> DataFrame:
     )
 
 
-def _fit_trend(days: DataFrame) -> DataFrame:
-    """Fit a line to the baseline from each test's first recent day to its last, with 0 for days without rows.
-
-    The slope is shrunk by its noise, and is dropped unless it exceeds two standard errors.
-    """
-    matched_days = "count(default_matched)"
-    scatter = f"sum(pow(active_matched - lift * default_matched, 2)) * try_divide({matched_days}, {matched_days} - 1)"
-    tests = days.groupBy(*TEST_KEY).agg(
-        F.expr("count(*) AS observed_days"),
-        F.expr("max(age) - min(age) + 1 AS span"),
-        F.expr(
-            "greatest(min(nvl2(default_imps, age, double('Infinity'))), min(nvl2(active_imps, age, double('Infinity'))))"
-            " AS idle_days"
-        ),
-        F.expr("max(lift) AS lift"),
-        F.expr(f"try_divide(sqrt({scatter}), abs(sum(default_matched))) AS lift_error"),
-        F.expr("sum(baseline) AS total"),
+def _summarize_tests(days: DataFrame) -> DataFrame:
+    """Reduce each test's days to the standard error of its lift and the sums that a line is fitted from."""
+    matched_days = F.count("default_matched")
+    scatter = F.expr("sum(pow(active_matched - lift * default_matched, 2))")
+    error = F.sqrt(scatter * F.try_divide(matched_days, matched_days - 1))
+    return days.groupBy(*TEST_KEY).agg(
+        F.count("*").alias("observed_days"),
+        *[F.expr(f"min(age) FILTER (WHERE {arm}_imps > 0) AS {arm}_age") for arm in ARMS],
+        F.max("lift").alias("lift"),
+        F.try_divide(error, F.abs(F.sum("default_matched"))).alias("lift_error"),
+        F.max("age").alias("span"),
+        F.sum("baseline").alias("total"),
         F.expr("sum(baseline * baseline) AS squares"),
-        F.expr("sum(baseline) * (max(age) + min(age)) / 2 - sum(baseline * age) AS covariation"),
+        F.expr("sum(baseline) * (max(age) + 1) / 2 - sum(baseline * age) AS covariation"),
     )
-    return tests.selectExpr(
-        "*",
-        "total / span AS level",
-        "try_divide(12 * covariation, span * (span * span - 1)) AS slope",
-        "greatest(squares - total * level - slope * covariation, 0) AS unexplained",
-        "nvl(slope * greatest(1 - try_divide(4 * unexplained, (span - 2) * slope * covariation), 0), 0) AS trend",
+
+
+def _with_trend(tests: DataFrame) -> DataFrame:
+    """Fit a line to the baseline over the ``span`` since a test's first recent day, with 0 for empty days.
+
+    The slope is shrunk by its noise to give the ``trend``, which is 0 unless it exceeds two standard errors.
+    """
+    return (
+        tests.withColumn("level", F.expr("total / span"))
+        .withColumn("slope", F.expr("try_divide(12 * covariation, span * (span * span - 1))"))
+        .withColumn("explained", F.expr("slope * covariation"))
+        .withColumn("noise", F.expr("try_divide(greatest(squares - total * level - explained, 0), span - 2)"))
+        .withColumn("trend", F.expr("if(span > 2 AND explained > 4 * noise, slope * (1 - 4 * noise / explained), 0)"))
     )

@@ -16,9 +16,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        step = len(merges)
-        lower_end = f"least(struct(xxhash64({step}, a) AS rank, a AS node), struct(xxhash64({step}, b) AS rank, b AS node))"
-        ends = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS lower_end")
+        ranked = [F.expr(f"struct(xxhash64({len(merges)}, {end}) AS rank, {end} AS node)") for end in ("a", "b")]
+        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lower_end"))
         merge = materialize(ends.groupBy("node").agg(F.expr("min(lower_end).node AS target")))
         merges.append(merge)
         edges = _simplified(_follow(_follow(edges, "a", merge), "b", merge))

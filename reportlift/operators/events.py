@@ -1,11 +1,11 @@
 """Ready events: the JSON messages ``{results: [...], timestamp}`` that announce what a run has loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportlift.functions.dates import iso_instant
+from reportlift.functions.tags import split_variant_tag
 from reportlift.operators.skew import with_position
-from reportlift.operators.variants import with_variant
 from reportlift.schema import TEST_KEY
 
 MAX_RESULTS_PER_EVENT = 50_000
@@ -63,13 +63,15 @@ def _parse_bodies(events: DataFrame) -> DataFrame:
 def _explode_results(parsed: DataFrame) -> DataFrame:
     """Give each result a row with its ``position`` from 1; an event without results gets position 0."""
     exploded = parsed.selectExpr("*", "posexplode_outer(results) AS (position, result)")
-    fields = {
-        column: F.try_variant_get("result", f"$.{name}", data_type)
-        for column, (name, data_type) in RESULT_FIELDS.items()
-    }
+    fields = {column: _field(F.col("result"), column) for column in RESULT_FIELDS}
     return exploded.withColumns({"position": F.expr("nvl(position + 1, 0)"), **fields}).drop("results", "result")
 
 
+def _field(result: Column, column: str) -> Column:
+    name, data_type = RESULT_FIELDS[column]
+    return F.try_variant_get(result, f"$.{name}", data_type)
+
+
 def announced_reports(events: DataFrame) -> DataFrame:
     """Give one row per result of the events, or of a stream of them, keeping the events' other columns."""
     return _explode_results(_parse_bodies(events)).filter("position > 0")
@@ -90,7 +92,16 @@ def load_log(events: DataFrame) -> DataFrame:
 
 
 def named_tests(events: DataFrame) -> DataFrame:
-    """List the tests that each event names through its qualified tags, once however often it arrives."""
-    reports = announced_reports(events).filter("report_type IS NOT NULL")
-    tags = reports.selectExpr("event_id", "published_at", "report_type", "explode(qualified_variants) AS debug")
-    return with_variant(tags).select("event_id", "published_at", *TEST_KEY).dropDuplicates()
+    """List the tests that each event names through its qualified tags, once however often it arrives.
+
+    Repeats within an event are dropped inside its row, so a stream has only event ids to remember.
+    """
+
+    def tests_of(result: Column) -> Column:
+        report_type = _field(result, "report_type").alias("report_type")
+        tags = _field(result, "qualified_variants")
+        return F.transform(tags, lambda tag: F.struct(report_type, split_variant_tag(tag)[0].alias("test_key")))
+
+    tests = F.array_distinct(F.flatten(F.array_compact(F.transform("results", tests_of))))
+    parsed = _parse_bodies(events.dropDuplicates(["event_id"]))
+    return parsed.select("event_id", "published_at", F.inline(tests)).dropna(subset=list(TEST_KEY))

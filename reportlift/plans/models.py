@@ -15,7 +15,7 @@ def learn_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing_rpm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates for the missing RPM values, and for held-out ones to judge them by."""
+    """Estimates for the missing RPM values, and for held-out ones that show how good they are."""
     return rpm.impute_rpm(read_reports(spark, data_dir))
 
 

@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from reportlift.folders import FreshFolder, escape_glob
+from reportlift.session import is_local
 
 _ROW_GROUP_ROWS = 100_000
 
@@ -20,7 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="reportlift-"))
     return context.getCheckpointDir()

@@ -19,19 +19,28 @@ STARTUP_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all of the session's executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Tune a session for these jobs. No result depends on it, and explicit settings are kept."""
+    cores = spark.sparkContext.defaultParallelism
     defaults = {
         # Split a hot join key even when the step after the join then needs a shuffle of its own.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # List a table's date folders with one task per core instead of one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
         # Reports compress so well that a megabyte of file or shuffle data is already worth splitting.
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # Cleaning a record generates methods longer than the JVM will compile, unless Spark splits them.
         "spark.sql.codegen.hugeMethodLimit": "8000",
     }
+    if is_local(spark):
+        # Streams keep one state store per shuffle partition, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = cores
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -32,6 +32,7 @@ from reportlift.storage.specs import BY_NAME, CORE_TABLES, OUTBOX, REPORTS, Tabl
 from reportlift.storage.sql import quote
 from reportlift.storage.table import ORIGIN_COLUMNS, ROWS_PER_FILE, Table
 
+_MARKER = "_reportlift"
 _READY, _DONE = "ready", "done"
 
 
@@ -67,7 +68,8 @@ class Dataset:
         self, spark: SparkSession, location: str, database: str | None = None, rows_per_file: int = ROWS_PER_FILE
     ) -> None:
         self.spark = apply_defaults(spark)
-        self.location = Folder(spark, location).path
+        root = Folder(spark, location)
+        self.location = root.path
         self.database = database or f"reportlift_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         if not re.fullmatch(r"\w+", self.database, re.ASCII):
             raise ValueError(f"Not a valid database name: {self.database!r}")
@@ -76,6 +78,11 @@ class Dataset:
         self._tables: dict[str, Table] = {}
         self._creating = threading.Lock()
 
+        # Maintenance drops and overwrites partitions, so no folder is adopted that this library did not start.
+        if not root.exists(_MARKER) and root.glob("*"):
+            raise ValueError(f"{self.location} is neither empty nor a dataset")
+        root.touch(_MARKER)
+
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {quote(self.location)}")
         registered = unquote(spark.catalog.getDatabase(self.database).locationUri)
         if Folder(spark, registered).path != self.location:

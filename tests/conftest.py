@@ -1,8 +1,6 @@
 """The session, input folders and datasets that tests work with."""
 
-import os
 from collections.abc import Callable, Iterator
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -10,30 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from reportlift.schema import INPUT_TABLES, REPORT_TABLES, ddl
+from reportlift.schema import INPUT_TABLES, ddl
 from reportlift.session import STARTUP_SETTINGS, apply_defaults
 from reportlift.sources.tables import table_path
 from reportlift.storage.dataset import Dataset
 from tests.support.builders import arrow_table
 from tests.support.odd_rows import odd_tables
-from tests.support.plain_ingest import Mailbox
-
-
-def sample_dir(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
-
-
-@cache
-def table_rows(data_dir: str, name: str) -> list[dict]:
-    return pq.read_table(table_path(data_dir, name)).to_pylist()
-
-
-def report_rows(data_dir: str) -> list[dict]:
-    return [row | {"report_type": kind} for kind, name in REPORT_TABLES.items() for row in table_rows(data_dir, name)]
-
-
-def plain_mailbox(data_dir: str) -> Mailbox:
-    return Mailbox(table_rows(data_dir, "mail_messages"), table_rows(data_dir, "mail_payloads"))
+from tests.support.samples import sample_dir, table_rows
 
 
 @pytest.fixture(scope="session")

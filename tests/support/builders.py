@@ -97,7 +97,11 @@ class Mail:
     payloads: list[dict] = field(default_factory=list)
 
     def send(
-        self, thread_id: str, files: Mapping[str, bytes | str | None], received: str = "2024-01-31 12:00", **values: object
+        self,
+        thread_id: str,
+        files: Mapping[str, bytes | str | None],
+        received: str = "2024-01-31 12:00",
+        **values: object,
     ) -> "Mail":
         """Add a message. A file given as text is its payload as it stands; None was never downloaded."""
         message_id = f"message-{len(self.messages)}"

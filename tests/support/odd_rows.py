@@ -156,15 +156,21 @@ def _sparse_lines() -> list[dict]:
 def _records(choose) -> list[dict]:
     def odd_cells() -> dict:
         field = choose(["date", "date", "imps", "imps", "clicks", "ctr", "rpm", "cpm", "revenue"])
-        return {"imps": choose(["5"] * 9 + ["20000"]), "site": choose(SITES), field: choose(DATES if field == "date" else NUMBERS)}
+        value = choose(DATES if field == "date" else NUMBERS)
+        return {"imps": choose(["5"] * 9 + ["20000"]), "site": choose(SITES), field: value}
 
     unlisted_file = 5
-    return [record(file_id, number, choose(TAGS), **odd_cells()) for file_id in (1, 2, 3, unlisted_file) for number in range(200)]
+    file_ids = (1, 2, 3, unlisted_file)
+    return [record(file_id, number, choose(TAGS), **odd_cells()) for file_id in file_ids for number in range(200)]
 
 
 def _events() -> list[dict]:
     result = {"filename": 'é "x"\n', "reportType": "Media", "insertedRows": 3, "qualifiedVariants": TAGS, "new": {}}
-    sparse = [{}, {"reportType": "Audio", "qualifiedVariants": ["x/y"]}, {"reportType": "Video", "qualifiedVariants": []}]
+    sparse = [
+        {},
+        {"reportType": "Audio", "qualifiedVariants": ["x/y"]},
+        {"reportType": "Video", "qualifiedVariants": []},
+    ]
     whole = json.dumps({"results": [result, result, *sparse], "timestamp": "2024-01-20T12:00:00.120Z"})
     bodies = [
         *(whole, f" {whole}\n", json.dumps({"results": [result]})),
@@ -172,5 +178,5 @@ def _events() -> list[dict]:
         *("{}", "null", '{"results": []}', '{"results": [1]}', '{"results": [null]}', '{"results": {}}'),
     ]
     times = [at("2024-01-20 12:00"), at("2024-01-28 09:00"), at("2022-06-01")]
-    events = [{"event_id": number, "published_at": times[number % 3], "body": body} for number, body in enumerate(bodies)]
+    events = [{"event_id": id_, "published_at": times[id_ % 3], "body": body} for id_, body in enumerate(bodies)]
     return events + events[:5]

@@ -81,7 +81,8 @@ def bind(header: str, found: bool) -> dict[str, int | None]:
     last_position = {name: position for position, name in enumerate(names)}
     positions = {}
     for name in FIELDS:
-        candidate = [column for column in names if found and any(term in column.lower() for term in FIELD_TERMS[name])][:1]
+        suggested = [column for column in names if any(term in column.lower() for term in FIELD_TERMS[name])]
+        candidate = suggested[:1] if found else []
         standard = [column for column in names if STANDARD_NAMES[name] in column.lower()]
         choices = [*map(str.lower, candidate), *standard, *candidate]
         positions[name] = next((last_position[choice] for choice in choices if choice in names), None)
@@ -195,8 +196,8 @@ def report_type_of(filename: str, subject: str = "") -> str | None:
 def load_folder(files: list[dict], run_time: datetime) -> list[dict]:
     """Return the rows that ``(path, content)`` files store."""
     named = [(file["path"].rpartition("/")[2], file["content"]) for file in files]
-    reports = [load_file(name, report_type_of(name), content, run_time) for name, content in named if report_type_of(name)]
-    return [row for report in reports for row in report.rows]
+    reports = [(name, report_type_of(name), content) for name, content in named if report_type_of(name)]
+    return [row for report in reports for row in load_file(*report, run_time).rows]
 
 
 class Mailbox:
@@ -209,13 +210,14 @@ class Mailbox:
     def candidates(self, messages: list[dict]) -> list[dict]:
         found = []
         for message in messages:
-            subjects = [header["value"] for header in message["headers"] or [] if header and header["name"] == "Subject"]
+            headers = filter(None, message["headers"] or [])
+            subject = next((header["value"] for header in headers if header["name"] == "Subject"), None)
             found += [
                 {
                     "message_id": message["message_id"],
                     "entry_pos": position,
                     "filename": entry["filename"],
-                    "report_type": report_type_of(entry["filename"], (subjects and subjects[0]) or ""),
+                    "report_type": report_type_of(entry["filename"], subject or ""),
                     "content": self.contents.get((message["message_id"], entry["attachment_id"])),
                 }
                 for position, entry in enumerate(message["attachments"] or [])
@@ -232,7 +234,9 @@ class Mailbox:
                 return {**candidate, "passed_over": passed_over, "status": "error"}
         return None
 
-    def run(self, run_time: datetime, lookback_days: int | None = 2, knows_later_mail: bool = True) -> dict[str, Loaded]:
+    def run(
+        self, run_time: datetime, lookback_days: int | None = 2, knows_later_mail: bool = True
+    ) -> dict[str, Loaded]:
         """Return what a run makes of each thread that it selects."""
         results = {}
         for thread_id, messages in self.threads.items():

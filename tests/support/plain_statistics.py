@@ -9,7 +9,7 @@ import numpy as np
 
 from reportlift.config import MIN_IMPS
 from reportlift.functions.text import WHITE_SPACE
-from reportlift.schema import ARMS, PLACEMENT, RATES, TEST_KEY, VARIANT_KEY
+from reportlift.schema import ARMS, PLACEMENT, RATES, VARIANT_KEY
 
 
 def group(items: Iterable, key: Callable) -> dict:
@@ -19,6 +19,11 @@ def group(items: Iterable, key: Callable) -> dict:
     return dict(groups)
 
 
+def keyed(key: tuple, **values: object) -> dict:
+    """Return a result row for a test or a variant."""
+    return dict(zip(VARIANT_KEY, key, strict=False), **values)
+
+
 def variants(rows: list[dict]) -> dict[tuple, list[dict]]:
     def variant(row: dict) -> tuple:
         return (row["report_type"], *[part.strip(WHITE_SPACE) for part in row["debug"].rsplit("/", 1)])
@@ -64,7 +69,7 @@ def welch_tests(rows: list[dict]) -> list[dict]:
             difference, error = statistics.fmean(active) - statistics.fmean(default), math.sqrt(sum(noise))
             degrees = sum(noise) ** 2 / (noise[0] ** 2 / (len(default) - 1) + noise[1] ** 2 / (len(active) - 1))
             results.append(
-                dict(zip(TEST_KEY, test, strict=True), metric=metric, default_n=len(default), active_n=len(active))
+                keyed(test, metric=metric, default_n=len(default), active_n=len(active))
                 | {"difference": difference, "std_error": error, "degrees": degrees}
                 | {"p_value": t_tail(difference / error, degrees)}
             )
@@ -92,7 +97,7 @@ def raked_cpm(rows: list[dict], sweeps: int = 10) -> list[dict]:
             means.append(float(np.average(values_of(arm, "cpm"), weights=weights)))
         default, active = means
         delta = (active - default) / default * 100 if default else None
-        results.append(dict(zip(TEST_KEY, test, strict=True), default_cpm=default, active_cpm=active, cpm_delta_pct=delta))
+        results.append(keyed(test, default_cpm=default, active_cpm=active, cpm_delta_pct=delta))
     return results
 
 
@@ -110,7 +115,7 @@ def robust_cpm(rows: list[dict]) -> list[dict]:
             pull = np.clip((values - location) / scale, -1.345, 1.345).sum()
             low, high = (location, high) if pull > 0 else (low, location)
         results.append(
-            dict(zip(VARIANT_KEY, variant, strict=True), value_count=len(values), mean_cpm=float(values.mean()))
+            keyed(variant, value_count=len(values), mean_cpm=float(values.mean()))
             | {"median_cpm": median, "robust_cpm": location}
         )
     return results
@@ -143,7 +148,8 @@ def price_index(rows: list[dict], penalty: float = 5.0) -> list[dict]:
 def interference_groups(rows: list[dict]) -> list[dict]:
     places, visitors = defaultdict(set), defaultdict(set)
     for variant, own in variants(rows).items():
-        places[variant[:2]] |= {(variant[0], row["site"], row["date"]) for row in own if row["site"] is not None and row["date"]}
+        placed = [row for row in own if row["site"] is not None and row["date"]]
+        places[variant[:2]] |= {(row["report_type"], row["site"], row["date"]) for row in placed}
     for test, visited in places.items():
         for place in visited:
             visitors[place].add(test)
@@ -155,7 +161,7 @@ def interference_groups(rows: list[dict]) -> list[dict]:
             met = {other for place in places[test] for other in visitors[place]} & unseen
             unseen -= met
             members += met
-        results += [dict(zip(TEST_KEY, test, strict=True), group_key=min(members)[1], group_size=len(members)) for test in members]
+        results += [keyed(test, group_key=min(members)[1], group_size=len(members)) for test in members]
     return results
 
 

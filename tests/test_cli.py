@@ -10,7 +10,10 @@ from tests.support.compare import tuples_of
 
 def test_a_dataset_from_deployment_to_expiry(spark, tmp_path, capsys):
     location = str(tmp_path / "dataset")
-    files = {"media-1.csv": csv_report("E/t/old", imps=50), "media-2.csv": csv_report("E/t/new", imps=50, day="1/30/2024")}
+    files = {
+        "media-1.csv": csv_report("E/t/old", imps=50),
+        "media-2.csv": csv_report("E/t/new", imps=50, day="1/30/2024"),
+    }
     rules = ["--min-imps", "10", "--control", "old", "--treatment", "new"]
 
     def run(command, *arguments):

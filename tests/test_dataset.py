@@ -40,6 +40,13 @@ def test_a_database_name_cannot_be_reused_or_smuggle_in_sql(spark, dataset, tmp_
         Dataset(spark, str(tmp_path / "elsewhere"), "a; b")
 
 
+def test_a_folder_with_other_contents_is_never_adopted(spark, tmp_path):
+    (tmp_path / "media_report").mkdir()
+    with pytest.raises(ValueError, match="neither empty nor a dataset"):
+        Dataset(spark, str(tmp_path))
+    assert [entry.name for entry in tmp_path.iterdir()] == ["media_report"]
+
+
 @pytest.mark.parametrize("column", ["ingest_timestamp", "report_type"])
 def test_one_row_without_a_required_value_refuses_the_whole_change(spark, dataset, column):
     tables = {"Media": reports(spark, [report_row()]), "Video": reports(spark, [report_row(**{column: None})])}
@@ -76,7 +83,7 @@ def test_files_that_a_killed_job_left_behind_are_never_committed(spark, dataset)
 
 def test_upserts_match_null_keys_and_rewrite_only_their_partitions(spark, dataset):
     def upsert(*totals):
-        rows = [{"report_type": "Media", "date": day, "month": day, "site": site, "imps": imps} for day, site, imps in totals]
+        rows = [{"date": day, "month": day, "site": site, "imps": imps} for day, site, imps in totals]
         dataset.commit([dataset.upsert(SITE_DAYS, frame(spark, ddl(SITE_DAYS.columns), rows))])
 
     day = date(2024, 1, 1)

@@ -7,7 +7,7 @@ from reportlift.plans import parsing
 from tests.support import plain_ingest
 from tests.support.builders import HEADER, frame, numbered
 from tests.support.compare import rows_of, tuples_of
-from tests.support.fixtures import table_rows
+from tests.support.samples import table_rows
 
 BINDINGS = {
     "date,debug,domain,dimension,type,imps,earnings": {"site": 2, "size": 3, "format": 4, "imps": 5, "revenue": 6},

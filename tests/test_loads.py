@@ -19,7 +19,7 @@ from reportlift.storage.specs import LEDGER, OUTBOX, QUARANTINE, REPORTS
 from tests.support import plain_ingest
 from tests.support.builders import NOW, Mail, at, csv_report, drop_files, frame, parsed_file, record, reports
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.fixtures import plain_mailbox, report_rows, table_rows
+from tests.support.samples import plain_mailbox, report_rows, table_rows
 from tests.support.storage import Crash, crash_in, data_files, reopened
 
 
@@ -40,7 +40,8 @@ def test_a_mailbox_run_stores_notes_and_announces_each_thread_once(spark, data_d
     assert ledger.keys() == expected.keys()
     assert all(result.entry.items() <= ledger[thread_id].items() for thread_id, result in expected.items())
     assert all(ledger[thread_id]["error"] for thread_id in ("corrupt", "checksum", "malformed", "missing"))
-    assert ("bad-date", "date", "2024/1/30") in tuples_of(dataset.read(QUARANTINE), "source_id", "bad_field", "bad_value")
+    rejected = tuples_of(dataset.read(QUARANTINE), "source_id", "bad_field", "bad_value")
+    assert ("bad-date", "date", "2024/1/30") in rejected
 
     (event,) = event_bodies(dataset)
     loaded = [entry for entry in ledger.values() if entry["outcome"] == "loaded"]
@@ -78,7 +79,8 @@ def test_following_triggers_equals_making_their_runs_one_by_one(spark, data_dir,
     follow_triggers(dataset, *mail, triggers)
 
     expected = plain_mailbox(data_dir).follow([row["fired_at"] for row in table_rows(data_dir, "scan_triggers")])
-    assert [expected[name].entry["report_type"] for name in ("exported-late", "replaced-too-late")] == ["Video", "Media"]
+    assert expected["exported-late"].entry["filename"] == "video.csv"
+    assert expected["replaced-too-late"].entry["filename"] == "media.csv"
     assert "fixed-after-lookback" not in expected
     assert_same_rows(dataset.reports(), stored_rows(expected))
     run_times = sorted({(result.entry["run_time"],) for result in expected.values()})
@@ -136,9 +138,11 @@ def test_a_load_that_dies_halfway_is_completed_by_the_next_job(dataset, parsed):
     assert restarted.recover() == 0
     expected = [(NOW, kind, imps) for kind in ("Media", "Video") for imps in (5, 20_000, 20_000)]
     assert tuples_of(restarted.reports(), "ingest_timestamp", "report_type", "imps") == expected
-    assert tuples_of(restarted.read(QUARANTINE), "source_id", "date", "imps") == [(id_, "soon", "20,000") for id_ in "12"]
+    rejected = tuples_of(restarted.read(QUARANTINE), "source_id", "date", "imps")
+    assert rejected == [("1", "soon", "20,000"), ("2", "soon", "20,000")]
     (event,) = event_bodies(restarted)
-    counts = [[result[f"{name}Rows"] for name in ("total", "inserted", "skipped", "rejected")] for result in event["results"]]
+    names = ("totalRows", "insertedRows", "skippedRows", "rejectedRows")
+    counts = [[result[name] for name in names] for result in event["results"]]
     assert counts == [[5, 3, 1, 1], [5, 3, 1, 1], [1, 0, 1, 0], [0, 0, 0, 0]]
 
 

@@ -9,7 +9,7 @@ from reportlift.plans import mailbox
 from tests.support import plain_ingest
 from tests.support.builders import NOW, Mail
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.fixtures import plain_mailbox, table_rows
+from tests.support.samples import plain_mailbox, table_rows
 
 
 def test_the_search_follows_its_settings(spark):
@@ -49,7 +49,7 @@ def test_each_thread_contributes_its_first_usable_report(spark, data_dir):
 
 def test_attachments_are_decoded_and_their_copies_counted(spark, data_dir):
     payloads = {(row["message_id"], row["attachment_id"]): row["data"] for row in table_rows(data_dir, "mail_payloads")}
-    entries = [row for row in rows_of(mailbox.scan_attachments(spark, data_dir)) if row["filename"] and row["attachment_id"]]
+    entries = rows_of(mailbox.scan_attachments(spark, data_dir).filter("filename != '' AND attachment_id != ''"))
     downloads = [payloads.get((entry["message_id"], entry["attachment_id"])) for entry in entries]
     copies = Counter(map(plain_ingest.decode, downloads))
 

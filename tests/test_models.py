@@ -1,4 +1,4 @@
-"""Models are judged on data that they have not seen, and must cope with odd and scant input."""
+"""Models are measured on data that they have not seen, and must cope with odd and scant input."""
 
 from datetime import date, timedelta
 
@@ -14,11 +14,12 @@ from reportlift.models.rollout import forecast_rollout
 from reportlift.models.rpm import impute_rpm
 from reportlift.models.segments import cluster_sites
 from reportlift.plans import models
+from reportlift.schema import ARMS
 from reportlift.sources.tables import read_reports
 from tests.support import plain_statistics as plain
 from tests.support.builders import HEADER, NOW, frame, report_row, reports
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.fixtures import report_rows, sample_dir, table_rows
+from tests.support.samples import report_rows, sample_dir, table_rows
 
 
 def training_rows(data_dir):
@@ -48,7 +49,8 @@ def test_click_rates_ignore_held_out_clicks(spark, data_dir):
     rows = read_reports(spark, data_dir)
     predictions = rows_of(predict_held_out_click_rates(rows).drop("clicks"))
     assert all(0 <= row["predicted_ctr"] <= 100 for row in predictions)
-    assert_same_rows(predict_held_out_click_rates(scaled(rows, is_held_out() & (rows.clicks <= rows.imps) & (rows.clicks > 0), "clicks", 0)).drop("clicks"), predictions)
+    unclicked = scaled(rows, is_held_out() & rows.clicks.between(0, rows.imps), "clicks", 0)
+    assert_same_rows(predict_held_out_click_rates(unclicked).drop("clicks"), predictions)
 
 
 def test_imputed_rpm_beats_the_pooled_ratio_on_held_out_days(spark):
@@ -73,7 +75,7 @@ def test_the_first_week_predicts_the_flag(spark):
 
 def test_later_days_do_not_leak_into_a_prediction(spark, data_dir):
     start = date(2030, 1, 1)
-    days = [report_row(f"E/new/{arm}", date=start + timedelta(day)) for arm in ("default", "active") for day in range(9)]
+    days = [report_row(f"E/new/{arm}", date=start + timedelta(day)) for arm in ARMS for day in range(9)]
     rows = read_reports(spark, data_dir).unionByName(reports(spark, days))
     after_first_week = (rows.date >= start + timedelta(7)) & (rows.debug == "E/new/active")
     calm, moved = (predict_outcomes(scaled(rows, after_first_week, "cpm", factor), start).first() for factor in (1, 9))
@@ -117,13 +119,21 @@ def test_a_steady_test_is_forecast_exactly_despite_repeats_and_an_uneven_site_mi
     weeks = [{"week": week, "week_start": NOW.date() + timedelta(weeks=week - 1)} for week in (1, 2)]
     figures = {"observed_days": 19, "lift_pct": 25.0, "default_revenue": 700.0, "active_revenue": 875.0}
     gains = dict.fromkeys(("rollout_gain", "gain_low", "gain_high"), 175.0)
-    assert_same_rows(forecast, [{"report_type": "Media", "test_key": "running"} | week | figures | gains for week in weeks])
+    key = {"report_type": "Media", "test_key": "running"}
+    assert_same_rows(forecast, [key | week | figures | gains for week in weeks])
 
 
 def test_a_forecast_follows_a_noisy_trend_into_the_held_out_week(spark):
     noise = np.random.default_rng(3)
-    earnings = {(age, arm): (200 - 4 * age) * lift * noise.normal(1, 0.03) for age in range(-6, 29) for arm, lift in (("default", 1), ("active", 1.1))}
-    rows = [report_row(f"E/t/{arm}", date=NOW.date() - timedelta(age), revenue=revenue) for (age, arm), revenue in earnings.items()]
+    earnings = {
+        (age, arm): (200 - 4 * age) * lift * noise.normal(1, 0.03)
+        for age in range(-6, 29)
+        for arm, lift in (("default", 1), ("active", 1.1))
+    }
+    rows = [
+        report_row(f"E/t/{arm}", date=NOW.date() - timedelta(age), revenue=revenue)
+        for (age, arm), revenue in earnings.items()
+    ]
     forecast = forecast_rollout(reports(spark, rows), NOW.date(), weeks=1).first()
     default, active = (2 * sum(earnings[age, arm] for age in range(-6, 1)) for arm in ("default", "active"))
     assert (forecast.default_revenue, forecast.active_revenue) == pytest.approx((default, active), rel=0.04)
@@ -143,7 +153,8 @@ def test_renamed_and_swapped_columns_are_recognised_by_their_values(spark, data_
     standard = [line["file_id"] for line in lines if line["line"] == HEADER and line["line_no"] == 0]
     changed, intact = standard[::3], standard[1::3]
     misleading = "When,Debug,Size,Site,Kind,Impressions,Taps,CTR,RPM,CPM,Revenue"
-    lines = [line | {"line": misleading} if line["file_id"] in changed and not line["line_no"] else line for line in lines]
+    headers = {(file_id, 0): {"line": misleading} for file_id in changed}
+    lines = [line | headers.get((line["file_id"], line["line_no"]), {}) for line in lines]
 
     suggestions = rows_of(suggest_bindings(frame(spark, "report_lines", lines + odd_lines)))
     columns = ("file_id", "field", "suggested_position", "problem", "restores_load")

@@ -90,7 +90,8 @@ def test_a_hot_key_is_split_when_rows_join_their_own_summary(spark, configure):
 def test_running_totals_carry_over_from_range_to_range(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     choose = random.Random(5).choice
-    rows = [{"id": number, "key": choose(["hot", "hot", "cold", None]), "value": choose(range(-999, 999))} for number in range(500)]
+    keys, values = ["hot", "hot", "cold", None], range(-999, 999)
+    rows = [{"id": number, "key": choose(keys), "value": choose(values)} for number in range(500)]
     table = frame(spark, "id bigint, key string, value bigint", rows)
 
     assert tuples_of(with_position(table, [F.desc("id")]), "id", "position") == [(id_, 500 - id_) for id_ in range(500)]

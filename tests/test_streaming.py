@@ -15,8 +15,7 @@ from reportlift.streaming.findings import stream_site_days, stream_test_results,
 from reportlift.streaming.ingest import stream_folder, stream_mailbox
 from tests.support.builders import NOW, csv_report, drop_files
 from tests.support.compare import assert_same_rows, tuples_of
-from tests.support.fixtures import table_rows
-from tests.support.plain_ingest import Mailbox
+from tests.support.samples import plain_mailbox
 
 
 def forget_last_commit(checkpoint):
@@ -70,8 +69,7 @@ def test_every_message_contributes_its_own_report(spark, data_dir, dataset, feed
         return stream_mailbox(dataset, messages, lambda: payloads, checkpoint, clock=lambda: NOW)
 
     feed_in_two_waves(["mail_messages"], start)
-    alone = [message | {"thread_id": message["message_id"]} for message in table_rows(data_dir, "mail_messages")]
-    results = Mailbox(alone, table_rows(data_dir, "mail_payloads")).run(NOW, lookback_days=None)
+    results = plain_mailbox(data_dir, per_message=True).run(NOW, lookback_days=None)
     assert_same_rows(dataset.reports(), [row for result in results.values() for row in result.rows])
     entries = [result.entry | {"source_id": message_id} for message_id, result in results.items()]
     assert_same_rows(dataset.read(LEDGER).select(*entries[0]), entries)
