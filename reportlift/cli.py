@@ -21,7 +21,7 @@ from reportlift.jobs import landing, load, mailbox, maintenance, summaries
 from reportlift.operators.experiments import active_ab_tests
 from reportlift.plans import audits, comparisons, experiments, loading, models, parsing, upkeep
 from reportlift.plans import mailbox as mailbox_plans
-from reportlift.plans.common import copy_history, read_mailbox, read_parsed
+from reportlift.plans.common import read_mailbox, read_parsed
 from reportlift.session import build_session
 from reportlift.sources.tables import read_reports, read_table, stream_reports, stream_table
 from reportlift.storage.dataset import Dataset
@@ -100,8 +100,8 @@ def deploy(spark: SparkSession, options: Options) -> None:
 
 @_command(*_DATASET, "inputs")
 def import_history(spark: SparkSession, options: Options) -> None:
-    """Append existing report tables to the dataset."""
-    copy_history(_dataset(spark, options), options.inputs)
+    """Copy existing report tables into the dataset, or complete a copy that was interrupted."""
+    maintenance.import_history(_dataset(spark, options), options.inputs)
 
 
 @_command(*_DATASET, "inputs", "--run-time", *_SEARCH, "--max-threads", "--reload", *_CLEANING)

@@ -20,7 +20,6 @@ class Folder:
         given = self._new_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._fs.makeQualified(given).toString()
-        self.name = self.path.rpartition("/")[2]
 
     def exists(self, name: str = "") -> bool:
         """Tell whether the folder, or the named entry in it, exists."""

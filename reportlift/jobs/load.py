@@ -20,15 +20,13 @@ from reportlift.functions.dates import instant
 from reportlift.operators.cleaning import (
     check_records,
     invalid_records,
-    keep_qualified_records,
-    qualify_file_variants,
+    keep_qualified_rows,
     tally_tags,
     valid_rows,
     with_load_stats,
 )
 from reportlift.operators.events import build_events
 from reportlift.operators.records import parse_reports
-from reportlift.operators.skew import join_summary
 from reportlift.scratch import materialize
 from reportlift.session import run_concurrently
 from reportlift.storage.dataset import Dataset, Write, route_reports
@@ -66,11 +64,12 @@ def store_sources(dataset: Dataset, sources: DataFrame, records: DataFrame, sett
     sources, checked = run_concurrently(
         dataset.spark, materialize, [sources, check_records(records, settings.date_formats)]
     )
-    tallies = materialize(tally_tags(checked, settings.min_imps))
-
     loaded = sources.filter("outcome = 'loaded'")
     files = loaded.selectExpr("file_id", "source_kind", "source_id", "report_type", "run_time AS ingest_timestamp")
-    kept = keep_qualified_records(checked, tallies, files)
+    # The tallies carry their file's columns, so the records need one join to be both qualified and stamped.
+    tallies = materialize(tally_tags(checked, settings.min_imps).join(files, "file_id"))
+
+    kept = keep_qualified_rows(checked, tallies)
     reports = with_load_stats(loaded, tallies)
     entries = reports.unionByName(_new_problems(dataset, sources), allowMissingColumns=True)
     dataset.commit(
@@ -109,8 +108,8 @@ def quarantine_records(
     """Screen parsed records without loading them: store only the rejects, which have no report type yet."""
     with dataset.job():
         checked = materialize(check_records(records, settings.date_formats))
-        tags = qualify_file_variants(tally_tags(checked, settings.min_imps))
-        rejected = invalid_records(join_summary(checked, tags, ["file_id", "debug"], "left_semi")).withColumns(
+        tallies = materialize(tally_tags(checked, settings.min_imps))
+        rejected = invalid_records(keep_qualified_rows(checked, tallies)).withColumns(
             {
                 "ingest_timestamp": instant(run_time),
                 "report_type": F.lit(None),

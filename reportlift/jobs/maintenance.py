@@ -5,27 +5,53 @@ Every job here can be stopped at any point and run again, and touches only the d
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportlift.config import LENIENT_DATE_FORMATS, RETENTION_DAYS
+from reportlift.folders import Folder
 from reportlift.operators.cleaning import check_records, invalid_records, valid_rows
 from reportlift.operators.history import find_repeated_loads, latest_statements
 from reportlift.schema import LOAD_KEY
 from reportlift.scratch import materialize
 from reportlift.session import run_concurrently
-from reportlift.sources.tables import union_reports
+from reportlift.sources.tables import table_path, union_reports
 from reportlift.storage.dataset import Dataset, Write, route_reports
 from reportlift.storage.specs import QUARANTINE, REPORTS
 from reportlift.storage.table import Table, is_among
 
 
-def import_history(dataset: Dataset, tables: Mapping[str, DataFrame]) -> None:
-    """Append existing rows, keyed by report type. One row without its type or ingest time refuses them all."""
+def append_reports(dataset: Dataset, rows: DataFrame) -> None:
+    """Append report rows to the tables of their types. A row without a known type or a time refuses them all."""
+    if not rows.filter(~F.col("report_type").isin(*REPORTS).eqNullSafe(True)).isEmpty():
+        raise ValueError(f"Every row needs one of these as its report_type: {', '.join(REPORTS)}")
     with dataset.job():
-        dataset.commit([Write(REPORTS[report_type], rows) for report_type, rows in tables.items()])
+        dataset.commit(route_reports(rows))
+
+
+def import_history(dataset: Dataset, data_dir: str, skip_loads: DataFrame | None = None) -> None:
+    """Copy the three report tables in a folder into the dataset, except for the loads in ``skip_loads``.
+
+    The history may be huge and is safe where it is, so it is not staged. If the import is interrupted, run it
+    again before any maintenance, and it adds just the rows that are still missing.
+    """
+    folder = Folder(dataset.spark, data_dir).path
+    sources = {kind: table_path(folder, spec.name) for kind, spec in REPORTS.items()}
+    copies = {kind: dataset.table(spec).read_copy(sources[kind]) for kind, spec in REPORTS.items()}
+    incomplete = " OR ".join(f"{column} IS NULL" for column in LOAD_KEY)
+    if reduce(DataFrame.union, copies.values()).filter(incomplete).count():
+        raise ValueError(f"The history has rows without {' or '.join(LOAD_KEY)}; nothing was imported")
+
+    def copy(kind: str) -> None:
+        rows = union_reports({kind: copies[kind]})
+        if skip_loads is not None:
+            rows = rows.join(skip_loads, list(LOAD_KEY), "left_anti").select(*rows.columns)
+        dataset.table(REPORTS[kind]).append_missing(rows, sources[kind])
+
+    with dataset.job():
+        run_concurrently(dataset.spark, copy, REPORTS)
 
 
 def expire_dates(dataset: Dataset, as_of: date, retention_days: int = RETENTION_DAYS) -> dict[str, list[date]]:
@@ -84,14 +110,6 @@ def remove_repeated_loads(dataset: Dataset) -> None:
         dataset.commit(_replace_dates(remaining, affected))
 
 
-def import_first_loads(dataset: Dataset, rows: DataFrame) -> DataFrame:
-    """Append existing rows without their repeated loads, and return ``find_repeated_loads`` of them."""
-    loads = materialize(find_repeated_loads(rows))
-    with dataset.job():
-        dataset.commit(route_reports(rows.join(loads.filter("NOT kept"), list(LOAD_KEY), "left_anti")))
-    return loads
-
-
 def merge_restatements(dataset: Dataset, incoming: DataFrame) -> None:
     """Upsert report rows: the latest load of a day, tag and site replaces all earlier rows for them."""
     with dataset.job():

@@ -63,10 +63,9 @@ def qualify_file_variants(tallies: DataFrame) -> DataFrame:
     return tallies.filter("qualifies").select(*_FILE_TAG, "first_record_no", "busy_records", "record_count")
 
 
-def keep_qualified_records(checked: DataFrame, tallies: DataFrame, files: DataFrame) -> DataFrame:
-    """Keep every record, however small, of the qualified tags of ``files``, adding each file's columns."""
-    tags = tallies.filter("qualifies").select(*_FILE_TAG).join(files, "file_id")
-    return checked.join(tags, _FILE_TAG)
+def keep_qualified_rows(records: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Keep every record, however small, of the tags that qualify in its file, and add its tag's tally."""
+    return records.join(tallies.filter("qualifies"), _FILE_TAG)
 
 
 def valid_rows(checked: DataFrame) -> DataFrame:

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reportlift.functions.dates import instant
-from reportlift.jobs.maintenance import import_history
-from reportlift.schema import REPORT_TABLES
 from reportlift.scratch import scratch_folder
 from reportlift.sources.tables import read_table
 from reportlift.storage.dataset import Dataset
@@ -22,13 +20,6 @@ def trial_dataset(spark: SparkSession) -> Dataset:
     return Dataset(spark, scratch_folder(spark, "dataset"))
 
 
-def copy_history(dataset: Dataset, data_dir: str) -> Dataset:
-    """Import the three report tables of a folder into a dataset."""
-    tables = {kind: read_table(dataset.spark, data_dir, name) for kind, name in REPORT_TABLES.items()}
-    import_history(dataset, tables)
-    return dataset
-
-
 def read_mailbox(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Return the exported messages and their downloaded payloads."""
     return read_table(spark, data_dir, "mail_messages"), read_table(spark, data_dir, "mail_payloads")

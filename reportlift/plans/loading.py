@@ -11,10 +11,10 @@ from reportlift.config import DAILY_RUN_HOURS, DEFAULT_INGEST, LENIENT_DATE_FORM
 from reportlift.functions.dates import next_daily_run, parse_date
 from reportlift.jobs import load
 from reportlift.jobs.mailbox import follow_triggers, ingest_mailbox, refresh_from_mailbox
-from reportlift.jobs.maintenance import replay_quarantine
+from reportlift.jobs.maintenance import import_history, replay_quarantine
 from reportlift.operators.cleaning import ROW_COUNTS, check_records, tally_tags, with_load_stats
 from reportlift.operators.events import RESULT_FIELDS, announced_reports
-from reportlift.plans.common import RUN_TIME, copy_history, read_mailbox, read_parsed, trial_dataset
+from reportlift.plans.common import RUN_TIME, read_mailbox, read_parsed, trial_dataset
 from reportlift.scratch import materialize
 from reportlift.sources.tables import read_table
 from reportlift.storage.specs import LEDGER, OUTBOX, QUARANTINE
@@ -58,7 +58,8 @@ def scheduled_mailbox_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mailbox_to_ab_tests(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The test view after a run has added its mail to the stored history and retention has been applied."""
-    dataset = copy_history(trial_dataset(spark).deploy(), data_dir)
+    dataset = trial_dataset(spark).deploy()
+    import_history(dataset, data_dir)
     return refresh_from_mailbox(dataset, *read_mailbox(spark, data_dir), run_time)
 
 

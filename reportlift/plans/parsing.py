@@ -9,7 +9,6 @@ from reportlift.functions.dates import instant
 from reportlift.functions.reports import is_report_format
 from reportlift.operators import cleaning, headers
 from reportlift.operators.records import parse_reports
-from reportlift.operators.skew import join_summary
 from reportlift.plans.common import RUN_TIME, read_parsed
 from reportlift.schema import METRICS
 from reportlift.scratch import materialize
@@ -76,8 +75,8 @@ def qualify_file_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_qualified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unchanged records, however small, of the tags that qualify in their own file."""
     records = read_table(spark, data_dir, "report_records")
-    kept = join_summary(records, qualify_file_variants(spark, data_dir), ["file_id", "debug"], "left_semi")
-    return kept.select(*records.columns)
+    tallies = cleaning.tally_tags(cleaning.check_records(records)).select("file_id", "debug", "qualifies")
+    return cleaning.keep_qualified_rows(records, materialize(tallies)).select(*records.columns)
 
 
 def file_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:

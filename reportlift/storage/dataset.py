@@ -30,7 +30,7 @@ from reportlift.session import apply_defaults, run_concurrently
 from reportlift.sources.tables import ANY_FILE_AGE, union_reports
 from reportlift.storage.specs import BY_NAME, CORE_TABLES, OUTBOX, REPORTS, TableSpec
 from reportlift.storage.sql import quote
-from reportlift.storage.table import ORIGIN_COLUMNS, ROWS_PER_FILE, Table
+from reportlift.storage.table import ROWS_PER_FILE, Table
 
 _MARKER = "_reportlift"
 _READY, _DONE = "ready", "done"
@@ -56,9 +56,8 @@ class _Staged(NamedTuple):
     mode: str
     table: str
 
-    @property
-    def folder(self) -> str:
-        return "-".join(self)
+    def path_in(self, change: Folder) -> str:
+        return f"{change.path}/{'-'.join(self)}"
 
 
 class Dataset:
@@ -146,7 +145,7 @@ class Dataset:
         }
         change = FreshFolder(self.spark, self._journal.path, "change")
         try:
-            run_concurrently(self.spark, lambda staged: self._stage(change, staged, writes[staged]), writes)
+            run_concurrently(self.spark, lambda staged: self._stage(writes[staged], staged.path_in(change)), writes)
         except Exception:
             change.remove()
             raise
@@ -177,26 +176,21 @@ class Dataset:
             change.touch(_DONE)
         return len(pending)
 
-    def _stage(self, change: Folder, staged: _Staged, write: Write) -> None:
-        origin = {"_change_id": F.lit(change.name), "_row_id": F.monotonically_increasing_id()}
-        rows = self.table(write.spec).conform(write.rows).withColumns(origin)
-        write_splittable(rows, f"{change.path}/{staged.folder}")
+    def _stage(self, write: Write, path: str) -> None:
+        table = self.table(write.spec)
+        write_splittable(table.conform(write.rows), path)
         if write.check:
-            write.check(self._read_staged(change, staged))
-
-    def _read_staged(self, change: Folder, staged: _Staged) -> DataFrame:
-        schema = ddl({**BY_NAME[staged.table].columns, **ORIGIN_COLUMNS})
-        return self.spark.read.schema(schema).parquet(escape_glob(f"{change.path}/{staged.folder}"))
+            write.check(table.read_copy(path))
 
     def _apply(self, change: Folder, resumed: bool) -> None:
         def apply(staged: _Staged) -> None:
-            table, rows = self.table(BY_NAME[staged.table]), self._read_staged(change, staged)
+            table, path = self.table(BY_NAME[staged.table]), staged.path_in(change)
             if staged.mode != "append":
-                table.replace(rows, full_files=staged.mode == "compact")
+                table.replace(table.read_copy(path), full_files=staged.mode == "compact")
             elif resumed:
-                table.resume_append(rows, change.name)
+                table.append_missing(table.read_copy(path), path)
             else:
-                table.append(rows)
+                table.append(table.read_copy(path), path)
 
         writes = [_Staged(*folder.split("-")) for folder in change.glob("*-*-*")]
         for _, step in groupby(writes, key=lambda staged: staged.step):

@@ -17,19 +17,24 @@ from reportlift.storage.sql import quote
 ROWS_PER_FILE = 2_000_000
 _MIN_ROWS_PER_TASK = 200_000
 
-# Appended files also record which change wrote each row. The catalog does not list these columns.
-ORIGIN_COLUMNS = {"_change_id": "string", "_row_id": "bigint"}
+# Appended files also record where each row was copied from, so that an interrupted append can be completed.
+# The catalog does not list these columns, and compaction drops them.
+_ROW_ORIGIN = ("_file_id", "_row_no")
+_ORIGIN_SCHEMA = "_source string, _file_id bigint, _row_no bigint"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def is_among(column: str, values: Collection) -> Column:
+def is_among(column: str, values: Collection[date | str | None]) -> Column:
     """Like ``isin``, but None among the values matches null. On a partition column this prunes the scan."""
-    matches = F.col(column).isin([value for value in values if value is not None])
+    # Written as SQL because `isin` calls into the JVM for every value, which takes seconds for a year of dates.
+    literals = [f"DATE {quote(value)}" if isinstance(value, date) else quote(value) for value in set(values) - {None}]
+    matches = F.expr(f"{column} IN ({', '.join(literals)})") if literals else F.lit(False)
     return matches | F.col(column).isNull() if None in values else matches
 
 
 class Table:
-    """Reads a table, and applies the writes that ``Dataset.commit`` has staged for it."""
+    """Reads a table, and writes rows to it that are safely stored somewhere else first."""
 
     def __init__(
         self, spark: SparkSession, database: str, location: str, spec: TableSpec, rows_per_file: int
@@ -80,24 +85,38 @@ class Table:
             columns.append(f"cast({value} AS {data_type}) AS {name}")
         return rows.selectExpr(*columns)
 
-    def append(self, staged: DataFrame) -> None:
-        """Add staged rows, with their ``ORIGIN_COLUMNS``."""
+    def read_copy(self, source: str) -> DataFrame:
+        """Read Parquet files that have the table's columns, in the form that ``append`` and ``replace`` take."""
+        return (
+            self.spark.read.schema(ddl(self.spec.columns))
+            .parquet(escape_glob(source))
+            .selectExpr(
+                *self.spec.columns,
+                "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS _file_id",
+                "_metadata.row_index AS _row_no",
+            )
+        )
+
+    def append(self, staged: DataFrame, source: str) -> None:
+        """Add rows that were read from ``source``."""
         arranged = self._arrange(staged)
         if arranged is None:
             return
-        # A killed job leaves its output under its attempt number, and a job with that number would commit it.
-        writer = arranged.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer = arranged.withColumn("_source", F.lit(source)).write.mode("append")
         if self.spec.partition_by:
             writer = writer.partitionBy(self.spec.partition_by)
-        writer.mode("append").parquet(self.path)
+        # A killed job leaves its output under its attempt number, and a job with that number would commit it.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path)
         self._refresh()
 
-    def resume_append(self, staged: DataFrame, change_id: str) -> None:
-        """Add those staged rows that an interrupted ``append`` of the same change did not store."""
-        self._refresh()
-        files = self.spark.read.schema(ddl(ORIGIN_COLUMNS)).parquet(escape_glob(self.path))
-        stored = files.filter(F.col("_change_id") == change_id).select("_row_id")
-        self.append(staged.join(stored, "_row_id", "left_anti").select(*staged.columns))
+    def append_missing(self, staged: DataFrame, source: str) -> None:
+        """Add those rows from ``source`` that an earlier, perhaps interrupted, ``append`` did not store."""
+        files = self.spark.read.schema(_ORIGIN_SCHEMA).parquet(escape_glob(self.path))
+        stored = files.filter(F.col("_source") == source)
+        if not stored.isEmpty():
+            self._refresh()
+            staged = staged.join(stored, list(_ROW_ORIGIN), "left_anti").select(*staged.columns)
+        self.append(staged, source)
 
     def replace(self, staged: DataFrame, full_files: bool = False) -> None:
         """Overwrite the partitions that the staged rows fall into, or all of an unpartitioned table."""
@@ -121,7 +140,7 @@ class Table:
         """Distribute and sort rows so that they make few, clustered files; None if there are no rows.
 
         A partition that fits one task goes to one task. Larger ones are cut into ranges of the clustering
-        columns, with the row id last so that even a single huge tag and site is spread over many tasks.
+        columns, with the origin last so that even a single huge tag and site is spread over many tasks.
         Unless ``full_files`` are asked for, tasks get smaller when that puts idle cores to work.
         """
         column, cluster_by = self.spec.partition_by, self.spec.cluster_by
@@ -138,7 +157,7 @@ class Table:
         parts = []
         if large:
             tasks = math.ceil(sum(large.values()) / task_rows)
-            parts.append(staged.filter(is_large).repartitionByRange(tasks, column, *cluster_by, "_row_id"))
+            parts.append(staged.filter(is_large).repartitionByRange(tasks, column, *cluster_by, *_ROW_ORIGIN))
         if small:
             tasks = max(min(len(small), cores), math.ceil(sum(small.values()) / task_rows))
             parts.append(staged.filter(~is_large).repartition(tasks, column))

@@ -3,8 +3,6 @@
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame
-
 from reportlift.storage.dataset import Dataset
 from reportlift.storage.specs import TableSpec
 
@@ -27,12 +25,12 @@ def reopened(dataset: Dataset) -> Dataset:
 
 
 def crash_in(
-    dataset: Dataset, spec: TableSpec, method: str, damage: Callable[[DataFrame], None] = lambda _: None
+    dataset: Dataset, spec: TableSpec, method: str, damage: Callable[..., None] = lambda *_: None
 ) -> None:
-    """Make a table's ``append`` or ``replace`` do ``damage`` with the staged rows instead, and then fail."""
+    """Make a table's ``append`` or ``replace`` do ``damage`` with its arguments instead, and then fail."""
 
-    def fail(staged: DataFrame, **_options: object) -> None:
-        damage(staged)
+    def fail(*arguments: object, **_options: object) -> None:
+        damage(*arguments)
         raise Crash
 
     setattr(dataset.table(spec), method, fail)

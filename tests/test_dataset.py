@@ -8,21 +8,22 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reportlift.config import ExperimentSettings
-from reportlift.jobs.maintenance import import_history
+from reportlift.jobs.maintenance import append_reports, import_history
 from reportlift.operators.experiments import active_ab_tests
-from reportlift.schema import REPORT_COLUMNS, ddl
+from reportlift.schema import REPORT_COLUMNS, REPORT_TABLES, ddl
+from reportlift.sources.tables import table_path
 from reportlift.storage.dataset import Dataset
-from reportlift.storage.specs import SITE_DAYS
-from tests.support.builders import frame, report_row, reports
+from reportlift.storage.specs import REPORTS, SITE_DAYS
+from tests.support.builders import arrow_table, frame, report_row, reports
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.odd_rows import odd_tables
-from tests.support.storage import data_files, local_path, reopened
+from tests.support.storage import Crash, crash_in, data_files, local_path, reopened
 
 
 def test_deploying_again_keeps_the_rows_and_replaces_the_view(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path / "the team's data"), "team").deploy()
     rows = odd_tables()["media_report"]
-    import_history(dataset, {"Media": reports(spark, rows)})
+    append_reports(dataset, reports(spark, rows))
     assert sorted(spark.table("team.media_report").columns) == sorted(REPORT_COLUMNS)
 
     settings = ExperimentSettings(min_imps=500, delta_threshold=0.6, treatment="holdout")
@@ -47,19 +48,42 @@ def test_a_folder_with_other_contents_is_never_adopted(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["media_report"]
 
 
+def write_history(folder, **tables):
+    folder.mkdir()
+    for report_type, name in REPORT_TABLES.items():
+        pq.write_table(arrow_table(ddl(REPORT_COLUMNS), tables.get(report_type, [])), table_path(folder, name))
+    return str(folder)
+
+
 @pytest.mark.parametrize("column", ["ingest_timestamp", "report_type"])
-def test_one_row_without_a_required_value_refuses_the_whole_change(spark, dataset, column):
-    tables = {"Media": reports(spark, [report_row()]), "Video": reports(spark, [report_row(**{column: None})])}
-    with pytest.raises(PySparkException, match=f"refuses rows without {column}"):
-        import_history(dataset, tables)
+def test_one_row_without_a_required_value_refuses_all_rows(spark, dataset, tmp_path, column):
+    complete, incomplete = report_row(), report_row(report_type="Video") | {column: None}
+    with pytest.raises((PySparkException, ValueError), match=column):
+        append_reports(dataset, reports(spark, [complete, incomplete]))
+    with pytest.raises(ValueError, match=column):
+        import_history(dataset, write_history(tmp_path / "history", Media=[complete], Video=[incomplete]))
     assert not data_files(dataset, "*")
 
 
+def test_an_interrupted_import_is_completed_by_running_it_again(dataset, tmp_path):
+    rows = [report_row()] * 3 + [report_row(date=None)]
+    history = write_history(tmp_path / "history", Media=rows)
+    append = dataset.table(REPORTS["Media"]).append
+    crash_in(dataset, REPORTS["Media"], "append", lambda copy, source: append(copy.filter("_row_no = 1"), source))
+    with pytest.raises(Crash):
+        import_history(dataset, history)
+
+    restarted = reopened(dataset)
+    for _ in range(2):
+        import_history(restarted, history)
+        assert_same_rows(restarted.reports(), rows)
+
+
 def test_a_hot_date_is_spread_over_sorted_files_and_a_small_one_is_not(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path), rows_per_file=100)
     hot = [report_row()] * 300 + [report_row(f"E/{number % 7}/active", site=str(-number)) for number in range(100)]
     quiet = [report_row(tag, date=None) for tag in ("b", None, "a")]
-    import_history(dataset, {"Media": reports(spark, hot + quiet).repartition(3)})
+    append_reports(dataset, reports(spark, hot + quiet).repartition(3))
 
     sizes = [pq.read_metadata(file).num_rows for file in data_files(dataset, "media_report/date=2024-01-20")]
     assert (sum(sizes), len(sizes)) == (400, 4)
@@ -71,13 +95,13 @@ def test_a_hot_date_is_spread_over_sorted_files_and_a_small_one_is_not(spark, tm
 
 
 def test_files_that_a_killed_job_left_behind_are_never_committed(spark, dataset):
-    import_history(dataset, {"Media": reports(spark, [report_row()])})
+    append_reports(dataset, reports(spark, [report_row()]))
     (written,) = data_files(dataset)
     abandoned = local_path(dataset) / "media_report/_temporary/0/task_1_0001_m_000000" / written.parent.name
     abandoned.mkdir(parents=True)
     shutil.copy(written, abandoned / "part-abandoned.parquet")
 
-    import_history(dataset, {"Media": reports(spark, [report_row()])})
+    append_reports(dataset, reports(spark, [report_row()]))
     assert dataset.reports().count() == 2
 
 

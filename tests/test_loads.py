@@ -127,7 +127,7 @@ def parsed(spark):
 
 def test_a_load_that_dies_halfway_is_completed_by_the_next_job(dataset, parsed):
     append = dataset.table(REPORTS["Media"]).append
-    crash_in(dataset, REPORTS["Media"], "append", damage=lambda staged: append(staged.orderBy("_row_id").limit(1)))
+    crash_in(dataset, REPORTS["Media"], "append", lambda rows, source: append(rows.orderBy("_row_no").limit(1), source))
     crash_in(dataset, REPORTS["Video"], "append")
     with pytest.raises(Crash):
         load_records(dataset, *parsed, NOW)

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reportlift.config import ExperimentSettings
-from reportlift.jobs.maintenance import import_history
+from reportlift.jobs.maintenance import append_reports
 from reportlift.operators.experiments import recent_tests
 from reportlift.operators.skew import join_summary, with_position, with_running
 from reportlift.plans import comparisons, experiments, mailbox, parsing
@@ -68,7 +68,7 @@ def test_top_sites_are_limited_before_the_shuffle(spark, data_dir):
 
 
 def test_a_date_window_opens_only_its_partitions(spark, dataset):
-    import_history(dataset, {"Media": reports(spark, [report_row(date=date(2024, 1, day)) for day in (1, 20)])})
+    append_reports(dataset, reports(spark, [report_row(date=date(2024, 1, day)) for day in (1, 20)]))
     plan = executed_plan(recent_tests(dataset.reports(), date(2024, 2, 1), settings=ExperimentSettings(min_variants=1)))
     assert re.findall(r"media_report/date=([\d-]+)", plan) == ["2024-01-20"]
 
