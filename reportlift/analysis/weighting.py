@@ -63,12 +63,13 @@ def raked_cpm_lift(
 
     sizes = cells.groupBy(*TEST_KEY).count()
     cell_count, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    task_count = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(cell_count / max_cells_per_task))
+    # Several batches per core even out the tasks, to which batches are assigned by their hash.
+    batches = max(4 * rows.sparkSession.sparkContext.defaultParallelism, math.ceil(cell_count / max_cells_per_task))
     if largest <= max_cells_per_task:
-        raked = _rake_in_tasks(cells, sweeps, task_count)
+        raked = _rake_in_tasks(cells, sweeps, batches)
     else:
         large = materialize(sizes.filter(F.col("count") > max_cells_per_task))
-        raked = _rake_in_tasks(cells.join(large, list(TEST_KEY), "left_anti"), sweeps, task_count).unionByName(
+        raked = _rake_in_tasks(cells.join(large, list(TEST_KEY), "left_anti"), sweeps, batches).unionByName(
             _rake_by_aggregation(cells.join(large, list(TEST_KEY), "left_semi"), sweeps)
         )
 
@@ -79,8 +80,8 @@ def raked_cpm_lift(
     return raked.groupBy(*TEST_KEY).agg(*means).dropna().select("*", arm_delta("cpm"))
 
 
-def _rake_in_tasks(cells: DataFrame, sweeps: int, task_count: int) -> DataFrame:
-    """Rake many whole tests at once in each task."""
+def _rake_in_tasks(cells: DataFrame, sweeps: int, batches: int) -> DataFrame:
+    """Rake batches of whole tests, each batch at once within a task."""
 
     def rake(table: pa.Table) -> pa.Table:
         def refine(groups: np.ndarray, column: str) -> np.ndarray:
@@ -99,7 +100,7 @@ def _rake_in_tasks(cells: DataFrame, sweeps: int, task_count: int) -> DataFrame:
             table = table.set_column(table.column_names.index(column), column, pa.array(weights))
         return table
 
-    batched = cells.withColumn("batch", F.pmod(F.xxhash64(*TEST_KEY), F.lit(task_count)))
+    batched = cells.withColumn("batch", F.pmod(F.xxhash64(*TEST_KEY), F.lit(batches)))
     return batched.groupBy("batch").applyInArrow(rake, batched.schema).drop("batch")
 
 

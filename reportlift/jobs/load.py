@@ -29,6 +29,7 @@ from reportlift.operators.events import build_events
 from reportlift.operators.records import parse_reports
 from reportlift.scratch import materialize
 from reportlift.session import run_concurrently
+from reportlift.sources.archives import split_lines
 from reportlift.storage.dataset import Dataset, Write, route_reports
 from reportlift.storage.specs import LEDGER, OUTBOX, QUARANTINE
 
@@ -46,9 +47,9 @@ def not_yet_loaded(
 
 def read_sources(sources: DataFrame, unpacked: DataFrame, settings: IngestSettings) -> tuple[DataFrame, DataFrame]:
     """Parse the unpacked files. Returns the sources with their outcomes, and the records' text fields."""
-    lines = materialize(unpacked)
-    parsed = parse_reports(lines.filter("status = 'ok'"), settings.header_scan_lines)
-    unusable = lines.filter("status IN ('error', 'no_csv')").select("file_id", "status", "error")
+    chunks = materialize(unpacked)
+    parsed = parse_reports(split_lines(chunks.filter("status = 'ok'")), settings.header_scan_lines)
+    unusable = chunks.filter("status IN ('error', 'no_csv')").select("file_id", "status", "error")
     problems = unusable.unionByName(parsed.malformed, allowMissingColumns=True).dropDuplicates(["file_id"])
     outcome = (
         F.when(F.col("error").isNotNull(), "failed")

@@ -1,96 +1,144 @@
 """Suggest repairs for reports whose columns were renamed or are bound to the wrong field.
 
 Most columns are bound correctly by their names, which makes them training data: a naive Bayes model learns
-what each field's values look like, and then judges every column of every file by its values alone.
+what each field's values look like, and then rates every column of every file by its values.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reportlift.functions.cells import unquote
 from reportlift.functions.numbers import parse_number
-from reportlift.operators.headers import bind_columns, locate_headers
+from reportlift.functions.text import any_of
+from reportlift.operators.headers import FIELD_TERMS, bind_columns, locate_headers
 from reportlift.operators.records import parse_reports
 from reportlift.schema import FIELDS
 from reportlift.scratch import materialize
 
 _COLUMN = ["file_id", "position"]
 
-# The share that a field is assumed to have of a look that it never showed.
+# The share that a field is assumed to have of a trait that it never showed.
 _UNSEEN_SHARE = 1e-4
 # The cells of one column are far from independent, so together they count as at most this many.
 _MAX_EVIDENCE = 8
-# A bound column is doubted when its values give its field less than this probability.
-_DOUBT_BELOW = 1e-4
+# Where values could be of several fields, one that the column's name suggests is this much more likely.
+_NAME_ODDS = 20
+# A binding is doubted if the column's values make its field this improbable,
+_MIN_BOUND_CONFIDENCE = 1e-4
+# or if the cells of an unused column are this many times more typical of the field.
+_MAX_RIVAL_ADVANTAGE = 4
+
 
+def suggest_bindings(lines: DataFrame, min_confidence: float = 0.3) -> DataFrame:
+    """Propose a column for each field that a file leaves 'unbound' or has 'wrongly_bound'.
 
-def cell_look(cell: Column) -> Column:
-    """Reduce a cell to its look: a number to its shape and magnitude, a word to itself, other text to its shape."""
-    shape = F.regexp_replace(F.regexp_replace(cell, r"[\p{L}_][\p{L}_0-9]*+", "a"), "[0-9][0-9,]*+", "9")
-    magnitude = F.expr("try_cast(log2(1 + abs(number)) AS int)")
+    Only columns that serve no other field credibly are proposed, each for one field. ``restores_load`` marks
+    the proposals for the tag and the impressions, without which a file loads nothing. Where a title was taken
+    for the header, a proposed column may have a position but no name.
+    """
+    headers = materialize(bind_columns(locate_headers(lines)).select("file_id", "names", "positions"))
+    traits = materialize(_count_traits(parse_reports(lines).records))
+    pairings = _open_pairings(_rate_columns(traits, headers).join(headers, "file_id"))
+
+    best = pairings.filter(F.col("confidence") >= min_confidence)
+    for rivals in ("position", "field_no"):
+        by_merit = Window.partitionBy("file_id", rivals).orderBy(F.desc("fit"), "field_no", "position")
+        best = best.withColumn("place", F.row_number().over(by_merit)).filter("place = 1")
+
+    return best.withColumn("field", F.get(F.lit(list(FIELDS)), "field_no")).selectExpr(
+        "file_id",
+        "field",
+        "nvl2(positions[field_no], 'wrongly_bound', 'unbound') AS problem",
+        "get(names, positions[field_no]) AS bound_column",
+        "get(names, position) AS suggested_column",
+        "position AS suggested_position",
+        "confidence",
+        "field IN ('debug', 'imps') AS restores_load",
+    )
+
+
+def _look(cell: Column, number: Column) -> Column:
+    """Reduce a number to its shape and magnitude, a single word to itself, and other text to its shape."""
+    numeric_shape = F.regexp_replace(cell, "[0-9][0-9,]*+", "9")
     return (
-        F.when(cell.rlike(r"\A\p{L}++\z"), cell)
-        .when(cell.rlike(r"\A[-$]*+[0-9][0-9,.\h]*+%?\z"), F.concat_ws(" ", shape, magnitude))
-        .otherwise(shape)
+        F.when(number.isNotNull(), F.concat_ws(" ", numeric_shape, F.log2(1 + F.abs(number)).try_cast("int")))
+        .when(cell.rlike(r"\A\p{L}++\z"), cell)
+        .otherwise(F.regexp_replace(numeric_shape, r"[\p{L}_][\p{L}_9]*+", "a"))
     )
 
 
-def score_columns(cells: DataFrame, headers: DataFrame) -> DataFrame:
-    """Give each column that has values the ``probabilities`` that it holds each of ``FIELDS``."""
-    values = cells.select("file_id", F.posexplode("cells").alias("position", "cell")).filter("cell != ''")
-    values = values.withColumn("number", parse_number(F.col("cell")))
-    looks = materialize(values.groupBy(*_COLUMN, cell_look(F.col("cell")).alias("look")).count())
+def _count_traits(records: DataFrame) -> DataFrame:
+    """Count each column's cells by two traits: their look, and whether they equal the record's implied CPM.
+
+    The second is what tells CPM from RPM, whose values look alike.
+    """
+
+    def value_of(field: str) -> Column:
+        return parse_number(unquote(F.expr(f"get(quoted_cells, positions[{FIELDS.index(field)}])")))
 
-    # Each look counts by the logarithm of its cells in a column, so that no huge file teaches on its own.
+    per_thousand = F.try_divide(F.lit(1000), value_of("imps"))
+    priced = records.withColumns({"scale": per_thousand, "revenue": F.nullif(value_of("revenue"), F.lit(0))})
+    cells = priced.select("file_id", "scale", "revenue", F.posexplode("quoted_cells").alias("position", "cell"))
+
+    cell = F.col("cell")
+    number = F.when(cell.rlike(r"\A[-$]*+[0-9][0-9,.\h]*+[$%]?\z"), parse_number(cell))
+    values = cells.withColumn("cell", unquote(cell)).filter(cell != "").withColumn("number", number)
+    # Revenue and CPM are both given to the cent.
+    is_implied = "if(abs(number - revenue * scale) <= 0.006 * (1 + scale), '=implied', '=not implied')"
+    counts = values.groupBy(
+        *_COLUMN,
+        _look(cell, F.col("number")).alias("look"),
+        F.expr(f"nvl2(revenue * scale, {is_implied}, NULL) AS arithmetic"),
+    ).count()
+    traits = counts.selectExpr(*_COLUMN, "count", "stack(2, look, true, arithmetic, false) AS (trait, is_look)")
+    return traits.filter("trait IS NOT NULL")
+
+
+def _rate_columns(traits: DataFrame, headers: DataFrame) -> DataFrame:
+    """Give each column its ``cell_count`` and its ``fits``: the log likelihood per cell under each field."""
     bound = headers.select("file_id", F.posexplode("positions").alias("field_no", "position"))
-    examples = looks.join(bound, _COLUMN).withColumn("weight", F.log1p("count"))
-    weights = [F.expr(f"sum(if(field_no = {number}, weight, 0)) AS {field}") for number, field in enumerate(FIELDS)]
-    model = materialize(examples.groupBy("look").agg(*weights))
+    # A trait counts by the logarithm of its cells in a column, so that no huge file teaches on its own.
+    weights = [F.expr(f"sum(if(field_no = {no}, log1p(count), 0)) AS {field}") for no, field in enumerate(FIELDS)]
+    model = materialize(traits.join(bound, _COLUMN).groupBy("trait").agg(*weights))
     totals = model.agg(*map(F.sum, FIELDS)).first()
 
-    evidence = f"least(sum(count), {_MAX_EVIDENCE}) / sum(count)"
-    likelihoods = [
-        F.expr(f"exp({evidence} * sum(count * ln(nvl({field}, 0) / {total or 1} + {_UNSEEN_SHARE})))")
+    cell_count = F.expr("sum(count) FILTER (WHERE is_look)")
+    fits = [
+        F.expr(f"sum(count * ln(nvl({field}, 0) / {total or 1} + {_UNSEEN_SHARE}))") / cell_count
         for field, total in zip(FIELDS, totals, strict=True)
     ]
-    columns = looks.join(model, "look", "left").groupBy(*_COLUMN).agg(F.array(*likelihoods).alias("likelihoods"))
-    return columns.selectExpr(
-        *_COLUMN,
-        "aggregate(likelihoods, 0D, (total, one) -> total + one, total -> transform(likelihoods, one -> one / total))"
-        " AS probabilities",
-    )
+    columns = traits.join(model, "trait", "left").groupBy(*_COLUMN)
+    return columns.agg(cell_count.alias("cell_count"), F.array(*fits).alias("fits"))
 
 
-def suggest_bindings(lines: DataFrame, min_confidence: float = 0.3) -> DataFrame:
-    """Propose a column for each field that a file leaves 'unbound' or has 'wrongly_bound'.
+def _open_pairings(columns: DataFrame) -> DataFrame:
+    """Pair the columns with the fields, and keep the pairs in which neither side is credibly bound.
 
-    Only columns that serve no other field credibly are proposed, each for one field. ``restores_load`` marks
-    the proposals for the tag and the impressions, without which a file loads nothing.
+    A file has only as many columns as one line holds, so its pairs are compared within one task.
     """
-    headers = materialize(bind_columns(locate_headers(lines)).select("file_id", "names", "positions"))
-    scores = score_columns(parse_reports(lines).cells(), headers)
-
-    # A file has only as many columns as one line holds, so its own pairings are compared in one task.
-    pairings = scores.join(headers, "file_id").filter("position < size(names)").selectExpr(
-        "*", "posexplode(probabilities) AS (field_no, confidence)"
-    )
-    credible = F.expr(f"bool_or(positions[field_no] <=> position AND confidence >= {_DOUBT_BELOW})")
-    of_field, of_column = Window.partitionBy("file_id", "field_no"), Window.partitionBy(*_COLUMN)
-    open_pairings = (
-        pairings.repartition("file_id")
-        .withColumn("is_settled", credible.over(of_field) | credible.over(of_column))
-        .filter(~F.col("is_settled") & (F.col("confidence") >= min_confidence))
+    of_file, of_column = Window.partitionBy("file_id"), Window.partitionBy(*_COLUMN)
+    of_field = Window.partitionBy("file_id", "field_no")
+    # Cells that only a few overlong records have do not make a column.
+    well_filled = 2 * F.col("cell_count") >= F.max("cell_count").over(of_file)
+    terms = F.get(F.lit([any_of(*FIELD_TERMS[field]) for field in FIELDS]), "field_no")
+    prior = F.when(F.regexp(F.get("names", "position"), terms), _NAME_ODDS).otherwise(1)
+    odds = prior * F.expr(f"exp(least(cell_count, {_MAX_EVIDENCE}) * fit)")
+    pairings = (
+        columns.withColumn("well_filled", well_filled)
+        .selectExpr("*", "posexplode(fits) AS (field_no, fit)")
+        .withColumn("confidence", odds / F.sum(odds).over(of_column))
     )
-    for rivals in (of_column, of_field):
-        place = F.row_number().over(rivals.orderBy(F.desc("confidence"), "field_no", "position"))
-        open_pairings = open_pairings.withColumn("place", place).filter("place = 1")
 
-    return open_pairings.withColumn("field", F.lit(list(FIELDS))[F.col("field_no")]).selectExpr(
-        "file_id",
-        "field",
-        "nvl2(positions[field_no], 'wrongly_bound', 'unbound') AS problem",
-        "names[positions[field_no]] AS bound_column",
-        "names[position] AS suggested_column",
-        "position AS suggested_position",
-        "confidence",
-        "field IN ('debug', 'imps') AS restores_load",
+    rival_fit = F.expr("max(if(well_filled AND array_position(positions, position) = 0, fit, NULL))")
+    is_credible = (
+        F.expr("positions[field_no] <=> position")
+        & (F.col("confidence") >= _MIN_BOUND_CONFIDENCE)
+        & (F.expr("nvl(rival_fit - fit, 0)") < math.log(_MAX_RIVAL_ADVANTAGE))
+    )
+    return (
+        pairings.withColumn("rival_fit", rival_fit.over(of_field))
+        .withColumn("is_settled", F.bool_or(is_credible).over(of_field) | F.bool_or(is_credible).over(of_column))
+        .filter("well_filled AND NOT is_settled")
     )

@@ -10,9 +10,14 @@ from reportlift.operators.experiments import keep_paired, pivot_arms
 from reportlift.operators.history import drop_superseded
 from reportlift.operators.variants import variant_totals
 from reportlift.schema import ARMS, TEST_KEY
-
-# Each week follows the trend half as far as the week before, because few trends in traffic last.
-_WEEKLY_DAMPING = 0.5
+from reportlift.scratch import materialize
+
+# In a test's recent level, each day counts this much of the day after it: half after five days.
+_DAILY_DECAY = 0.5 ** (1 / 5)
+# Tests that have run for this many whole weeks are treated alike.
+_MATURE_WEEKS = 4
+# A learned carry-over is pulled towards 1 as if that had been seen this many more times.
+_PRIOR_WEEKS = 3
 _Z_95 = 1.96
 
 
@@ -20,32 +25,31 @@ def forecast_rollout(
     rows: DataFrame,
     as_of: date,
     weeks: int = 4,
-    history_days: int = 28,
-    running_days: int = 14,
+    history_weeks: int = 12,
     settings: ExperimentSettings = DEFAULT_EXPERIMENT,
 ) -> DataFrame:
     """Forecast each running test's weekly revenue from ``as_of`` if either arm got all of its traffic.
 
-    A test is running if both arms qualify and have traffic in the last ``running_days``. Its recent days are
-    restated as if the control had served all traffic, and extrapolated with a damped trend to give
-    ``default_revenue``. ``active_revenue`` applies the test's lift in revenue per impression to that.
+    A test is running if both arms qualify and had traffic in the last week. Its days are restated as if the
+    control had served all traffic, which gives its recent level. Tests tend to start with a burst, so that
+    level is scaled by how much of theirs earlier tests of the same age kept, and is then assumed to last.
+    This is ``default_revenue``; ``active_revenue`` adds the test's lift in revenue per impression.
     ``gain_low`` and ``gain_high`` show what the uncertainty of the lift, at 95%, means for ``rollout_gain``;
     they are null unless the arms shared a site on at least two days.
 
     Only rows dated before ``as_of`` are used, and repeated or restated loads count once.
     """
     known = rows.filter(F.col("date") < as_of)
-    recent = drop_superseded(known.filter(F.col("date") >= as_of - timedelta(history_days)))
+    recent = drop_superseded(known.filter(F.col("date") >= as_of - timedelta(weeks=history_weeks)))
     days = _test_days(recent, settings).withColumn("age", F.datediff(F.lit(as_of), "date"))
-    tests = _with_trend(_summarize_tests(_with_lift(keep_paired(days, known, settings))))
-    running = tests.filter((F.col("default_age") <= running_days) & (F.col("active_age") <= running_days))
-
-    week = F.col("week")
-    to_first_week = (F.col("span") + 7) / 2
-    to_this_week = 7 * (_WEEKLY_DAMPING - _WEEKLY_DAMPING**week) / (1 - _WEEKLY_DAMPING)
-    per_day = F.col("level") + F.col("trend") * (to_first_week + to_this_week)
-    forecast = running.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks)))).withColumns(
-        {"week_start": F.date_add(F.lit(as_of), 7 * (week - 1)), "default_revenue": F.greatest(7 * per_day, F.lit(0))}
+    tests = materialize(_summarize_tests(_with_lift(keep_paired(days, known, settings))))
+
+    running = _as_seen(tests.filter("default_age <= 7 AND active_age <= 7").withColumn("days_ago", F.lit(0)))
+    forecast = (
+        running.join(_learn_carry_over(tests, history_weeks), "weeks_run", "left")
+        .withColumn("default_revenue", F.expr("greatest(level * nvl(carry_over, 1), 0)"))
+        .withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+        .withColumn("week_start", F.date_add(F.lit(as_of), 7 * (F.col("week") - 1)))
     )
     return forecast.selectExpr(
         *TEST_KEY,
@@ -58,6 +62,7 @@ def forecast_rollout(
         "default_revenue * (lift - 1) AS rollout_gain",
         f"default_revenue * (lift - 1 - {_Z_95} * lift_error) AS gain_low",
         f"default_revenue * (lift - 1 + {_Z_95} * lift_error) AS gain_high",
+        "week * default_revenue * (lift - 1) AS cumulative_gain",
     )
 
 
@@ -89,31 +94,39 @@ def _with_lift(days: DataFrame) -> DataFrame:
 
 
 def _summarize_tests(days: DataFrame) -> DataFrame:
-    """Reduce each test's days to the standard error of its lift and the sums that a line is fitted from."""
+    """Give each test its lift with a standard error, and its ``history``: one baseline per calendar day."""
     matched_days = F.count("default_matched")
     scatter = F.expr("sum(pow(active_matched - lift * default_matched, 2))")
     error = F.sqrt(scatter * F.try_divide(matched_days, matched_days - 1))
     return days.groupBy(*TEST_KEY).agg(
         F.count("*").alias("observed_days"),
         *[F.expr(f"min(age) FILTER (WHERE {arm}_imps > 0) AS {arm}_age") for arm in ARMS],
+        F.max("age").alias("first_age"),
         F.max("lift").alias("lift"),
         F.try_divide(error, F.abs(F.sum("default_matched"))).alias("lift_error"),
-        F.max("age").alias("span"),
-        F.sum("baseline").alias("total"),
-        F.expr("sum(baseline * baseline) AS squares"),
-        F.expr("sum(baseline) * (max(age) + 1) / 2 - sum(baseline * age) AS covariation"),
+        F.collect_list(F.struct("age", "baseline")).alias("history"),
     )
 
 
-def _with_trend(tests: DataFrame) -> DataFrame:
-    """Fit a line to the baseline over the ``span`` since a test's first recent day, with 0 for empty days.
+def _as_seen(tests: DataFrame) -> DataFrame:
+    """Add each test's whole ``weeks_run`` and weekly ``level`` as they were ``days_ago``; empty days count as 0."""
+    weighted = _total("day.age > days_ago", f"pow({_DAILY_DECAY}, day.age - days_ago - 1)")
+    weights = (1 - _DAILY_DECAY ** F.expr("first_age - days_ago")) / (1 - _DAILY_DECAY)
+    weeks_run = F.expr(f"least((first_age - days_ago - 1) div 7, {_MATURE_WEEKS})")
+    return tests.withColumns({"level": 7 * F.try_divide(weighted, weights), "weeks_run": weeks_run})
 
-    The slope is shrunk by its noise to give the ``trend``, which is 0 unless it exceeds two standard errors.
-    """
-    return (
-        tests.withColumn("level", F.expr("total / span"))
-        .withColumn("slope", F.expr("try_divide(12 * covariation, span * (span * span - 1))"))
-        .withColumn("explained", F.expr("slope * covariation"))
-        .withColumn("noise", F.expr("try_divide(greatest(squares - total * level - explained, 0), span - 2)"))
-        .withColumn("trend", F.expr("if(span > 2 AND explained > 4 * noise, slope * (1 - 4 * noise / explained), 0)"))
-    )
+
+def _learn_carry_over(tests: DataFrame, history_weeks: int) -> DataFrame:
+    """Replay the past weeks to learn, by ``weeks_run``, how a test's next week compared with its level."""
+    # Further back, the history would be too short to tell a young test from a mature one.
+    past = F.lit(list(range(7, 7 * (history_weeks - _MATURE_WEEKS), 7))).cast("array<int>")
+    was_running = "exists(history, day -> day.age > days_ago AND day.age <= days_ago + 7)"
+    replayed = _as_seen(tests.withColumn("days_ago", F.explode(past)).filter(was_running))
+    next_week = _total("day.age <= days_ago AND day.age > days_ago - 7")
+    kept, seen = F.try_divide(F.sum(next_week), F.sum("level")), F.count("*")
+    return replayed.groupBy("weeks_run").agg(((seen * kept + _PRIOR_WEEKS) / (seen + _PRIOR_WEEKS)).alias("carry_over"))
+
+
+def _total(condition: str, weight: str = "1") -> Column:
+    """Add up the baseline of each ``day`` of a test's history that meets a condition."""
+    return F.expr(f"aggregate(history, 0D, (total, day) -> total + if({condition}, {weight} * day.baseline, 0))")

@@ -12,14 +12,14 @@ from reportlift.operators.records import parse_reports
 from reportlift.plans.common import RUN_TIME, read_parsed
 from reportlift.schema import METRICS
 from reportlift.scratch import materialize
-from reportlift.sources.archives import unpack_files
+from reportlift.sources.archives import split_lines, unpack_files
 from reportlift.sources.tables import read_table
 
 
 def unpack_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of every ZIP and CSV file, or the reason why a file has none."""
     files = read_table(spark, data_dir, "landing_files").filter(is_report_format(F.col("path")))
-    lines = unpack_files(files.selectExpr("path AS file_id", "path AS filename", "content"))
+    lines = split_lines(unpack_files(files.selectExpr("path AS file_id", "path AS filename", "content")))
     return lines.selectExpr("file_id AS path", "line_no", "line", "status")
 
 

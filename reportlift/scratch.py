@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from reportlift.folders import FreshFolder, escape_glob
 from reportlift.session import is_local
 
-_ROW_GROUP_ROWS = 100_000
+# Row groups end early whether rows are many or large, and their size is checked often enough to notice.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.row.count.limit": 100_000,
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.page.size.row.check.max": 100,
+}
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
@@ -51,7 +56,7 @@ def scratch_scope() -> Iterator[None]:
 
 def write_splittable(rows: DataFrame, path: str) -> None:
     """Write Parquet with small row groups, so that many tasks can read back what one task wrote."""
-    rows.write.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).mode("append").parquet(path)
+    rows.write.options(**_SMALL_ROW_GROUPS).mode("append").parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

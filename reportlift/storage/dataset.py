@@ -168,6 +168,9 @@ class Dataset:
 
         Their staged copies belong to an earlier run, so they are only marked as done, not removed.
         """
+        # Spark caches file listings, and another application may have written since this one last did.
+        for table in self._tables.values():
+            self.spark.catalog.refreshTable(table.name)
         ready = [marker.removesuffix(f"/{_READY}") for marker in self._journal.glob(f"*/{_READY}")]
         pending = [name for name in ready if not self._journal.exists(f"{name}/{_DONE}")]
         for name in pending:

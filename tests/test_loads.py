@@ -146,6 +146,14 @@ def test_a_load_that_dies_halfway_is_completed_by_the_next_job(dataset, parsed):
     assert counts == [[5, 3, 1, 1], [5, 3, 1, 1], [1, 0, 1, 0], [0, 0, 0, 0]]
 
 
+def test_a_running_application_notices_what_another_has_loaded(dataset, parsed):
+    assert dataset.read(LEDGER).isEmpty()
+    load_records(reopened(dataset), *parsed, NOW)
+    written = data_files(dataset)
+    load_records(dataset, *parsed, NOW)
+    assert data_files(dataset) == written
+
+
 def test_loads_can_be_repeated_on_request(dataset, parsed):
     for _ in range(2):
         load_records(dataset, *parsed, NOW, IngestSettings(skip_loaded=False, min_imps=9_999))

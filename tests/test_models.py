@@ -17,7 +17,7 @@ from reportlift.plans import models
 from reportlift.schema import ARMS
 from reportlift.sources.tables import read_reports
 from tests.support import plain_statistics as plain
-from tests.support.builders import HEADER, NOW, frame, report_row, reports
+from tests.support.builders import HEADER, NOW, frame, numbered, report_row, reports
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
 from tests.support.samples import report_rows, sample_dir, table_rows
 
@@ -116,30 +116,53 @@ def test_a_steady_test_is_forecast_exactly_despite_repeats_and_an_uneven_site_mi
     ]
     repeated = [row | {"ingest_timestamp": NOW + timedelta(1)} for row in rows[:40]]
     forecast = forecast_rollout(reports(spark, rows + repeated), NOW.date(), weeks=2)
-    weeks = [{"week": week, "week_start": NOW.date() + timedelta(weeks=week - 1)} for week in (1, 2)]
+    weeks = [
+        {"week": 1, "week_start": date(2024, 2, 1), "cumulative_gain": 175.0},
+        {"week": 2, "week_start": date(2024, 2, 8), "cumulative_gain": 350.0},
+    ]
     figures = {"observed_days": 19, "lift_pct": 25.0, "default_revenue": 700.0, "active_revenue": 875.0}
     gains = dict.fromkeys(("rollout_gain", "gain_low", "gain_high"), 175.0)
     key = {"report_type": "Media", "test_key": "running"}
     assert_same_rows(forecast, [key | week | figures | gains for week in weeks])
 
 
-def test_a_forecast_follows_a_noisy_trend_into_the_held_out_week(spark):
+def test_a_young_test_is_expected_to_fade_like_earlier_ones(spark):
     noise = np.random.default_rng(3)
-    earnings = {
-        (age, arm): (200 - 4 * age) * lift * noise.normal(1, 0.03)
-        for age in range(-6, 29)
-        for arm, lift in (("default", 1), ("active", 1.1))
-    }
+    starts = {"young": 7} | {f"earlier {number}": 21 for number in range(150)}
     rows = [
-        report_row(f"E/t/{arm}", date=NOW.date() - timedelta(age), revenue=revenue)
-        for (age, arm), revenue in earnings.items()
+        report_row(f"{key}/{arm}", date=NOW.date() + timedelta(day - start))
+        | {"revenue": (200 if day < 7 else 100) * lift * noise.normal(1, 0.03)}
+        for key, start in starts.items()
+        for day in range(14)
+        for arm, lift in (("default", 1), ("active", 1.1))
     ]
-    forecast = forecast_rollout(reports(spark, rows), NOW.date(), weeks=1).first()
-    default, active = (2 * sum(earnings[age, arm] for age in range(-6, 1)) for arm in ("default", "active"))
-    assert (forecast.default_revenue, forecast.active_revenue) == pytest.approx((default, active), rel=0.04)
+    (forecast,) = forecast_rollout(reports(spark, rows), NOW.date(), weeks=1).collect()
+    assert (forecast.default_revenue, forecast.active_revenue) == pytest.approx((1_400, 1_540), rel=0.04)
     assert 0 < forecast.gain_low < 0.1 * forecast.default_revenue < forecast.gain_high
 
 
+def weekly_revenue(arms, start):
+    """Return what a test earned in a week, counting only the latest load of each day, tag and site."""
+    rows = [row for arm in arms for row in arm if row["date"] and 0 <= (row["date"] - start).days < 7]
+    total = 0.0
+    for own in plain.group(rows, lambda row: (row["date"], row["debug"], row["site"])).values():
+        loads = plain.group(own, lambda row: row["ingest_timestamp"])
+        total += sum(plain.values_of(loads[max(loads)], "revenue"))
+    return total
+
+
+def test_forecasts_beat_repeating_last_week_on_a_held_out_week(spark):
+    as_of, samples = date(2024, 1, 18), sample_dir("sf0.1")
+    tests = plain.paired_arms(report_rows(samples))
+    forecast_error = naive_error = 0.0
+    for row in rows_of(models.forecast_rollout_revenue(spark, samples, as_of).filter("week = 1")):
+        arms = tests[row["report_type"], row["test_key"]]
+        actual = weekly_revenue(arms, as_of)
+        forecast_error += abs((row["default_revenue"] + row["active_revenue"]) / 2 - actual)
+        naive_error += abs(weekly_revenue(arms, as_of - timedelta(7)) - actual)
+    assert forecast_error < naive_error
+
+
 def test_forecasts_from_odd_rows_are_finite_and_ordered(spark, data_dir):
     forecast = models.forecast_rollout_revenue(spark, data_dir).toPandas()
     assert set(forecast.groupby(["report_type", "test_key"]).size()) == {4}
@@ -166,3 +189,11 @@ def test_renamed_and_swapped_columns_are_recognised_by_their_values(spark, data_
     }
     assert len(proposed & repairs) >= 0.85 * len(repairs)
     assert len(proposed - repairs) <= 0.03 * len(repairs)
+
+
+def test_cpm_is_told_from_a_look_alike_by_the_revenue_that_it_explains(spark):
+    records = [f"E/t/active,{2000 * n},2.{n}5,2.{n}5,2.50,{5 * n}.00" for n in range(1, 5)]
+    report = numbered({1: ["Debug,Imps.,eCPM,RPM,CPM,Revenue", *records]})
+    lines = table_rows(sample_dir("sf0.01"), "report_lines") + report
+    suggestions = suggest_bindings(frame(spark, "report_lines", lines)).filter("file_id = 1")
+    assert tuples_of(suggestions, "field", "bound_column", "suggested_column") == [("cpm", "eCPM", "CPM")]
