@@ -12,6 +12,7 @@ from reportlift.operators.experiments import (
     MEAN_RATES,
     arm_columns,
     arm_delta,
+    both_qualify,
     filter_multi_variant,
     flag_significant,
     keep_paired,
@@ -119,23 +120,27 @@ def compare_by_segment(rows: DataFrame, settings: ExperimentSettings = DEFAULT_E
 def cumulative_deltas(rows: DataFrame, settings: ExperimentSettings = DEFAULT_EXPERIMENT) -> DataFrame:
     """Give each test's deltas as they stood after each of its days, and whether both arms qualified by then."""
     totals = ["row_count", "peak_imps", *[f"{rate}_{part}" for rate in RATES for part in ("sum", "count")]]
-    variant_days = variant_totals(rows.filter("date IS NOT NULL"), ["date"])
-    days = pivot_arms(variant_days, {total: total for total in totals}, ["date"], settings)
+    days = pivot_arms(variant_totals(rows, ["date"]), {total: total for total in totals}, ["date"], settings)
 
-    so_far = f"OVER (PARTITION BY {', '.join(TEST_KEY)} ORDER BY date ROWS UNBOUNDED PRECEDING)"
-    running = keep_paired(days, rows, settings).selectExpr(
+    # Undated rows come last: they belong to no day's totals, but they can qualify a test.
+    so_far = f"OVER (PARTITION BY {', '.join(TEST_KEY)} ORDER BY date NULLS LAST ROWS UNBOUNDED PRECEDING)"
+    running = days.selectExpr(
         *TEST_KEY,
         "date",
         *[f"nvl(sum({arm}_row_count) {so_far}, 0) AS {arm}_rows" for arm in ARMS],
-        *[f"nvl(max({arm}_peak_imps) {so_far} > {settings.min_imps}, false) AS {arm}_is_busy" for arm in ARMS],
+        *[f"max({arm}_peak_imps) {so_far} AS {arm}_peak_imps" for arm in ARMS],
         *[
             f"try_divide(sum({arm}_{rate}_sum) {so_far}, sum({arm}_{rate}_count) {so_far}) AS {arm}_{rate}"
             for arm in ARMS
             for rate in RATES
         ],
     )
-    both_busy = F.expr("default_is_busy AND active_is_busy AS qualified")
-    return running.select(*TEST_KEY, "date", "default_rows", "active_rows", both_busy, *map(arm_delta, RATES))
+    return (
+        running.withColumn("qualified", both_qualify(settings.min_imps))
+        .withColumn("is_paired", F.bool_or("qualified").over(Window.partitionBy(*TEST_KEY)))
+        .filter("is_paired AND date IS NOT NULL")
+        .select(*TEST_KEY, "date", "default_rows", "active_rows", "qualified", *map(arm_delta, RATES))
+    )
 
 
 def sweep_thresholds(

@@ -1,5 +1,7 @@
 """How much of the difference between two arms could be noise."""
 
+from collections.abc import Mapping, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -7,41 +9,59 @@ from pyspark.sql import functions as F
 
 from reportlift.config import DEFAULT_EXPERIMENT, ExperimentSettings
 from reportlift.functions.statistics import t_test_p_value
-from reportlift.operators.experiments import arm_delta, keep_paired, pivot_arms
+from reportlift.operators.experiments import PEAK, arm_delta, both_qualify, keep_paired, pivot_arms
 from reportlift.operators.skew import join_summary, with_position, with_running
 from reportlift.operators.variants import variant_totals, with_variant
-from reportlift.schema import RATES, TEST_KEY, VARIANT_KEY
+from reportlift.schema import ARMS, RATES, TEST_KEY, VARIANT_KEY
 from reportlift.scratch import materialize
 
 
-def _compare_means(values: DataFrame, by: str, min_count: int, settings: ExperimentSettings) -> DataFrame:
-    """Compare the arms' mean ``value`` per test and ``by``, where each has enough values and some vary.
+def _variant_moments(rows: DataFrame, metrics: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """Give the count ``n``, ``mean`` and ``variance`` of each named SQL expression, per variant and ``by``."""
+    moments = [
+        F.expr(
+            f"struct('{name}' AS metric, count({value}) AS n, avg({value}) AS mean, var_pop({value}) AS spread,"
+            f" min({value}) AS low, max({value}) AS high)"
+        )
+        for name, value in metrics.items()
+    ]
+    tags = rows.groupBy("report_type", "debug", *by).agg(
+        F.max("imps").alias("peak_imps"), F.array(*moments).alias("moments")
+    )
+    # Spellings are pooled around their common mean; sums of squares would cancel for nearly constant values.
+    key = [*VARIANT_KEY, *by, "metric"]
+    centre = F.try_divide(*[F.expr(total).over(Window.partitionBy(*key)) for total in ("sum(n * mean)", "sum(n)")])
+    return (
+        with_variant(tags)
+        .select("*", F.inline("moments"))
+        .withColumn("centre", centre)
+        .groupBy(*key)
+        .agg(
+            F.expr("max(peak_imps) AS peak_imps"),
+            F.expr("sum(n) AS n"),
+            F.expr("max(centre) AS mean"),
+            F.expr("if(min(low) = max(high), 0, sum(n * (spread + pow(mean - centre, 2))) / (sum(n) - 1)) AS variance"),
+        )
+    )
+
+
+def _compare_means(
+    rows: DataFrame, metrics: Mapping[str, str], by: Sequence[str], min_count: int, settings: ExperimentSettings
+) -> DataFrame:
+    """Compare the arms' means per test, ``metric`` and ``by``, where each has enough values and some vary.
 
     Gives the ``difference`` and, per arm, the count ``n`` and the variance of its mean, ``noise``.
     """
-    tags = values.filter("value IS NOT NULL").groupBy("report_type", "debug", by)
-    moments = ["count(*) AS n", "avg(value) AS mean", "var_pop(value) AS spread"]
-    tags = with_variant(tags.agg(*map(F.expr, [*moments, "min(value) AS low", "max(value) AS high"])))
-
-    # Spellings are pooled around their common mean; sums of squares would cancel for nearly constant values.
-    spellings = Window.partitionBy(*VARIANT_KEY, by)
-    centre = F.expr("sum(n * mean)").over(spellings) / F.sum("n").over(spellings)
-    variance = "if(min(low) = max(high), 0, sum(n * (spread + pow(mean - centre, 2))) / (sum(n) - 1))"
-    variants = (
-        tags.withColumn("centre", centre)
-        .groupBy(*VARIANT_KEY, by)
-        .agg(F.expr("sum(n) AS n"), F.expr("max(centre) AS mean"), F.expr(f"{variance} AS variance"))
-    )
-    arms = pivot_arms(variants, {"n": "n", "mean": "mean", "noise": "variance / n"}, [by], settings)
-    return arms.filter(
-        f"default_n >= {min_count} AND active_n >= {min_count} AND default_noise + active_noise > 0"
-    ).withColumn("difference", F.expr("active_mean - default_mean"))
+    values = {**PEAK, "n": "n", "mean": "mean", "noise": "try_divide(variance, n)"}
+    arms = pivot_arms(_variant_moments(rows, metrics, by), values, [*by, "metric"], settings)
+    comparable = f"default_n >= {min_count} AND active_n >= {min_count} AND default_noise + active_noise > 0"
+    return arms.filter(comparable).withColumn("difference", F.expr("active_mean - default_mean"))
 
 
 def welch_tests(rows: DataFrame, settings: ExperimentSettings = DEFAULT_EXPERIMENT) -> DataFrame:
     """Apply Welch's t-test to each rate of each test, and correct for the number of tests per rate."""
-    values = rows.unpivot(["report_type", "debug"], list(RATES), "metric", "value")
-    compared = keep_paired(_compare_means(values, "metric", 2, settings), rows, settings)
+    rates = {rate: rate for rate in RATES}
+    compared = _compare_means(rows, rates, [], 2, settings).filter(both_qualify(settings.min_imps))
     share = "(default_noise / (default_noise + active_noise))"
     tested = compared.selectExpr(
         *TEST_KEY,
@@ -71,8 +91,8 @@ def shrink_site_lifts(
 
     How much the true lift varies between a test's sites is estimated as by DerSimonian and Laird (1986).
     """
-    values = rows.filter("cpm > 0 AND site IS NOT NULL").withColumn("value", F.log("cpm"))
-    compared = keep_paired(_compare_means(values, "site", min_values, settings), rows, settings)
+    priced = rows.filter("cpm > 0 AND site IS NOT NULL")
+    compared = keep_paired(_compare_means(priced, {"cpm": "ln(cpm)"}, ["site"], min_values, settings), rows, settings)
     sites = materialize(
         compared.selectExpr(*TEST_KEY, "site", "difference AS raw_lift", "default_noise + active_noise AS noise")
     )
@@ -128,22 +148,24 @@ def bootstrap_cpm_deltas(
         bounds = [interval(days.values, seed) for days, seed in zip(tests, seeds.to_pylist(), strict=True)]
         return pa.array(bounds, pa.list_(pa.float64()))
 
-    variant_days = variant_totals(rows.filter("cpm > 0 AND date IS NOT NULL"), ["date"])
-    days = pivot_arms(variant_days, {"sum": "cpm_sum", "count": "cpm_count"}, ["date"], settings)
-    day = F.struct("date", "default_sum", "default_count", "active_sum", "active_count")
-    tests = (
-        days.filter("default_count > 0 AND active_count > 0")
-        .groupBy(*TEST_KEY)
-        .agg(
-            F.expr("count(*) AS day_count"),
-            F.expr("sum(default_sum) / sum(default_count) AS default_cpm"),
-            F.expr("sum(active_sum) / sum(active_count) AS active_cpm"),
-            F.sort_array(F.collect_list(day)).alias("days"),
-        )
-    )
-    sampled = keep_paired(tests.filter(F.col("day_count") >= min_days), rows, settings)
+    sampled = _shared_days(rows, settings).filter(F.col("day_count") >= min_days)
     # Resampling costs far more than these few bytes suggest, so Spark is told to use every core.
     spread = sampled.repartition(rows.sparkSession.sparkContext.defaultParallelism, "test_key")
     return spread.withColumn("bounds", intervals("days", F.xxhash64(*TEST_KEY))).select(
         *TEST_KEY, "day_count", arm_delta("cpm"), F.expr("bounds[0] AS low"), F.expr("bounds[1] AS high")
     )
+
+
+def _shared_days(rows: DataFrame, settings: ExperimentSettings) -> DataFrame:
+    """Give each test with both arms the ``days`` on which both have a positive CPM, and its means over them."""
+    variant_days = variant_totals(rows.withColumn("cpm", F.expr("if(cpm > 0, cpm, NULL)")), ["date"])
+    days = pivot_arms(variant_days, {**PEAK, "sum": "cpm_sum", "count": "cpm_count"}, ["date"], settings)
+    shared = "FILTER (WHERE date IS NOT NULL AND default_count > 0 AND active_count > 0)"
+    day = "struct(date, default_sum, default_count, active_sum, active_count)"
+    tests = days.groupBy(*TEST_KEY).agg(
+        *[F.expr(f"max({arm}_peak_imps) AS {arm}_peak_imps") for arm in ARMS],
+        *[F.expr(f"sum({arm}_sum) {shared} / sum({arm}_count) {shared} AS {arm}_cpm") for arm in ARMS],
+        F.expr(f"count(*) {shared} AS day_count"),
+        F.expr(f"sort_array(collect_list({day}) {shared}) AS days"),
+    )
+    return tests.filter(both_qualify(settings.min_imps))

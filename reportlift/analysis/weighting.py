@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportlift.config import DEFAULT_EXPERIMENT, ExperimentSettings
-from reportlift.operators.experiments import arm_delta, keep_paired, pivot_arms
+from reportlift.operators.experiments import PEAK, arm_delta, both_qualify, keep_paired, pivot_arms
 from reportlift.operators.skew import join_summary
 from reportlift.operators.variants import variant_totals
 from reportlift.schema import ARMS, PLACEMENT, TEST_KEY
@@ -20,7 +20,7 @@ _CPM_TOTALS = {"sum": "cpm_sum", "count": "cpm_count"}
 
 def site_adjusted_lift(rows: DataFrame, settings: ExperimentSettings = DEFAULT_EXPERIMENT) -> DataFrame:
     """Compare mean CPM over the sites that both arms ran on, weighting each site alike in both."""
-    values = {**_CPM_TOTALS, "peak": "peak_imps"}
+    values = {**_CPM_TOTALS, **PEAK}
     sites = pivot_arms(variant_totals(rows, ["site"]), values, ["site"], settings).withColumn(
         "weight", F.expr("if(default_count > 0 AND active_count > 0, default_count + active_count, NULL)")
     )
@@ -28,14 +28,13 @@ def site_adjusted_lift(rows: DataFrame, settings: ExperimentSettings = DEFAULT_E
         F.expr(total)
         for arm in ARMS
         for total in (
-            f"max({arm}_peak) AS {arm}_peak",
+            f"max({arm}_peak_imps) AS {arm}_peak_imps",
             f"sum(weight * try_divide({arm}_sum, {arm}_count)) / sum(weight) AS {arm}_cpm",
             f"try_divide(sum({arm}_sum), sum({arm}_count)) AS {arm}_plain",
         )
     ]
     tests = sites.groupBy(*TEST_KEY).agg(F.count("weight").alias("shared_sites"), *per_arm)
-    both_qualify = (F.col("default_peak") > settings.min_imps) & (F.col("active_peak") > settings.min_imps)
-    return tests.filter(both_qualify & (F.col("shared_sites") > 0)).select(
+    return tests.filter(both_qualify(settings.min_imps) & (F.col("shared_sites") > 0)).select(
         *TEST_KEY,
         "shared_sites",
         "default_cpm",

@@ -22,7 +22,8 @@ VIEW_NAME = "active_ab_tests"
 
 # What is reported for each arm, and the variant total that it comes from.
 MEAN_RATES = {rate: f"avg_{rate}" for rate in RATES}
-ARM_VALUES = {"imps": "total_imps", "peak_imps": "peak_imps", **MEAN_RATES, "revenue": "total_revenue"}
+PEAK = {"peak_imps": "peak_imps"}
+ARM_VALUES = {"imps": "total_imps", **PEAK, **MEAN_RATES, "revenue": "total_revenue"}
 
 _COVERAGE = ("count(*) AS variant_count", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
 
@@ -164,6 +165,11 @@ def _ranked(tests: DataFrame, order: list[Column | str]) -> DataFrame:
     return with_position(materialize(tests), order)
 
 
+def both_qualify(min_imps: int) -> Column:
+    """True if ``default_peak_imps`` and ``active_peak_imps`` both exceed the threshold; never null."""
+    return F.expr(f"nvl(default_peak_imps > {min_imps} AND active_peak_imps > {min_imps}, false)")
+
+
 def paired_tests(rows: DataFrame, settings: ExperimentSettings = DEFAULT_EXPERIMENT) -> DataFrame:
     """List the tests in which both arms qualify."""
     arms = with_arm(qualify_history_variants(rows, settings.min_imps), settings)
@@ -174,5 +180,8 @@ def paired_tests(rows: DataFrame, settings: ExperimentSettings = DEFAULT_EXPERIM
 def keep_paired(
     per_test: DataFrame, rows: DataFrame, settings: ExperimentSettings = DEFAULT_EXPERIMENT
 ) -> DataFrame:
-    """Keep what belongs to tests whose two arms both qualify somewhere in ``rows``."""
+    """Keep what belongs to tests whose two arms both qualify somewhere in ``rows``.
+
+    This scans the tags and impressions once more. It is for results with too many rows per test for a window.
+    """
     return join_summary(per_test, paired_tests(rows, settings), TEST_KEY)

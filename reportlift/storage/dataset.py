@@ -138,6 +138,8 @@ class Dataset:
 
     def commit(self, *steps: Sequence[Write]) -> None:
         """Apply writes so that, in the end, all or none take effect. Each step waits for the one before."""
+        if any(len({write.spec.name for write in step}) < len(step) for step in steps):
+            raise ValueError("The writes of one step run side by side, so each needs a table of its own")
         writes = {
             _Staged(f"{number:02}", write.mode, write.spec.name): write
             for number, step in enumerate(steps)

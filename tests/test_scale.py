@@ -63,6 +63,13 @@ def test_qualifying_reads_only_the_cells_that_it_needs(spark, data_dir):
     assert "struct<file_id:bigint,record_no:bigint,debug:string,imps:string>" in plan
 
 
+def test_lines_become_records_with_one_shuffle_by_block(spark, data_dir):
+    plan = executed_plan(parsing.extract_report_fields(spark, data_dir))
+    join_keys = re.findall(r"SortMergeJoin \[(.*?)\]", re.sub(r"#\w+", "", plan))
+    assert join_keys == ["file_id, block"] * 2
+    assert len(re.findall(r"FileScan .*report_lines", plan)) == 1
+
+
 def test_top_sites_are_limited_before_the_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(comparisons.top_sites_per_test(spark, data_dir)))
 
