@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reportlift.config import DEFAULT_EXPERIMENT, ExperimentSettings
 from reportlift.operators.experiments import keep_paired, pivot_arms
-from reportlift.operators.history import drop_superseded
-from reportlift.operators.variants import variant_totals
+from reportlift.operators.history import latest_totals
+from reportlift.operators.variants import Measure, variant_totals
 from reportlift.schema import ARMS, TEST_KEY
 from reportlift.scratch import materialize
 
@@ -40,7 +40,7 @@ def forecast_rollout(
     Only rows dated before ``as_of`` are used, and repeated or restated loads count once.
     """
     known = rows.filter(F.col("date") < as_of)
-    recent = drop_superseded(known.filter(F.col("date") >= as_of - timedelta(weeks=history_weeks)))
+    recent = known.filter(F.col("date") >= as_of - timedelta(weeks=history_weeks))
     days = _test_days(recent, settings).withColumn("age", F.datediff(F.lit(as_of), "date"))
     tests = materialize(_summarize_tests(_with_lift(keep_paired(days, known, settings))))
 
@@ -69,8 +69,11 @@ def forecast_rollout(
 def _test_days(rows: DataFrame, settings: ExperimentSettings) -> DataFrame:
     """Total each test's days. ``*_matched`` is what each arm earned on equal traffic on shared sites."""
     by = ["date", "site"]
-    variants = variant_totals(rows.filter("imps > 0 AND revenue IS NOT NULL"), by)
-    cells = pivot_arms(variants, {"imps": "double(total_imps)", "revenue": "total_revenue"}, by, settings)
+    usable = "FILTER (WHERE imps > 0 AND revenue IS NOT NULL)"
+    slices = latest_totals(rows, imps=F.expr(f"sum(double(imps)) {usable}"), revenue=F.expr(f"sum(revenue) {usable}"))
+    measures = {name: Measure(f"sum({name})") for name in ("imps", "revenue")}
+    variants = variant_totals(slices.filter("imps > 0"), by, measures)
+    cells = pivot_arms(variants, {name: name for name in measures}, by, settings)
     return cells.groupBy(*TEST_KEY, "date").agg(
         *[F.sum(name).alias(name) for name in ("default_imps", "active_imps", "default_revenue", "active_revenue")],
         F.expr("sum(default_revenue * active_imps / (default_imps + active_imps)) AS default_matched"),

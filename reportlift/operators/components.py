@@ -1,5 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,18 +11,17 @@ from reportlift.scratch import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to each ``node`` its ``component``: one of the nodes that edges ``(a, b)`` connect it with.
+    """Add to each numbered ``node`` its ``component``: one of the nodes that edges ``(a, b)`` connect it with.
 
-    In each step every node merges into the neighbour with the lowest hash, itself included. The hash
-    changes from step to step, so a constant share of the nodes is expected to disappear whatever the
+    In each step every node merges into the lowest-ranked node that it is seen to be connected with. Ranks are
+    hashes that change from step to step, so a constant share of the nodes is expected to disappear whatever the
     graph's shape, and even a long chain takes a logarithmic number of steps.
     """
     merges = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        ranked = [F.expr(f"struct(xxhash64({len(merges)}, {end}) AS rank, {end} AS node)") for end in ("a", "b")]
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lower_end"))
-        merge = materialize(ends.groupBy("node").agg(F.expr("min(lower_end).node AS target")))
+        proposals = _propose_merges(edges, seed=len(merges))
+        merge = materialize(proposals.groupBy("node").agg(F.min_by("target", "rank").alias("target")))
         merges.append(merge)
         edges = _simplified(_follow(_follow(edges, "a", merge), "b", merge))
 
@@ -28,6 +31,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled
 
 
+def _propose_merges(edges: DataFrame, seed: int) -> DataFrame:
+    """Offer each node the lowest-ranked ``target`` that it can reach within one Arrow batch of edges."""
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.column_stack([column.to_numpy() for column in batch.columns]).reshape(-1, 2)
+            ranked, places = np.unique(ends, axis=0, return_inverse=True)
+            pairs, root = places.reshape(-1, 2), np.arange(len(ranked))
+            while np.any(np.diff(root[pairs])):
+                np.minimum.at(root, root[pairs].max(axis=1), root[pairs].min(axis=1))
+                while np.any(root != root[root]):
+                    root = root[root]
+            yield pa.record_batch({"node": ranked[:, 1], "target": ranked[root, 1], "rank": ranked[root, 0]})
+
+    ranked_ends = edges.selectExpr(f"xxhash64({seed}, a)", "a", f"xxhash64({seed}, b)", "b")
+    return ranked_ends.mapInArrow(propose, "node bigint, target bigint, rank bigint")
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     """Drop loops and repeated edges, and cut the lineage."""
     return materialize(edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

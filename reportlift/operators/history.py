@@ -7,19 +7,27 @@ from reportlift.operators.skew import join_summary
 from reportlift.schema import FIELDS, LOAD_KEY
 from reportlift.scratch import materialize
 
+_DATED_SLICE = ("report_type", "date", "debug", "site")
+
 
 def find_repeated_loads(rows: DataFrame) -> DataFrame:
     """List every load with the time of the first load that holds the same rows, each equally often.
 
-    Loads are compared by their row count and two sums of 64-bit row hashes. Sums ignore row order and can
-    be taken before the shuffle, so no row is moved however large a load is.
+    Loads are compared by their row count and by sums over 126 bits of row hashes. Sums ignore row order and
+    can be taken before the shuffle, so no row is moved however large a load is.
     """
     # The hash skips nulls, so without these flags a value could move to a neighbouring column unnoticed.
-    content = ", ".join([*FIELDS, *[f"{field} IS NULL" for field in FIELDS]])
-    hashes = [f"sum(cast(xxhash64({seed}, {content}) AS decimal(20))) AS hash_{seed}" for seed in (1, 2)]
-    loads = materialize(rows.groupBy(*LOAD_KEY).agg(F.count("*").alias("row_count"), *map(F.expr, hashes)))
-
-    fingerprint = ["report_type", "row_count", "hash_1", "hash_2"]
+    nulls = " + ".join(f"if({field} IS NULL, {2**bit}, 0)" for bit, field in enumerate(FIELDS))
+    hashed = rows.withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), F.expr(nulls), *FIELDS) for seed in (1, 2)})
+    # Pieces of 21 bits can be added up over trillions of rows without overflow.
+    sums = [
+        F.expr(f"sum(shiftright(hash_{seed}, {shift}) & {2**21 - 1}) AS sum_{seed}_{shift}")
+        for seed in (1, 2)
+        for shift in (0, 21, 42)
+    ]
+    loads = materialize(hashed.groupBy(*LOAD_KEY).agg(F.count("*").alias("row_count"), *sums))
+
+    fingerprint = loads.drop("ingest_timestamp").columns
     firsts = loads.groupBy(*fingerprint).agg(F.min("ingest_timestamp").alias("first_loaded_at"))
     return join_summary(loads, firsts, fingerprint).selectExpr(
         *LOAD_KEY, "row_count", "first_loaded_at", "ingest_timestamp = first_loaded_at AS kept"
@@ -42,14 +50,13 @@ def latest_statements(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame
     return survivors, changed
 
 
-def drop_superseded(rows: DataFrame) -> DataFrame:
-    """Keep only the latest load of each day, tag and site, which also discards repeated loads."""
-    sliced = rows.withColumn("slice", _slice())
-    latest = sliced.groupBy("slice").agg(F.max("ingest_timestamp").alias("ingest_timestamp"))
-    return join_summary(sliced, latest, ["slice", "ingest_timestamp"], "left_semi").select(*rows.columns)
+def latest_totals(rows: DataFrame, **totals: Column) -> DataFrame:
+    """Total each day, tag and site over its latest load alone, which discards restated and repeated loads."""
+    loads = rows.groupBy(*_DATED_SLICE, "ingest_timestamp").agg(*[total.alias(name) for name, total in totals.items()])
+    return loads.groupBy(*_DATED_SLICE).agg(*[F.max_by(name, "ingest_timestamp").alias(name) for name in totals])
 
 
 def _slice() -> Column:
     """What a later load replaces. Undated rows restate nothing, so each load's form slices of their own."""
     undated_load = F.expr("if(date IS NULL, ingest_timestamp, NULL) AS undated_load")
-    return F.struct("report_type", "date", "debug", "site", undated_load)
+    return F.struct(*_DATED_SLICE, undated_load)
