@@ -141,7 +141,8 @@ def bootstrap_cpm_deltas(
             total, count = (days.field(f"{arm}_{part}").to_numpy()[draws] for part in ("sum", "count"))
             return total.sum(axis=1) / count.sum(axis=1)
 
-        return np.quantile(100 * (mean("active") / mean("default") - 1), tails).tolist()
+        default, active = map(mean, ARMS)
+        return np.quantile((active - default) / default * 100, tails).tolist()
 
     @F.arrow_udf("array<double>")
     def intervals(tests: pa.Array, seeds: pa.Array) -> pa.Array:

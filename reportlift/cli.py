@@ -52,6 +52,7 @@ _ARGUMENTS = {
     "--sender": {"default": DEFAULT_INGEST.sender},
     "--lookback-days": {"type": int, "default": DEFAULT_INGEST.lookback_days},
     "--backfill": {"dest": "lookback_days", "action": "store_const", "const": None, "help": "take mail of any age"},
+    "--per-message": {"action": "store_true", "help": "load a report from every message instead of every thread"},
     "--max-threads": {"type": int, "help": "load only this many threads, newest first"},
     "--reload": {"dest": "skip_loaded", "action": "store_false", "help": "also load what was loaded before"},
     "--date-format": {"dest": "date_formats", "action": "append", "help": "an accepted pattern; may be repeated"},
@@ -104,12 +105,13 @@ def import_history(spark: SparkSession, options: Options) -> None:
     maintenance.import_history(_dataset(spark, options), options.inputs)
 
 
-@_command(*_DATASET, "inputs", "--run-time", *_SEARCH, "--max-threads", "--reload", *_CLEANING)
+@_command(*_DATASET, "inputs", "--run-time", *_SEARCH, "--per-message", "--max-threads", "--reload", *_CLEANING)
 def ingest_mailbox(spark: SparkSession, options: Options) -> DataFrame:
     """Load the recent report mail of an exported mailbox."""
     dataset, run_time = _dataset(spark, options), options.run_time or utc_now()
     messages, payloads = read_mailbox(spark, options.inputs)
-    mailbox.ingest_mailbox(dataset, messages, payloads, run_time, _settings(IngestSettings, options))
+    settings = _settings(IngestSettings, options)
+    mailbox.ingest_mailbox(dataset, messages, payloads, run_time, settings, options.per_message)
     return load.run_summary(dataset, run_time)
 
 

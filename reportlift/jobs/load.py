@@ -115,10 +115,11 @@ def quarantine_records(
                 "ingest_timestamp": instant(run_time),
                 "report_type": F.lit(None),
                 "source_kind": F.lit("file"),
-                "source_id": F.col("file_id"),
+                "source_id": F.col("file_id").cast("string"),
             }
         )
-        dataset.commit([Write(QUARANTINE, rejected)])
+        new = rejected.join(dataset.read(QUARANTINE), ["source_kind", "source_id", "record_no"], "left_anti")
+        dataset.commit([Write(QUARANTINE, new)])
 
 
 def publish_events(dataset: Dataset, reports: DataFrame) -> None:

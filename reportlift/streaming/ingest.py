@@ -1,7 +1,8 @@
 """Load reports as they arrive.
 
 Every micro-batch is an ordinary load. Spark may deliver a batch twice after a crash, but the load then finds
-its sources in the ledger, or its staged change in the journal, so nothing is stored twice.
+its sources in the ledger, or its staged change in the journal, so nothing is stored twice. A stream
+sees each source only once; those that fail are noted in the ledger, and a batch load will try them again.
 """
 
 from collections.abc import Callable
