@@ -30,8 +30,8 @@ from reportlift.operators.records import parse_reports
 from reportlift.scratch import materialize
 from reportlift.session import run_concurrently
 from reportlift.sources.archives import split_lines
-from reportlift.storage.dataset import Dataset, Write, route_reports
-from reportlift.storage.specs import LEDGER, OUTBOX, QUARANTINE
+from reportlift.storage.dataset import Dataset, Write
+from reportlift.storage.specs import LEDGER, OUTBOX, QUARANTINE, REPORTS
 
 
 def not_yet_loaded(
@@ -74,7 +74,7 @@ def store_sources(dataset: Dataset, sources: DataFrame, records: DataFrame, sett
     reports = with_load_stats(loaded, tallies)
     entries = reports.unionByName(_new_problems(dataset, sources), allowMissingColumns=True)
     dataset.commit(
-        [*route_reports(valid_rows(kept)), Write(QUARANTINE, invalid_records(kept))],
+        [Write(REPORTS, valid_rows(kept)), Write(QUARANTINE, invalid_records(kept))],
         [Write(LEDGER, entries), Write(OUTBOX, build_events(reports))],
     )
 

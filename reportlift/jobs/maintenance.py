@@ -18,17 +18,15 @@ from reportlift.schema import LOAD_KEY
 from reportlift.scratch import materialize
 from reportlift.session import run_concurrently
 from reportlift.sources.tables import table_path, union_reports
-from reportlift.storage.dataset import Dataset, Write, route_reports
+from reportlift.storage.dataset import Dataset, Write
 from reportlift.storage.specs import QUARANTINE, REPORTS
 from reportlift.storage.table import Table, is_among
 
 
 def append_reports(dataset: Dataset, rows: DataFrame) -> None:
     """Append report rows to the tables of their types. A row without a known type or a time refuses them all."""
-    if not rows.filter(~F.col("report_type").isin(*REPORTS).eqNullSafe(True)).isEmpty():
-        raise ValueError(f"Every row needs one of these as its report_type: {', '.join(REPORTS)}")
     with dataset.job():
-        dataset.commit(route_reports(rows))
+        dataset.commit([Write(REPORTS, rows)])
 
 
 def import_history(dataset: Dataset, data_dir: str, skip_loads: DataFrame | None = None) -> None:
@@ -131,7 +129,7 @@ def replay_quarantine(dataset: Dataset, date_formats: Sequence[str] = LENIENT_DA
         recovered = valid_rows(checked)
         if not recovered.isEmpty():
             remaining = invalid_records(checked).unionByName(held.filter(~from_load))
-            dataset.commit([*route_reports(recovered), Write(QUARANTINE, remaining, "replace")])
+            dataset.commit([Write(REPORTS, recovered), Write(QUARANTINE, remaining, "replace")])
 
 
 def _dates_by_type(rows: DataFrame) -> dict[str, list[date | None]]:

@@ -54,9 +54,9 @@ def scratch_scope() -> Iterator[None]:
             _cleanup.reset(token)
 
 
-def write_splittable(rows: DataFrame, path: str) -> None:
+def write_splittable(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write Parquet with small row groups, so that many tasks can read back what one task wrote."""
-    rows.write.options(**_SMALL_ROW_GROUPS).mode("append").parquet(path)
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path, mode="append", partitionBy=partition_by)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

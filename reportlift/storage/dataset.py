@@ -8,13 +8,14 @@ after it is completed from the staged copy by the next job. A dataset must have
 import hashlib
 import re
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from importlib.resources import files
 from itertools import groupby
+from operator import itemgetter
 from string import Template
-from typing import Literal, NamedTuple
+from typing import Literal
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,31 +36,24 @@ from reportlift.storage.table import ROWS_PER_FILE, Table
 _MARKER = "_reportlift"
 _READY, _DONE = "ready", "done"
 
+# The name of a staged write's folder says all that is needed to apply it.
+_STAGED_FOLDER = re.compile(r"(?P<step>\d+)-\d+-(?P<mode>\w+)/table=(?P<table>\w+)")
+
 
 @dataclass(frozen=True)
 class Write:
     """Rows to append to a table, or to replace its partitions with; 'compact' replaces with the fewest files.
 
-    ``check`` receives the staged copy of the rows, and can call the whole change off by raising.
+    With ``REPORTS`` as the ``target``, each row goes to the report table of its type. ``check`` receives the
+    staged copy of the rows, and can call the whole change off by raising.
     """
 
-    spec: TableSpec
+    target: TableSpec | Mapping[str, TableSpec]
     rows: DataFrame
     mode: Literal["append", "replace", "compact"] = "append"
     check: Callable[[DataFrame], None] | None = None
 
 
-class _Staged(NamedTuple):
-    """A staged write. The name of its folder says all that is needed to apply it."""
-
-    step: str
-    mode: str
-    table: str
-
-    def path_in(self, change: Folder) -> str:
-        return f"{change.path}/{'-'.join(self)}"
-
-
 class Dataset:
     """The tables at a location. Each is created, or attached to the catalog, when it is first used."""
 
@@ -137,17 +131,18 @@ class Dataset:
             yield
 
     def commit(self, *steps: Sequence[Write]) -> None:
-        """Apply writes so that, in the end, all or none take effect. Each step waits for the one before."""
-        if any(len({write.spec.name for write in step}) < len(step) for step in steps):
-            raise ValueError("The writes of one step run side by side, so each needs a table of its own")
+        """Apply writes so that, in the end, all or none take effect.
+
+        Each step waits for the one before. The writes of one step run side by side, so no two may share a table.
+        """
+        change = FreshFolder(self.spark, self._journal.path, "change")
         writes = {
-            _Staged(f"{number:02}", write.mode, write.spec.name): write
-            for number, step in enumerate(steps)
-            for write in step
+            f"{change.path}/{step_no:02}-{write_no}-{write.mode}": write
+            for step_no, step in enumerate(steps)
+            for write_no, write in enumerate(step)
         }
-        change = FreshFolder(self.spark, self._journal.path, "change")
         try:
-            run_concurrently(self.spark, lambda staged: self._stage(writes[staged], staged.path_in(change)), writes)
+            run_concurrently(self.spark, lambda folder: self._stage(writes[folder], folder), writes)
         except Exception:
             change.remove()
             raise
@@ -181,27 +176,29 @@ class Dataset:
             change.touch(_DONE)
         return len(pending)
 
-    def _stage(self, write: Write, path: str) -> None:
-        table = self.table(write.spec)
-        write_splittable(table.conform(write.rows), path)
+    def _stage(self, write: Write, folder: str) -> None:
+        if isinstance(write.target, TableSpec):
+            table = self.table(write.target)
+            write_splittable(table.conform(write.rows), f"{folder}/table={table.spec.name}")
+        else:
+            # One job stages the rows for all report tables, so that they are computed only once.
+            table = self.table(next(iter(write.target.values())))
+            names = " ".join(f"WHEN {quote(kind)} THEN {quote(spec.name)}" for kind, spec in write.target.items())
+            name = F.expr(f"CASE report_type {names} ELSE raise_error('Unknown report_type ' || report_type) END")
+            write_splittable(table.conform(write.rows).withColumn("table", name), folder, partition_by="table")
         if write.check:
-            write.check(table.read_copy(path))
+            write.check(table.read_copy(folder))
 
     def _apply(self, change: Folder, resumed: bool) -> None:
-        def apply(staged: _Staged) -> None:
-            table, path = self.table(BY_NAME[staged.table]), staged.path_in(change)
-            if staged.mode != "append":
-                table.replace(table.read_copy(path), full_files=staged.mode == "compact")
+        def apply(staged: re.Match) -> None:
+            table, path = self.table(BY_NAME[staged["table"]]), f"{change.path}/{staged[0]}"
+            if staged["mode"] != "append":
+                table.replace(table.read_copy(path), full_files=staged["mode"] == "compact")
             elif resumed:
                 table.append_missing(table.read_copy(path), path)
             else:
                 table.append(table.read_copy(path), path)
 
-        writes = [_Staged(*folder.split("-")) for folder in change.glob("*-*-*")]
-        for _, step in groupby(writes, key=lambda staged: staged.step):
+        writes = map(_STAGED_FOLDER.fullmatch, change.glob("*/table=*"))
+        for _, step in groupby(writes, key=itemgetter("step")):
             run_concurrently(self.spark, apply, step)
-
-
-def route_reports(rows: DataFrame) -> list[Write]:
-    """Return the writes that append each report row to the table of its type."""
-    return [Write(spec, rows.filter(F.col("report_type") == kind)) for kind, spec in REPORTS.items()]

@@ -81,7 +81,7 @@ class Table:
         """Select the table's columns. Parquet enforces nothing, so a missing required value fails the job."""
         columns = []
         for name, data_type in self.spec.columns.items():
-            refusal = f"raise_error('{self.spec.name} refuses rows without {name}')"
+            refusal = f"raise_error('The table refuses rows without {name}')"
             value = f"coalesce({name}, {refusal})" if name in self.spec.required else name
             columns.append(f"cast({value} AS {data_type}) AS {name}")
         return rows.selectExpr(*columns)

@@ -58,13 +58,19 @@ def write_history(folder, **tables):
 @pytest.mark.parametrize("column", ["ingest_timestamp", "report_type"])
 def test_one_row_without_a_required_value_refuses_all_rows(spark, dataset, tmp_path, column):
     complete, incomplete = report_row(), report_row(report_type="Video") | {column: None}
-    with pytest.raises((PySparkException, ValueError), match=column):
+    with pytest.raises(PySparkException, match=f"refuses rows without {column}"):
         append_reports(dataset, reports(spark, [complete, incomplete]))
     with pytest.raises(ValueError, match=column):
         import_history(dataset, write_history(tmp_path / "history", Media=[complete], Video=[incomplete]))
     assert not data_files(dataset, "*")
 
 
+def test_rows_of_an_unknown_type_are_refused_not_dropped(spark, dataset):
+    with pytest.raises(PySparkException, match="Unknown report_type Audio"):
+        append_reports(dataset, reports(spark, [report_row(), report_row(report_type="Audio")]))
+    assert not data_files(dataset, "*")
+
+
 def test_an_interrupted_import_is_completed_by_running_it_again(dataset, tmp_path):
     rows = [report_row()] * 3 + [report_row(date=None)]
     history = write_history(tmp_path / "history", Media=rows)
