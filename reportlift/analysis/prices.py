@@ -2,10 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reportlift.config import MIN_IMPS
+from reportlift.functions.evaluation import once
 from reportlift.functions.statistics import MAD_TO_SIGMA, array_median
 from reportlift.operators.skew import with_running
 from reportlift.operators.variants import MEASURES, Measure, qualified, tag_totals, with_variant
@@ -32,9 +33,9 @@ def site_cpm_anomalies(
     scored = (
         days.withColumn("history", F.collect_list("ecpm").over(before))
         .filter(F.size("history") >= min_history_days)
-        .withColumn("baseline", _once(array_median(F.col("history"))))
-        .withColumn("deviations", _once(deviations))
-        .withColumn("spread", _once(array_median(F.col("deviations"))))
+        .withColumn("baseline", once(array_median(F.col("history"))))
+        .withColumn("deviations", once(deviations))
+        .withColumn("spread", once(array_median(F.col("deviations"))))
         .withColumn("score", F.try_divide(F.expr("ecpm - baseline"), MAD_TO_SIGMA * F.col("spread")))
     )
     return scored.filter((F.col("spread") > 1e-9) & (F.abs("score") > min_score)).select(
@@ -42,11 +43,6 @@ def site_cpm_anomalies(
     )
 
 
-def _once(value: Column) -> Column:
-    """Evaluate a costly value once per row; Spark would copy a plain expression into each of its uses."""
-    return F.explode(F.array(value))
-
-
 def robust_cpm(
     rows: DataFrame, min_imps: int = MIN_IMPS, max_values_per_task: int = MAX_VALUES_PER_TASK
 ) -> DataFrame:

@@ -27,7 +27,8 @@ def check_records(records: DataFrame, date_formats: Sequence[str] = STRICT_DATE_
     """Give the text fields their types, and mark the records that do not fit them.
 
     Empty text becomes null and unreadable numbers 0. ``bad_field`` names the first field at fault, and
-    ``raw`` then keeps the record's original cells; both are null for a valid record.
+    ``raw`` then keeps the record's original cells; both are null for a valid record. Materialize a large
+    result before filtering on ``bad_field``, or Spark parses every cell a second time for the filter.
     """
     kept = records.selectExpr("*", *[f"{field} AS raw_{field}" for field in FIELDS])
     texts = {text: F.expr(f"nullif({text}, '')") for text in TEXTS}

@@ -16,6 +16,7 @@ def rows_of(rows: Rows) -> list[dict]:
 
 def tuples_of(rows: Rows, *columns: str) -> list[tuple]:
     """Return some columns of the rows as sorted tuples, nulls first."""
+    rows = rows.select(*columns) if isinstance(rows, DataFrame) else rows
     picked = [tuple(row[column] for column in columns) for row in rows_of(rows)]
     return sorted(picked, key=lambda values: [_sortable(value) for value in values])
 
@@ -30,6 +31,12 @@ def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> N
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query, and return its physical plan as adaptive execution left it."""
+    rows.toArrow()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, int | float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)

@@ -17,12 +17,7 @@ from reportlift.operators.skew import join_summary, with_position, with_running
 from reportlift.plans import comparisons, experiments, mailbox, parsing
 from reportlift.scratch import checkpoint_root, materialize, scratch_scope
 from tests.support.builders import frame, report_row, reports
-from tests.support.compare import tuples_of
-
-
-def executed_plan(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.support.compare import executed_plan, tuples_of
 
 
 @pytest.fixture(autouse=True)

@@ -1,5 +1,6 @@
 """Every ready-made query that SQL can state gives the same rows as that SQL does in DuckDB."""
 
+import re
 from importlib.resources import files
 
 import pytest
@@ -13,10 +14,12 @@ STATED = sorted(name for name in QUERIES if files(sql).joinpath(f"{name}.sql").i
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_agrees_with_its_sql(spark, data_dir, run_sql, name):
+def test_query_agrees_with_its_sql_without_cross_joins_or_row_udfs(spark, data_dir, run_sql, name):
     expected = run_sql(duckdb_sql(name))
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(result))
 
 
 def test_tests_from_the_daily_summary_agree_with_the_view(spark, data_dir, run_sql):
