@@ -8,7 +8,7 @@ import pytest
 from reportlift.cli import QUERIES
 from reportlift.plans import sql, upkeep
 from reportlift.plans.sql import duckdb_sql
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, executed_plan
 
 STATED = sorted(name for name in QUERIES if files(sql).joinpath(f"{name}.sql").is_file())
 
