@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reportlift.scratch import materialize
 
+# A hash table of this many rows of a few numbers takes some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
+
 # How the running value inside a range combines with the value carried over from the ranges before it.
 _COMBINE = {
     "sum": lambda inside, carried: F.coalesce(inside + carried, inside, carried),
@@ -24,6 +27,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialize rows of a few numbers for a join: broadcast if they are counted to be few, else shuffled."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def with_running(
     rows: DataFrame,
     order: Sequence[Column | str],

@@ -1,7 +1,8 @@
 """Intermediate results, kept in the shared checkpoint folder so that they outlive any executor."""
 
+import functools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -56,7 +57,7 @@ def scratch_scope() -> Iterator[None]:
 
 def write_splittable(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write Parquet with small row groups, so that many tasks can read back what one task wrote."""
-    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path, mode="append", partitionBy=partition_by)
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path, "append", partition_by, compression="zstd")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -65,7 +66,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. Being Parquet, the copy can also be read column by column,
     and Spark knows its true size when it decides whether a join may broadcast it.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
+    return _stored(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator materialize its result and then remove the scratch tables that led to it."""
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_folder(rows.sparkSession, "rows")
+        with scratch_scope():
+            return _stored(operator(rows, *args, **kwargs), path)
+
+    return run
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     write_splittable(rows, path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

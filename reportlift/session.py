@@ -1,6 +1,7 @@
 """Session settings that the jobs are tuned for, and running several Spark jobs at once."""
 
 import contextvars
+import functools
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -47,6 +48,16 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def entry_point(query: Callable[..., Result]) -> Callable[..., Result]:
+    """Mark a function that is handed a session by an outside caller, and tunes it before it starts."""
+
+    @functools.wraps(query)
+    def run(spark: SparkSession, *args, **kwargs) -> Result:
+        return query(apply_defaults(spark), *args, **kwargs)
+
+    return run
+
+
 def build_session(app_name: str = "reportlift") -> SparkSession:
     """Return the active session or start a tuned one; the master and resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
