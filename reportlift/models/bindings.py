@@ -120,18 +120,20 @@ def _open_pairings(columns: DataFrame) -> DataFrame:
     """
     of_file, of_column = Window.partitionBy("file_id"), Window.partitionBy(*_COLUMN)
     of_field = Window.partitionBy("file_id", "field_no")
-    # Cells that only a few overlong records have do not make a column.
-    well_filled = 2 * F.col("cell_count") >= F.max("cell_count").over(of_file)
+    # Every column of the header is real, however sparse. Beyond it, cells make a column only if records usually
+    # have them, as they do where a title was taken for the header.
+    is_usual = 2 * F.col("cell_count") >= F.max("cell_count").over(of_file)
+    is_real = (F.col("position") < F.size("names")) | is_usual
     terms = F.get(F.lit([any_of(*FIELD_TERMS[field]) for field in FIELDS]), "field_no")
     prior = F.when(F.regexp(F.get("names", "position"), terms), _NAME_ODDS).otherwise(1)
     odds = prior * F.expr(f"exp(least(cell_count, {_MAX_EVIDENCE}) * fit)")
     pairings = (
-        columns.withColumn("well_filled", well_filled)
+        columns.withColumn("is_real", is_real)
         .selectExpr("*", "posexplode(fits) AS (field_no, fit)")
         .withColumn("confidence", odds / F.sum(odds).over(of_column))
     )
 
-    rival_fit = F.expr("max(if(well_filled AND array_position(positions, position) = 0, fit, NULL))")
+    rival_fit = F.expr("max(if(is_real AND array_position(positions, position) = 0, fit, NULL))")
     is_credible = (
         F.expr("positions[field_no] <=> position")
         & (F.col("confidence") >= _MIN_BOUND_CONFIDENCE)
@@ -140,5 +142,5 @@ def _open_pairings(columns: DataFrame) -> DataFrame:
     return (
         pairings.withColumn("rival_fit", rival_fit.over(of_field))
         .withColumn("is_settled", F.bool_or(is_credible).over(of_field) | F.bool_or(is_credible).over(of_column))
-        .filter("well_filled AND NOT is_settled")
+        .filter("is_real AND NOT is_settled")
     )

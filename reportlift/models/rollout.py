@@ -1,6 +1,6 @@
 """What rolling out a test's treatment would earn in the coming weeks."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +22,7 @@ _Z_95 = 1.96
 
 
 def forecast_rollout(
-    rows: DataFrame,
-    as_of: date,
-    weeks: int = 4,
-    history_weeks: int = 12,
-    settings: ExperimentSettings = DEFAULT_EXPERIMENT,
+    rows: DataFrame, as_of: date, weeks: int = 4, settings: ExperimentSettings = DEFAULT_EXPERIMENT
 ) -> DataFrame:
     """Forecast each running test's weekly revenue from ``as_of`` if either arm got all of its traffic.
 
@@ -37,16 +33,15 @@ def forecast_rollout(
     ``gain_low`` and ``gain_high`` show what the uncertainty of the lift, at 95%, means for ``rollout_gain``;
     they are null unless the arms shared a site on at least two days.
 
-    Only rows dated before ``as_of`` are used, and repeated or restated loads count once.
+    All rows dated before ``as_of`` are used, however old, and repeated or restated loads count once.
     """
     known = rows.filter(F.col("date") < as_of)
-    recent = known.filter(F.col("date") >= as_of - timedelta(weeks=history_weeks))
-    days = _test_days(recent, settings).withColumn("age", F.datediff(F.lit(as_of), "date"))
+    days = _test_days(known, settings).withColumn("age", F.datediff(F.lit(as_of), "date"))
     tests = materialize(_summarize_tests(_with_lift(keep_paired(days, known, settings))))
 
     running = _as_seen(tests.filter("default_age <= 7 AND active_age <= 7").withColumn("days_ago", F.lit(0)))
     forecast = (
-        running.join(_learn_carry_over(tests, history_weeks), "weeks_run", "left")
+        running.join(_learn_carry_over(tests), "weeks_run", "left")
         .withColumn("default_revenue", F.expr("greatest(level * nvl(carry_over, 1), 0)"))
         .withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
         .withColumn("week_start", F.date_add(F.lit(as_of), 7 * (F.col("week") - 1)))
@@ -119,10 +114,9 @@ def _as_seen(tests: DataFrame) -> DataFrame:
     return tests.withColumns({"level": 7 * F.try_divide(weighted, weights), "weeks_run": weeks_run})
 
 
-def _learn_carry_over(tests: DataFrame, history_weeks: int) -> DataFrame:
+def _learn_carry_over(tests: DataFrame) -> DataFrame:
     """Replay the past weeks to learn, by ``weeks_run``, how a test's next week compared with its level."""
-    # Further back, the history would be too short to tell a young test from a mature one.
-    past = F.lit(list(range(7, 7 * (history_weeks - _MATURE_WEEKS), 7))).cast("array<int>")
+    past = F.expr("sequence(7, greatest(first_age, 7), 7)")
     was_running = "exists(history, day -> day.age > days_ago AND day.age <= days_ago + 7)"
     replayed = _as_seen(tests.withColumn("days_ago", F.explode(past)).filter(was_running))
     next_week = _total("day.age <= days_ago AND day.age > days_ago - 7")

@@ -197,3 +197,20 @@ def test_cpm_is_told_from_a_look_alike_by_the_revenue_that_it_explains(spark):
     lines = table_rows(sample_dir("sf0.01"), "report_lines") + report
     suggestions = suggest_bindings(frame(spark, "report_lines", lines)).filter("file_id = 1")
     assert tuples_of(suggestions, "field", "bound_column", "suggested_column") == [("cpm", "eCPM", "CPM")]
+
+
+def test_a_forecast_measures_the_lift_over_the_whole_history(spark):
+    rows = [
+        report_row(f"long/{arm}", date=NOW.date() - timedelta(age), revenue=revenue)
+        for age in range(1, 397)
+        for arm, revenue in (("default", 100.0), ("active", 90.0 if age <= 99 else 110.0))
+    ]
+    (forecast,) = forecast_rollout(reports(spark, rows), NOW.date(), weeks=1).collect()
+    assert (forecast.observed_days, forecast.lift_pct) == pytest.approx((396, 5))
+
+
+def test_a_sparse_renamed_column_is_suggested_but_stray_cells_are_not(spark):
+    records = ["E/t/active,20000,"] * 20 + [f"E/t/active,20000,2024-01-1{day},300x250" for day in range(3)]
+    lines = table_rows(sample_dir("sf0.01"), "report_lines") + numbered({1: ["Debug,Imps.,When", *records]})
+    suggestions = suggest_bindings(frame(spark, "report_lines", lines)).filter("file_id = 1")
+    assert tuples_of(suggestions, "field", "suggested_column") == [("date", "When")]
