@@ -108,10 +108,13 @@ def _conjugate_gradient(
     solution, residual = np.zeros_like(target), target
     direction = residual / scale
     error = initial_error = residual @ direction
-    while error > tolerance**2 * initial_error:
+    # Exact arithmetic would need at most one step per unknown.
+    for _ in range(10 * len(target) + 1):
+        if error <= tolerance**2 * initial_error:
+            return solution
         product = multiply(direction)
         step = error / (direction @ product)
         solution, residual = solution + step * direction, residual - step * product
         previous_error, error = error, residual @ (residual / scale)
         direction = residual / scale + error / previous_error * direction
-    return solution
+    raise ArithmeticError("The price index did not converge")
