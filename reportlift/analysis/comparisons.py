@@ -63,7 +63,7 @@ def compare_across_weights(rows: DataFrame, settings: ExperimentSettings = DEFAU
     """
     experiment, weight = split_variant_tag(F.col("test_key"))
     variants = qualified(variant_totals(rows), settings.min_imps).withColumns(
-        {"test_key": experiment, "weight": weight}
+        {"test_key": experiment, "weight": F.when(experiment.isNotNull(), weight)}
     )
     # Exploding drops the other variants after the aggregation, where a filter would move into the scan.
     weighted = variants.selectExpr("*", r"explode(regexp_extract_all(weight, r'\A[0-9]{1,3}\z', 0)) AS digits")
@@ -209,7 +209,8 @@ def diagnose_tests(rows: DataFrame, settings: ExperimentSettings = DEFAULT_EXPER
 
 def top_sites(rows: DataFrame, count: int = 5, settings: ExperimentSettings = DEFAULT_EXPERIMENT) -> DataFrame:
     """Name the sites with the largest revenue gap between each test's arms, in whole cents so that ties hold."""
-    cents = {"cents": Measure("sum(bigint(round(revenue * 100)))")}
+    # Multiplying first would move an amount such as 1.005 off its half cent.
+    cents = {"cents": Measure("sum(bigint(rint(round(revenue, 2) * 100)))")}
     variant_sites = variant_totals(rows.filter("site IS NOT NULL"), ["site"], cents)
     sites = pivot_arms(variant_sites, {"cents": "cents"}, ["site"], settings).fillna(0)
     by_gap = Window.partitionBy(*TEST_KEY).orderBy(F.abs("gap_cents").desc(), "site")

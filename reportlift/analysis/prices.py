@@ -27,7 +27,7 @@ def site_cpm_anomalies(
     The score counts robust standard deviations, so one earlier spike does not hide the next.
     """
     usable = rows.filter("imps > 0 AND site IS NOT NULL AND date IS NOT NULL AND revenue IS NOT NULL")
-    days = usable.groupBy("report_type", "site", "date").agg(F.expr("1000 * sum(revenue) / sum(imps) AS ecpm"))
+    days = usable.groupBy("report_type", "site", "date").agg(F.expr("1000 * sum(revenue) / sum(double(imps)) AS ecpm"))
     before = Window.partitionBy("report_type", "site").orderBy(F.unix_date("date")).rangeBetween(-history_days, -1)
     deviations = F.expr("transform(history, value -> abs(value - baseline))")
     scored = (

@@ -18,7 +18,7 @@ def late_row_profile(rows: DataFrame) -> DataFrame:
     lags = lagged.groupBy("report_type", "lag_days").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("ingest_timestamp").alias("load_count"),
-        F.expr("sum(nvl(imps, 0)) AS total_imps"),
+        F.expr("try_sum(nvl(imps, 0)) AS total_imps"),
     )
     of_type = Window.partitionBy("report_type")
     dated_rows = F.expr("sum(nvl2(lag_days, row_count, NULL))")

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,8 @@ from reportlift.config import (
     DEFAULT_EXPERIMENT,
     DEFAULT_INGEST,
     LENIENT_DATE_FORMATS,
-    MIN_IMPS,
     RETENTION_DAYS,
     ExperimentSettings,
-    IngestSettings,
 )
 from reportlift.functions.dates import utc_now
 from reportlift.jobs import landing, load, mailbox, maintenance, summaries
@@ -56,10 +55,10 @@ _ARGUMENTS = {
     "--max-threads": {"type": int, "help": "load only this many threads, newest first"},
     "--reload": {"dest": "skip_loaded", "action": "store_false", "help": "also load what was loaded before"},
     "--date-format": {"dest": "date_formats", "action": "append", "help": "an accepted pattern; may be repeated"},
-    "--min-imps": {"type": int, "default": MIN_IMPS},
-    "--delta-threshold": {"type": float, "default": DEFAULT_EXPERIMENT.delta_threshold},
-    "--control": {"default": DEFAULT_EXPERIMENT.control},
-    "--treatment": {"default": DEFAULT_EXPERIMENT.treatment},
+    "--min-imps": {"type": int, "help": "a variant needs one row with more impressions than this"},
+    "--delta-threshold": {"type": float, "help": "the change that flags a test (default: as deployed)"},
+    "--control": {"help": "the label of the control arm (default: as deployed)"},
+    "--treatment": {"help": "the label of the arm under test (default: as deployed)"},
     "--interval": {"help": "keep running, with a batch every e.g. '10 minutes' (default: stop when caught up)"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
@@ -85,18 +84,25 @@ def _dataset(spark: SparkSession, options: Options) -> Dataset:
     return Dataset(spark, options.location, options.database)
 
 
-def _settings(kind: type, options: Options):
-    """Build settings from those of a command's options that are named like their fields."""
-    given = {name: value for name, value in vars(options).items() if name in kind.__dataclass_fields__}
-    if formats := given.pop("date_formats", None):
-        given["date_formats"] = tuple(formats)
-    return kind(**given)
+def _settings(defaults, options: Options):
+    """Override settings with those of a command's options that were given and are named like their fields."""
+    given = {
+        name: tuple(value) if isinstance(value, list) else value
+        for name, value in vars(options).items()
+        if name in defaults.__dataclass_fields__ and (value is not None or name == "lookback_days")
+    }
+    return replace(defaults, **given)
+
+
+def _detection(dataset: Dataset, options: Options) -> ExperimentSettings:
+    return _settings(dataset.deployed_settings() or DEFAULT_EXPERIMENT, options)
 
 
 @_command(*_DATASET, *_DETECTION)
 def deploy(spark: SparkSession, options: Options) -> None:
     """Create the dataset's tables where absent, and create or replace its test view."""
-    _dataset(spark, options).deploy(_settings(ExperimentSettings, options))
+    dataset = _dataset(spark, options)
+    dataset.deploy(_detection(dataset, options))
 
 
 @_command(*_DATASET, "inputs")
@@ -110,17 +116,26 @@ def ingest_mailbox(spark: SparkSession, options: Options) -> DataFrame:
     """Load the recent report mail of an exported mailbox."""
     dataset, run_time = _dataset(spark, options), options.run_time or utc_now()
     messages, payloads = read_mailbox(spark, options.inputs)
-    settings = _settings(IngestSettings, options)
+    settings = _settings(DEFAULT_INGEST, options)
     mailbox.ingest_mailbox(dataset, messages, payloads, run_time, settings, options.per_message)
     return load.run_summary(dataset, run_time)
 
 
+@_command(*_DATASET, "inputs", "--run-time", *_SEARCH, "--max-threads", *_CLEANING, "--retention-days", "--output")
+def refresh(spark: SparkSession, options: Options) -> DataFrame:
+    """Load the recent report mail, drop the expired dates and show the deployed test view."""
+    dataset, run_time = _dataset(spark, options), options.run_time or utc_now()
+    messages, payloads = read_mailbox(spark, options.inputs)
+    settings = _settings(DEFAULT_INGEST, options)
+    return mailbox.refresh_from_mailbox(dataset, messages, payloads, run_time, settings, options.retention_days)
+
+
 @_command(*_DATASET, "inputs", *_SEARCH, *_CLEANING)
 def follow_triggers(spark: SparkSession, options: Options) -> None:
     """Make the mailbox runs of all triggers that have not been handled."""
     messages, payloads = read_mailbox(spark, options.inputs)
     triggers = read_table(spark, options.inputs, "scan_triggers")
-    settings = _settings(IngestSettings, options)
+    settings = _settings(DEFAULT_INGEST, options)
     mailbox.follow_triggers(_dataset(spark, options), messages, payloads, triggers, settings)
 
 
@@ -128,7 +143,7 @@ def follow_triggers(spark: SparkSession, options: Options) -> None:
 def ingest_folder(spark: SparkSession, options: Options) -> DataFrame:
     """Load the new report files in a landing folder."""
     dataset, run_time = _dataset(spark, options), options.run_time or utc_now()
-    landing.ingest_folder(dataset, options.folder, run_time, _settings(IngestSettings, options))
+    landing.ingest_folder(dataset, options.folder, run_time, _settings(DEFAULT_INGEST, options))
     return load.run_summary(dataset, run_time)
 
 
@@ -136,7 +151,7 @@ def ingest_folder(spark: SparkSession, options: Options) -> DataFrame:
 def load_records(spark: SparkSession, options: Options) -> DataFrame:
     """Load reports that are already parsed."""
     dataset, run_time = _dataset(spark, options), options.run_time or utc_now()
-    load.load_records(dataset, *read_parsed(spark, options.inputs), run_time, _settings(IngestSettings, options))
+    load.load_records(dataset, *read_parsed(spark, options.inputs), run_time, _settings(DEFAULT_INGEST, options))
     return load.run_summary(dataset, run_time)
 
 
@@ -181,17 +196,23 @@ def replay_quarantine(spark: SparkSession, options: Options) -> None:
 
 @_command(*_DATASET, *_DETECTION)
 def refresh_summaries(spark: SparkSession, options: Options) -> DataFrame:
-    """Bring the summary tables up to date, and show the tests that are new or changed flag."""
+    """Add the new report rows to the summaries, and show the tests that are new or changed flag."""
+    dataset = _dataset(spark, options)
+    summaries.refresh_variant_days(dataset)
+    return summaries.refresh_test_results(dataset, settings=_detection(dataset, options))
+
+
+@_command(*_DATASET)
+def refresh_reach(spark: SparkSession, options: Options) -> None:
+    """Sketch anew the sites, tags and placements that each month's reports cover."""
     dataset = _dataset(spark, options)
-    summaries.refresh_variant_days(dataset, dataset.reports())
     summaries.refresh_monthly_reach(dataset, dataset.reports())
-    return summaries.refresh_test_results(dataset, dataset.reports(), _settings(ExperimentSettings, options))
 
 
 @_command(*_DATASET, "folder", "checkpoint", "--interval", *_CLEANING)
 def stream_folder(spark: SparkSession, options: Options) -> None:
     """Load report files as they arrive in a landing folder."""
-    dataset, settings = _dataset(spark, options), _settings(IngestSettings, options)
+    dataset, settings = _dataset(spark, options), _settings(DEFAULT_INGEST, options)
     stream = ingest.stream_folder(dataset, options.folder, options.checkpoint, settings, interval=options.interval)
     stream.awaitTermination()
 
@@ -204,7 +225,7 @@ def stream_mailbox(spark: SparkSession, options: Options) -> None:
         stream_table(spark, options.inputs, "mail_messages"),
         lambda: read_table(spark, options.inputs, "mail_payloads"),
         options.checkpoint,
-        _settings(IngestSettings, options),
+        _settings(DEFAULT_INGEST, options),
         interval=options.interval,
     ).awaitTermination()
 
@@ -213,7 +234,7 @@ def stream_mailbox(spark: SparkSession, options: Options) -> None:
 def stream_tests(spark: SparkSession, options: Options) -> None:
     """Keep the test results current while report rows are added to the input tables."""
     dataset, rows = _dataset(spark, options), stream_reports(spark, options.inputs)
-    settings = _settings(ExperimentSettings, options)
+    settings = _detection(dataset, options)
     stream = findings.stream_test_results(dataset, rows, options.checkpoint, settings, interval=options.interval)
     stream.awaitTermination()
 
@@ -228,15 +249,16 @@ def stream_site_days(spark: SparkSession, options: Options) -> None:
 @_command(*_DATASET, "checkpoint", *_DETECTION)
 def analyse_events(spark: SparkSession, options: Options) -> None:
     """Update the verdicts of the tests that the dataset's new ready events name."""
-    dataset, settings = _dataset(spark, options), _settings(ExperimentSettings, options)
-    events = dataset.follow_outbox()
-    findings.stream_verdicts(dataset, events, dataset.reports, options.checkpoint, settings).awaitTermination()
+    dataset = _dataset(spark, options)
+    events, settings = dataset.follow_outbox(), _detection(dataset, options)
+    findings.stream_verdicts(dataset, events, options.checkpoint, settings).awaitTermination()
 
 
 @_command(*_DATASET, *_DETECTION, "--output")
 def show_tests(spark: SparkSession, options: Options) -> DataFrame:
     """Show the A/B tests in the dataset, flagged ones first."""
-    return active_ab_tests(_dataset(spark, options).reports(), _settings(ExperimentSettings, options))
+    dataset = _dataset(spark, options)
+    return active_ab_tests(dataset.reports(), _detection(dataset, options))
 
 
 @_command(*_DATASET, "table", "--output")

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,19 @@ class Folder:
         """Create an empty marker file unless it exists."""
         self._fs.createNewFile(self._resolve(name))
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which appears under its name only when it is complete."""
+        draft = self._resolve(f"{uuid.uuid4().hex}.draft")
+        with closing(self._fs.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if self.exists(name) or not self._fs.rename(draft, self._resolve(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+
+    def read_text(self, name: str) -> str:
+        """Return the text of a small file."""
+        with closing(self._fs.open(self._resolve(name))) as stream:
+            return stream.readAllBytes().decode()
+
     def _resolve(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 

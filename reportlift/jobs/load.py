@@ -5,11 +5,14 @@ A load starts from its *sources*, one row for each thing that the ledger keeps t
 - ``source_kind`` and ``source_id``: a mail thread, a message, a path or a parsed file;
 - ``run_time``: when it is loaded, which stamps its rows;
 - ``file_id``, ``filename``, ``report_type``, ``message_id`` and ``received_at``: its report, if it has one.
+  A report that was never downloaded has no ``file_id``.
 
 Reading adds each source's ``outcome`` and ``error``. Storing then commits, as one change, the report rows and
 the quarantine, and after them the ledger and the ready event.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,18 +25,27 @@ from reportlift.operators.cleaning import (
     invalid_records,
     keep_qualified_rows,
     tally_tags,
-    valid_rows,
     with_load_stats,
 )
 from reportlift.operators.events import build_events
-from reportlift.operators.records import parse_reports
-from reportlift.scratch import materialize
-from reportlift.session import run_concurrently
-from reportlift.sources.archives import split_lines
-from reportlift.storage.dataset import Dataset, Write
+from reportlift.operators.records import parse_chunks
+from reportlift.operators.skew import broadcast_if_few
+from reportlift.scratch import materialize, materialize_counted
+from reportlift.sources.archives import NO_CONTENT
+from reportlift.storage.dataset import Dataset
+from reportlift.storage.journal import Write
 from reportlift.storage.specs import LEDGER, OUTBOX, QUARANTINE, REPORTS
 
 
+@contextmanager
+def load_job(dataset: Dataset) -> Iterator[None]:
+    """Enclose a load, which first creates whichever report tables are absent."""
+    with dataset.job():
+        for spec in REPORTS.values():
+            dataset.table(spec)
+        yield
+
+
 def not_yet_loaded(
     dataset: Dataset, rows: DataFrame, kind: str, id_column: str, settings: IngestSettings
 ) -> DataFrame:
@@ -45,38 +57,41 @@ def not_yet_loaded(
     return sources.join(loaded, "source_id", "left_anti")
 
 
-def read_sources(sources: DataFrame, unpacked: DataFrame, settings: IngestSettings) -> tuple[DataFrame, DataFrame]:
-    """Parse the unpacked files. Returns the sources with their outcomes, and the records' text fields."""
-    chunks = materialize(unpacked)
-    parsed = parse_reports(split_lines(chunks.filter("status = 'ok'")), settings.header_scan_lines)
+def read_sources(sources: DataFrame, chunks: DataFrame, settings: IngestSettings) -> tuple[DataFrame, DataFrame]:
+    """Parse the stored chunks of the files. Returns the sources with their outcomes, and the records' text fields."""
+    parsed = parse_chunks(chunks.filter("status = 'ok'"), settings.header_scan_lines)
     unusable = chunks.filter("status IN ('error', 'no_csv')").select("file_id", "status", "error")
-    problems = unusable.unionByName(parsed.malformed, allowMissingColumns=True).dropDuplicates(["file_id"])
+    # The text of a damaged archive may look malformed too, but the damage is what is reported.
+    worst = F.max(F.struct("status", "error")).alias("problem")
+    problems = unusable.unionByName(parsed.malformed, allowMissingColumns=True).groupBy("file_id").agg(worst)
+
+    error = F.when(F.expr("filename IS NOT NULL AND file_id IS NULL"), NO_CONTENT).otherwise(F.col("problem.error"))
     outcome = (
-        F.when(F.col("error").isNotNull(), "failed")
-        .when(F.expr("filename IS NULL OR status = 'no_csv'"), "no_report")
+        F.when(error.isNotNull(), "failed")
+        .when(F.expr("filename IS NULL OR problem.status = 'no_csv'"), "no_report")
         .otherwise("loaded")
     )
-    judged = sources.join(problems, "file_id", "left").withColumn("outcome", outcome).drop("status")
-    return judged, parsed.fields()
+    judged = sources.join(problems, "file_id", "left").withColumns({"error": error, "outcome": outcome})
+    return judged.drop("problem"), parsed.fields()
 
 
-def store_sources(dataset: Dataset, sources: DataFrame, records: DataFrame, settings: IngestSettings) -> None:
-    """Check all records, then store those of the loaded sources, note every outcome and announce the run."""
-    sources, checked = run_concurrently(
-        dataset.spark, materialize, [sources, check_records(records, settings.date_formats)]
-    )
+def store_sources(
+    dataset: Dataset, sources: DataFrame, records: DataFrame, settings: IngestSettings, also: Sequence[Write] = ()
+) -> None:
+    """Check and store the records of the loaded sources, note every outcome, announce the run and write ``also``."""
+    sources, count = materialize_counted(sources)
+    if not count and not also:
+        return
     loaded = sources.filter("outcome = 'loaded'")
+    types = broadcast_if_few(loaded.select("file_id", "report_type"), count)
     files = loaded.selectExpr("file_id", "source_kind", "source_id", "report_type", "run_time AS ingest_timestamp")
-    # The tallies carry their file's columns, so the records need one join to be both qualified and stamped.
-    tallies = materialize(tally_tags(checked, settings.min_imps).join(files, "file_id"))
-
-    kept = keep_qualified_rows(checked, tallies)
-    reports = with_load_stats(loaded, tallies)
-    entries = reports.unionByName(_new_problems(dataset, sources), allowMissingColumns=True)
-    dataset.commit(
-        [Write(REPORTS, valid_rows(kept)), Write(QUARANTINE, invalid_records(kept))],
-        [Write(LEDGER, entries), Write(OUTBOX, build_events(reports))],
-    )
+    with dataset.change() as change:
+        checked = change.stage_records(check_records(records.join(types, "file_id"), settings.date_formats))
+        # The tallies carry their file's columns, so the records need one join to be both qualified and stamped.
+        tallies = change.stage_tallies(tally_tags(checked, settings.min_imps).join(files, "file_id"))
+        reports = with_load_stats(loaded, tallies)
+        entries = reports.unionByName(_new_problems(dataset, sources), allowMissingColumns=True)
+        change.stage([Write(LEDGER, entries), Write(OUTBOX, build_events(reports)), *also])
 
 
 def _new_problems(dataset: Dataset, sources: DataFrame) -> DataFrame:
@@ -94,13 +109,11 @@ def load_records(
     settings: IngestSettings = DEFAULT_INGEST,
 ) -> None:
     """Load reports that are already parsed: ``report_files`` and their ``report_records``."""
-    with dataset.job():
+    with load_job(dataset):
         sources = not_yet_loaded(dataset, files, "file", "file_id", settings).withColumns(
             {"run_time": instant(run_time), "outcome": F.lit("loaded"), "error": F.lit(None).cast("string")}
         )
-        sources = materialize(sources)
-        if not sources.isEmpty():
-            store_sources(dataset, sources, records.join(sources, "file_id", "left_semi"), settings)
+        store_sources(dataset, sources, records, settings)
 
 
 def quarantine_records(

@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportlift.config import DEFAULT_INGEST, RETENTION_DAYS, IngestSettings
-from reportlift.functions.dates import as_utc, instant
-from reportlift.jobs.load import not_yet_loaded, read_sources, store_sources
+from reportlift.functions.dates import as_utc, instant, lookback_cutoff
+from reportlift.jobs.load import load_job, not_yet_loaded, read_sources, store_sources
 from reportlift.jobs.maintenance import expire_dates
 from reportlift.operators.mailbox import (
-    decode_payloads,
+    contenders,
     first_report_per_thread,
+    is_report_mail,
     limit_threads,
     report_candidates,
     search_threads,
-    usable_reports,
+    unpack_candidates,
 )
 from reportlift.operators.schedule import scheduled_attempts
-from reportlift.scratch import materialize
-from reportlift.sources.archives import unpack_files
+from reportlift.operators.skew import broadcast_if_few
+from reportlift.scratch import materialize_counted
 from reportlift.storage.dataset import Dataset
-from reportlift.storage.specs import LEDGER
+from reportlift.storage.journal import Write
+from reportlift.storage.specs import HANDLED_TRIGGERS
 
 
 def ingest_mailbox(
@@ -39,18 +41,19 @@ def ingest_mailbox(
     """
     if per_message:
         messages = messages.withColumn("thread_id", F.col("message_id"))
-    with dataset.job():
+    with load_job(dataset):
         found = search_threads(messages, run_time, settings)
         threads = not_yet_loaded(dataset, found, "message" if per_message else "thread", "thread_id", settings)
         if settings.max_threads is not None:
             threads = threads.join(limit_threads(threads, settings.max_threads), "thread_id", "left_semi")
-        threads = materialize(threads)
-        if threads.isEmpty():
+        threads, count = materialize_counted(threads)
+        if not count:
             return
-        candidates = report_candidates(messages.join(threads, "thread_id", "left_semi"))
-        chosen = first_report_per_thread(usable_reports(candidates, payloads))
-        sources = threads.join(chosen, "thread_id", "left").withColumn("run_time", instant(run_time))
-        store_sources(dataset, *_read_attachments(sources, payloads, settings), settings)
+        candidates = contenders(report_candidates(messages.join(threads, "thread_id", "left_semi")))
+        reports, chunks = unpack_candidates(candidates, payloads)
+        sources = threads.join(first_report_per_thread(reports), "thread_id", "left")
+        sources = sources.withColumn("run_time", instant(run_time))
+        store_sources(dataset, *_read_chosen(sources, chunks, settings), settings)
 
 
 def refresh_from_mailbox(
@@ -61,10 +64,10 @@ def refresh_from_mailbox(
     settings: IngestSettings = DEFAULT_INGEST,
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
-    """Go from mail to findings: run the ingest, apply retention and return the deployed test view."""
+    """Go from mail to findings: run the ingest, apply retention and return the test view."""
     ingest_mailbox(dataset, messages, payloads, run_time, settings)
     expire_dates(dataset, as_utc(run_time).date(), retention_days)
-    return dataset.test_view()
+    return (dataset if dataset.deployed_settings() else dataset.deploy()).test_view()
 
 
 def follow_triggers(
@@ -77,28 +80,38 @@ def follow_triggers(
     """Catch up with a table of triggers, as if each had run the ingest on the mail received by then.
 
     All outstanding runs are worked out together and committed once, each with its own time stamp and ready
-    event. Triggers up to the last run in the ledger have been handled and are ignored.
+    event. The handled triggers are recorded, so a repeated one does nothing and a late one still runs.
     """
     if settings.max_threads is not None or not settings.skip_loaded:
         raise ValueError("Runs that are paged or repeat loads cannot be combined; use ingest_mailbox for each")
-    with dataset.job():
-        last_run = dataset.read(LEDGER).filter("source_kind = 'thread'").agg(F.max("run_time")).scalar()
-        outstanding = triggers.filter(F.coalesce(F.col("fired_at") > last_run, F.lit(True)))
-        open_mail = not_yet_loaded(dataset, messages, "thread", "thread_id", settings)
-        reports = materialize(usable_reports(report_candidates(open_mail), payloads))
+    with load_job(dataset):
+        fired = triggers.select("fired_at").dropna().distinct()
+        outstanding, count = materialize_counted(fired.join(dataset.read(HANDLED_TRIGGERS), "fired_at", "left_anti"))
+        if not count:
+            return
+        in_reach = messages.join(_within_reach(messages, outstanding, settings), "thread_id", "left_semi")
+        open_mail = not_yet_loaded(dataset, in_reach, "thread", "thread_id", settings)
+        reports, chunks = unpack_candidates(report_candidates(open_mail), payloads)
         attempts = scheduled_attempts(open_mail, reports, outstanding, settings).withColumns(
             {"source_kind": F.lit("thread"), "source_id": F.col("thread_id")}
         )
-        sources, records = _read_attachments(attempts, payloads, settings)
-        store_sources(dataset, _until_loaded(sources), records, settings)
+        sources, records = _read_chosen(attempts, chunks, settings)
+        store_sources(dataset, _until_loaded(sources), records, settings, [Write(HANDLED_TRIGGERS, outstanding)])
+
+
+def _within_reach(messages: DataFrame, triggers: DataFrame, settings: IngestSettings) -> DataFrame:
+    """Keep the report mail from between the lookback of the first trigger and the last trigger."""
+    first, last = (triggers.agg(extreme("fired_at")).scalar() for extreme in (F.min, F.max))
+    mail = messages.filter(is_report_mail(settings.sender) & (F.col("received_at") <= last))
+    if settings.lookback_days is None:
+        return mail
+    return mail.filter(F.col("received_at") >= lookback_cutoff(first, settings.lookback_days))
 
 
-def _read_attachments(
-    sources: DataFrame, payloads: DataFrame, settings: IngestSettings
-) -> tuple[DataFrame, DataFrame]:
-    sources = materialize(sources.withColumn("file_id", F.monotonically_increasing_id()))
-    files = decode_payloads(sources.filter("filename IS NOT NULL"), payloads)
-    return read_sources(sources, unpack_files(files), settings)
+def _read_chosen(sources: DataFrame, chunks: DataFrame, settings: IngestSettings) -> tuple[DataFrame, DataFrame]:
+    sources, count = materialize_counted(sources)
+    chosen = chunks.join(broadcast_if_few(sources.select("file_id"), count), "file_id", "left_semi")
+    return read_sources(sources, chosen, settings)
 
 
 def _until_loaded(attempts: DataFrame) -> DataFrame:

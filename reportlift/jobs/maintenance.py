@@ -5,21 +5,25 @@ Every job here can be stopped at any point and run again, and touches only the d
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportlift.config import LENIENT_DATE_FORMATS, RETENTION_DAYS
+from reportlift.config import DEFAULT_INGEST, LENIENT_DATE_FORMATS, RETENTION_DAYS
 from reportlift.folders import Folder
+from reportlift.functions.dates import instant, utc_now
+from reportlift.jobs.load import not_yet_loaded
 from reportlift.operators.cleaning import check_records, invalid_records, valid_rows
 from reportlift.operators.history import find_repeated_loads, latest_statements
+from reportlift.operators.skew import broadcast_if_few
 from reportlift.schema import LOAD_KEY
-from reportlift.scratch import materialize
+from reportlift.scratch import materialize, materialize_counted
 from reportlift.session import run_concurrently
 from reportlift.sources.tables import table_path, union_reports
-from reportlift.storage.dataset import Dataset, Write
-from reportlift.storage.specs import QUARANTINE, REPORTS
+from reportlift.storage.dataset import Dataset
+from reportlift.storage.journal import Write
+from reportlift.storage.specs import LEDGER, QUARANTINE, REPORTS
 from reportlift.storage.table import Table, is_among
 
 
@@ -33,23 +37,33 @@ def import_history(dataset: Dataset, data_dir: str, skip_loads: DataFrame | None
     """Copy the three report tables in a folder into the dataset, except for the loads in ``skip_loads``.
 
     The history may be huge and is safe where it is, so it is not staged. If the import is interrupted, run it
-    again before any maintenance, and it adds just the rows that are still missing.
+    again before any maintenance, and it adds just the rows that are still missing. A finished import notes its
+    files in the ledger, and they are never imported again.
     """
     folder = Folder(dataset.spark, data_dir).path
     sources = {kind: table_path(folder, spec.name) for kind, spec in REPORTS.items()}
     copies = {kind: dataset.table(spec).read_copy(sources[kind]) for kind, spec in REPORTS.items()}
-    incomplete = " OR ".join(f"{column} IS NULL" for column in LOAD_KEY)
-    if reduce(DataFrame.union, copies.values()).filter(incomplete).count():
-        raise ValueError(f"The history has rows without {' or '.join(LOAD_KEY)}; nothing was imported")
+    is_incomplete = F.expr(" OR ".join(f"{column} IS NULL" for column in LOAD_KEY))
+    counts = [F.count("*").alias("total_rows"), F.bool_or(is_incomplete).alias("is_incomplete")]
+    files = union_reports({kind: rows.groupBy("_file_id").agg(*counts) for kind, rows in copies.items()})
 
     def copy(kind: str) -> None:
         rows = union_reports({kind: copies[kind]})
+        wanted = rows.join(broadcast_if_few(new_files.select("_file_id"), count), "_file_id", "left_semi")
         if skip_loads is not None:
-            rows = rows.join(skip_loads, list(LOAD_KEY), "left_anti").select(*rows.columns)
-        dataset.table(REPORTS[kind]).append_missing(rows, sources[kind])
+            wanted = wanted.join(skip_loads, list(LOAD_KEY), "left_anti")
+        dataset.table(REPORTS[kind]).append_missing(wanted.select(*rows.columns), sources[kind])
 
     with dataset.job():
+        new_files, count = materialize_counted(not_yet_loaded(dataset, files, "import", "_file_id", DEFAULT_INGEST))
+        if not count:
+            return
+        if not new_files.filter("is_incomplete").isEmpty():
+            raise ValueError(f"The history has rows without {' or '.join(LOAD_KEY)}; nothing was imported")
         run_concurrently(dataset.spark, copy, REPORTS)
+        entries = new_files.withColumns({"run_time": instant(utc_now()), "outcome": F.lit("loaded")})
+        unknown = {name: F.lit(None) for name in LEDGER.columns if name not in entries.columns}
+        dataset.commit([Write(LEDGER, entries.withColumns(unknown))])
 
 
 def expire_dates(dataset: Dataset, as_of: date, retention_days: int = RETENTION_DAYS) -> dict[str, list[date]]:
@@ -65,7 +79,7 @@ def expire_dates(dataset: Dataset, as_of: date, retention_days: int = RETENTION_
         for report_type, spec in REPORTS.items():
             table = dataset.table(spec)
             expired[report_type] = [day for day in table.dates() if day <= last_expired]
-            table.drop_dates(expired[report_type])
+            table.drop_partitions(expired[report_type])
     return expired
 
 

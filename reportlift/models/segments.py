@@ -16,8 +16,8 @@ def site_profiles(rows: DataFrame) -> DataFrame:
     usable = rows.filter("imps > 0 AND site IS NOT NULL AND clicks IS NOT NULL AND revenue IS NOT NULL")
     sites = usable.groupBy("site").agg(
         F.expr("avg(imps) AS mean_imps"),
-        F.expr("100D * sum(clicks) / sum(imps) AS ctr"),
-        F.expr("1000 * sum(revenue) / sum(imps) AS ecpm"),
+        F.expr("100 * sum(double(clicks)) / sum(double(imps)) AS ctr"),
+        F.expr("1000 * sum(revenue) / sum(double(imps)) AS ecpm"),
     )
     return sites.filter("ctr > 0 AND ecpm > 0")
 

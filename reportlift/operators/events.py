@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from reportlift.functions.dates import iso_instant
 from reportlift.functions.tags import split_variant_tag
-from reportlift.operators.skew import with_position
 from reportlift.schema import TEST_KEY
 
-MAX_RESULTS_PER_EVENT = 50_000
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 # The columns that describe a processed report, with their JSON names and types.
 RESULT_FIELDS = {
@@ -23,53 +22,57 @@ RESULT_FIELDS = {
 }
 
 
-def build_events(reports: DataFrame, max_results: int = MAX_RESULTS_PER_EVENT) -> DataFrame:
-    """Build one event per run as ``(event_id, published_at, body, results_before)``.
+def build_events(reports: DataFrame) -> DataFrame:
+    """Build one event per run, however many reports it has, as ``(event_id, published_at, body)``.
 
     ``reports`` has ``run_time``, the ``RESULT_FIELDS``, and ``received_at`` and ``file_id`` to order them.
-    A run with more than ``max_results`` reports, such as a large backfill, would not fit one message. It
-    is sent as consecutive pages, each a whole event, and ``results_before`` tells where a page starts.
     """
-    if reports.groupBy("run_time").count().filter(F.col("count") > max_results).isEmpty():
-        paged = reports.withColumn("results_before", F.lit(0))
-    else:
-        numbered = with_position(reports, ["received_at", "file_id"], group=["run_time"])
-        paged = numbered.withColumn("results_before", F.expr(f"position - 1 - (position - 1) % {max_results}"))
-
     result = ", ".join(f"{column} AS {name}" for column, (name, _) in RESULT_FIELDS.items())
     results = F.expr(f"sort_array(collect_list(struct(received_at, file_id, struct({result}) AS result))).result")
     body = F.to_json(F.struct(results.alias("results"), iso_instant(F.col("run_time")).alias("timestamp")))
-    events = paged.groupBy("run_time", "results_before").agg(body.alias("body"))
-    return events.selectExpr(
-        "xxhash64(body, results_before) AS event_id", "run_time AS published_at", "body", "results_before"
-    )
+    events = reports.groupBy("run_time").agg(body.alias("body"))
+    return events.selectExpr("xxhash64(body) AS event_id", "run_time AS published_at", "body")
+
+
+def _parsed_body(result_type: str) -> Column:
+    """Read ``body``; null unless it is one whole JSON object whose results are all of the given type."""
+    # The parser ignores whatever follows a complete value, so the body is read as the middle one of three. It
+    # cannot pose as its neighbours, because they hold its own hash.
+    seal = F.format_string('{"timestamp":"%s"}', F.sha2("body", 256))
+    sealed = F.concat(F.lit('{"three":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
+    schema = f"three array<struct<timestamp string, results array<{result_type}>>>, corrupt string"
+
+    def unsealed(parsed: Column) -> Column:
+        three, digest = parsed["three"], F.sha2("body", 256)
+        is_sealed = (F.get(three, 0)["timestamp"] == digest) & (F.get(three, 2)["timestamp"] == digest)
+        return F.when(parsed["corrupt"].isNull() & is_sealed, F.get(three, 1))
+
+    # Passing the parsed value through a lambda makes Spark parse it only once.
+    return F.transform(F.array(F.from_json(sealed, schema, _STRICT_JSON)), unsealed)[0]
 
 
 def _parse_bodies(events: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``event_timestamp`` and ``results``, null unless it is one whole JSON object."""
-    # The parser ignores whatever follows a complete value. Inside a list, such text is an error.
-    values = "try_cast(try_parse_json('[' || body || ', 0]') AS array<variant>)"
-    parsed = events.withColumn("parsed", F.expr(values)).withColumn(
-        "parsed", F.expr("if(array_size(parsed) = 2, parsed[0], NULL)")
-    )
-    return parsed.withColumns(
-        {
-            "event_timestamp": F.try_variant_get("parsed", "$.timestamp", "string"),
-            "results": F.try_variant_get("parsed", "$.results", "array<variant>"),
-        }
-    ).drop("body", "parsed")
+    """Replace ``body`` by ``event_timestamp`` and the JSON texts of its ``results``."""
+    parsed = events.withColumn("parsed", _parsed_body("string"))
+    return parsed.selectExpr("*", "parsed.timestamp AS event_timestamp", "parsed.results").drop("body", "parsed")
 
 
 def _explode_results(parsed: DataFrame) -> DataFrame:
     """Give each result a row with its ``position`` from 1; an event without results gets position 0."""
-    exploded = parsed.selectExpr("*", "posexplode_outer(results) AS (position, result)")
+    exploded = parsed.selectExpr("*", "posexplode_outer(results) AS (position, result)").drop("results")
+    exploded = exploded.withColumn("result", _texts(F.col("result")))
     fields = {column: _field(F.col("result"), column) for column in RESULT_FIELDS}
-    return exploded.withColumns({"position": F.expr("nvl(position + 1, 0)"), **fields}).drop("results", "result")
+    return exploded.withColumns({"position": F.expr("nvl(position + 1, 0)"), **fields}).drop("result")
+
 
+def _texts(result: Column) -> Column:
+    """Read the fields of a result as text, so that one of the wrong type cannot spoil the others."""
+    return F.from_json(result, ", ".join(f"{name} string" for name, _ in RESULT_FIELDS.values()), _STRICT_JSON)
 
-def _field(result: Column, column: str) -> Column:
+
+def _field(texts: Column, column: str) -> Column:
     name, data_type = RESULT_FIELDS[column]
-    return F.try_variant_get(result, f"$.{name}", data_type)
+    return F.from_json(texts[name], data_type) if data_type.startswith("array") else texts[name].try_cast(data_type)
 
 
 def announced_reports(events: DataFrame) -> DataFrame:
@@ -79,10 +82,9 @@ def announced_reports(events: DataFrame) -> DataFrame:
 
 def load_log(events: DataFrame) -> DataFrame:
     """List the reports that received events announce, with one 'unusable' row for every other event."""
-    parsed = _parse_bodies(events.dropDuplicates(["event_id"]))
-    only_objects = "forall(results, result -> nvl(startswith(schema_of_variant(result), 'OBJECT'), false))"
-    usable = parsed.withColumn("results", F.expr(f"if({only_objects}, results, NULL)"))
-    return _explode_results(usable).selectExpr(
+    only_objects = F.forall(_parsed_body("struct<filename string>")["results"], lambda result: result.isNotNull())
+    usable = events.dropDuplicates(["event_id"]).withColumn("body", F.when(only_objects, F.col("body")))
+    return _explode_results(_parse_bodies(usable)).selectExpr(
         "event_id",
         "position",
         "if(position > 0, 'ok', 'unusable') AS status",
@@ -102,6 +104,6 @@ def named_tests(events: DataFrame) -> DataFrame:
         tags = _field(result, "qualified_variants")
         return F.transform(tags, lambda tag: F.struct(report_type, split_variant_tag(tag)[0].alias("test_key")))
 
-    tests = F.array_distinct(F.flatten(F.array_compact(F.transform("results", tests_of))))
+    tests = F.array_distinct(F.flatten(F.array_compact(F.transform(F.transform("results", _texts), tests_of))))
     parsed = _parse_bodies(events.dropDuplicates(["event_id"]))
     return parsed.select("event_id", "published_at", F.inline(tests)).dropna(subset=list(TEST_KEY))

@@ -10,6 +10,7 @@ from reportlift.config import DEFAULT_EXPERIMENT, ExperimentSettings
 from reportlift.functions.numbers import any_exceeds, pct_delta, relative_change
 from reportlift.operators.skew import join_summary, with_position
 from reportlift.operators.variants import (
+    as_count,
     qualified,
     qualify_history_variants,
     variant_totals,
@@ -23,7 +24,7 @@ VIEW_NAME = "active_ab_tests"
 # What is reported for each arm, and the variant total that it comes from.
 MEAN_RATES = {rate: f"avg_{rate}" for rate in RATES}
 PEAK = {"peak_imps": "peak_imps"}
-ARM_VALUES = {"imps": "total_imps", **PEAK, **MEAN_RATES, "revenue": "total_revenue"}
+ARM_VALUES = {"imps": as_count("total_imps"), **PEAK, **MEAN_RATES, "revenue": "total_revenue"}
 
 _COVERAGE = ("count(*) AS variant_count", "min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
 

@@ -32,10 +32,9 @@ STANDARD_NAMES = {**{field: field for field in FIELDS}, "imps": "imps."}
 _LAYOUT = ("found", "header")
 
 
-def looks_like_header(scan_lines: int = HEADER_SCAN_LINES) -> Column:
+def looks_like_header(line: Column, line_no: Column, scan_lines: int = HEADER_SCAN_LINES) -> Column:
     """True for a line near the top that mentions both the tag and the impressions, even in a title."""
-    line = F.col("line")
-    return (F.col("line_no") < scan_lines) & line.rlike(any_of("debug")) & line.rlike(any_of("imp"))
+    return (line_no < scan_lines) & line.rlike(any_of("debug")) & line.rlike(any_of("imp"))
 
 
 def locate_headers(lines: DataFrame, scan_lines: int = HEADER_SCAN_LINES) -> DataFrame:
@@ -43,7 +42,8 @@ def locate_headers(lines: DataFrame, scan_lines: int = HEADER_SCAN_LINES) -> Dat
 
     Returns ``(file_id, header_line_no, found, header, body_lines)``, the last counting the lines below it.
     """
-    candidate = F.struct((~looks_like_header(scan_lines)).alias("is_fallback"), "line_no", "line")
+    is_fallback = ~looks_like_header(F.col("line"), F.col("line_no"), scan_lines)
+    candidate = F.struct(is_fallback.alias("is_fallback"), "line_no", "line")
     files = lines.groupBy("file_id").agg(
         F.min(candidate).alias("head"),
         F.count("*").alias("line_count"),

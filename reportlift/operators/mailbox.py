@@ -9,11 +9,12 @@ from reportlift.config import DEFAULT_INGEST, IngestSettings
 from reportlift.functions.dates import instant, lookback_cutoff
 from reportlift.functions.reports import classify_report, is_report_format
 from reportlift.functions.text import decode_base64, has_extension, is_filled
-from reportlift.operators.skew import join_summary
-from reportlift.scratch import materialize
-from reportlift.sources.archives import archive_status
+from reportlift.operators.skew import MAX_BROADCAST_KEYS, broadcast_if_few, join_summary
+from reportlift.scratch import materialize, materialize_counted
+from reportlift.sources.archives import archive_status, unpack_files
 
 _PAYLOAD_KEY = ["message_id", "attachment_id"]
+_ENTRY_KEY = ["message_id", "entry_pos"]
 
 # A report attachment. The first two fields are its order within the thread.
 REPORT_ENTRY = (
@@ -111,39 +112,50 @@ def report_candidates(messages: DataFrame) -> DataFrame:
     return typed.filter("report_type IS NOT NULL").select("thread_id", *REPORT_ENTRY)
 
 
-def decode_payloads(entries: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Add each entry's base64 ``data`` and decoded ``content``, null if missing or undecodable."""
-    wanted = payloads.join(entries.select(*_PAYLOAD_KEY), _PAYLOAD_KEY, "left_semi")
-    fetched = entries.join(wanted.dropDuplicates(_PAYLOAD_KEY), _PAYLOAD_KEY, "left")
-    return fetched.withColumn("content", decode_base64(F.col("data")))
+def contenders(candidates: DataFrame) -> DataFrame:
+    """Drop the candidates after their thread's first plain CSV. It is never passed over, so they are never chosen."""
+    place = F.struct("message_pos", "entry_pos")
+    first_csv = candidates.filter(~_is_archive()).groupBy("thread_id").agg(F.min(place).alias("first_csv"))
+    narrowed = join_summary(candidates, first_csv, ["thread_id"], "left")
+    return narrowed.filter(F.col("first_csv").isNull() | (place <= F.col("first_csv"))).drop("first_csv")
 
 
 def describe_payloads(messages: DataFrame, payloads: DataFrame) -> DataFrame:
     """Give every attached file its download status, size and digest, and count the files with its bytes."""
-    decoded = decode_payloads(scan_attachments(messages).filter(_is_file()), payloads)
+    digests = payloads.withColumn("content", decode_base64(F.col("data"))).selectExpr(
+        *_PAYLOAD_KEY,
+        "nvl2(data, nvl2(content, 'ok', 'undecodable'), 'missing') AS status",
+        "bigint(length(content)) AS byte_length",
+        "sha2(content, 256) AS sha256",
+    )
+    entries = scan_attachments(messages).filter(_is_file())
     files = materialize(
-        decoded.selectExpr(
-            "message_id",
-            "entry_pos",
-            "filename",
-            "nvl2(data, nvl2(content, 'ok', 'undecodable'), 'missing') AS status",
-            "bigint(length(content)) AS byte_length",
-            "sha2(content, 256) AS sha256",
+        entries.join(digests.distinct(), _PAYLOAD_KEY, "left").selectExpr(
+            *_ENTRY_KEY, "filename", "nvl(status, 'missing') AS status", "byte_length", "sha256"
         )
     )
     copies = files.groupBy("sha256").agg(F.count("*").alias("copies"))
     return join_summary(files, copies, ["sha256"], "left").select(*files.columns, "copies")
 
 
-def usable_reports(candidates: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Pass over the archives that hold no CSV. Damaged ones stay, because they fail their thread."""
-    archives = candidates.filter(has_extension(F.col("filename"), "zip")).select(*_PAYLOAD_KEY)
-    statuses = payloads.join(archives, _PAYLOAD_KEY, "left_semi").select(
-        *_PAYLOAD_KEY, archive_status(decode_base64(F.col("data")), verify=False).alias("status")
-    )
-    without_csv = statuses.filter("status = 'no_csv'").withColumn("is_archive", F.lit(True))
-    flagged = candidates.withColumn("is_archive", has_extension(F.col("filename"), "zip"))
-    return flagged.join(without_csv, [*_PAYLOAD_KEY, "is_archive"], "left_anti").drop("is_archive")
+def unpack_candidates(candidates: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode and unpack the candidates in one scan of the payloads. Returns the usable reports, and stored chunks.
+
+    Archives without a CSV are passed over. Damaged ones stay, because they fail their thread. Each report has the
+    ``file_id`` of its chunks, or null if it was never downloaded.
+    """
+    candidates, downloads = _fetch(candidates, payloads)
+    file = F.struct(F.monotonically_increasing_id().alias("file_id"), *_ENTRY_KEY)
+    unpacked = unpack_files(downloads.withColumn("file_id", file), verify_first=False)
+    chunks = materialize(unpacked.select("file_id.*", *unpacked.columns[1:]))
+    files = chunks.filter("line_no <= 0").groupBy(*_ENTRY_KEY)
+    files = files.agg(F.min("file_id").alias("file_id"), F.min("status").alias("status"))
+    return candidates.join(files, _ENTRY_KEY, "left").filter("NOT status <=> 'no_csv'").drop("status"), chunks
+
+
+def report_entry(reports: DataFrame) -> Column:
+    """Pack all that is known of a report into one value, which sorts in the order of its thread."""
+    return F.struct(*dict.fromkeys([*REPORT_ENTRY, *reports.drop("thread_id").columns]))
 
 
 def first_report_per_thread(reports: DataFrame) -> DataFrame:
@@ -152,28 +164,39 @@ def first_report_per_thread(reports: DataFrame) -> DataFrame:
     A mailbox that groups several days' reports into one thread loses all but the first this way. Set
     ``thread_id`` to the message id beforehand to take one report from every message instead.
     """
-    first = reports.groupBy("thread_id").agg(F.min(F.struct(*REPORT_ENTRY)).alias("report"))
+    first = reports.groupBy("thread_id").agg(F.min(report_entry(reports)).alias("report"))
     return first.select("thread_id", "report.*")
 
 
 def describe_first_reports(messages: DataFrame, payloads: DataFrame) -> DataFrame:
     """Show each thread's chosen report, how many archives came before it, and whether it can be read."""
-    candidates = report_candidates(messages)
-    chosen = materialize(first_report_per_thread(usable_reports(candidates, payloads)))
-
-    choices = chosen.selectExpr("thread_id", "struct(message_pos, entry_pos) AS choice")
-    passed_over = (
-        candidates.join(choices, "thread_id")
-        .groupBy("thread_id")
-        .agg(F.expr("int(count_if(struct(message_pos, entry_pos) < choice)) AS passed_over"))
-    )
-    is_archive = has_extension(F.col("filename"), "zip")
+    candidates, downloads = _fetch(contenders(report_candidates(messages)), payloads)
     status = (
         F.when(F.col("content").isNull(), "error")
-        .when(is_archive, archive_status(F.when(is_archive, F.col("content")), verify=True))
+        .when(_is_archive(), archive_status(F.when(_is_archive(), F.col("content"))))
         .otherwise("ok")
     )
-    described = decode_payloads(chosen, payloads).withColumn("status", status).join(passed_over, "thread_id")
-    return described.select(
-        "thread_id", "message_id", "entry_pos", "filename", "report_type", "passed_over", "status"
+    statuses = downloads.select(*_ENTRY_KEY, status.alias("status")).distinct()
+    judged = candidates.join(statuses, _ENTRY_KEY, "left").fillna("error", ["status"])
+
+    threads = judged.groupBy("thread_id").agg(
+        F.min(F.when(F.col("status") != "no_csv", report_entry(judged))).alias("report"),
+        F.expr("collect_list(struct(message_pos, entry_pos)) FILTER (WHERE status = 'no_csv') AS without_csv"),
     )
+    chosen = threads.filter("report IS NOT NULL").select("thread_id", "report.*", "without_csv")
+    passed_over = "size(filter(without_csv, place -> place < struct(message_pos, entry_pos))) AS passed_over"
+    return chosen.selectExpr("thread_id", *_ENTRY_KEY, "filename", "report_type", passed_over, "status")
+
+
+def _is_archive() -> Column:
+    return has_extension(F.col("filename"), "zip")
+
+
+def _fetch(candidates: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the candidates, and return them and their downloads, whose ``content`` is null if undecodable.
+
+    Unless there are very many candidates, their names go to the payloads, which are decoded where they are read.
+    """
+    candidates, count = materialize_counted(candidates)
+    wanted = broadcast_if_few(candidates.select(*_PAYLOAD_KEY, "entry_pos", "filename"), count, MAX_BROADCAST_KEYS)
+    return candidates, payloads.join(wanted, _PAYLOAD_KEY).withColumn("content", decode_base64(F.col("data")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reportlift.config import DEFAULT_INGEST, IngestSettings
 from reportlift.functions.dates import lookback_cutoff
-from reportlift.operators.mailbox import REPORT_ENTRY, is_report_mail
+from reportlift.operators.mailbox import is_report_mail, report_entry
 from reportlift.operators.skew import with_running
 
 
@@ -48,7 +48,7 @@ def scheduled_attempts(
     mail = messages.filter(is_report_mail(settings.sender)).selectExpr(
         "thread_id", "received_at", "received_at AS mail_at"
     )
-    files = reports.select("thread_id", "received_at", F.struct(*REPORT_ENTRY).alias("report"))
+    files = reports.select("thread_id", "received_at", report_entry(reports).alias("report"))
     arrivals = with_next_run(mail.unionByName(files, allowMissingColumns=True), "received_at", triggers)
     news = (
         arrivals.filter("run_at IS NOT NULL")

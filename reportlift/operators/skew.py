@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportlift.scratch import materialize
+from reportlift.scratch import materialize, materialize_counted
 
-# A hash table of this many rows of a few numbers takes some tens of megabytes.
+# A hash table takes some tens of megabytes for this many rows of a few numbers, or of a few short texts.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_KEYS = 250_000
 
 # How the running value inside a range combines with the value carried over from the ranges before it.
 _COMBINE = {
@@ -27,10 +28,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Materialize rows of a few numbers for a join: broadcast if they are counted to be few, else shuffled."""
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+def broadcast_if_few(rows: DataFrame, count: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Have a join broadcast narrow rows if their known ``count`` is small enough; otherwise it shuffles."""
+    return F.broadcast(rows) if count <= max_rows else rows
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize rows of a few numbers for a join, which broadcasts them if they turn out to be few."""
+    return broadcast_if_few(*materialize_counted(rows))
 
 
 def with_running(

@@ -24,12 +24,22 @@ class Measure(NamedTuple):
     merged_by: str = "sum"
 
 
+def _exact_sum(count: str) -> Measure:
+    """Sum a count as a decimal, which cannot overflow. Its halves are summed as integers, which is much faster."""
+    return Measure(f"cast(sum({count} >> 32) AS decimal(19)) * 4294967296 + sum({count} & 4294967295)")
+
+
+def as_count(total: str) -> str:
+    """Return SQL that turns an exact sum back into a count, or into null if it does not fit one."""
+    return f"try_cast({total} AS bigint)"
+
+
 # Spark computes only the measures that a query goes on to use.
 MEASURES = {
     "row_count": Measure("count(*)"),
     "peak_imps": Measure("max(imps)", "max"),
-    "total_imps": Measure("sum(imps)"),
-    "total_clicks": Measure("sum(clicks)"),
+    "total_imps": _exact_sum("imps"),
+    "total_clicks": _exact_sum("clicks"),
     "total_revenue": Measure("sum(revenue)"),
     **{f"{rate}_sum": Measure(f"sum({rate})") for rate in RATES},
     **{f"{rate}_count": Measure(f"count({rate})") for rate in RATES},
@@ -97,8 +107,7 @@ def variant_metrics(rows: DataFrame, min_imps: int = MIN_IMPS) -> DataFrame:
         "spelling AS debug",
         "row_count",
         "peak_imps",
-        "total_imps",
-        "total_clicks",
+        *[f"{as_count(total)} AS {total}" for total in ("total_imps", "total_clicks")],
         *[f"avg_{rate}" for rate in RATES],
         "total_revenue",
         "first_seen",

@@ -5,75 +5,90 @@ from pyspark.sql import DataFrame, SparkSession
 from reportlift.analysis import overlap, price_index, prices, quality, revenue, runs, sketches
 from reportlift.operators.events import load_log
 from reportlift.plans.common import read_parsed
+from reportlift.session import entry_point
 from reportlift.sources.tables import read_reports, read_table
 
 
+@entry_point
 def read_ready_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load log from the received ready events, which also shows the unusable ones."""
     return load_log(read_table(spark, data_dir, "ready_events"))
 
 
+@entry_point
 def reconcile_events_with_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each run announced against the rows that it stored."""
     events, triggers = (read_table(spark, data_dir, name) for name in ("ready_events", "scan_triggers"))
     return runs.reconcile_events(events, read_reports(spark, data_dir), triggers)
 
 
+@entry_point
 def skipped_traffic_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic that tags lose in the files where they are quiet, and how that shifts their CPM."""
     return quality.skipped_traffic(*read_parsed(spark, data_dir))
 
 
+@entry_point
 def late_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after their report date rows arrive."""
     return quality.late_row_profile(read_reports(spark, data_dir))
 
 
+@entry_point
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a running variant has no rows."""
     return quality.date_gaps(read_reports(spark, data_dir))
 
 
+@entry_point
 def metric_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the rows whose rates are missing or contradict their impressions, clicks and revenue."""
     return quality.metric_consistency(read_reports(spark, data_dir))
 
 
+@entry_point
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions, clicks and revenue by report type, month and site, with subtotals."""
     return revenue.revenue_rollup(read_reports(spark, data_dir))
 
 
+@entry_point
 def site_cpm_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a site's effective CPM breaks from its recent level."""
     return prices.site_cpm_anomalies(read_reports(spark, data_dir))
 
 
+@entry_point
 def robust_variant_cpm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's typical CPM, undistorted by price spikes."""
     return prices.robust_cpm(read_reports(spark, data_dir))
 
 
+@entry_point
 def daily_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Market-wide daily CPM moves, separated from changes in which sites were reported."""
     return price_index.daily_price_index(read_reports(spark, data_dir))
 
 
+@entry_point
 def concurrent_tests_per_site(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many other tests ran on a site while a test was running there."""
     return overlap.concurrent_tests(read_reports(spark, data_dir))
 
 
+@entry_point
 def interference_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of tests that shared a site and day, directly or through other tests."""
     return overlap.interference_groups(read_reports(spark, data_dir))
 
 
+@entry_point
 def approx_variant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of each variant's hourly impressions and CPM."""
     return sketches.variant_quantiles(read_reports(spark, data_dir))
 
 
+@entry_point
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags and sites that dominate each report table."""
     return sketches.heavy_keys(read_reports(spark, data_dir))

@@ -3,69 +3,83 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reportlift.analysis import comparisons, inference, weighting
+from reportlift.session import entry_point
 from reportlift.sources.tables import read_reports
 
 
+@entry_point
 def weighted_ab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate changes weighted by impressions, next to those of the plain row means."""
     return comparisons.weighted_tests(read_reports(spark, data_dir))
 
 
+@entry_point
 def ab_tests_across_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arms paired despite different weights in their tags, with the planned and the observed traffic split."""
     return comparisons.compare_across_weights(read_reports(spark, data_dir))
 
 
+@entry_point
 def multi_arm_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every qualified arm, whatever its label, against its test's default arm."""
     return comparisons.compare_all_arms(read_reports(spark, data_dir))
 
 
+@entry_point
 def ab_tests_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test's rate changes by site, by size and by format."""
     return comparisons.compare_by_segment(read_reports(spark, data_dir))
 
 
+@entry_point
 def cumulative_test_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each test's deltas developed day by day, and from when both arms had enough traffic."""
     return comparisons.cumulative_deltas(read_reports(spark, data_dir))
 
 
+@entry_point
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tests other traffic and delta thresholds would find and flag."""
     return comparisons.sweep_thresholds(read_reports(spark, data_dir))
 
 
+@entry_point
 def hidden_test_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the view omits each tagged test or cannot compare its arms."""
     return comparisons.diagnose_tests(read_reports(spark, data_dir))
 
 
+@entry_point
 def top_sites_per_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five sites that contribute most to each test's revenue difference."""
     return comparisons.top_sites(read_reports(spark, data_dir))
 
 
+@entry_point
 def site_adjusted_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test's CPM change on an equal mix of sites."""
     return weighting.site_adjusted_lift(read_reports(spark, data_dir))
 
 
+@entry_point
 def raked_cpm_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test's CPM change on an equal mix of sites, sizes and formats."""
     return weighting.raked_cpm_lift(read_reports(spark, data_dir))
 
 
+@entry_point
 def ab_mean_difference_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each rate difference exceeds noise, corrected for the number of tests."""
     return inference.welch_tests(read_reports(spark, data_dir))
 
 
+@entry_point
 def bootstrap_delta_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each test's CPM delta, from resampling whole days."""
     return inference.bootstrap_cpm_deltas(read_reports(spark, data_dir))
 
 
+@entry_point
 def shrink_site_lifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's CPM lift, pulled towards its test's overall lift according to its noise."""
     return inference.shrink_site_lifts(read_reports(spark, data_dir))

@@ -8,9 +8,11 @@ from reportlift.config import DEFAULT_EXPERIMENT, ExperimentSettings
 from reportlift.operators import experiments, variants
 from reportlift.plans.common import AS_OF
 from reportlift.schema import TEST_KEY
+from reportlift.session import entry_point
 from reportlift.sources.tables import read_reports
 
 
+@entry_point
 def active_ab_tests(
     spark: SparkSession, data_dir: str, settings: ExperimentSettings = DEFAULT_EXPERIMENT
 ) -> DataFrame:
@@ -18,53 +20,63 @@ def active_ab_tests(
     return experiments.create_test_view(read_reports(spark, data_dir), settings)
 
 
+@entry_point
 def recent_ab_tests(spark: SparkSession, data_dir: str, as_of: date = AS_OF, days: int = 14) -> DataFrame:
     """The tests that are running now, judged by the last report dates only."""
     return experiments.recent_tests(read_reports(spark, data_dir), as_of, days)
 
 
+@entry_point
 def significant_ab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged tests with their rate changes, numbered from the largest CPM move."""
     tests = experiments.detect_tests(read_reports(spark, data_dir))
     return experiments.rank_significant(experiments.significant_tests(tests))
 
 
+@entry_point
 def rank_ab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test's position in the view: flagged tests first, then by the size of the CPM move."""
     tests = experiments.detect_tests(read_reports(spark, data_dir))
     return experiments.rank_tests(tests.select(*TEST_KEY, "has_significant_delta", "cpm_delta_pct"))
 
 
+@entry_point
 def union_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the three report tables together, each typed by its table."""
     return read_reports(spark, data_dir)
 
 
+@entry_point
 def split_variant_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tags with their test key and label, showing malformed tags and different spellings."""
     return variants.tag_catalogue(read_reports(spark, data_dir))
 
 
+@entry_point
 def qualify_history_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tags that have a row above the traffic threshold, with the variants that they qualify."""
     return variants.qualify_history_variants(read_reports(spark, data_dir))
 
 
+@entry_point
 def join_qualified_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored rows of the qualified variants, with their test key and label, for analyses of one's own."""
     return variants.join_qualified_variants(read_reports(spark, data_dir))
 
 
+@entry_point
 def variant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, rates, revenue and dates of every qualified variant."""
     return variants.variant_metrics(read_reports(spark, data_dir))
 
 
+@entry_point
 def pivot_arms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualified control and treatment arms side by side, also for tests that have only one of them."""
     return experiments.pivot_arms(variant_metrics(spark, data_dir))
 
 
+@entry_point
 def variant_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many qualified variants each test has, and the dates that they span."""
     return experiments.variant_coverage(variant_metrics(spark, data_dir))

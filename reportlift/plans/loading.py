@@ -16,10 +16,12 @@ from reportlift.operators.cleaning import ROW_COUNTS, check_records, tally_tags,
 from reportlift.operators.events import RESULT_FIELDS, announced_reports
 from reportlift.plans.common import RUN_TIME, read_mailbox, read_parsed, trial_dataset
 from reportlift.scratch import materialize
+from reportlift.session import entry_point
 from reportlift.sources.tables import read_table
 from reportlift.storage.specs import LEDGER, OUTBOX, QUARANTINE
 
 
+@entry_point
 def ingest_mailbox_reports(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, settings: IngestSettings = DEFAULT_INGEST
 ) -> DataFrame:
@@ -29,6 +31,7 @@ def ingest_mailbox_reports(
     return dataset.reports()
 
 
+@entry_point
 def run_summary(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, settings: IngestSettings = DEFAULT_INGEST
 ) -> DataFrame:
@@ -38,6 +41,7 @@ def run_summary(
     return load.run_summary(dataset, run_time).withColumnRenamed("source_id", "thread_id").drop("source_kind")
 
 
+@entry_point
 def backfill_mailbox_reports(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """What loading the whole mailbox, whatever its age, makes of each report thread."""
     summary = run_summary(spark, data_dir, run_time, replace(DEFAULT_INGEST, lookback_days=None))
@@ -46,6 +50,7 @@ def backfill_mailbox_reports(spark: SparkSession, data_dir: str, run_time: datet
     )
 
 
+@entry_point
 def scheduled_mailbox_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run that loads each thread when every trigger is followed, and the rows that it stores."""
     dataset = trial_dataset(spark)
@@ -56,6 +61,7 @@ def scheduled_mailbox_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def mailbox_to_ab_tests(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The test view after a run has added its mail to the stored history and retention has been applied."""
     dataset = trial_dataset(spark).deploy()
@@ -63,6 +69,7 @@ def mailbox_to_ab_tests(spark: SparkSession, data_dir: str, run_time: datetime =
     return refresh_from_mailbox(dataset, *read_mailbox(spark, data_dir), run_time)
 
 
+@entry_point
 def load_report_records(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The rows that loading the parsed files stores."""
     dataset = trial_dataset(spark)
@@ -70,6 +77,7 @@ def load_report_records(spark: SparkSession, data_dir: str, run_time: datetime =
     return dataset.reports()
 
 
+@entry_point
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """The qualified records that do not fit the tables, with the field and text at fault."""
     dataset = trial_dataset(spark)
@@ -79,6 +87,7 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, run_time: dateti
     )
 
 
+@entry_point
 def replay_quarantined_rows(
     spark: SparkSession, data_dir: str, date_formats: Sequence[str] = LENIENT_DATE_FORMATS
 ) -> DataFrame:
@@ -100,6 +109,7 @@ def replay_quarantined_rows(
     )
 
 
+@entry_point
 def publish_ready_events(spark: SparkSession, data_dir: str, run_hours: Sequence[int] = DAILY_RUN_HOURS) -> DataFrame:
     """The contents of the ready events, if each parsed file is announced by the next daily run."""
     files, records = read_parsed(spark, data_dir)
@@ -107,5 +117,5 @@ def publish_ready_events(spark: SparkSession, data_dir: str, run_hours: Sequence
     dataset = trial_dataset(spark)
     load.publish_events(dataset, reports.withColumn("run_time", next_daily_run(F.col("received_at"), run_hours)))
     return announced_reports(dataset.read(OUTBOX)).selectExpr(
-        "event_timestamp", "results_before + position AS position", *RESULT_FIELDS
+        "event_timestamp", "bigint(position) AS position", *RESULT_FIELDS
     )

@@ -11,9 +11,11 @@ from reportlift.functions.dates import iso_instant, lookback_cutoff
 from reportlift.operators import mailbox
 from reportlift.operators.schedule import distinct_runs
 from reportlift.plans.common import RUN_TIME, read_mailbox
+from reportlift.session import entry_point
 from reportlift.sources.tables import read_table
 
 
+@entry_point
 def find_report_threads(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, settings: IngestSettings = DEFAULT_INGEST
 ) -> DataFrame:
@@ -21,6 +23,7 @@ def find_report_threads(
     return mailbox.find_report_threads(read_table(spark, data_dir, "mail_messages"), run_time, settings)
 
 
+@entry_point
 def newest_report_threads(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, count: int = 10
 ) -> DataFrame:
@@ -29,16 +32,19 @@ def newest_report_threads(
     return mailbox.limit_threads(threads, count)
 
 
+@entry_point
 def scan_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attachment entry of the mailbox, with its place in its thread and its message's subject."""
     return mailbox.scan_attachments(read_table(spark, data_dir, "mail_messages"))
 
 
+@entry_point
 def filter_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attachment entries that are downloadable ZIP or CSV files."""
     return mailbox.filter_attachments(scan_attachments(spark, data_dir))
 
 
+@entry_point
 def classify_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attachment entry with its report type, or the reason why loads ignore it."""
     return mailbox.classify_attachments(scan_attachments(spark, data_dir)).select(
@@ -46,16 +52,19 @@ def classify_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def decode_attachments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attached file's download status, size and digest, and how often the same bytes were sent."""
     return mailbox.describe_payloads(*read_mailbox(spark, data_dir))
 
 
+@entry_point
 def first_report_per_thread(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one attachment that each thread would contribute to a load, and whether it can be read."""
     return mailbox.describe_first_reports(*read_mailbox(spark, data_dir))
 
 
+@entry_point
 def run_lookback_windows(spark: SparkSession, data_dir: str, lookback_days: int = 2) -> DataFrame:
     """Each run with the earliest mail that it would find and the time stamp that its event would carry."""
     run_at = F.col("run_at")
@@ -64,6 +73,7 @@ def run_lookback_windows(spark: SparkSession, data_dir: str, lookback_days: int
     )
 
 
+@entry_point
 def schedule_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many runs see each report thread, and how many have it among their ten newest."""
     messages, triggers = (read_table(spark, data_dir, name) for name in ("mail_messages", "scan_triggers"))

@@ -6,34 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reportlift.models import bindings, click_rates, outcomes, rollout, rpm, segments
 from reportlift.plans.common import AS_OF
+from reportlift.session import entry_point
 from reportlift.sources.tables import read_reports, read_table
 
 
+@entry_point
 def learn_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click rate to expect of each placement, next to its clicks on held-out days."""
     return click_rates.predict_held_out_click_rates(read_reports(spark, data_dir))
 
 
+@entry_point
 def impute_missing_rpm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the missing RPM values, and for held-out ones that show how good they are."""
     return rpm.impute_rpm(read_reports(spark, data_dir))
 
 
+@entry_point
 def predict_test_outcome(spark: SparkSession, data_dir: str, scored_from: date = date(2023, 10, 1)) -> DataFrame:
     """Each later test's chance of ending up flagged, judged by its first week and the earlier tests."""
     return outcomes.predict_outcomes(read_reports(spark, data_dir), scored_from)
 
 
+@entry_point
 def cluster_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of sites with similar traffic, click rate and price."""
     return segments.cluster_sites(read_reports(spark, data_dir))
 
 
+@entry_point
 def forecast_rollout_revenue(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each running test's revenue in the next four weeks under either arm."""
     return rollout.forecast_rollout(read_reports(spark, data_dir), as_of)
 
 
+@entry_point
 def suggest_column_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that, by their values, hold the fields that a report leaves unbound or binds wrongly."""
     return bindings.suggest_bindings(read_table(spark, data_dir, "report_lines"))

@@ -12,10 +12,12 @@ from reportlift.operators.records import parse_reports
 from reportlift.plans.common import RUN_TIME, read_parsed
 from reportlift.schema import METRICS
 from reportlift.scratch import materialize
+from reportlift.session import entry_point
 from reportlift.sources.archives import split_lines, unpack_files
 from reportlift.sources.tables import read_table
 
 
+@entry_point
 def unpack_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of every ZIP and CSV file, or the reason why a file has none."""
     files = read_table(spark, data_dir, "landing_files").filter(is_report_format(F.col("path")))
@@ -23,42 +25,50 @@ def unpack_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.selectExpr("file_id AS path", "line_no", "line", "status")
 
 
+@entry_point
 def locate_report_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header line of each report, below any title and notes."""
     return headers.locate_headers(read_table(spark, data_dir, "report_lines"))
 
 
+@entry_point
 def resolve_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column that each of the eleven fields is read from, file by file."""
     return headers.resolve_columns(locate_report_headers(spark, data_dir))
 
 
+@entry_point
 def header_layout_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts in use, and which of them lose fields or load nothing."""
     return headers.layout_census(locate_report_headers(spark, data_dir))
 
 
+@entry_point
 def parse_report_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every well-formed report as lists of cells; ``malformed_report_files`` has the rest."""
     return parse_reports(read_table(spark, data_dir, "report_lines")).cells()
 
 
+@entry_point
 def malformed_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports whose quoting is broken, with what is wrong."""
     return parse_reports(read_table(spark, data_dir, "report_lines")).malformed
 
 
+@entry_point
 def extract_report_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all reports, whatever their headers, as the same eleven text fields."""
     return parse_reports(read_table(spark, data_dir, "report_lines")).fields()
 
 
+@entry_point
 def parse_report_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six metrics of every record as numbers."""
     records = read_table(spark, data_dir, "report_records")
     return cleaning.parse_numbers(records).select("file_id", "record_no", *METRICS)
 
 
+@entry_point
 def normalize_rows(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Every valid record as a report row, before the traffic threshold is applied."""
     files, records = read_parsed(spark, data_dir)
@@ -66,12 +76,14 @@ def normalize_rows(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
     return cleaning.valid_rows(typed.withColumn("ingest_timestamp", instant(run_time)))
 
 
+@entry_point
 def qualify_file_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags of each file that have a single record above the traffic threshold."""
     checked = cleaning.check_records(read_table(spark, data_dir, "report_records"))
     return cleaning.qualify_file_variants(cleaning.tally_tags(checked))
 
 
+@entry_point
 def keep_qualified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unchanged records, however small, of the tags that qualify in their own file."""
     records = read_table(spark, data_dir, "report_records")
@@ -79,6 +91,7 @@ def keep_qualified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.keep_qualified_rows(records, materialize(tallies)).select(*records.columns)
 
 
+@entry_point
 def file_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each file a load would insert, skip and reject, and which tags qualify."""
     files, records = read_parsed(spark, data_dir)

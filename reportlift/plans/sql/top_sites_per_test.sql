@@ -1,8 +1,8 @@
 WITH sites AS (
   SELECT
     report_type, test_key, site,
-    coalesce(sum(round(revenue * 100)::BIGINT) FILTER (NOT is_active), 0)::BIGINT AS default_cents,
-    coalesce(sum(round(revenue * 100)::BIGINT) FILTER (is_active), 0)::BIGINT AS active_cents
+    coalesce(sum(round(revenue::VARCHAR::DECIMAL(38, 20), 2) * 100) FILTER (NOT is_active), 0)::BIGINT AS default_cents,
+    coalesce(sum(round(revenue::VARCHAR::DECIMAL(38, 20), 2) * 100) FILTER (is_active), 0)::BIGINT AS active_cents
   FROM {{paired_rows}}
   WHERE site IS NOT NULL
   GROUP BY ALL

@@ -6,7 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reportlift.folders import FreshFolder, escape_glob
 from reportlift.session import is_local
@@ -29,7 +30,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reportlift-"))
+    folder = FreshFolder(spark, f"file:{tempfile.gettempdir()}", "reportlift")
+    folder.remove_at_exit()
+    context.setCheckpointDir(folder.path)
     return context.getCheckpointDir()
 
 
@@ -55,9 +58,12 @@ def scratch_scope() -> Iterator[None]:
             _cleanup.reset(token)
 
 
-def write_splittable(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write Parquet with small row groups, so that many tasks can read back what one task wrote."""
-    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path, "append", partition_by, compression="zstd")
+def write_splittable(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
+    """Write Parquet with small row groups, so that many tasks can read back what one task wrote; count the rows."""
+    written = Observation()
+    writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_SMALL_ROW_GROUPS)
+    writer.parquet(path, "append", partition_by, compression="zstd")
+    return written.get["rows"]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -66,6 +72,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint. Being Parquet, the copy can also be read column by column,
     and Spark knows its true size when it decides whether a join may broadcast it.
     """
+    return materialize_counted(rows)[0]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, but also return the number of rows, which takes no further job."""
     return _stored(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
@@ -76,11 +87,11 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         path = scratch_folder(rows.sparkSession, "rows")
         with scratch_scope():
-            return _stored(operator(rows, *args, **kwargs), path)
+            return _stored(operator(rows, *args, **kwargs), path)[0]
 
     return run
 
 
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    write_splittable(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+def _stored(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    count = write_splittable(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)), count

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from reportlift.folders import escape_glob
 from reportlift.schema import INPUT_TABLES, REPORT_TABLES, ddl
-from reportlift.session import apply_defaults
 
 # A file stream otherwise ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -21,13 +20,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table."""
-    reader = apply_defaults(spark).read.schema(ddl(INPUT_TABLES[name]))
+    reader = spark.read.schema(ddl(INPUT_TABLES[name]))
     return reader.parquet(escape_glob(table_path(data_dir, name)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow one input table as a stream. It must be a folder that only ever gains files."""
-    reader = apply_defaults(spark).readStream.schema(ddl(INPUT_TABLES[name]))
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
     return reader.options(**ANY_FILE_AGE).parquet(escape_glob(table_path(data_dir, name)))
 
 

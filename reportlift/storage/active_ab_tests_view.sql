@@ -8,7 +8,8 @@ WITH reports AS (
 tags AS (
   SELECT
     report_type, debug, substring_index(debug, '/', -1) AS tail,
-    max(imps) AS peak_imps, sum(imps) AS imps, sum(revenue) AS revenue,
+    cast(sum(imps >> 32) AS decimal(19)) * 4294967296 + sum(imps & 4294967295) AS imps,
+    max(imps) AS peak_imps, sum(revenue) AS revenue,
     sum(ctr) AS ctr_sum, sum(rpm) AS rpm_sum, sum(cpm) AS cpm_sum,
     count(ctr) AS ctr_count, count(rpm) AS rpm_count, count(cpm) AS cpm_count,
     min(date) AS first_seen, max(date) AS last_seen
@@ -24,7 +25,7 @@ variants AS (
     min(first_seen) AS first_seen,
     max(last_seen) AS last_seen,
     struct(
-      sum(imps) AS imps,
+      try_cast(sum(imps) AS bigint) AS imps,
       max(peak_imps) AS peak_imps,
       try_divide(sum(ctr_sum), sum(ctr_count)) AS ctr,
       try_divide(sum(rpm_sum), sum(rpm_count)) AS rpm,

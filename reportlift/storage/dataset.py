@@ -6,16 +6,14 @@ after it is completed from the staged copy by the next job. A dataset must have
 """
 
 import hashlib
+import json
 import re
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict
 from importlib.resources import files
-from itertools import groupby
-from operator import itemgetter
 from string import Template
-from typing import Literal
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,41 +24,27 @@ from reportlift.folders import Folder, FreshFolder, escape_glob
 from reportlift.functions.text import WHITE_SPACE
 from reportlift.operators.experiments import VIEW_NAME
 from reportlift.schema import ddl
-from reportlift.scratch import scratch_scope, write_splittable
-from reportlift.session import apply_defaults, run_concurrently
+from reportlift.scratch import scratch_scope
 from reportlift.sources.tables import ANY_FILE_AGE, union_reports
-from reportlift.storage.specs import BY_NAME, CORE_TABLES, OUTBOX, REPORTS, TableSpec
+from reportlift.storage.journal import Change, Write
+from reportlift.storage.specs import CORE_TABLES, OUTBOX, REPORTS, TableSpec
 from reportlift.storage.sql import quote
 from reportlift.storage.table import ROWS_PER_FILE, Table
 
 _MARKER = "_reportlift"
 _READY, _DONE = "ready", "done"
 
-# The name of a staged write's folder says all that is needed to apply it.
-_STAGED_FOLDER = re.compile(r"(?P<step>\d+)-\d+-(?P<mode>\w+)/table=(?P<table>\w+)")
 
+class Dataset:
+    """The tables at a location. Each is created, or attached to the catalog, when it is first used.
 
-@dataclass(frozen=True)
-class Write:
-    """Rows to append to a table, or to replace its partitions with; 'compact' replaces with the fewest files.
-
-    With ``REPORTS`` as the ``target``, each row goes to the report table of its type. ``check`` receives the
-    staged copy of the rows, and can call the whole change off by raising.
+    Opening a deployed dataset also registers its test view, so no metastore has to remember it.
     """
 
-    target: TableSpec | Mapping[str, TableSpec]
-    rows: DataFrame
-    mode: Literal["append", "replace", "compact"] = "append"
-    check: Callable[[DataFrame], None] | None = None
-
-
-class Dataset:
-    """The tables at a location. Each is created, or attached to the catalog, when it is first used."""
-
     def __init__(
         self, spark: SparkSession, location: str, database: str | None = None, rows_per_file: int = ROWS_PER_FILE
     ) -> None:
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         root = Folder(spark, location)
         self.location = root.path
         self.database = database or f"reportlift_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
@@ -68,6 +52,7 @@ class Dataset:
             raise ValueError(f"Not a valid database name: {self.database!r}")
         self.rows_per_file = rows_per_file
         self._journal = Folder(spark, f"{self.location}/_journal")
+        self._deployments = Folder(spark, f"{self.location}/_deployments")
         self._tables: dict[str, Table] = {}
         self._creating = threading.Lock()
 
@@ -80,11 +65,32 @@ class Dataset:
         registered = unquote(spark.catalog.getDatabase(self.database).locationUri)
         if Folder(spark, registered).path != self.location:
             raise ValueError(f"Database {self.database} already exists at {registered}")
+        if settings := self.deployed_settings():
+            self._register_view(settings)
+
+    def deploy(self, settings: ExperimentSettings | None = None) -> "Dataset":
+        """Create whichever core tables are absent, and create or replace the test view. No row is touched.
 
-    def deploy(self, settings: ExperimentSettings = DEFAULT_EXPERIMENT) -> "Dataset":
-        """Create whichever core tables are absent, and create or replace the test view. No row is touched."""
+        The view's settings are stored with the dataset. Without any, those deployed last, or the defaults, hold.
+        """
+        deployed = self.deployed_settings()
+        settings = settings or deployed or DEFAULT_EXPERIMENT
         for spec in CORE_TABLES:
             self.table(spec)
+        self._register_view(settings)
+        if settings != deployed:
+            number = len(self._deployments.glob("*.json"))
+            self._deployments.write_text(f"{number:06}.json", json.dumps(asdict(settings)))
+        return self
+
+    def deployed_settings(self) -> ExperimentSettings | None:
+        """Return the settings of the test view, or None if it was never deployed."""
+        names = self._deployments.glob("*.json")
+        return ExperimentSettings(**json.loads(self._deployments.read_text(names[-1]))) if names else None
+
+    def _register_view(self, settings: ExperimentSettings) -> None:
+        for spec in REPORTS.values():
+            self.table(spec)
         view = Template(files(__package__).joinpath("active_ab_tests_view.sql").read_text()).substitute(
             database=self.database,
             white_space=quote(WHITE_SPACE),
@@ -95,7 +101,6 @@ class Dataset:
             delta_threshold=f"double({quote(settings.delta_threshold)})",
         )
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{VIEW_NAME} AS {view}")
-        return self
 
     def table(self, spec: TableSpec) -> Table:
         """Return one of the dataset's tables."""
@@ -130,26 +135,25 @@ class Dataset:
         with scratch_scope():
             yield
 
-    def commit(self, *steps: Sequence[Write]) -> None:
-        """Apply writes so that, in the end, all or none take effect.
-
-        Each step waits for the one before. The writes of one step run side by side, so no two may share a table.
-        """
-        change = FreshFolder(self.spark, self._journal.path, "change")
-        writes = {
-            f"{change.path}/{step_no:02}-{write_no}-{write.mode}": write
-            for step_no, step in enumerate(steps)
-            for write_no, write in enumerate(step)
-        }
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Offer a change to stage things in, and apply it afterwards so that, in the end, all or none take effect."""
+        folder = FreshFolder(self.spark, self._journal.path, "change")
+        change = Change(folder, self.table)
         try:
-            run_concurrently(self.spark, lambda folder: self._stage(writes[folder], folder), writes)
+            yield change
         except Exception:
-            change.remove()
+            folder.remove()
             raise
-        change.touch(_READY)
-        self._apply(change, resumed=False)
-        change.remove(_READY)
-        change.remove()
+        folder.touch(_READY)
+        change.apply(resumed=False)
+        folder.remove(_READY)
+        folder.remove()
+
+    def commit(self, *steps: Sequence[Write]) -> None:
+        """Make one change of steps of writes. The writes of one step run side by side, so no two may share a table."""
+        with self.change() as change:
+            change.stage(*steps)
 
     def upsert(self, spec: TableSpec, changes: DataFrame) -> Write:
         """Return the write that replaces rows by the table's key and adds the new ones."""
@@ -158,7 +162,7 @@ class Dataset:
         stored = table.read_partitions(table.partitions_of(changes)) if spec.partition_by else table.read()
         key = F.struct(*spec.key).alias("_key")
         unchanged = stored.select("*", key).join(changes.select(key), "_key", "left_anti").drop("_key")
-        return Write(spec, unchanged.unionByName(changes), "replace")
+        return Write(spec, unchanged.unionByName(changes.select(*spec.columns)), "replace")
 
     def recover(self) -> int:
         """Complete the changes that were interrupted, and return how many there were.
@@ -171,34 +175,7 @@ class Dataset:
         ready = [marker.removesuffix(f"/{_READY}") for marker in self._journal.glob(f"*/{_READY}")]
         pending = [name for name in ready if not self._journal.exists(f"{name}/{_DONE}")]
         for name in pending:
-            change = Folder(self.spark, f"{self._journal.path}/{name}")
-            self._apply(change, resumed=True)
-            change.touch(_DONE)
+            folder = Folder(self.spark, f"{self._journal.path}/{name}")
+            Change(folder, self.table).apply(resumed=True)
+            folder.touch(_DONE)
         return len(pending)
-
-    def _stage(self, write: Write, folder: str) -> None:
-        if isinstance(write.target, TableSpec):
-            table = self.table(write.target)
-            write_splittable(table.conform(write.rows), f"{folder}/table={table.spec.name}")
-        else:
-            # One job stages the rows for all report tables, so that they are computed only once.
-            table = self.table(next(iter(write.target.values())))
-            names = " ".join(f"WHEN {quote(kind)} THEN {quote(spec.name)}" for kind, spec in write.target.items())
-            name = F.expr(f"CASE report_type {names} ELSE raise_error('Unknown report_type ' || report_type) END")
-            write_splittable(table.conform(write.rows).withColumn("table", name), folder, partition_by="table")
-        if write.check:
-            write.check(table.read_copy(folder))
-
-    def _apply(self, change: Folder, resumed: bool) -> None:
-        def apply(staged: re.Match) -> None:
-            table, path = self.table(BY_NAME[staged["table"]]), f"{change.path}/{staged[0]}"
-            if staged["mode"] != "append":
-                table.replace(table.read_copy(path), full_files=staged["mode"] == "compact")
-            elif resumed:
-                table.append_missing(table.read_copy(path), path)
-            else:
-                table.append(table.read_copy(path), path)
-
-        writes = map(_STAGED_FOLDER.fullmatch, change.glob("*/table=*"))
-        for _, step in groupby(writes, key=itemgetter("step")):
-            run_concurrently(self.spark, apply, step)

@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 from reportlift.schema import FIELDS, LOAD_KEY, RATES, REPORT_COLUMNS, REPORT_TABLES, TEST_KEY, VARIANT_KEY
 
+# As ``partition_by``: a hidden hash of the test key, so that changing a few tests rewrites little of the table.
+TEST_BUCKET, TEST_BUCKETS = "test_bucket", 16
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -17,6 +20,7 @@ class TableSpec:
         cluster_by: The columns by which each file is sorted, so that lookups can skip most of it.
         required: The columns that must not be null.
         key: The columns that identify a row, for tables that are upserted.
+        logs_changes: Whether every change is noted in the dataset's change log.
     """
 
     name: str
@@ -25,6 +29,17 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    logs_changes: bool = False
+
+    @property
+    def stored_columns(self) -> Mapping[str, str]:
+        """The columns, and the hidden bucket if there is one."""
+        return {**self.columns, TEST_BUCKET: "int"} if self.partition_by == TEST_BUCKET else self.columns
+
+    @property
+    def partition_value(self) -> str | None:
+        """SQL for the partition of a row."""
+        return f"pmod(xxhash64(test_key), {TEST_BUCKETS})" if self.partition_by == TEST_BUCKET else self.partition_by
 
 
 def _typed(data_type: str, *names: str) -> dict[str, str]:
@@ -32,7 +47,7 @@ def _typed(data_type: str, *names: str) -> dict[str, str]:
 
 
 REPORTS = {
-    report_type: TableSpec(name, REPORT_COLUMNS, "date", cluster_by=("debug", "site"), required=LOAD_KEY)
+    report_type: TableSpec(name, REPORT_COLUMNS, "date", ("debug", "site"), required=LOAD_KEY, logs_changes=True)
     for report_type, name in REPORT_TABLES.items()
 }
 
@@ -47,7 +62,7 @@ QUARANTINE = TableSpec(
     },
 )
 
-# What became of each source (a thread, message, path or file): 'loaded', 'failed' or 'no_report'.
+# What became of each source (a thread, message, path, file or import): 'loaded', 'failed' or 'no_report'.
 LEDGER = TableSpec(
     "ledger",
     {
@@ -59,19 +74,21 @@ LEDGER = TableSpec(
     },
 )
 
+# The trigger times whose runs have been made.
+HANDLED_TRIGGERS = TableSpec("handled_triggers", {"fired_at": "timestamp"})
+
 # Ready events, for a relay or a stream to pick up.
-OUTBOX = TableSpec(
-    "outbox", {"event_id": "bigint", "published_at": "timestamp", "body": "string", "results_before": "bigint"}
-)
+OUTBOX = TableSpec("outbox", {"event_id": "bigint", "published_at": "timestamp", "body": "string"})
 
 _TOTALS = {
-    **_typed("bigint", "row_count", "peak_imps", "total_imps", "total_clicks"),
+    **_typed("bigint", "row_count", "peak_imps"),
+    **_typed("decimal(38, 0)", "total_imps", "total_clicks"),
     **_typed("double", "total_revenue", *[f"{rate}_sum" for rate in RATES]),
     **_typed("bigint", *[f"{rate}_count" for rate in RATES]),
     **_typed("date", "first_seen", "last_seen"),
 }
 
-# Mergeable totals per variant and day, and the loads that they include.
+# Mergeable totals per variant, by day and in all, and the outside loads and own changes that they include.
 VARIANT_DAYS = TableSpec(
     "variant_days",
     {**_typed("string", *VARIANT_KEY), "date": "date", **_TOTALS, "month": "date"},
@@ -79,13 +96,17 @@ VARIANT_DAYS = TableSpec(
     cluster_by=VARIANT_KEY,
     key=(*VARIANT_KEY, "date"),
 )
+VARIANT_TOTALS = TableSpec(
+    "variant_totals", {**_typed("string", *VARIANT_KEY), **_TOTALS}, TEST_BUCKET, cluster_by=("test_key",)
+)
+MERGED_CHANGES = TableSpec("merged_changes", {"name": "string"})
 MERGED_LOADS = TableSpec("merged_loads", {"report_type": "string", "ingest_timestamp": "timestamp"})
 
 # Mergeable totals per raw tag, from which the stream recomputes the tests that changed.
 TAG_TOTALS = TableSpec(
     "tag_totals",
     {**_typed("string", *VARIANT_KEY, "debug"), **_TOTALS},
-    partition_by="report_type",
+    partition_by=TEST_BUCKET,
     cluster_by=("test_key",),
     key=("report_type", "debug"),
 )
@@ -105,7 +126,7 @@ TEST_RESULTS = TableSpec(
         },
         "has_significant_delta": "boolean",
     },
-    partition_by="report_type",
+    partition_by=TEST_BUCKET,
     cluster_by=("test_key",),
     key=TEST_KEY,
 )
@@ -121,6 +142,8 @@ VERDICTS = TableSpec(
         "cpm_delta_pct": "double",
         "has_significant_delta": "boolean",
     },
+    partition_by=TEST_BUCKET,
+    cluster_by=("test_key",),
     key=TEST_KEY,
 )
 
@@ -154,5 +177,6 @@ MONTHLY_REACH = TableSpec(
 
 # Deploying a dataset creates these tables; each of the others appears when a job first uses it.
 CORE_TABLES = (*REPORTS.values(), QUARANTINE, LEDGER, OUTBOX)
-DERIVED_TABLES = (VARIANT_DAYS, MERGED_LOADS, TAG_TOTALS, TEST_RESULTS, VERDICTS, SITE_DAYS, MONTHLY_REACH)
-BY_NAME = {spec.name: spec for spec in (*CORE_TABLES, *DERIVED_TABLES)}
+DERIVED_TABLES = (VARIANT_DAYS, VARIANT_TOTALS, TAG_TOTALS, TEST_RESULTS, VERDICTS, SITE_DAYS, MONTHLY_REACH)
+PROGRESS_TABLES = (HANDLED_TRIGGERS, MERGED_CHANGES, MERGED_LOADS)
+BY_NAME = {spec.name: spec for spec in (*CORE_TABLES, *DERIVED_TABLES, *PROGRESS_TABLES)}

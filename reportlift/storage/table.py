@@ -2,7 +2,7 @@
 
 import math
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import reduce
 
@@ -11,21 +11,25 @@ from pyspark.sql import functions as F
 
 from reportlift.folders import Folder, escape_glob
 from reportlift.schema import ddl
+from reportlift.storage.changes import ChangeLog, TableChange
 from reportlift.storage.specs import TableSpec
 from reportlift.storage.sql import quote
 
+# Row counts by partition; a table without partitions has the one key None.
+Sizes = Mapping[date | int | None, int]
+
 ROWS_PER_FILE = 2_000_000
 _MIN_ROWS_PER_TASK = 200_000
 
 # Appended files also record where each row was copied from, so that an interrupted append can be completed.
 # The catalog does not list these columns, and compaction drops them.
-_ROW_ORIGIN = ("_file_id", "_row_no")
+ROW_ORIGIN = ("_file_id", "_row_no")
 _ORIGIN_SCHEMA = "_source string, _file_id bigint, _row_no bigint"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def is_among(column: str, values: Collection[date | str | None]) -> Column:
+def is_among(column: str, values: Collection[date | int | str | None]) -> Column:
     """Like ``isin``, but None among the values matches null. On a partition column this prunes the scan."""
     # Written as SQL because `isin` calls into the JVM for every value, which takes seconds for a year of dates.
     literals = [f"DATE {quote(value)}" if isinstance(value, date) else quote(value) for value in set(values) - {None}]
@@ -33,6 +37,17 @@ def is_among(column: str, values: Collection[date | str | None]) -> Column:
     return matches | F.col(column).isNull() if None in values else matches
 
 
+def partition_name(value: date | int | None) -> str:
+    """Return how the folder of a partition spells its value."""
+    return _NULL_PARTITION if value is None else str(value)
+
+
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add to the rows of a file scan the ``ROW_ORIGIN`` columns."""
+    file = "xxhash64(_metadata.file_path, _metadata.file_modification_time)"
+    return scan.selectExpr("*", f"{file} AS _file_id", "_metadata.row_index AS _row_no")
+
+
 class Table:
     """Reads a table, and writes rows to it that are safely stored somewhere else first."""
 
@@ -44,6 +59,7 @@ class Table:
         self.name = f"{database}.{spec.name}"
         self.path = f"{location}/{spec.name}"
         self.rows_per_file = rows_per_file
+        self._changes = ChangeLog(spark, location)
 
     def create(self) -> None:
         """Create the table unless the catalog has it. Files from an earlier catalog are attached as they are."""
@@ -51,14 +67,14 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
             return
         has_folder = Folder(self.spark, self.path).exists()
-        clauses = [f"CREATE TABLE {self.name} ({ddl(self.spec.columns)}) USING parquet"]
+        clauses = [f"CREATE TABLE {self.name} ({ddl(self.spec.stored_columns)}) USING parquet"]
         if self.spec.partition_by:
             clauses.append(f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.spec.partition_by})")
         if has_folder:
             clauses.append(f"LOCATION {quote(self.path)}")
         self.spark.sql(" ".join(clauses))
-        if has_folder:
-            self._refresh()
+        if has_folder and self.spec.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
         """Return the table's rows."""
@@ -66,79 +82,104 @@ class Table:
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """Return the rows of some partitions, without listing or opening the others."""
-        return self.read().filter(is_among(self.spec.partition_by, values))
+        stored = self.spark.table(self.name).filter(is_among(self.spec.partition_by, values))
+        return stored.selectExpr(*self.spec.columns)
+
+    def read_appended(self, sources: Collection[str], values: Collection) -> DataFrame:
+        """Return the rows that were appended from some sources to one or more partitions, and not rewritten since.
+
+        A file has one source, so its footer is enough to skip it.
+        """
+        folders = [f"{self.path}/{self.spec.partition_by}={partition_name(value)}" for value in values]
+        reader = self.spark.read.schema(f"{ddl(self.spec.columns)}, {_ORIGIN_SCHEMA}").option("basePath", self.path)
+        files = reader.parquet(*map(escape_glob, folders))
+        return files.filter(is_among("_source", sources)).select(*self.spec.columns)
 
     def partitions_of(self, rows: DataFrame) -> list:
-        """Return the partitions that rows fall into: calendar dates or report types, so never many."""
-        return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
+        """Return the partitions that rows fall into: calendar dates or buckets, so never many."""
+        return [row[0] for row in rows.selectExpr(self.spec.partition_value).distinct().collect()]
 
     def dates(self) -> list[date]:
         """Return the non-null partitions of a table that is partitioned by date, from the catalog alone."""
         values = [row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
         return [date.fromisoformat(value) for value in values if value != _NULL_PARTITION]
 
-    def conform(self, rows: DataFrame) -> DataFrame:
+    def conform(self, rows: DataFrame, *also: str) -> DataFrame:
         """Select the table's columns. Parquet enforces nothing, so a missing required value fails the job."""
         columns = []
-        for name, data_type in self.spec.columns.items():
-            refusal = f"raise_error('The table refuses rows without {name}')"
-            value = f"coalesce({name}, {refusal})" if name in self.spec.required else name
+        for name, data_type in self.spec.stored_columns.items():
+            value = self.spec.partition_value if name == self.spec.partition_by else name
+            if name in self.spec.required:
+                value = f"coalesce({value}, raise_error('The table refuses rows without {name}'))"
             columns.append(f"cast({value} AS {data_type}) AS {name}")
-        return rows.selectExpr(*columns)
+        return rows.selectExpr(*columns, *also)
 
     def read_copy(self, source: str) -> DataFrame:
         """Read Parquet files that have the table's columns, in the form that ``append`` and ``replace`` take."""
-        return (
-            self.spark.read.schema(ddl(self.spec.columns))
-            .parquet(escape_glob(source))
-            .selectExpr(
-                *self.spec.columns,
-                "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS _file_id",
-                "_metadata.row_index AS _row_no",
-            )
-        )
-
-    def append(self, staged: DataFrame, source: str) -> None:
-        """Add rows that were read from ``source``."""
-        arranged = self._arrange(staged)
-        if arranged is None:
+        copy = self.spark.read.schema(ddl(self.spec.stored_columns)).parquet(escape_glob(source))
+        return with_origin(copy).select(*self.spec.stored_columns, *ROW_ORIGIN)
+
+    def append(self, staged: DataFrame, source: str, sizes: Sizes | None = None) -> None:
+        """Add rows that were read from ``source``. Their ``sizes`` are counted unless they are given."""
+        sizes = self._sizes(staged) if sizes is None else sizes
+        if not any(sizes.values()):
             return
-        writer = arranged.withColumn("_source", F.lit(source)).write.mode("append")
+        writer = self._arrange(staged, sizes).withColumn("_source", F.lit(source)).write.mode("append")
         if self.spec.partition_by:
             writer = writer.partitionBy(self.spec.partition_by)
         # A killed job leaves its output under its attempt number, and a job with that number would commit it.
         writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path)
-        self._refresh()
+        self._register(sizes)
+        self._note(sizes, source)
 
     def append_missing(self, staged: DataFrame, source: str) -> None:
         """Add those rows from ``source`` that an earlier, perhaps interrupted, ``append`` did not store."""
-        files = self.spark.read.schema(_ORIGIN_SCHEMA).parquet(escape_glob(self.path))
-        stored = files.filter(F.col("_source") == source)
-        if not stored.isEmpty():
-            self._refresh()
-            staged = staged.join(stored, list(_ROW_ORIGIN), "left_anti").select(*staged.columns)
-        self.append(staged, source)
-
-    def replace(self, staged: DataFrame, full_files: bool = False) -> None:
-        """Overwrite the partitions that the staged rows fall into, or all of an unpartitioned table."""
-        arranged = self._arrange(staged, full_files) if self.spec.partition_by else staged
-        if arranged is not None:
-            arranged.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite=True)
-
-    def drop_dates(self, dates: Collection[date]) -> None:
-        """Drop date partitions together with their data."""
-        partitions = [f"PARTITION ({self.spec.partition_by} = {quote(day)})" for day in dates]
+        columns = f"{ddl(self.spec.stored_columns)}, {_ORIGIN_SCHEMA}"
+        stored = self.spark.read.schema(columns).parquet(escape_glob(self.path)).filter(F.col("_source") == source)
+        begun = self._sizes(stored)
+        if not any(begun.values()):
+            self.append(staged, source)
+            return
+        missing = staged.join(stored, list(ROW_ORIGIN), "left_anti").select(*staged.columns)
+        sizes = self._sizes(missing)
+        # These rows share their source with earlier ones, so the source does not tell which are new.
+        self._note({*begun, *sizes})
+        self._register(begun)
+        self.append(missing, source, sizes=sizes)
+
+    def replace(self, staged: DataFrame, full_files: bool = False, clears: Collection[str] = ()) -> None:
+        """Overwrite the partitions that the staged rows fall into, or all of an unpartitioned table.
+
+        The other partitions that ``clears`` names are dropped.
+        """
+        if self.spec.partition_by:
+            sizes = self._sizes(staged)
+            self.drop_partitions(set(clears) - set(map(partition_name, sizes)))
+            if not sizes:
+                return
+            self._note(sizes)
+            staged = self._arrange(staged, sizes, full_files)
+        staged.select(*self.spark.table(self.name).columns).write.insertInto(self.name, overwrite=True)
+
+    def drop_partitions(self, values: Collection) -> None:
+        """Drop partitions together with their data."""
+        partitions = [self._partition_clause(value) for value in values]
         if not partitions:
             return
+        self._note(values)
         if self.spark.catalog.getTable(self.name).tableType == "EXTERNAL":
             # The catalog only forgets the partitions of an attached table, so they are emptied first.
-            nulls = ", ".join(["NULL"] * (len(self.spec.columns) - 1))
+            nulls = ", ".join(["NULL"] * (len(self.spec.stored_columns) - 1))
             for partition in partitions:
                 self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
 
-    def _arrange(self, staged: DataFrame, full_files: bool = False) -> DataFrame | None:
-        """Distribute and sort rows so that they make few, clustered files; None if there are no rows.
+    def _sizes(self, rows: DataFrame) -> Sizes:
+        column = self.spec.partition_by
+        return dict(rows.groupBy(column).count().collect()) if column else {None: rows.count()}
+
+    def _arrange(self, staged: DataFrame, sizes: Sizes, full_files: bool = False) -> DataFrame:
+        """Distribute and sort rows so that they make few, clustered files.
 
         A partition that fits one task goes to one task. Larger ones are cut into ranges of the clustering
         columns, with the origin last so that even a single huge tag and site is spread over many tasks.
@@ -146,8 +187,7 @@ class Table:
         """
         column, cluster_by = self.spec.partition_by, self.spec.cluster_by
         if column is None:
-            return None if staged.isEmpty() else staged.hint("rebalance")
-        sizes = dict(staged.groupBy(column).count().collect())
+            return staged.coalesce(math.ceil(sizes[None] / _MIN_ROWS_PER_TASK))
         cores = self.spark.sparkContext.defaultParallelism
         fair_share = max(sum(sizes.values()) // cores, _MIN_ROWS_PER_TASK)
         task_rows = self.rows_per_file if full_files else min(self.rows_per_file, fair_share)
@@ -158,14 +198,23 @@ class Table:
         parts = []
         if large:
             tasks = math.ceil(sum(large.values()) / task_rows)
-            parts.append(staged.filter(is_large).repartitionByRange(tasks, column, *cluster_by, *_ROW_ORIGIN))
+            parts.append(staged.filter(is_large).repartitionByRange(tasks, column, *cluster_by, *ROW_ORIGIN))
         if small:
             tasks = max(min(len(small), cores), math.ceil(sum(small.values()) / task_rows))
             parts.append(staged.filter(~is_large).repartition(tasks, column))
-        return reduce(DataFrame.union, parts).sortWithinPartitions(column, *cluster_by) if parts else None
+        return reduce(DataFrame.union, parts).sortWithinPartitions(column, *cluster_by)
 
-    def _refresh(self) -> None:
+    def _register(self, values: Collection) -> None:
+        """Tell the catalog of new files in some partitions, without listing the others."""
         if self.spec.partition_by:
-            self.spark.catalog.recoverPartitions(self.name)
+            partitions = " ".join(map(self._partition_clause, values))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
         else:
             self.spark.catalog.refreshTable(self.name)
+
+    def _note(self, values: Collection, source: str | None = None) -> None:
+        if self.spec.logs_changes:
+            self._changes.note(TableChange(self.spec.name, list(values), source))
+
+    def _partition_clause(self, value: date | int | str | None) -> str:
+        return f"PARTITION ({self.spec.partition_by} = {'NULL' if value in (None, _NULL_PARTITION) else quote(value)})"

@@ -5,17 +5,16 @@ whole history. Their state holds totals, never rows. A batch emits the new value
 rather than an increment, so upserting it twice does no harm.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reportlift.config import DEFAULT_EXPERIMENT, ExperimentSettings
 from reportlift.functions.dates import utc_date
+from reportlift.jobs.summaries import refresh_variant_days, summarized_tests
 from reportlift.operators.events import named_tests
 from reportlift.operators.experiments import compare_variants
-from reportlift.operators.variants import merge_totals, tag_totals, variant_totals, with_variant
+from reportlift.operators.variants import merge_totals, tag_totals, with_variant
 from reportlift.schema import TEST_KEY, VARIANT_KEY
 from reportlift.scratch import materialize
 from reportlift.storage.dataset import Dataset
@@ -49,7 +48,7 @@ def stream_site_days(
     is_late = F.datediff(utc_date(F.col("ingest_timestamp")), "date") > late_after_days
     totals = rows.groupBy(*SITE_DAYS.key).agg(
         F.count("*").alias("row_count"),
-        *[F.expr(f"sum(nvl({metric}, 0)) AS {metric}") for metric in ("imps", "clicks", "revenue")],
+        *[F.expr(f"try_sum(nvl({metric}, 0)) AS {metric}") for metric in ("imps", "clicks", "revenue")],
         F.count_if(is_late).alias("late_rows"),
         F.max("ingest_timestamp").alias("last_ingest"),
     )
@@ -63,7 +62,6 @@ def stream_site_days(
 def stream_verdicts(
     dataset: Dataset,
     events: DataFrame,
-    reports: Callable[[], DataFrame],
     checkpoint: str,
     settings: ExperimentSettings = DEFAULT_EXPERIMENT,
     *,
@@ -71,7 +69,8 @@ def stream_verdicts(
 ) -> StreamingQuery:
     """Analyse the tests that each ready event names, and keep their findings in the ``verdicts`` table.
 
-    ``reports`` is called for each batch, so that the analysis sees the rows that the events announce.
+    The answers come from the dataset's totals per variant. Each batch first adds the report rows stored since the
+    last one, so it sees what its events announce without scanning the history.
     """
     mentions = (
         named_tests(events)
@@ -80,8 +79,8 @@ def stream_verdicts(
     )
 
     def update(named: DataFrame) -> None:
-        totals = variant_totals(reports()).join(named, list(TEST_KEY), "left_semi")
-        verdicts = named.join(compare_variants(totals, settings), list(TEST_KEY), "left")
+        refresh_variant_days(dataset)
+        verdicts = named.join(summarized_tests(dataset, settings, only=named), list(TEST_KEY), "left")
         verdicts = materialize(verdicts.withColumn("listed", F.col("variant_count").isNotNull()))
         dataset.commit([dataset.upsert(VERDICTS, verdicts)])
 

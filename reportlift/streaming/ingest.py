@@ -16,6 +16,8 @@ from reportlift.config import DEFAULT_INGEST, IngestSettings
 from reportlift.functions.dates import utc_now
 from reportlift.jobs.landing import ingest_listed
 from reportlift.jobs.mailbox import ingest_mailbox
+from reportlift.operators.skew import with_position
+from reportlift.scratch import materialize_counted
 from reportlift.sources.landing import follow_reports
 from reportlift.storage.dataset import Dataset
 from reportlift.streaming.batches import for_each_batch
@@ -31,13 +33,21 @@ def stream_folder(
     interval: str | None = None,
     clock: Callable[[], datetime] = utc_now,
 ) -> StreamingQuery:
-    """Load the files that appear in a landing folder, stamping each batch with the time of ``clock``."""
+    """Load the files that appear in a landing folder, stamping each batch with the time of ``clock``.
+
+    With ``max_files_per_batch``, a backlog is loaded in several batches, oldest files first.
+    """
 
     def load(files: DataFrame) -> None:
-        ingest_listed(dataset, files, clock(), settings)
+        if max_files_per_batch is None:
+            ingest_listed(dataset, files, clock(), settings)
+            return
+        queue, count = materialize_counted(with_position(files, ["received_at", "path"]))
+        for done in range(0, count, max_files_per_batch):
+            batch = queue.filter(queue.position.between(done + 1, done + max_files_per_batch))
+            ingest_listed(dataset, batch.drop("position"), clock(), settings)
 
-    files = follow_reports(dataset.spark, folder, max_files_per_batch)
-    return for_each_batch(files, dataset, load, checkpoint, interval)
+    return for_each_batch(follow_reports(dataset.spark, folder), dataset, load, checkpoint, interval)
 
 
 def stream_mailbox(

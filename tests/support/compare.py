@@ -1,10 +1,12 @@
 """Compare results as bags of rows, allowing for the order in which doubles were added up."""
 
 import math
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Rows = DataFrame | Iterable[Mapping]
 
@@ -37,6 +39,25 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[tuple[str, str]]]:
+    """Fill a list with the name and details of each operator in the final plans of all queries in the block."""
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        return [recent.apply(place) for place in range(recent.size())]
+
+    last_before, operators = max((run.executionId() for run in executions()), default=-1), []
+    yield operators
+    for run in executions():
+        if run.executionId() > last_before:
+            tree, *sections = run.physicalPlanDescription().split("\n\n")
+            final = set(re.findall(r"\((\d+)\)", tree.split("== Initial Plan ==")[0]))
+            headings = (re.match(r"\s*\((\d+)\) ([\w ]*\w)", section) for section in sections)
+            operators += [(heading[2], heading.string) for heading in headings if heading and heading[1] in final]
+
+
 def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, int | float):
         return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)

@@ -8,7 +8,7 @@ from tests.support.builders import csv_report, drop_files
 from tests.support.compare import tuples_of
 
 
-def test_a_dataset_from_deployment_to_expiry(spark, tmp_path, capsys):
+def test_a_dataset_from_deployment_to_expiry(spark, data_dir, tmp_path, capsys):
     location = str(tmp_path / "dataset")
     files = {
         "media-1.csv": csv_report("E/t/old", imps=50),
@@ -27,11 +27,14 @@ def test_a_dataset_from_deployment_to_expiry(spark, tmp_path, capsys):
     for command in ("replay-quarantine", "remove-repeats", "compact", "recover"):
         run(command)
     assert tuples_of(spark.table("from_cli.active_ab_tests"), "test_key", "default_imps") == [("E/t", 50)]
-    assert "appeared" in run("refresh-summaries", *rules)
-    run("analyse-events", tmp_path / "checkpoint", *rules)
+    assert "E/t" in run("show-tests")
+    assert "E/t" not in run("show-tests", "--min-imps", 50)
+    assert "appeared" in run("refresh-summaries")
+    run("analyse-events", tmp_path / "checkpoint")
     run("show-table", "verdicts", "--output", tmp_path / "verdicts")
     assert tuples_of(pq.read_table(tmp_path / "verdicts").to_pylist(), "test_key", "listed") == [("E/t", True)]
 
+    assert "E/t" in run("refresh", data_dir, "--run-time", "2024-02-08", "--sender", "nobody", "--retention-days", 10)
     assert "Expired Media dates: 1" in run("expire", "--as-of", "2024-02-09", "--retention-days", 10)
     assert spark.table("from_cli.active_ab_tests").isEmpty()
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from reportlift.config import ExperimentSettings
-from reportlift.jobs.maintenance import append_reports, import_history
+from reportlift.jobs.maintenance import append_reports, compact_tables, import_history
 from reportlift.operators.experiments import active_ab_tests
 from reportlift.schema import REPORT_COLUMNS, REPORT_TABLES, ddl
 from reportlift.sources.tables import table_path
@@ -27,7 +27,7 @@ def test_deploying_again_keeps_the_rows_and_replaces_the_view(spark, tmp_path):
     assert sorted(spark.table("team.media_report").columns) == sorted(REPORT_COLUMNS)
 
     settings = ExperimentSettings(min_imps=500, delta_threshold=0.6, treatment="holdout")
-    for deployed in (dataset.deploy(settings), reopened(dataset).deploy(settings)):
+    for deployed in (dataset.deploy(settings), reopened(dataset), reopened(dataset).deploy()):
         assert_same_rows(deployed.reports(), rows)
         view, expected = rows_of(deployed.test_view()), rows_of(active_ab_tests(reports(spark, rows), settings))
         assert_same_rows(view, expected)
@@ -71,7 +71,7 @@ def test_rows_of_an_unknown_type_are_refused_not_dropped(spark, dataset):
     assert not data_files(dataset, "*")
 
 
-def test_an_interrupted_import_is_completed_by_running_it_again(dataset, tmp_path):
+def test_an_interrupted_import_is_completed_once_even_across_a_compaction(dataset, tmp_path):
     rows = [report_row()] * 3 + [report_row(date=None)]
     history = write_history(tmp_path / "history", Media=rows)
     append = dataset.table(REPORTS["Media"]).append
@@ -83,6 +83,7 @@ def test_an_interrupted_import_is_completed_by_running_it_again(dataset, tmp_pat
     for _ in range(2):
         import_history(restarted, history)
         assert_same_rows(restarted.reports(), rows)
+        compact_tables(restarted)
 
 
 def test_a_hot_date_is_spread_over_sorted_files_and_a_small_one_is_not(spark, tmp_path):

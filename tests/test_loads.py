@@ -4,21 +4,35 @@ import json
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from reportlift.config import IngestSettings
 from reportlift.jobs.landing import ingest_folder
 from reportlift.jobs.load import load_records, publish_events, run_summary
 from reportlift.jobs.mailbox import follow_triggers, ingest_mailbox
 from reportlift.operators.cleaning import check_records, tally_tags, with_load_stats
-from reportlift.operators.events import announced_reports, build_events
+from reportlift.operators.events import announced_reports
 from reportlift.operators.experiments import detect_tests
 from reportlift.plans import loading
 from reportlift.plans.common import read_mailbox
+from reportlift.sources import archives
 from reportlift.sources.tables import read_table
 from reportlift.storage.specs import LEDGER, OUTBOX, QUARANTINE, REPORTS
 from tests.support import plain_ingest
-from tests.support.builders import NOW, Mail, at, csv_report, drop_files, frame, parsed_file, record, reports
-from tests.support.compare import assert_same_rows, rows_of, tuples_of
+from tests.support.builders import (
+    NOW,
+    Mail,
+    archive,
+    archive_with_wrong_checksum,
+    at,
+    csv_report,
+    drop_files,
+    frame,
+    parsed_file,
+    record,
+    reports,
+)
+from tests.support.compare import assert_same_rows, plans_run, rows_of, tuples_of
 from tests.support.samples import plain_mailbox, report_rows, table_rows
 from tests.support.storage import Crash, crash_in, data_files, reopened
 
@@ -173,7 +187,62 @@ def test_publishing_again_adds_no_event(dataset, processed):
     assert [result["qualifiedVariants"] for result in event["results"]] == [["E/t/default"]] * 2 + [[]] * 2
 
 
-def test_a_run_too_large_for_one_message_is_sent_in_pages(processed):
-    pages = announced_reports(build_events(processed, max_results=3))
-    expected = [(0, 1, "m1"), (0, 2, "m2"), (0, 3, "m3"), (3, 1, "m4")]
-    assert tuples_of(pages, "results_before", "position", "message_id") == expected
+def test_a_run_of_any_size_is_one_event_that_reads_back_whole(dataset, processed):
+    many = processed.limit(1).withColumn("file_id", F.explode(F.sequence(F.lit(1), F.lit(50_001))))
+    publish_events(dataset, many.withColumn("total_rows", F.col("file_id")))
+    assert dataset.read(OUTBOX).count() == 1
+    assert announced_reports(dataset.read(OUTBOX)).filter("position = total_rows").count() == 50_001
+
+
+def test_hidden_names_and_empty_files_are_loaded_and_all_tables_created(spark, dataset, tmp_path):
+    files = dict.fromkeys(["a/media.csv", "_in/media.csv", "a/_media.csv", "a/b/.c/.media.csv"], csv_report("E/t/a"))
+    folder = drop_files(tmp_path / "_landing", files | {"media: empty.csv": b""})
+    ingest_folder(dataset, folder, NOW)
+    assert all(spark.catalog.tableExists(f"{dataset.database}.{spec.name}") for spec in REPORTS.values())
+    expected = [(f"file:{folder}/{name}", int(name in files)) for name in [*files, "media: empty.csv"]]
+    assert tuples_of(dataset.read(LEDGER).filter("outcome = 'loaded'"), "source_id", "total_rows") == sorted(expected)
+
+
+def test_an_archive_of_many_chunks_loads_whole_or_after_a_late_checksum_error_not_at_all(
+    dataset, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(archives, "CHUNK_BYTES", 1_001)
+    tags = [f"E/line\nbreak {number}/active" for number in range(2_000)]
+    text = csv_report(*[f'"{tag}"' for tag in tags])
+    files = {"media.zip": archive({"a.csv": text}), "video.zip": archive_with_wrong_checksum(text)}
+    ingest_folder(dataset, drop_files(tmp_path / "landing", files), NOW)
+    assert tuples_of(dataset.reports(), "report_type", "debug") == sorted(("Media", tag) for tag in tags)
+    assert "Bad CRC-32" in dataset.read(LEDGER).filter("outcome = 'failed'").first().error
+
+
+def test_a_late_trigger_still_runs_and_payloads_are_scanned_once_and_never_shuffled(spark, dataset, tmp_path):
+    mail = Mail().send("early", {"media.csv": csv_report("E/t/a")}, "2024-01-10 07:00")
+    mail.send("late", {"media.zip": archive({}), "video.zip": archive({"a.csv": csv_report("E/t/b")})})
+    messages, payloads = mail.frames(spark)
+    payloads.write.parquet(str(tmp_path / "payloads"))
+    payloads = spark.read.parquet(str(tmp_path / "payloads"))
+
+    def payload_scans(job, *arguments):
+        with plans_run(spark) as operators:
+            job(dataset, messages, payloads, *arguments)
+        carrying = [name for name, details in operators if "data#" in details or "content#" in details]
+        assert not any("Exchange" in name for name in carrying)
+        return carrying.count("Scan parquet")
+
+    def triggers(*times):
+        return frame(spark, "scan_triggers", [{"fired_at": time} for time in times])
+
+    assert payload_scans(follow_triggers, triggers(NOW)) == 1
+    assert payload_scans(follow_triggers, triggers(NOW)) == 0
+    assert payload_scans(follow_triggers, triggers(NOW, at("2024-01-10 08:00"))) == 1
+    loads = tuples_of(dataset.read(LEDGER), "source_id", "run_time")
+    assert loads == [("early", at("2024-01-10 08:00")), ("late", NOW)]
+    assert payload_scans(ingest_mailbox, NOW, IngestSettings(skip_loaded=False)) == 1
+
+
+def test_a_load_writes_its_records_twice_and_lists_no_table(spark, dataset, tmp_path):
+    with plans_run(spark) as operators:
+        ingest_folder(dataset, drop_files(tmp_path / "landing", {"media.csv": csv_report("E/t/a")}), NOW)
+    assert sum(name == "WriteFiles" and "revenue#" in details for name, details in operators) == 2
+    assert not any("RepairTable" in name for name, _ in operators)
+    assert not any("Exchange" in name and "text#" in details for name, details in operators)

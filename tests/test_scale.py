@@ -16,8 +16,9 @@ from reportlift.operators.experiments import recent_tests
 from reportlift.operators.skew import join_summary, with_position, with_running
 from reportlift.plans import comparisons, experiments, mailbox, parsing
 from reportlift.scratch import checkpoint_root, materialize, scratch_scope
+from reportlift.sources.tables import read_reports
 from tests.support.builders import frame, report_row, reports
-from tests.support.compare import executed_plan, tuples_of
+from tests.support.compare import executed_plan, plans_run, tuples_of
 
 
 @pytest.fixture(autouse=True)
@@ -59,10 +60,14 @@ def test_qualifying_reads_only_the_cells_that_it_needs(spark, data_dir):
 
 
 def test_lines_become_records_with_one_shuffle_by_block(spark, data_dir):
-    plan = executed_plan(parsing.extract_report_fields(spark, data_dir))
-    join_keys = re.findall(r"SortMergeJoin \[(.*?)\]", re.sub(r"#\w+", "", plan))
-    assert join_keys == ["file_id, block"] * 2
-    assert len(re.findall(r"FileScan .*report_lines", plan)) == 1
+    with plans_run(spark) as operators:
+        parsing.extract_report_fields(spark, data_dir).toArrow()
+    assert sum(name == "Scan parquet" and "report_lines" in details for name, details in operators) == 1
+    shuffles = [details for name, details in operators if name == "Exchange"]
+    keys = [re.search(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\w+", "", details))[1] for details in shuffles]
+    # The lines by block, the summaries of the blocks by file, and any records that cross a block's edge.
+    assert keys[:2] == ["file_id, _groupingexpression", "file_id"]
+    assert keys[2:] in ([], ["file_id, record_no, positions"])
 
 
 def test_top_sites_are_limited_before_the_shuffle(spark, data_dir):
@@ -119,3 +124,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_reading_tables_leaves_the_session_as_it_is(spark, data_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_reports(session, data_dir).count()
+    assert session.conf.getAll == before

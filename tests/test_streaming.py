@@ -7,6 +7,8 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
+from reportlift.jobs.landing import ingest_folder
+from reportlift.jobs.summaries import merge_loads
 from reportlift.plans.sql import duckdb_sql
 from reportlift.schema import REPORT_TABLES
 from reportlift.sources.tables import read_reports, read_table, stream_reports, stream_table, table_path
@@ -16,6 +18,7 @@ from reportlift.streaming.ingest import stream_folder, stream_mailbox
 from tests.support.builders import NOW, csv_report, drop_files
 from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.samples import plain_mailbox
+from tests.support.storage import data_files
 
 
 def forget_last_commit(checkpoint):
@@ -49,14 +52,15 @@ def test_each_landed_file_loads_once_however_old_it_looks(dataset, tmp_path):
         stream = stream_folder(dataset, str(folder), str(checkpoint), max_files_per_batch=2, clock=lambda: next(times))
         stream.awaitTermination()
 
-    drop_files(folder, {"a/media [1].csv": csv_report("E/t/default", "E/t/default"), "a/video.zip": b"not an archive"})
+    drop_files(folder, {"a/media [1].csv": csv_report("E/t/default", "E/t/default"), "a/video.zip": b""})
     run()
     forget_last_commit(checkpoint)
-    drop_files(folder, {"b/content.csv": csv_report("E/t/active")})
-    os.utime(folder / "b/content.csv", (0, 0))
+    drop_files(folder, {"_b/.content.csv": csv_report("E/t/active")})
+    os.utime(folder / "_b/.content.csv", (0, 0))
     run()
 
-    replayed = NOW + timedelta(hours=2)
+    # The replayed batch lists the folder anew, and so already finds the later file.
+    replayed = NOW + timedelta(hours=1)
     stored = [("Content", replayed), ("Media", NOW), ("Media", NOW)]
     assert tuples_of(dataset.reports(), "report_type", "ingest_timestamp") == stored
     assert tuples_of(dataset.read(LEDGER), "outcome") == [("failed",), ("loaded",), ("loaded",)]
@@ -94,7 +98,25 @@ def test_streamed_site_totals_include_late_rows(spark, dataset, feed_in_two_wave
 def test_events_count_once_towards_the_verdicts_of_their_tests(spark, data_dir, dataset, feed_in_two_waves, run_sql):
     def start(feed, checkpoint):
         events = stream_table(spark, feed, "ready_events")
-        return stream_verdicts(dataset, events, lambda: read_reports(spark, data_dir), checkpoint)
+        return stream_verdicts(dataset, events, checkpoint)
 
+    merge_loads(dataset, read_reports(spark, data_dir))
     feed_in_two_waves(["ready_events"], start)
     assert_same_rows(dataset.read(VERDICTS), run_sql(duckdb_sql("event_verdicts")))
+
+
+def test_a_later_event_reads_no_earlier_rows_and_rewrites_only_its_bucket(dataset, tmp_path):
+    def load_and_analyse(name, report):
+        ingest_folder(dataset, drop_files(tmp_path / "landing", {name: report}), NOW)
+        stream_verdicts(dataset, dataset.follow_outbox(), str(tmp_path / "checkpoint")).awaitTermination()
+
+    load_and_analyse("media-1.csv", csv_report(*[f"E/{number}/default" for number in range(9)], day="2024-01-01"))
+    # Reading the earlier rows again would now fail.
+    for file in data_files(dataset, "media_report"):
+        file.write_bytes(b"corrupted on purpose")
+    before = data_files(dataset, "verdicts")
+
+    load_and_analyse("media-2.csv", csv_report("E/3/active"))
+    assert tuples_of(dataset.read(VERDICTS).filter("listed"), "test_key", "event_count") == [("E/3", 2)]
+    assert dataset.read(VERDICTS).count() == 9
+    assert len(before) > len(before - data_files(dataset, "verdicts")) == 1
