@@ -5,6 +5,8 @@ that they came with. A null text is treated as an empty one and passes every fil
 whole, and no documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from reportlift.llm.queries import TOXIC_FROM, read_corpus_table, toxicity_model
 from reportlift.llm.secrets import redact_secrets
 from reportlift.llm.toxicity import score_toxicity
 from reportlift.scratch import materialize
-from reportlift.session import entry_point
+from reportlift.session import build_session, entry_point
 
 
 @entry_point
@@ -75,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame) -> DataFrame:
     """Put each row in one column beside its text, where no column that an operator adds can replace a part of it."""
     return docs.select(F.struct("*").alias("row"), "text")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, redact and tokenize a corpus.")
+    parser.add_argument("inputs", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the result")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.inputs).write.parquet(options.output)
