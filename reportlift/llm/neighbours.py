@@ -6,18 +6,21 @@ with no new index, until they cover the distance of the k-th best vector found.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportlift.scratch import materialize
+from reportlift.scratch import materialize_counted
 
 # Inner products are searched as distances between unit vectors, which are at most 2.
-_FIRST_RADIUS, _RADIUS_GROWTH, _MAX_RADIUS = 0.25, 2.0, 2.0
+_MIN_RADIUS, _RADIUS_GROWTH, _MAX_RADIUS = 0.25, 2.0, 2.0
 # Windows reach one radius to either side, so a vector at that distance falls inside with this probability.
 _COLLISION_CHANCE = math.erf(1 / math.sqrt(2))
+_PAGES = 128
+_QUERIES_IN_STEP = 8
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.list_(pa.int64()), "score": pa.list_(pa.float64())})
 
@@ -28,7 +31,7 @@ def nearest_neighbours(
     k: int = 20,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    projections: int = 128,
+    projections: int = 256,
     miss_rate: float = 0.03,
     block_rows: int = 8192,
     seed: int = 0,
@@ -43,16 +46,17 @@ def nearest_neighbours(
     only meet queries of their own length. A repeated id counts once, with its greatest usable vector. Other
     columns are ignored, and an empty side gives an empty result.
     """
-    indexed, asked = (materialize(_usable(rows, id_col, vector_col)) for rows in (vectors, queries))
-    n_indexed, n_asked = (max(1, math.ceil(rows.count() / block_rows)) for rows in (indexed, asked))
+    if projections.bit_count() != 1:
+        raise ValueError("The number of projections must be a power of two")
+    sides = [materialize_counted(_usable(rows, id_col, vector_col)) for rows in (vectors, queries)]
+    (indexed, n_indexed), (asked, n_asked) = ((rows, max(1, math.ceil(count / block_rows))) for rows, count in sides)
     least_collisions = collision_threshold(projections, miss_rate)
 
     def search(stored: pa.Table, wanted: pa.Table) -> pa.Table:
         if not len(stored) or not len(wanted):
             return _FOUND.empty_table()
         index = _CollisionIndex(*_matrix(stored), projections, least_collisions, seed)
-        found = [(own_id, *index.search(own_id, query, k)) for own_id, query in zip(*_matrix(wanted))]
-        return pa.table(list(map(list, zip(*found))), _FOUND)
+        return pa.table(list(map(list, zip(*index.search(*_matrix(wanted), k)))), _FOUND)
 
     tile = ["index_block", "query_block", "length"]
     stored = indexed.withColumns({"index_block": _own_block(n_indexed), "query_block": _every_block(n_asked)})
@@ -101,50 +105,104 @@ def _shrunk(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=-1).max()
 
 
+def at_least(bitmaps: np.ndarray, count: int) -> np.ndarray:
+    """Return the bits that are set in at least ``count`` of the bitmaps, of which there must be a power of two.
+
+    The counts are kept as one bitmap per binary digit, so that one operation adds 64 of them.
+    """
+    digits = [bitmaps]
+    while half := len(digits[0]) // 2:
+        carry = None
+        for place, digit in enumerate(digits):
+            either, both = digit[:half] ^ digit[half:], digit[:half] & digit[half:]
+            if carry is not None:
+                both |= either & carry
+                either ^= carry
+            digits[place], carry = either, both
+        digits.append(carry)
+    enough = ~np.zeros_like(bitmaps[0])
+    for place, (digit,) in enumerate(digits):
+        enough = digit & enough if count >> place & 1 else digit | enough
+    return enough
+
+
 class _CollisionIndex:
     """One block of vectors, sorted along each projection.
 
     An extra coordinate lifts every vector to length 1. Queries get 0 there, so that the nearest vector is the one
     with the largest inner product (Neyshabur and Srebro, 2015).
+
+    A sorted array is cut into pages, and keeps the first value of each and a bitmap of the vectors before it. The
+    vectors on the pages that a window touches are then the difference of two bitmaps.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, least_collisions: int, seed: int):
         self.ids, self.vectors, self.least_collisions = ids, vectors, least_collisions
-        shrunk = _shrunk(vectors)
-        self.lifted = np.column_stack([shrunk, np.sqrt(np.maximum(0, 1 - (shrunk**2).sum(axis=1)))])
-        self.directions = np.random.default_rng(seed).standard_normal((projections, self.lifted.shape[1]))
-        values = self.directions @ self.lifted.T
-        order = np.argsort(values, axis=1)
-        self.ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
-        np.put_along_axis(self.ranks, order, np.arange(len(ids)), axis=1)
-        # The sorted arrays lie end to end, far enough apart for one binary search to serve them all.
-        self.shifts = np.arange(projections) * 2 * (np.linalg.norm(self.directions, axis=1).max() + _MAX_RADIUS)
-        self.sorted = (np.take_along_axis(values, order, axis=1) + self.shifts[:, None]).ravel()
-        self._distances, self._inside = np.empty_like(self.ranks), np.empty(order.shape, bool)
-
-    def search(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        unit = _shrunk(query)
-        centres = self.directions[:, :-1] @ unit + self.shifts
-        unverified = self.ids != own_id
-        best, scores, radius = np.empty(0, np.int64), np.empty(0), _FIRST_RADIUS
-        while True:
-            frequent = radius >= _MAX_RADIUS or self._collisions(centres, radius) >= self.least_collisions
-            new = np.flatnonzero(frequent & unverified)
-            unverified[new] = False
-            best, scores = np.append(best, new), np.append(scores, (self.vectors[new] * query).sum(axis=1))
-            top = np.lexsort((best, -scores))[:k]
-            best, scores = best[top], scores[top]
-
-            needed = _MAX_RADIUS if len(best) < k else math.sqrt(max(0.0, 2 - 2 * self.lifted[best[-1], :-1] @ unit))
-            if radius >= min(needed, _MAX_RADIUS):
-                return self.ids[best], scores
-            radius = min(radius * _RADIUS_GROWTH, needed)
-
-    def _collisions(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """Count for each vector the sorted arrays in which its rank lies within the query's window."""
-        low, high = np.searchsorted(self.sorted, [centres - radius, centres + radius])
-        first, width = low - np.arange(len(low)) * len(self.ids), high - low
-        # Unsigned subtraction wraps the ranks below the window round to beyond it.
-        np.subtract(self.ranks, first.astype(self.ranks.dtype)[:, None], out=self._distances)
-        np.less(self._distances, width.astype(self.ranks.dtype)[:, None], out=self._inside)
-        return self._inside.view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(low)))
+        self.shrunk = _shrunk(vectors)
+        lifted = np.column_stack([self.shrunk, np.sqrt(np.maximum(0, 1 - (self.shrunk**2).sum(axis=1)))])
+        self.directions = np.random.default_rng(seed).standard_normal((projections, lifted.shape[1]))
+
+        page_size = math.ceil(len(ids) / _PAGES)
+        page = np.arange(len(ids)) // page_size
+        self.page_values = np.empty((projections, page[-1] + 1))
+        self.before_page = np.zeros((projections, page[-1] + 2, math.ceil(len(ids) / 64)), np.uint64)
+        for direction, page_values, before_page in zip(self.directions, self.page_values, self.before_page):
+            values = lifted @ direction
+            order = np.argsort(values)
+            page_values[:] = values[order[::page_size]]
+            np.bitwise_or.at(before_page, (page + 1, order >> 6), np.uint64(1) << (order & 63).astype(np.uint64))
+            np.bitwise_or.accumulate(before_page, out=before_page)
+        # The arrays lie end to end, far enough apart for one binary search to serve them all.
+        reach = np.linalg.norm(self.directions, axis=1).max() + _MAX_RADIUS
+        self.shifts = 2 * reach * np.arange(projections)[:, None]
+        self.page_values += self.shifts
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
+        """Yield each query's id, and the ids and scores of its best vectors."""
+        # Any first radius gives the same guarantee. A few of the block's own vectors show which are too small to try.
+        probes = slice(_QUERIES_IN_STEP)
+        first = min(radius for *_, radius in self._widen(self.ids[probes], self.vectors[probes], k, _MIN_RADIUS))
+        for start in range(0, len(queries), _QUERIES_IN_STEP):
+            part = slice(start, start + _QUERIES_IN_STEP)
+            yield from (found[:3] for found in self._widen(query_ids[part], queries[part], k, max(first, _MIN_RADIUS)))
+
+    def _widen(self, query_ids: np.ndarray, queries: np.ndarray, k: int, first_radius: float) -> Iterator[tuple]:
+        """Search for a few queries in step, and also yield the distance of each one's last neighbour."""
+        units = np.array([_shrunk(query) for query in queries])
+        centres = self.directions[:, :-1] @ units.T + self.shifts
+        unverified = self.ids != query_ids[:, None]
+        best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
+        radii = dict.fromkeys(range(len(queries)), first_radius)
+        while active := list(radii):
+            for own, frequent in zip(active, self._frequent(centres[:, active], np.array(list(radii.values())))):
+                radius = radii.pop(own)
+                new = np.flatnonzero(unverified[own] if radius >= _MAX_RADIUS else frequent & unverified[own])
+                unverified[own, new] = False
+                rows, scores = best[own] = _top(best[own], new, np.vecdot(self.vectors.take(new, 0), queries[own]), k)
+
+                cosine = self.shrunk[rows[-1]] @ units[own] if len(rows) == k else -1
+                needed = math.sqrt(2 - 2 * min(max(cosine, -1), 1))
+                if radius >= needed:
+                    yield query_ids[own], self.ids[rows], scores, needed
+                else:
+                    radii[own] = min(radius * _RADIUS_GROWTH, needed)
+
+    def _frequent(self, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """Mark for each query the vectors that lie within enough of its windows."""
+        array = np.arange(len(centres))[:, None]
+        pages = np.searchsorted(self.page_values.ravel(), [centres - radii, centres + radii])
+        low, high = pages - array * self.page_values.shape[1]
+        windows = self.before_page[array, high]
+        windows ^= self.before_page[array, np.maximum(low - 1, 0)]
+        frequent = at_least(windows, self.least_collisions).view(np.uint8)
+        return np.unpackbits(frequent, axis=1, count=len(self.ids), bitorder="little").view(bool)
+
+
+def _top(best: tuple, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge newly scored rows into the ``k`` best, with ties going to the earlier row."""
+    rows, scores = np.concatenate([best[0], rows]), np.concatenate([best[1], scores])
+    if len(rows) > k:
+        contending = scores >= np.partition(scores, -k)[-k]
+        rows, scores = rows[contending], scores[contending]
+    order = np.lexsort((rows, -scores))[:k]
+    return rows[order], scores[order]

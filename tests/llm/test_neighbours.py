@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reportlift.llm.neighbours import nearest_neighbours
+from reportlift.llm.neighbours import at_least, nearest_neighbours
 from reportlift.llm.queries import embedding_neighbours
 from tests.support.compare import tuples_of
 from tests.support.samples import sample_dir, table_rows
@@ -61,3 +61,11 @@ def test_among_many_equal_vectors_the_smallest_ids_win(spark):
     rows = spark.range(900).selectExpr("id AS vec_id", "array(0.1F, 0.7F, 0.3F) AS embedding")
     found = nearest_neighbours(rows, rows.filter("vec_id = 1"), k=3, block_rows=200)
     assert tuples_of(found, "rank", "vec_id") == [(1, 0), (2, 2), (3, 3)]
+
+
+@pytest.mark.parametrize("n_bitmaps", [1, 2, 16])
+def test_collisions_are_counted_exactly(n_bitmaps):
+    bits = np.random.default_rng(11).random((n_bitmaps, 640)) < np.linspace(0, 1, 640)
+    bitmaps = np.packbits(bits, axis=1).view(np.uint64)
+    for count in range(n_bitmaps + 1):
+        assert np.array_equal(np.unpackbits(at_least(bitmaps, count).view(np.uint8)), bits.sum(axis=0) >= count)
