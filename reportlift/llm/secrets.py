@@ -151,22 +151,24 @@ class _Scanner:
         self.patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
         self.keywords = ahocorasick.Automaton()
         for number, rule in enumerate(rules):
-            for keyword in set(map(_coarse, rule.keywords)):
-                self.keywords.add_word(keyword, [*self.keywords.get(keyword, []), (len(keyword), number)])
+            # With keywords of one length, a rule's hits come in the order of their starts.
+            length = min(map(len, rule.keywords))
+            for keyword in {_coarse(keyword[:length]) for keyword in rule.keywords}:
+                self.keywords.add_word(keyword, [*self.keywords.get(keyword, []), (length, number)])
         self.keywords.make_automaton()
 
     def find(self, text: str) -> list[Secret]:
         hits = self.keywords.iter(_coarse(text))
-        found, resume_at = [], [0] * len(self.rules)
-        for start, number in sorted((last + 1 - length, number) for last, uses in hits for length, number in uses):
+        found, resume_at = {}, [0] * len(self.rules)
+        for start, number in ((last + 1 - length, number) for last, uses in hits for length, number in uses):
             rule, pattern = self.rules[number], self.patterns[number]
             if start < resume_at[number] or not (match := pattern.match(text, start)):
                 continue
             resume_at[number] = match.end()
-            value = match[pattern.groups]
-            if len(value) >= rule.min_length and (rule.checksum is None or rule.checksum(value)):
-                found.append(Secret(rule.kind, *match.span(), *match.span(pattern.groups), rule.checksum is not None))
-        return found
+            value, has_checksum = match[pattern.groups], rule.checksum is not None
+            if len(value) >= rule.min_length and (not has_checksum or rule.checksum(value)):
+                found[start, number] = Secret(rule.kind, *match.span(), *match.span(pattern.groups), has_checksum)
+        return [found[place] for place in sorted(found)]
 
 
 def _masked(text: str, secrets: list[Secret], mask: str) -> str:
