@@ -18,17 +18,20 @@ from reportlift.llm.arrays import (
     GOLDEN,
     binary_array,
     bounds_of,
+    budget_slices,
     distinct_segments,
     flat_bytes,
     list_array,
     mix,
     ranges,
 )
-from reportlift.llm.tasks import Kernel, annotate, whole_text
+from reportlift.llm.tasks import SLICE_BYTES, Kernel, annotate, whole_text
 from reportlift.llm.vocabulary import PIECE_MODEL, read_vocabulary
 
 # The log weight of a byte piece: so low that it is drawn only where no other piece can cover the byte.
 _FALLBACK_WEIGHT = -1e4
+# Filtering takes one step per byte of the longest segment, so far longer runs than any word are broken up.
+_MAX_RUN_BYTES = 4096
 
 
 class PieceModel(NamedTuple):
@@ -79,7 +82,8 @@ def sample_pieces(
     The draw depends only on the seed and the row's key and text, so reruns and repeated rows agree whatever the
     partitioning; a null key is a key like any other. The text is not normalized, and a literal ``▁`` is spelt in
     bytes so that it stays distinct from a space. A null or empty text has no pieces, and a long one is encoded
-    whole. Every row is kept; an existing ``piece_ids`` column is replaced.
+    whole; in a run of over 4,096 bytes that pieces could bridge everywhere, a piece always ends after that many.
+    Every row is kept; an existing ``piece_ids`` column is replaced.
     """
     trie = _build_trie(model)
 
@@ -156,20 +160,36 @@ class _Sampler:
         if self.model.leading_space:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
         data, text_bounds = flat_bytes(texts)
+        bounds = self._segment_bounds(data, text_bounds)
+        # The random number of a node comes from its row's seed and its byte offset in the row.
+        origins = seeds - text_bounds[:-1].astype(np.uint64) * GOLDEN
+        origins = np.repeat(origins, np.diff(np.searchsorted(bounds, text_bounds)))
+        drawn = np.full(len(data), -1, np.int32)
+        for part in budget_slices(np.diff(bounds), 2 * SLICE_BYTES):
+            self._draw(data, bounds[part.start : part.stop + 1], origins[part], drawn)
+        starts = np.flatnonzero(drawn >= 0)
+        return list_array(drawn[starts], np.searchsorted(starts, text_bounds))
+
+    def _segment_bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = ~self.trie.inner_pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts[text_bounds] = True
-        segment_bounds = np.flatnonzero(cuts)
-        distinct, which = distinct_segments(data, segment_bounds)
+        bounds = np.flatnonzero(cuts)
+        n_breaks = (np.diff(bounds) - 1) // _MAX_RUN_BYTES
+        breaks = np.repeat(bounds[:-1], n_breaks) + _MAX_RUN_BYTES * ranges(1, n_breaks)
+        while (inside_character := data[breaks] >> 6 == 2).any():
+            breaks -= inside_character
+        cuts[breaks] = True
+        return np.flatnonzero(cuts)
+
+    def _draw(self, data: np.ndarray, bounds: np.ndarray, origin: np.ndarray, drawn: np.ndarray) -> None:
+        """Sample the segments between the bounds, and put each piece in ``drawn`` at its first byte."""
+        distinct, which = distinct_segments(data, bounds)
         distinct_data, distinct_bounds = flat_bytes(distinct)
         edges = self._edges(distinct_data, distinct_bounds)
         chances = self._filter_forward(edges, distinct_bounds)
 
-        # The random number of a node comes from its row's seed and its byte offset in the row.
-        origins = seeds - text_bounds[:-1].astype(np.uint64) * GOLDEN
-        origin = np.repeat(origins, np.diff(np.searchsorted(segment_bounds, text_bounds)))
-        first, end, node = segment_bounds[:-1], segment_bounds[1:], distinct_bounds[1:][which] - 1
-        drawn = np.full(len(data), -1, np.int32)
+        first, end, node = bounds[:-1], bounds[1:], distinct_bounds[1:][which] - 1
         while len(end):
             uniform = (mix(origin + end.view(np.uint64) * GOLDEN) >> np.uint64(40)).astype(np.float32) / (1 << 24)
             choice = (chances.take(node, axis=0) > uniform[:, None]).argmax(axis=1)
@@ -177,8 +197,6 @@ class _Sampler:
             drawn[end] = edges[choice, node]
             going = np.flatnonzero(end > first)
             first, end, node, origin = first[going], end[going], (node - choice - 1)[going], origin[going]
-        starts = np.flatnonzero(drawn >= 0)
-        return list_array(drawn[starts], np.searchsorted(starts, text_bounds))
 
     def _edges(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Return at ``[n, i]`` the piece of ``n + 1`` bytes that ends with byte ``i``, or -1."""

@@ -44,11 +44,11 @@ def test_segmentations_are_drawn_with_their_exact_probabilities(spark, model, al
 
 
 def test_decoding_is_lossless_also_for_the_sentencepiece_library(spark, model):
-    docs = documents(spark, [*enumerate([*ODD_TEXTS, prose(120_000, 4)]), (None, "no key")])
+    docs = documents(spark, [*enumerate([*ODD_TEXTS, prose(200_000, 4), "x" + "о" * 600_000]), (None, "no key")])
     docs = docs.withColumns({"piece_ids": F.lit("old"), "decoded": F.lit(0)})
     library = sentencepiece.SentencePieceProcessor(model_proto=read_vocabulary(None, PIECE_MODEL))
     rows = rows_of(decode_pieces(sample_pieces(docs, model, alpha=0.1), model))
-    assert len(rows) == len(ODD_TEXTS) + 2
+    assert len(rows) == len(ODD_TEXTS) + 3
     for row in rows:
         assert row["decoded"] == library.decode(row["piece_ids"]) == (row["text"] or "")
         assert bool(row["piece_ids"]) == bool(row["text"])
