@@ -4,6 +4,8 @@ Blocks are ranges of items that all posting lists share (Dimopoulos, Nepomnyachi
 block maxima of a query's terms rules out most blocks unread, and WAND (Broder et al., 2003) runs in the others.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +88,7 @@ class BlockMaxIndex:
                 hits += zip(names[group.start + lanes // self.n_blocks].tolist(), items.tolist(), scores.tolist())
         return hits
 
-    def _wand(self, lane: np.ndarray, block: np.ndarray, threshold: float):
+    def _wand(self, lane: np.ndarray, block: np.ndarray, threshold: float) -> Iterator[tuple]:
         """Run WAND in step in many lanes, each a query in one block with a cursor for each of its terms."""
         cursor = self.block_postings[block]
         while len(lane):

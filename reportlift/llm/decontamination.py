@@ -5,18 +5,20 @@ leak if the document also repeats enough of its question and answer word for wor
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportlift.llm.arrays import flat_values, list_array, ranges, row_numbers, sorted_distinct
 from reportlift.llm.bm25 import BlockMaxIndex, bm25_shares
 from reportlift.llm.tasks import annotate, whole_text
-from reportlift.llm.words import ngrams, split_terms
-from reportlift.scratch import materialize
+from reportlift.llm.words import Words, ngrams, split_terms
+from reportlift.scratch import keeps_only_result, materialize
 
 _LEAKS = "array<struct<item_id bigint, score double, question_overlap double, answer_overlap double>>"
 
@@ -28,7 +30,7 @@ class LeakSettings:
     ``min_score``: the share of an item's own BM25 score that a passage must reach.
     ``min_overlap``: the share of the question's words, or of all the item's words, that the document must repeat
     in runs of at least ``run_words``.
-    ``passage_step``: words between the starts of passages. Passages overlap by the length of the longest item, so
+    ``passage_step``: words between the starts of passages. Passages overlap by the length of the items sought, so
     none can hide across an edge.
     ``index_words``: about how many item words one index holds; a larger benchmark takes more passes.
     """
@@ -65,12 +67,12 @@ def find_leaks(
     searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
     for number in range(n_indexes):
         own = indexed.filter(F.pmod(F.xxhash64("item_id", "words"), n_indexes) == number).toArrow()
-        if len(own):
-            # Passes are kept apart so that a task holds one index at a time.
-            searched = _search(materialize(searched) if number else searched, _Searcher(own, settings), text_col)
+        # Passes are kept apart so that a task holds one index at a time.
+        searched = _search(materialize(searched) if number else searched, own, settings, text_col)
     return searched.withColumn("leaks", F.sort_array("leaks"))
 
 
+@keeps_only_result
 def _indexed_items(items: DataFrame) -> DataFrame:
     """Return each distinct item's word hashes, how many of them are the question's, and its postings."""
 
@@ -84,14 +86,22 @@ def _indexed_items(items: DataFrame) -> DataFrame:
     numbered = worded.select(F.monotonically_increasing_id().alias("item"), "item_id", "words", "asked")
     numbered = materialize(numbered).filter(F.size("words") > 0)
     indexed = numbered.join(bm25_shares(numbered), "item")
-    return materialize(indexed.select("item_id", "words", "asked", "postings.term", "postings.weight"))
+    return indexed.select("item_id", "words", "asked", "postings.term", "postings.weight")
 
 
-def _search(docs: DataFrame, searcher: "_Searcher", text_col: str) -> DataFrame:
+def _search(docs: DataFrame, items: pa.Table, settings: LeakSettings, text_col: str) -> DataFrame:
+    # Items of similar length have similar weights, which keeps the block maxima tight.
+    items = items.take(pc.sort_indices(pc.list_value_length(items["words"])))
+    # Long items need long passages, in which short ones would score by chance, so each class of length has its own.
+    steps = pc.list_value_length(items["words"]).to_numpy() / settings.passage_step
+    length_class = np.ceil(np.log2(np.maximum(steps, 1)) / 2)
+    searchers = [_Searcher(items.filter(length_class == own), settings) for own in np.unique(length_class)]
+
     def extend(texts, earlier):
-        leaks = earlier.to_pylist()
-        for text, leak in searcher.leaks(texts):
-            leaks[text].append(leak)
+        words, leaks = split_terms(texts), earlier.to_pylist()
+        for searcher in searchers:
+            for text, leak in searcher.leaks(words):
+                leaks[text].append(leak)
         return {"leaks": leaks}
 
     return annotate(docs, [whole_text(text_col), F.col("leaks")], f"leaks {_LEAKS}", lambda: extend)
@@ -99,8 +109,6 @@ def _search(docs: DataFrame, searcher: "_Searcher", text_col: str) -> DataFrame:
 
 class _Searcher:
     def __init__(self, items: pa.Table, settings: LeakSettings) -> None:
-        # Items of similar length have similar weights, which keeps the block maxima tight.
-        items = items.take(np.argsort(np.diff(flat_values(items["words"])[1]), kind="stable"))
         self.settings = settings
         self.item_ids, self.asked = items["item_id"].to_pylist(), items["asked"].to_numpy()
         self.words, self.word_bounds = flat_values(items["words"])
@@ -108,9 +116,8 @@ class _Searcher:
         self.index = BlockMaxIndex(terms, flat_values(items["weight"])[0], term_bounds)
         self.longest = int(np.diff(self.word_bounds).max())
 
-    def leaks(self, texts: pa.Array):
+    def leaks(self, words: Words) -> Iterator[tuple[int, dict]]:
         """Yield the number of a text and a leak in it, for all leaks."""
-        words = split_terms(texts)
         best = {}
         for text, item, score in self._retrieve(words.hashes.view(np.int64), words.bounds):
             scores = best.setdefault(text, {})
@@ -132,7 +139,7 @@ class _Searcher:
         hits = self.index.search(row_numbers(n_terms), term[ranges(first, n_terms)], self.settings.min_score)
         return [(int(text[passage]), item, score) for passage, item, score in hits]
 
-    def _verify(self, text: np.ndarray, scores: dict[int, float]):
+    def _verify(self, text: np.ndarray, scores: dict[int, float]) -> Iterator[dict]:
         runs_of_size = {}
         for item, score in scores.items():
             words = self.words[self.word_bounds[item] : self.word_bounds[item + 1]].view(np.uint64)

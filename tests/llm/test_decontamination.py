@@ -55,6 +55,7 @@ def test_shares_follow_the_bm25_formula(spark):
 def test_leaks_are_found_wherever_they_stand_and_lookalikes_are_not(spark, index_words):
     items = [(number, prose(20, 100 + number), prose(10, 200 + number)) for number in range(30)]
     items += [items[0], (40, None, None), (41, "Où est Zanthor?", None), (None, None, prose(12, 7))]
+    items.append((42, prose(900, 11), "yes"))
     _, question, answer = items[0]
     edited = f"{question} {answer}".split()
     edited[9] = "changed"
@@ -66,6 +67,7 @@ def test_leaks_are_found_wherever_they_stand_and_lookalikes_are_not(spark, index
         "reversed": " ".join(f"{question} {answer}".split()[::-1]),
         "short": "Et OÙ EST ZANTHOR donc",
         "nameless": prose(12, 7),
+        "essay": f"{prose(700, 12)} {prose(900, 11)} no",
         "long": f"{prose(100_000, 10)} {question} {answer}",
     }
     placed = [" ".join([*made_up_words(before, 1), question, answer, prose(before % 7, 2)]) for before in range(260)]
@@ -82,6 +84,7 @@ def test_leaks_are_found_wherever_they_stand_and_lookalikes_are_not(spark, index
         "reversed": [],
         "short": [(41, 1.0, None)],
         "nameless": [(None, None, 1.0)],
+        "essay": [(42, 1.0, 0.0)],
         "long": [(0, 1.0, 1.0)],
     }
     assert leaks[len(texts) :] == [[(0, 1.0, 1.0)]] * len(placed) + [[]] * len(ODD_TEXTS)
