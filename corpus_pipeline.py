@@ -16,7 +16,7 @@ from reportlift.llm.pieces import load_piece_model, sample_pieces
 from reportlift.llm.queries import TOXIC_FROM, read_corpus_table, toxicity_model
 from reportlift.llm.secrets import redact_secrets
 from reportlift.llm.toxicity import score_toxicity
-from reportlift.scratch import materialize
+from reportlift.scratch import keeps_only_result, materialize
 from reportlift.session import build_session, entry_point
 
 
@@ -68,10 +68,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, writing each result to the shared checkpoint folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _apply_stages(read_corpus_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@keeps_only_result
+def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
+        docs = materialize(stage(docs.sparkSession, docs, sf_dir))
+    return last(docs.sparkSession, docs, sf_dir)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
