@@ -3,6 +3,8 @@
 Every member is first compared with its group's leader, which settles a group of copies in linear time. The
 members that this leaves open are compared with all the others, in tiles of bounded size that are spread over the
 cluster, and a tile reports only a spanning forest of the links that it finds. No link is lost.
+
+Groups with the same leader mostly have the same members, so they are handled as one.
 """
 
 import itertools
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reportlift.llm.tasks import annotate
-from reportlift.operators.skew import lookup_table
+from reportlift.operators.skew import join_summary, lookup_table
 from reportlift.scratch import materialize
 
 
@@ -40,10 +42,10 @@ def spanning_links(members: DataFrame, payloads: DataFrame, similar: Similarity,
     """
     groups = members.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     shared = lookup_table(groups.filter("size > 1").drop("size"))
-    followers = materialize(members.join(shared, "group").filter("node != leader"))
+    followers = members.join(shared, "group").filter("node != leader").select("leader", "node").distinct()
 
     of_leaders = payloads.select(F.col("node").alias("leader"), F.col("payload").alias("leading"))
-    spokes = followers.select("leader", "node").distinct().join(payloads, "node").join(of_leaders, "leader")
+    spokes = followers.join(payloads, "node").join(of_leaders, "leader")
 
     def compare(own, leading):
         return {"settled": similar.pairwise(own, leading)}
@@ -51,10 +53,10 @@ def spanning_links(members: DataFrame, payloads: DataFrame, similar: Similarity,
     compared = annotate(spokes, [F.col("payload"), F.col("leading")], "settled boolean", lambda: compare)
     share = F.greatest(F.lit(1 / limits.rows), F.length("payload") / limits.bytes)
     verdicts = compared.groupBy("leader", "node").agg(F.max("settled").alias("settled"), F.max(share).alias("share"))
-    verdicts = lookup_table(verdicts)
+    verdicts = materialize(verdicts)
 
     star = verdicts.filter("settled").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    return star.union(_compare_tiles(_tiles(followers.join(verdicts, ["leader", "node"]), payloads), similar))
+    return star.union(_compare_tiles(_tiles(verdicts, payloads), similar))
 
 
 def spanning_forest(a: np.ndarray, b: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,22 +72,22 @@ def spanning_forest(a: np.ndarray, b: np.ndarray, n_nodes: int) -> tuple[np.ndar
 
 
 def _tiles(followers: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Deal each group into blocks, the open members first, and pair every open block with itself and all later ones."""
+    """Deal each leader's followers into blocks, open ones first, and pair an open block with itself and later ones."""
 
     def blocks(condition):
         return F.ceil(F.sum(F.when(condition, F.col("share")).otherwise(0))).cast("int")
 
     settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
     counts = [blocks(~settled).alias("n_open"), blocks(settled).alias("n_settled"), F.count("*").alias("size")]
-    unfinished = lookup_table(followers.groupBy("group").agg(*counts).filter("n_open > 0 AND size > 1"))
+    unfinished = followers.groupBy("leader").agg(*counts).filter("n_open > 0 AND size > 1")
 
     lot = F.xxhash64("node")
     block = F.when(settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open)).cast("int")
-    dealt = followers.join(unfinished, "group").withColumn("block", block).join(payloads, "node")
+    dealt = join_summary(followers, unfinished, ["leader"]).withColumn("block", block).join(payloads, "node")
     partner = F.explode(F.sequence(F.lit(0), n_open + F.when(settled, 0).otherwise(n_settled) - 1))
     tile = [F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second")]
     gathered = F.collect_list(F.struct("block", "node", "payload")).alias("members")
-    return dealt.withColumn("partner", partner).groupBy("group", *tile).agg(gathered).filter(F.size("members") > 1)
+    return dealt.withColumn("partner", partner).groupBy("leader", *tile).agg(gathered).filter(F.size("members") > 1)
 
 
 def _compare_tiles(tiles: DataFrame, similar: Similarity) -> DataFrame:
