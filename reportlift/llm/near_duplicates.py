@@ -31,8 +31,8 @@ from reportlift.llm.linking import BlockLimits, Similarity, spanning_links
 from reportlift.llm.tasks import annotate, whole_text
 from reportlift.llm.words import AT_WHITESPACE, ngrams, split_words
 from reportlift.operators.components import connected_components
-from reportlift.operators.skew import lookup_table
-from reportlift.scratch import keeps_only_result, materialize
+from reportlift.operators.skew import broadcast_if_few, lookup_table
+from reportlift.scratch import keeps_only_result, materialize, materialize_counted
 
 # Four symbols make a chunk, which is then one 64-bit integer.
 _SYMBOL_BITS, _CHUNK_SYMBOLS = 16, 4
@@ -81,8 +81,7 @@ def near_duplicate_groups(
 
     close = materialize(hamming_links(distinct, settings))
     neighbours = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    neighbourhoods = lookup_table(connected_components(neighbours, close))
-    confirmed = _confirmed_links(texts, neighbourhoods, settings)
+    confirmed = _confirmed_links(texts, connected_components(neighbours, close), settings)
 
     links = confirmed.union(copies.select("a", "node"))
     grouped = materialize(connected_components(signed.select("node", "n_shingles"), links))
@@ -104,14 +103,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each group of ``near_duplicate_groups``.
 
-    Of several rows with that id, the least in column order stays. All rows without an id stay.
+    Of several rows with that id, the one whose values come first as text stays. All rows without an id stay.
     """
-    groups = near_duplicate_groups(docs, settings, id_col, text_col).withColumnRenamed("doc_id", id_col)
-    by_id = groups.groupBy(id_col).agg(F.struct(F.min("kept").alias("kept"), F.count("*").alias("rows")).alias("_all"))
-    alone = docs.join(lookup_table(by_id.filter("NOT _all.kept OR _all.rows > 1").select(id_col)), id_col, "left_anti")
-    repeated = lookup_table(by_id.filter("_all.kept AND _all.rows > 1").select(id_col))
-    chosen = docs.join(repeated, id_col, "left_semi").groupBy(id_col).agg(F.min(F.struct("*")).alias("_row"))
-    return alone.union(chosen.select("_row.*")).select(*(f"`{name}`" for name in docs.columns))
+    groups = near_duplicate_groups(docs, settings, id_col, text_col)
+    by_id = groups.groupBy("doc_id", "kept").count()
+    unwanted, repeated = (lookup_table(by_id.filter(rule)) for rule in ("NOT kept OR count > 1", "kept AND count > 1"))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
+    first = F.min_by("row", F.col("row").cast("string")).alias("row")
+    chosen = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first)
+    return rows.join(unwanted, "doc_id", "left_anti").union(chosen).select("row.*")
 
 
 def sign(texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -188,9 +188,9 @@ def _confirmed_links(texts: DataFrame, neighbourhoods: DataFrame, settings: Near
         left, right = _sets(left), _sets(right)
         return similar(_intersections(*left, *right), np.diff(left[1])[:, None], np.diff(right[1]))
 
-    needed = texts.join(neighbourhoods, "node", "left_semi").distinct()
+    members, count = materialize_counted(neighbourhoods.select(F.col("component").alias("group"), "node"))
+    needed = texts.join(broadcast_if_few(members, count), "node", "left_semi").distinct()
     payloads = materialize(annotate(needed, [F.col("text")], "payload binary", lambda: shingle).drop("text"))
-    members = neighbourhoods.select(F.col("component").alias("group"), "node")
     return spanning_links(members, payloads, Similarity(pairwise, matrix), settings.limits)
 
 
