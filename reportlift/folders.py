@@ -6,6 +6,14 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# Writer options that leave out the files which nothing here reads: the success marker and, on a local or mounted
+# disk, the checksum file beside every data file. Parquet pages carry checksums of their own.
+NO_SIDE_FILES = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def escape_glob(path: str) -> str:
     """Protect a literal path from Spark's readers, which treat paths as glob patterns."""

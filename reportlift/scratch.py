@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reportlift.folders import FreshFolder, escape_glob
+from reportlift.folders import NO_SIDE_FILES, FreshFolder, escape_glob
 from reportlift.session import is_local
 
 # Row groups end early whether rows are many or large, and their size is checked often enough to notice.
@@ -61,7 +61,7 @@ def scratch_scope() -> Iterator[None]:
 def write_splittable(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
     """Write Parquet with small row groups, so that many tasks can read back what one task wrote; count the rows."""
     written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_SMALL_ROW_GROUPS)
+    writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_SMALL_ROW_GROUPS, **NO_SIDE_FILES)
     writer.parquet(path, "append", partition_by, compression="zstd")
     return written.get["rows"]
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reportlift.folders import Folder, escape_glob
+from reportlift.folders import NO_SIDE_FILES, Folder, escape_glob
 from reportlift.schema import ddl
 from reportlift.storage.changes import ChangeLog, TableChange
 from reportlift.storage.specs import TableSpec
@@ -124,7 +124,8 @@ class Table:
         sizes = self._sizes(staged) if sizes is None else sizes
         if not any(sizes.values()):
             return
-        writer = self._arrange(staged, sizes).withColumn("_source", F.lit(source)).write.mode("append")
+        arranged = self._arrange(staged, sizes).withColumn("_source", F.lit(source))
+        writer = arranged.write.mode("append").options(**NO_SIDE_FILES)
         if self.spec.partition_by:
             writer = writer.partitionBy(self.spec.partition_by)
         # A killed job leaves its output under its attempt number, and a job with that number would commit it.
