@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,10 +8,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportlift.scratch import materialize
+from reportlift.operators.skew import lookup_table
+from reportlift.scratch import materialize_counted
 
+EDGES_PER_TASK = 200_000
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+
+def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Add to each numbered ``node`` its ``component``: one of the nodes that edges ``(a, b)`` connect it with.
 
     In each step every node merges into the lowest-ranked node that it is seen to be connected with. Ranks are
@@ -18,12 +22,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     graph's shape, and even a long chain takes a logarithmic number of steps.
     """
     merges = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        proposals = _propose_merges(edges, seed=len(merges))
-        merge = materialize(proposals.groupBy("node").agg(F.min_by("target", "rank").alias("target")))
+    edges, n_edges = _simplified(edges)
+    while n_edges:
+        proposals = _propose_merges(edges.coalesce(math.ceil(n_edges / edges_per_task)), len(merges), edges_per_task)
+        merge = lookup_table(proposals.groupBy("node").agg(F.min_by("target", "rank").alias("target")))
         merges.append(merge)
-        edges = _simplified(_follow(_follow(edges, "a", merge), "b", merge))
+        edges, n_edges = _simplified(_follow(_follow(edges, "a", merge), "b", merge))
 
     labelled = nodes.withColumn("component", F.col("node"))
     for merge in merges:
@@ -31,11 +35,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return labelled
 
 
-def _propose_merges(edges: DataFrame, seed: int) -> DataFrame:
-    """Offer each node the lowest-ranked ``target`` that it can reach within one Arrow batch of edges."""
+def _propose_merges(edges: DataFrame, seed: int, edges_at_once: int) -> DataFrame:
+    """Offer each node the lowest-ranked ``target`` that it can reach within a bounded share of the edges."""
+
+    def regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        while batch := next(batches, None):
+            table = pa.table(batch)
+            while len(table) < edges_at_once and (batch := next(batches, None)):
+                table = pa.concat_tables([table, pa.table(batch)])
+            yield table
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in regrouped(iter(batches)):
             ends = np.column_stack([column.to_numpy() for column in batch.columns]).reshape(-1, 2)
             ranked, places = np.unique(ends, axis=0, return_inverse=True)
             pairs, root = places.reshape(-1, 2), np.arange(len(ranked))
@@ -49,9 +60,9 @@ def _propose_merges(edges: DataFrame, seed: int) -> DataFrame:
     return ranked_ends.mapInArrow(propose, "node bigint, target bigint, rank bigint")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    """Drop loops and repeated edges, and cut the lineage."""
-    return materialize(edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Drop loops and repeated edges, cut the lineage, and count what is left."""
+    return materialize_counted(edges.filter("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reportlift.config import ExperimentSettings
 from reportlift.jobs.maintenance import append_reports
+from reportlift.operators.components import connected_components
 from reportlift.operators.experiments import recent_tests
 from reportlift.operators.skew import join_summary, with_position, with_running
 from reportlift.plans import comparisons, experiments, mailbox, parsing
@@ -131,3 +132,12 @@ def test_reading_tables_leaves_the_session_as_it_is(spark, data_dir):
     before = session.conf.getAll
     read_reports(session, data_dir).count()
     assert session.conf.getAll == before
+
+
+def test_long_chains_are_joined_up_although_each_task_sees_few_of_their_edges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    nodes = spark.range(600).toDF("node")
+    edges = nodes.filter("node % 200 > 0").selectExpr("node AS a", "node - 1 AS b")
+    labelled = connected_components(nodes, edges, edges_per_task=100)
+    chains = labelled.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    assert tuples_of(chains, "first", "size") == [(0, 200), (200, 200), (400, 200)]
