@@ -2,9 +2,10 @@
 
 Linked documents start evenly spread. In each step a join tells every one of them which shard holds most of its
 neighbours, and as many of the wished-for moves are made as the shards' capacity allows (Ugander and Backstrom,
-2013). The documents without links then fill the shards up to the same level.
+2013). The documents without links then fill the shards up to the same level, the small ones last.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -12,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reportlift.operators.skew import join_summary, lookup_table, with_position, with_running
-from reportlift.scratch import keeps_only_result, materialize
+from reportlift.operators.skew import broadcast_if_few, join_summary, lookup_table, with_position, with_running
+from reportlift.scratch import keeps_only_result, materialize, materialize_counted
 
 # Moves are granted in lots, so that quotas are worked out from a table whose size depends only on the shards.
 _LOTS, _MAX_PRIORITY = 64, 4
+_SETTLED_SHARE = 0.005
 
 
 @keeps_only_result
@@ -34,21 +36,29 @@ def assign_shards(
     size = F.greatest(F.col("size").cast("bigint"), F.lit(0))
     columns = [F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("node"), size.alias("size")]
     rows = materialize(docs.drop("shard", "slot").select(*columns, F.monotonically_increasing_id().alias("tie")))
-    edges = _edges(rows, links)
-
-    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    marked = join_summary(rows, degrees, ["node"], "left").withColumn("linked", F.col("degree").isNotNull())
+    both_ways = links.selectExpr("stack(2, bigint(a), bigint(b), bigint(b), bigint(a)) AS (node, neighbour)")
+    edges, n_edges = materialize_counted(both_ways.filter("node != neighbour").distinct())
+
+    mentions = edges.unionByName(rows.select("node"), allowMissingColumns=True).groupBy("node")
+    degrees = mentions.agg(F.count("neighbour").alias("degree"), F.count("*").alias("mentions"))
+    degrees = degrees.filter("degree > 0 AND mentions = degree + 1").drop("mentions")
+    is_large = F.col("size") > (rows.agg(F.avg("size")).first()[0] or 0)
+    kind = F.when(F.col("degree").isNotNull(), "linked").when(is_large, "large").otherwise("small")
+    marked = rows.join(lookup_table(degrees), "node", "left").withColumn("kind", kind)
     order = [F.xxhash64("node"), "size", "tie"]
-    queued = materialize(with_running(marked, order, ["linked"], end=("sum", F.col("size"))))
-    totals = {True: 0, False: 0} | dict(queued.groupBy("linked").sum("size").collect())
+    queued = materialize(with_running(marked, order, ["kind"], end=("sum", F.col("size"))))
+    totals = Counter(dict(queued.groupBy("kind").sum("size").collect()))
 
-    even = np.full(n_shards, totals[True] / n_shards)
-    labels = queued.filter("linked").select("node", "size", "degree", _poured(even).alias("shard"))
-    labels = _propagate(labels, edges, n_shards, (1 + slack) * sum(totals.values()) / n_shards, max_steps)
+    even = np.full(n_shards, totals["linked"] / n_shards)
+    labels = queued.filter("kind = 'linked'").select("node", "size", "degree", _poured(even).alias("shard"))
+    capacity = (1 + slack) * totals.total() / n_shards
+    labels, loads = _propagate(labels, edges, n_edges, _loads(labels, n_shards), capacity, max_steps)
 
-    rooms = _rooms(_loads(labels, n_shards), totals[False])
+    of_large = _poured(_rooms(loads, totals["large"]))
+    loads += _loads(queued.filter("kind = 'large'").withColumn("shard", of_large), n_shards)
+    unlinked = F.when(is_large, of_large).otherwise(_poured(_rooms(loads, totals["small"])))
     placed = queued.join(labels.select("node", "shard"), "node", "left")
-    placed = placed.withColumn("shard", F.coalesce("shard", _poured(rooms)))
+    placed = placed.withColumn("shard", F.coalesce("shard", unlinked))
     slotted = with_position(placed, ["node", "size", "tie"], ["shard"])
     return slotted.select("row.*", "shard", (F.col("position") - 1).alias("slot"))
 
@@ -60,15 +70,6 @@ def equal_value_links(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return join_summary(keyed, firsts, ["key"]).filter("a != b").select("a", "b")
 
 
-def _edges(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Return the usable links once in each direction, as ``(node, neighbour)``."""
-    named = materialize(rows.groupBy("node").count().filter("count = 1").select("node"))
-    pairs = links.select(F.col("a").cast("bigint"), F.col("b").cast("bigint")).filter("a != b")
-    for end in ("a", "b"):
-        pairs = pairs.join(named.withColumnRenamed("node", end), end, "left_semi")
-    return materialize(pairs.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)").distinct())
-
-
 def _poured(rooms: np.ndarray) -> Column:
     """Return the shard into whose room the middle of a row falls, when rows and rooms are laid end to end."""
     middle = F.col("end") - F.col("size") / 2
@@ -87,29 +88,33 @@ def _loads(labels: DataFrame, n_shards: int) -> np.ndarray:
     return np.array([loads.get(shard, 0) for shard in range(n_shards)])
 
 
-def _propagate(labels: DataFrame, edges: DataFrame, n_shards: int, capacity: float, max_steps: int) -> DataFrame:
-    """Move nodes towards their neighbours until two steps in a row can move none."""
-    idle = 0
+def _propagate(
+    labels: DataFrame, edges: DataFrame, n_edges: int, loads: np.ndarray, capacity: float, max_steps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Move nodes towards their neighbours until a step moves next to nothing. Returns the new labels and loads."""
+    lot = ["shard", "target", "priority", "lot"]
     for step in range(max_steps):
-        wishes = materialize(_wishes(labels, edges, step))
-        lot = ["shard", "target", "priority", "lot"]
-        lots = wishes.groupBy(lot).agg(F.sum("size").alias("size")).toArrow()
-        granted = _grant(lots, _loads(labels, n_shards), capacity) if len(lots) else lots
-        idle = 0 if len(granted) else idle + 1
-        if idle == 2:
+        wishes, n_wishes = materialize_counted(_wishes(broadcast_if_few(labels, n_edges), edges, step))
+        moved = 0
+        if n_wishes:
+            granted = _grant(wishes.groupBy(lot).agg(F.sum("size").alias("size")).toArrow(), loads, capacity)
+            source, target, size = (granted[name].to_numpy() for name in ("shard", "target", "size"))
+            loads = loads + np.bincount(target, size, len(loads)) - np.bincount(source, size, len(loads))
+            moved = size.sum()
+            quotas = broadcast_if_few(labels.sparkSession.createDataFrame(granted), len(granted))
+            moves = broadcast_if_few(wishes.join(quotas, lot, "left_semi").select("node", "target"), n_wishes)
+            labels = labels.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
+            labels = materialize(labels.drop("target"))
+        if step and moved <= _SETTLED_SHARE * loads.sum():
             break
-        if len(granted):
-            quotas = lookup_table(labels.sparkSession.createDataFrame(granted))
-            moved = labels.join(wishes.join(quotas, lot, "left_semi").select("node", "target"), "node", "left")
-            labels = materialize(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
-    return labels
+    return labels, loads
 
 
 def _wishes(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
     """Return the nodes that may move in this step and have more neighbours in a ``target`` shard than in their own.
 
-    Two neighbours that both moved would only trade places. So in even steps a node may only follow a neighbour
-    of higher standing (more links, then a smaller id), and in odd steps a random half of the nodes may move.
+    Two neighbours that both moved would only trade places. So a node may only follow a neighbour of higher
+    standing (more links, then a smaller id), except for a random half of the nodes in each step after the first.
     """
     standing = F.struct("degree", F.bitwise_not("node").alias("seniority"))
     seen = labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"), standing.alias("standing"))
@@ -117,7 +122,7 @@ def _wishes(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
     votes = labels.join(votes.agg(F.count("*").alias("votes"), F.max("standing").alias("standing")), "node")
 
     draw = F.xxhash64(F.lit(step), "node")
-    allowed = draw < 0 if step % 2 else F.col("standing") > standing
+    allowed = (F.col("standing") > standing) | (F.lit(step > 0) & (draw < 0))
     at_home = F.col("target") == F.col("shard")
     best = votes.groupBy("node", "size", "shard").agg(
         F.max(F.when(allowed & ~at_home, F.struct("votes", "standing", "target"))).alias("best"),
