@@ -84,10 +84,11 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
     """Make an operator materialize its result and then remove the scratch tables that led to it."""
 
     @functools.wraps(operator)
-    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
+    def run(*args, **kwargs) -> DataFrame:
+        rows = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame))
         path = scratch_folder(rows.sparkSession, "rows")
         with scratch_scope():
-            return _stored(operator(rows, *args, **kwargs), path)[0]
+            return _stored(operator(*args, **kwargs), path)[0]
 
     return run
 
