@@ -2,11 +2,12 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from reportlift.llm.arrays import bounds_of, budget_slices
 
 Kernel = Callable[..., Mapping[str, object]]
+Made = TypeVar("Made")
 
 # Small enough for a kernel's working arrays to stay in the processor's cache.
 SLICE_BYTES = 1 << 19
@@ -58,6 +60,19 @@ def annotate(
     return rows.withColumn(result, compute.asNondeterministic()(arguments)).withColumns(added).drop(result)
 
 
+def once_per_worker(spark: SparkSession, make: Callable[[bytes], Made], recipe: bytes) -> Callable[[], Made]:
+    """Return a function for tasks that gives ``make(recipe)``, made only once in each Python worker."""
+    # A worker keeps the value of a broadcast from one task to the next.
+    shelf = spark.sparkContext.broadcast({"recipe": recipe})
+
+    def get() -> Made:
+        if "made" not in shelf.value:
+            shelf.value["made"] = make(shelf.value["recipe"])
+        return shelf.value["made"]
+
+    return get
+
+
 def _row_bytes(values: pa.Array) -> np.ndarray:
     """Estimate the size of each value, nested or not."""
     if pa.types.is_struct(values.type):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from reportlift.folders import escape_glob
 from reportlift.llm.arrays import binary_array, bounds_of, budget_slices, flat_bytes, list_array
 from reportlift.llm.huffman import CanonicalCode, code_lengths
-from reportlift.llm.tasks import Kernel, annotate, whole_text
+from reportlift.llm.tasks import annotate, once_per_worker, whole_text
 from reportlift.llm.vocabulary import BYTE_BPE, ENCODER_SLICE_BYTES, TextEncoder, read_vocabulary
 from reportlift.scratch import materialize, scratch_scope
 
@@ -54,20 +54,16 @@ def write_token_files(
     definition = read_vocabulary(tokenizer_path, BYTE_BPE)
     n_ids = max(TextEncoder(definition).size, end_id + 1)
     id_type = np.min_scalar_type(n_ids - 1)
+    encoder = once_per_worker(spark, TextEncoder, definition)
 
-    def open_kernel() -> Kernel:
-        encoder = TextEncoder(definition)
-
-        def tokenize(texts):
-            ids, bounds = encoder.encode(texts)
-            ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
-            return {"tokens": binary_array(ended, bounds + np.arange(len(bounds)))}
-
-        return tokenize
+    def tokenize(texts):
+        ids, bounds = encoder().encode(texts)
+        ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
+        return {"tokens": binary_array(ended, bounds + np.arange(len(bounds)))}
 
     with scratch_scope():
         texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), whole_text(text_col).alias("text"))
-        tokenized = annotate(texts, [F.col("text")], "tokens binary", open_kernel, ENCODER_SLICE_BYTES)
+        tokenized = annotate(texts, [F.col("text")], "tokens binary", lambda: tokenize, ENCODER_SLICE_BYTES)
         tokenized = materialize(tokenized.drop("text"))
 
         lengths = code_lengths(_count_ids(tokenized, n_ids, id_type), max_code_bits)

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from reportlift.llm.arrays import binary_array, bounds_of, distinct_segments, flat_bytes, ranges
@@ -16,9 +15,9 @@ BYTE_BPE = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 # The more text is encoded at once, the smaller the share of its words that are distinct.
-ENCODER_SLICE_BYTES = 3 << 20
+ENCODER_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 512
-_MAX_REMEMBERED_BYTES = 1 << 24
+_MAX_REMEMBERED_WORDS, _MAX_REMEMBERED_IDS = 1_200_000, 8_000_000
 
 _IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
@@ -71,11 +70,12 @@ class TextEncoder:
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encode those of some distinct words that are new, and return the places of all among the known ones."""
-        if self._words.nbytes > _MAX_REMEMBERED_BYTES:
+        if len(self._places) > _MAX_REMEMBERED_WORDS or len(self._ids) > _MAX_REMEMBERED_IDS:
             self._forget_words()
-        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().astype(np.int64)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        known, n_known = self._places, len(self._places)
+        spellings = words.to_numpy(zero_copy_only=False)
+        places = np.array([known.setdefault(word, len(known)) for word in spellings], np.int64)
+        new = words.filter(places >= n_known)
 
         # Words go to the library end to end wherever it is sure to part them again.
         data, bounds = flat_bytes(new)
@@ -83,13 +83,11 @@ class TextEncoder:
         apart[::_WORDS_PER_CALL] = True
         ids, _ = self._encode_whole(binary_array(data, bounds[apart]))
         id_ends = len(self._ids) + np.searchsorted(bounds_of(self._token_bytes[ids]), bounds[1:])
-
-        self._words = pa.concat_arrays([self._words, new])
         self._ids, self._id_bounds = np.append(self._ids, ids), np.append(self._id_bounds, id_ends)
         return places
 
     def _forget_words(self) -> None:
-        self._words, self._ids, self._id_bounds = pa.array([], pa.large_binary()), np.empty(0, np.int32), bounds_of([])
+        self._places, self._ids, self._id_bounds = {}, np.empty(0, np.int32), bounds_of([])
 
     def _encodes_words_alone(self) -> bool:
         splitter = self.tokenizer.pre_tokenizer
