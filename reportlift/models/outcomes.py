@@ -64,8 +64,10 @@ def predict_outcomes(
 
     total, flagged = training.agg(F.count("*"), F.count_if("flagged")).first()
     if 0 < flagged < total:
-        scored = LogisticRegression(regParam=1 / total, maxIter=30, tol=1e-4).fit(training).transform(scored)
-        probability = vector_to_array("probability")[1]
+        model = LogisticRegression(regParam=1 / total, maxIter=30, tol=1e-4).fit(training)
+        # The model's own `transform` would send its training summary, and with it the session, to the tasks.
+        terms = (vector_to_array("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         # With one outcome or none there is nothing to tell apart, so the smoothed base rate is all there is.
         probability = F.lit((flagged + 1) / (total + 2))
