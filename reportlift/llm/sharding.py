@@ -92,12 +92,14 @@ def _propagate(
     labels: DataFrame, edges: DataFrame, n_edges: int, loads: np.ndarray, capacity: float, max_steps: int
 ) -> tuple[DataFrame, np.ndarray]:
     """Move nodes towards their neighbours until a step moves next to nothing. Returns the new labels and loads."""
-    lot = ["shard", "target", "priority", "lot"]
+    lot, full = ["shard", "target", "priority", "lot"], []
     for step in range(max_steps):
-        wishes, n_wishes = materialize_counted(_wishes(broadcast_if_few(labels, n_edges), edges, step))
-        moved = 0
+        wishes, n_wishes = materialize_counted(_wishes(broadcast_if_few(labels, n_edges), edges, step, full))
+        moved, full = 0, []
         if n_wishes:
-            granted = _grant(wishes.groupBy(lot).agg(F.sum("size").alias("size")).toArrow(), loads, capacity)
+            wished = wishes.groupBy(lot).agg(F.sum("size").alias("size")).toArrow()
+            granted = _grant(wished, loads, capacity)
+            full = list(Counter(wished["target"].to_pylist()) - Counter(granted["target"].to_pylist()))
             source, target, size = (granted[name].to_numpy() for name in ("shard", "target", "size"))
             loads = loads + np.bincount(target, size, len(loads)) - np.bincount(source, size, len(loads))
             moved = size.sum()
@@ -110,11 +112,12 @@ def _propagate(
     return labels, loads
 
 
-def _wishes(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
+def _wishes(labels: DataFrame, edges: DataFrame, step: int, full: list[int]) -> DataFrame:
     """Return the nodes that may move in this step and have more neighbours in a ``target`` shard than in their own.
 
     Two neighbours that both moved would only trade places. So a node may only follow a neighbour of higher
     standing (more links, then a smaller id), except for a random half of the nodes in each step after the first.
+    Between a shard that was too ``full`` for the last step's wishes and one that was not, moves only lead out.
     """
     standing = F.struct("degree", F.bitwise_not("node").alias("seniority"))
     seen = labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"), standing.alias("standing"))
@@ -122,7 +125,9 @@ def _wishes(labels: DataFrame, edges: DataFrame, step: int) -> DataFrame:
     votes = labels.join(votes.agg(F.count("*").alias("votes"), F.max("standing").alias("standing")), "node")
 
     draw = F.xxhash64(F.lit(step), "node")
-    allowed = (F.col("standing") > standing) | (F.lit(step > 0) & (draw < 0))
+    in_turn = (F.col("standing") > standing) | (F.lit(step > 0) & (draw < 0))
+    from_full, to_full = F.col("shard").isin(full), F.col("target").isin(full)
+    allowed = F.when(from_full == to_full, in_turn).otherwise(from_full)
     at_home = F.col("target") == F.col("shard")
     best = votes.groupBy("node", "size", "shard").agg(
         F.max(F.when(allowed & ~at_home, F.struct("votes", "standing", "target"))).alias("best"),
