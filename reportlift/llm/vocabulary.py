@@ -7,9 +7,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from reportlift.llm.arrays import binary_array, bounds_of, distinct_segments, flat_bytes, ranges
+from reportlift.llm.words import hash_spans
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -17,7 +19,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 # The more text is encoded at once, the smaller the share of its words that are distinct.
 ENCODER_SLICE_BYTES = 2 << 20
 _WORDS_PER_CALL = 512
-_MAX_REMEMBERED_WORDS, _MAX_REMEMBERED_IDS = 1_200_000, 8_000_000
+_MAX_REMEMBERED_BYTES = 32 << 20
 
 _IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
@@ -58,9 +60,10 @@ class TextEncoder:
         cuts[text_bounds] = True
         word_bounds = np.flatnonzero(cuts)
         distinct, which = distinct_segments(data, word_bounds)
-        which = self._remember(distinct)[which]
-        lengths = np.diff(self._id_bounds)[which]
-        ids = self._ids[ranges(self._id_bounds[which], lengths)]
+        places = self._remember(distinct)
+        starts = self._id_bounds[places]
+        lengths = (self._id_bounds[places + 1] - starts)[which]
+        ids = self._ids[ranges(starts[which], lengths)]
         return ids, bounds_of(lengths)[np.searchsorted(word_bounds, text_bounds)]
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -70,24 +73,37 @@ class TextEncoder:
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encode those of some distinct words that are new, and return the places of all among the known ones."""
-        if len(self._places) > _MAX_REMEMBERED_WORDS or len(self._ids) > _MAX_REMEMBERED_IDS:
+        if self._words.nbytes > _MAX_REMEMBERED_BYTES:
             self._forget_words()
-        known, n_known = self._places, len(self._places)
-        spellings = words.to_numpy(zero_copy_only=False)
-        places = np.array([known.setdefault(word, len(known)) for word in spellings], np.int64)
-        new = words.filter(places >= n_known)
+        data, bounds = flat_bytes(words)
+        hashes, _ = hash_spans(data.tobytes() + bytes(8), bounds[:-1], np.diff(bounds))
+        order, places = np.argsort(hashes), np.empty(len(words), np.int64)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places[order] = self._places.take(slots, mode="clip")
+
+        is_new = pc.not_equal(words, self._words.take(places)).to_numpy(zero_copy_only=False)[order]
+        new = order[is_new]
+        places[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, slots[is_new], hashes[new])
+        self._places = np.insert(self._places, slots[is_new], places[new])
+        self._append(words.take(new))
+        return places
 
+    def _append(self, words: pa.Array) -> None:
         # Words go to the library end to end wherever it is sure to part them again.
-        data, bounds = flat_bytes(new)
+        data, bounds = flat_bytes(words)
         apart = ~_word_ends(data)[bounds]
         apart[::_WORDS_PER_CALL] = True
         ids, _ = self._encode_whole(binary_array(data, bounds[apart]))
         id_ends = len(self._ids) + np.searchsorted(bounds_of(self._token_bytes[ids]), bounds[1:])
+        self._words = pa.concat_arrays([self._words, words])
         self._ids, self._id_bounds = np.append(self._ids, ids), np.append(self._id_bounds, id_ends)
-        return places
 
     def _forget_words(self) -> None:
-        self._places, self._ids, self._id_bounds = {}, np.empty(0, np.int32), bounds_of([])
+        """Know only the empty word. The sorted hashes lead to the places of the words, and those to their ids."""
+        self._hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        self._words = pa.array([b""], pa.large_binary())
+        self._ids, self._id_bounds = np.empty(0, np.int32), bounds_of([0])
 
     def _encodes_words_alone(self) -> bool:
         splitter = self.tokenizer.pre_tokenizer

@@ -46,7 +46,11 @@ def split_words(texts: pa.Array, folding: bytes) -> Words:
     inside = np.frombuffer(data, np.uint8) != _SPACE
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    return Words(*hash_spans(data, starts, lengths), np.searchsorted(starts, text_bounds))
 
+
+def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the hash and the first eight bytes of each span. The data must go on for eight bytes after the last."""
     eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     heads = eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
     hashes = mix(heads + lengths.astype(np.uint64) * GOLDEN)
@@ -56,7 +60,7 @@ def split_words(texts: pa.Array, folding: bytes) -> Words:
     word, offset = long[row_numbers(n_parts)], 8 * ranges(1, n_parts)
     parts = eight_from[starts[word] + offset] & _LOW_BYTES[np.minimum(lengths[word] - offset, 8)]
     hashes[long] += np.add.reduceat(mix(mix(parts) + offset.astype(np.uint64)), bounds_of(n_parts)[:-1])
-    return Words(hashes, heads, np.searchsorted(starts, text_bounds))
+    return hashes, heads
 
 
 def split_terms(texts: pa.Array) -> Words:
