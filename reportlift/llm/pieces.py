@@ -5,6 +5,7 @@ sums the weight of all paths into each node. Backward sampling then walks from t
 proportion to the weight behind it, which is an exact draw from all segmentations.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -76,6 +77,7 @@ def sample_pieces(
     seed: int = 0,
     key_col: str = "doc_id",
     text_col: str = "text",
+    verify: bool = False,
 ) -> DataFrame:
     """Add ``piece_ids``: a segmentation drawn in proportion to its probability to the power ``alpha``.
 
@@ -84,15 +86,22 @@ def sample_pieces(
     bytes so that it stays distinct from a space. A null or empty text has no pieces, and a long one is encoded
     whole; in a run of over 4,096 bytes that pieces could bridge everywhere, a piece always ends after that many.
     Every row is kept; an existing ``piece_ids`` column is replaced.
+
+    With ``verify`` the ids are decoded again on the spot, and ``lossless`` says whether that gave the text.
     """
     trie = _build_trie(model)
 
     def open_kernel() -> Kernel:
-        sampler = _Sampler(model, trie, alpha)
-        return lambda texts, seeds: {"piece_ids": sampler.sample(texts, seeds.to_numpy().view(np.uint64))}
+        sampler, decode = _Sampler(model, trie, alpha), _decoder(model)
+
+        def encode(texts, seeds):
+            ids = sampler.sample(texts, seeds.to_numpy().view(np.uint64))
+            return {"piece_ids": ids, "lossless": verify and pc.equal(decode(ids), texts.cast(pa.large_binary()))}
+
+        return encode
 
     inputs = [whole_text(text_col), F.xxhash64(F.lit(seed), F.col(key_col).cast("string"))]
-    return annotate(docs, inputs, "piece_ids array<int>", open_kernel)
+    return annotate(docs, inputs, "piece_ids array<int>" + ", lossless boolean" * verify, open_kernel)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "piece_ids") -> DataFrame:
@@ -101,6 +110,17 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "piece_ids"
     A null or empty list gives an empty text. Null ids, control ids and ids outside the model spell nothing, and
     bytes that are not UTF-8 become U+FFFD. Every row is kept; an existing ``decoded`` column is replaced.
     """
+    decode = _decoder(model)
+
+    def spell(lists):
+        return {"decoded": decode(lists)}
+
+    decoded = annotate(rows, [F.col(ids_col).cast("array<int>")], "decoded binary", lambda: spell)
+    return decoded.withColumn("decoded", whole_text("decoded"))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    """Return a function from lists of ids to the bytes that they spell."""
     nothing = len(model.surfaces)
     spelling, spelling_bounds = flat_bytes(pa.array([*model.surfaces, b""]))
     sizes, leading_space = np.diff(spelling_bounds), model.leading_space
@@ -112,10 +132,9 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids_col: str = "piece_ids"
         texts = binary_array(spelling[ranges(spelling_bounds[ids], lengths)], bounds_of(lengths)[id_bounds])
         if leading_space:
             texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
-        return {"decoded": texts}
+        return texts
 
-    decoded = annotate(rows, [F.col(ids_col).cast("array<int>")], "decoded binary", lambda: decode)
-    return decoded.withColumn("decoded", whole_text("decoded"))
+    return decode
 
 
 class _Trie(NamedTuple):

@@ -8,10 +8,9 @@ from reportlift.llm.decontamination import as_completion_items, find_leaks
 from reportlift.llm.licenses import COMMON_NOTICES, scan_licenses
 from reportlift.llm.near_duplicates import near_duplicate_groups
 from reportlift.llm.neighbours import nearest_neighbours
-from reportlift.llm.pieces import decode_pieces, load_piece_model, sample_pieces
+from reportlift.llm.pieces import load_piece_model, sample_pieces
 from reportlift.llm.secrets import GENERIC_RULES, scan_secrets
 from reportlift.llm.sharding import assign_shards, equal_value_links
-from reportlift.llm.tasks import whole_text
 from reportlift.llm.token_files import read_token_files, write_token_files
 from reportlift.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from reportlift.scratch import materialize, scratch_folder
@@ -123,11 +122,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 @entry_point
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample a segmentation of every document, and say whether decoding it gives the text back."""
-    model = load_piece_model()
-    docs = read_corpus_table(spark, data_dir, "documents")
-    decoded = decode_pieces(sample_pieces(docs, model), model)
-    lossless = F.col("decoded") == whole_text("text")
-    return decoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), lossless.alias("lossless"))
+    encoded = sample_pieces(read_corpus_table(spark, data_dir, "documents"), load_piece_model(), verify=True)
+    return encoded.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "lossless")
 
 
 @entry_point
