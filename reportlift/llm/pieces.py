@@ -5,6 +5,11 @@ sums the weight of all paths into each node. Backward sampling then walks from t
 proportion to the weight behind it, which is an exact draw from all segmentations.
 """
 
+import array
+import bisect
+import functools
+import itertools
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -31,8 +36,7 @@ from reportlift.llm.vocabulary import PIECE_MODEL, read_vocabulary
 
 # The log weight of a byte piece: so low that it is drawn only where no other piece can cover the byte.
 _FALLBACK_WEIGHT = -1e4
-# Filtering takes one step per byte of the longest segment, so far longer runs than any word are broken up.
-_MAX_RUN_BYTES = 4096
+_BYTES_IN_STEP = 2 * SLICE_BYTES
 
 
 class PieceModel(NamedTuple):
@@ -78,21 +82,24 @@ def sample_pieces(
     key_col: str = "doc_id",
     text_col: str = "text",
     verify: bool = False,
+    long_run_bytes: int = 4096,
 ) -> DataFrame:
     """Add ``piece_ids``: a segmentation drawn in proportion to its probability to the power ``alpha``.
 
     The draw depends only on the seed and the row's key and text, so reruns and repeated rows agree whatever the
     partitioning; a null key is a key like any other. The text is not normalized, and a literal ``▁`` is spelt in
     bytes so that it stays distinct from a space. A null or empty text has no pieces, and a long one is encoded
-    whole; in a run of over 4,096 bytes that pieces could bridge everywhere, a piece always ends after that many.
-    Every row is kept; an existing ``piece_ids`` column is replaced.
+    whole. Every row is kept; an existing ``piece_ids`` column is replaced.
+
+    A run of over ``long_run_bytes`` that pieces could bridge everywhere would hold up the words that are sampled in
+    step with it, so it is sampled by itself, from the same distribution.
 
     With ``verify`` the ids are decoded again on the spot, and ``lossless`` says whether that gave the text.
     """
     trie = _build_trie(model)
 
     def open_kernel() -> Kernel:
-        sampler, decode = _Sampler(model, trie, alpha), _decoder(model)
+        sampler, decode = _Sampler(model, trie, alpha, long_run_bytes), _decoder(model)
 
         def encode(texts, seeds):
             ids = sampler.sample(texts, seeds.to_numpy().view(np.uint64))
@@ -159,6 +166,11 @@ def _build_trie(model: PieceModel) -> _Trie:
     return _Trie(steps, piece_at, inner_pairs)
 
 
+def _uniform(origin: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """Return the random number, from 0 up to 1, that picks the edge into each node."""
+    return (mix(origin + node.view(np.uint64) * GOLDEN) >> np.uint64(40)).astype(np.float32) / (1 << 24)
+
+
 class _Sampler:
     """Samples many lattices in step.
 
@@ -166,8 +178,8 @@ class _Sampler:
     distinct segments are filtered; every occurrence is then sampled with random numbers of its own.
     """
 
-    def __init__(self, model: PieceModel, trie: _Trie, alpha: float) -> None:
-        self.model, self.trie = model, trie
+    def __init__(self, model: PieceModel, trie: _Trie, alpha: float, long_run_bytes: int) -> None:
+        self.model, self.trie, self.long_run_bytes = model, trie, long_run_bytes
         self.child = np.zeros(len(trie.piece_at) << 8, np.min_scalar_type(len(trie.steps)))
         self.child[trie.steps] = np.arange(1, len(trie.steps) + 1)
         # The extra last entry is the weight of -1, which stands for no edge.
@@ -184,8 +196,10 @@ class _Sampler:
         origins = seeds - text_bounds[:-1].astype(np.uint64) * GOLDEN
         origins = np.repeat(origins, np.diff(np.searchsorted(bounds, text_bounds)))
         drawn = np.full(len(data), -1, np.int32)
-        for part in budget_slices(np.diff(bounds), 2 * SLICE_BYTES):
-            self._draw(data, bounds[part.start : part.stop + 1], origins[part], drawn)
+        is_long = np.diff(bounds) > self.long_run_bytes
+        for part in budget_slices(np.diff(bounds) + is_long * _BYTES_IN_STEP, _BYTES_IN_STEP):
+            draw = self._draw_alone if is_long[part.start] else self._draw
+            draw(data, bounds[part.start : part.stop + 1], origins[part], drawn)
         starts = np.flatnonzero(drawn >= 0)
         return list_array(drawn[starts], np.searchsorted(starts, text_bounds))
 
@@ -193,12 +207,6 @@ class _Sampler:
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = ~self.trie.inner_pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         cuts[text_bounds] = True
-        bounds = np.flatnonzero(cuts)
-        n_breaks = (np.diff(bounds) - 1) // _MAX_RUN_BYTES
-        breaks = np.repeat(bounds[:-1], n_breaks) + _MAX_RUN_BYTES * ranges(1, n_breaks)
-        while (inside_character := data[breaks] >> 6 == 2).any():
-            breaks -= inside_character
-        cuts[breaks] = True
         return np.flatnonzero(cuts)
 
     def _draw(self, data: np.ndarray, bounds: np.ndarray, origin: np.ndarray, drawn: np.ndarray) -> None:
@@ -210,13 +218,44 @@ class _Sampler:
 
         first, end, node = bounds[:-1], bounds[1:], distinct_bounds[1:][which] - 1
         while len(end):
-            uniform = (mix(origin + end.view(np.uint64) * GOLDEN) >> np.uint64(40)).astype(np.float32) / (1 << 24)
-            choice = (chances.take(node, axis=0) > uniform[:, None]).argmax(axis=1)
+            choice = (chances.take(node, axis=0) > _uniform(origin, end)[:, None]).argmax(axis=1)
             end = end - choice - 1
             drawn[end] = edges[choice, node]
             going = np.flatnonzero(end > first)
             first, end, node, origin = first[going], end[going], (node - choice - 1)[going], origin[going]
 
+    def _draw_alone(self, data: np.ndarray, bounds: np.ndarray, origin: np.ndarray, drawn: np.ndarray) -> None:
+        """Like ``_draw`` for one segment, keeping the total of each node but none of its edges."""
+        run, pieces = data[bounds[0] : bounds[1]].tobytes(), self._pieces
+        width, log_total = max(map(len, pieces)), array.array("d", [0])
+
+        @functools.lru_cache(maxsize=4096)
+        def ending(tail: bytes) -> list[tuple[int, int, float]]:
+            return [pieces[tail[-size:]] for size in range(1, len(tail) + 1) if tail[-size:] in pieces]
+
+        def paths_into(node: int) -> tuple[list, list[float]]:
+            edges = ending(run[max(0, node - width) : node])
+            return edges, [log_total[node - size] + weight for _, size, weight in edges]
+
+        for node in range(1, len(run) + 1):
+            _, paths = paths_into(node)
+            best = max(paths)
+            log_total.append(best + math.log(sum(math.exp(path - best) for path in paths)))
+
+        node, uniform = len(run), _uniform(origin, np.arange(bounds[0], bounds[1] + 1))
+        while node:
+            edges, paths = paths_into(node)
+            chances = list(itertools.accumulate(math.exp(path - log_total[node]) for path in paths[:-1]))
+            id_, size, _ = edges[bisect.bisect(chances, float(uniform[node]))]
+            node -= size
+            drawn[bounds[0] + node] = id_
+
+    @functools.cached_property
+    def _pieces(self) -> dict[bytes, tuple[int, int, float]]:
+        """The id, size and weight of each piece, by its bytes. An ordinary piece hides an equal byte piece."""
+        surfaces, ids = self.model.surfaces, [*self.model.byte_ids.tolist(), *self.model.ordinary.tolist()]
+        return {surfaces[id_]: (id_, len(surfaces[id_]), float(self.weights[id_])) for id_ in ids}
+
     def _edges(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Return at ``[n, i]`` the piece of ``n + 1`` bytes that ends with byte ``i``, or -1."""
         continues = np.ones(len(data) + 1, bool)

@@ -54,6 +54,15 @@ def test_decoding_is_lossless_also_for_the_sentencepiece_library(spark, model):
         assert bool(row["piece_ids"]) == bool(row["text"])
 
 
+def test_a_run_is_drawn_alike_by_itself_and_in_step_with_others(spark, model):
+    runs = ["=" * 9000, " " * 5000 + "end", "the" * 3000, "о" * 3000, "internationalization and other words"]
+    docs = documents(spark, enumerate([*ODD_TEXTS, *runs]))
+    alone, mixed, in_step = (
+        by_id(sample_pieces(docs, model, alpha=0.2, long_run_bytes=size), "piece_ids") for size in (0, 4096, 10**6)
+    )
+    assert alone == mixed == in_step
+
+
 def test_a_draw_depends_only_on_seed_key_and_text(spark, model):
     text = "internationalization and other considerations " * 5
     rows = [(1, text), (2, "日本語 Достопримечательности"), (3, text), (1, text)]
