@@ -4,7 +4,8 @@ Every member is first compared with its group's leader, which settles a group of
 members that this leaves open are compared with all the others, in tiles of bounded size that are spread over the
 cluster, and a tile reports only a spanning forest of the links that it finds. No link is lost.
 
-Groups with the same leader mostly have the same members, so they are handled as one.
+Groups with the same leader mostly have the same members, so they are handled as one. Where many blocks of members
+stay open, the tiles would outnumber them, so the caller may first rule out those that cannot have a link.
 """
 
 import itertools
@@ -13,12 +14,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportlift.llm.tasks import annotate
-from reportlift.operators.skew import join_summary, lookup_table
-from reportlift.scratch import materialize
+from reportlift.operators.skew import broadcast_if_few, join_summary, lookup_table
+from reportlift.scratch import materialize, materialize_counted
+
+# Keeps those rows ``(leader, node, ...)`` whose node could be linked with another of the same leader.
+Sieve = Callable[[DataFrame], DataFrame]
 
 
 class Similarity(NamedTuple):
@@ -29,21 +33,34 @@ class Similarity(NamedTuple):
 
 
 class BlockLimits(NamedTuple):
-    """About how many members, and how many bytes of their payloads, make one side of a tile."""
+    """About how many members, and how many bytes of their payloads, make one side of a tile.
+
+    A group whose open members fill more than ``crowd`` such blocks is a crowd.
+    """
 
     rows: int = 2048
     bytes: int = 4 << 20
+    crowd: int = 2
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, similar: Similarity, limits: BlockLimits) -> DataFrame:
-    """Return links ``(a, b)`` between similar nodes, enough to connect all similar pairs that share a group.
+def under_leaders(members: DataFrame, leader: Column) -> DataFrame:
+    """Turn the numbers ``(group, node)``, which are read twice, into ``(leader, node)`` for all but the leaders.
 
-    ``members`` has the numbers ``(group, node)`` and is read twice; ``payloads`` has ``(node, payload)``.
+    ``leader`` is the aggregate that picks one node of each group.
     """
-    groups = members.groupBy("group").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    groups = members.groupBy("group").agg(leader.alias("leader"), F.count("*").alias("size"))
     shared = lookup_table(groups.filter("size > 1").drop("size"))
-    followers = members.join(shared, "group").filter("node != leader").select("leader", "node").distinct()
+    return members.join(shared, "group").filter("node != leader").select("leader", "node").distinct()
+
 
+def spanning_links(
+    followers: DataFrame, payloads: DataFrame, similar: Similarity, limits: BlockLimits, sieve: Sieve | None = None
+) -> DataFrame:
+    """Return links ``(a, b)`` between similar nodes, enough to connect all similar pairs that share a group.
+
+    ``followers`` has ``(leader, node)`` and ``payloads`` has ``(node, payload)``. The followers in crowds go through
+    the ``sieve``, and those that it leaves out are compared with their leader alone.
+    """
     of_leaders = payloads.select(F.col("node").alias("leader"), F.col("payload").alias("leading"))
     spokes = followers.join(payloads, "node").join(of_leaders, "leader")
 
@@ -56,7 +73,8 @@ def spanning_links(members: DataFrame, payloads: DataFrame, similar: Similarity,
     verdicts = materialize(verdicts)
 
     star = verdicts.filter("settled").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    return star.union(_compare_tiles(_tiles(verdicts, payloads), similar))
+    remaining = _thin_crowds(verdicts, sieve, limits) if sieve else verdicts
+    return star.union(_compare_tiles(_tiles(remaining, payloads), similar))
 
 
 def spanning_forest(a: np.ndarray, b: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,6 +89,17 @@ def spanning_forest(a: np.ndarray, b: np.ndarray, n_nodes: int) -> tuple[np.ndar
     return root[joined], joined
 
 
+def _thin_crowds(followers: DataFrame, sieve: Sieve, limits: BlockLimits) -> DataFrame:
+    """Sieve the groups in which that is cheaper than the comparisons that it can save."""
+    open_blocks = followers.filter("NOT settled").groupBy("leader").agg(F.sum("share").alias("blocks"))
+    crowds, n_crowds = materialize_counted(open_blocks.filter(F.col("blocks") > limits.crowd))
+    if not n_crowds:
+        return followers
+    crowds = broadcast_if_few(crowds, n_crowds)
+    crowded, others = (followers.join(crowds, "leader", how) for how in ("left_semi", "left_anti"))
+    return materialize(others.unionByName(sieve(crowded)))
+
+
 def _tiles(followers: DataFrame, payloads: DataFrame) -> DataFrame:
     """Deal each leader's followers into blocks, open ones first, and pair an open block with itself and later ones."""
 

@@ -6,8 +6,13 @@
    therefore indexed once for each symbol that could be the wrong one, and every such pair meets in some bucket.
 3. The pairs within that distance connect the documents into neighbourhoods. Inside each, links are confirmed on
    the full shingle sets, and the confirmed links give the groups.
+
+Two kinds of crowd would make these comparisons quadratic, and both are settled exactly in linear time. Edited copies
+of one text need not resemble each other, so a neighbourhood is first compared with its most typical member. Pages
+around one template are ruled out by counting the shingles that no other page has.
 """
 
+import functools
 import itertools
 from dataclasses import dataclass
 
@@ -22,16 +27,17 @@ from reportlift.llm.arrays import (
     binary_array,
     bounds_of,
     flat_bytes,
+    list_array,
     mix,
     row_numbers,
     run_starts,
     sorted_distinct,
 )
-from reportlift.llm.linking import BlockLimits, Similarity, spanning_links
+from reportlift.llm.linking import BlockLimits, Sieve, Similarity, spanning_links, under_leaders
 from reportlift.llm.tasks import annotate, whole_text
 from reportlift.llm.words import AT_WHITESPACE, ngrams, split_words
 from reportlift.operators.components import connected_components
-from reportlift.operators.skew import broadcast_if_few, lookup_table
+from reportlift.operators.skew import broadcast_if_few, join_summary, lookup_table
 from reportlift.scratch import keeps_only_result, materialize, materialize_counted
 
 # Four symbols make a chunk, which is then one 64-bit integer.
@@ -79,9 +85,11 @@ def near_duplicate_groups(
     distinct = materialize(linkable.groupBy("fingerprint").agg(*one_of_each))
     copies = linkable.join(distinct.select("fingerprint", F.col("node").alias("a")), "fingerprint")
 
-    close = materialize(hamming_links(distinct, settings))
+    sieve = functools.partial(could_be_linked, texts=texts, settings=settings)
+    close = materialize(hamming_links(distinct, settings, sieve))
     neighbours = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    confirmed = _confirmed_links(texts, connected_components(neighbours, close), settings)
+    neighbourhoods = with_typicality(connected_components(neighbours, close).join(distinct, "node"), settings)
+    confirmed = _confirmed_links(texts, neighbourhoods, settings, sieve)
 
     links = confirmed.union(copies.select("a", "node"))
     grouped = materialize(connected_components(signed.select("node", "n_shingles"), links))
@@ -147,8 +155,11 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets), bounds_of(list(map(len, sets)))
 
 
-def hamming_links(signed: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Return links ``(a, b)`` that connect exactly what all the pairs within ``max_distance`` would connect."""
+def hamming_links(signed: DataFrame, settings: NearDuplicateSettings, sieve: Sieve | None = None) -> DataFrame:
+    """Return links ``(a, b)`` that connect exactly what all the pairs within ``max_distance`` would connect.
+
+    With a ``sieve``, the pairs that it rules out may stay apart.
+    """
     wildcards = [~((1 << _SYMBOL_BITS) - 1 << _SYMBOL_BITS * place) % 2**64 for place in range(_CHUNK_SYMBOLS)]
     masks = np.array(wildcards, np.uint64)
     tables = mix(np.arange(1, settings.chunks * _CHUNK_SYMBOLS + 1, dtype=np.uint64))
@@ -168,10 +179,49 @@ def hamming_links(signed: DataFrame, settings: NearDuplicateSettings) -> DataFra
 
     members = signed.select("node", "signature").mapInArrow(index, "group bigint, node bigint")
     payloads = signed.select("node", F.col("signature").alias("payload"))
-    return spanning_links(members, payloads, Similarity(pairwise, matrix), settings.limits)
+    followers = under_leaders(members, F.min("node"))
+    return spanning_links(followers, payloads, Similarity(pairwise, matrix), settings.limits, sieve)
+
 
+def with_typicality(signed: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Return ``component``, ``node`` and ``typicality``: how often the chunks of its signature occur in there."""
+    width = _CHUNK_SYMBOLS * _SYMBOL_BITS // 8
+    starts = F.sequence(F.lit(1), F.lit(width * settings.chunks), F.lit(width))
+    keys = F.transform(starts, lambda start: F.xxhash64("component", start, F.substring("signature", start, width)))
+    chunks = signed.select("component", "node", F.explode(keys).alias("chunk"))
+    counted = join_summary(chunks, chunks.groupBy("chunk").count(), ["chunk"])
+    return counted.groupBy("component", "node").agg(F.sum("count").alias("typicality"))
+
+
+def could_be_linked(followers: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Keep the rows ``(leader, node)`` whose node might be a near duplicate of another with the same leader.
+
+    A text shares at most those of its shingles that some other follower has too. It is left out only if these
+    would not reach the threshold even with its group's smallest set, so no link is lost.
+    """
 
-def _confirmed_links(texts: DataFrame, neighbourhoods: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    def shingle(column):
+        shingles, bounds = shingle_sets(column, settings.shingle_words)
+        return {"shingles": list_array(shingles.view(np.int64), bounds), "size": np.diff(bounds)}
+
+    needed = texts.join(lookup_table(followers.select("node").distinct()), "node", "left_semi").distinct()
+    sets = annotate(needed, [F.col("text")], "shingles array<bigint>, size bigint", lambda: shingle).drop("text")
+    sets = materialize(sets.withColumn("owner", F.monotonically_increasing_id()))
+    uses = sets.select("owner", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unshared = uses.agg(F.min("owner").alias("owner"), F.count("*").alias("owners")).filter("owners = 1")
+    sizes = sets.join(unshared.groupBy("owner").count(), "owner", "left")
+    sizes = materialize(sizes.selectExpr("node", "size", "size - coalesce(count, 0) AS shareable"))
+
+    sized = followers.join(sizes, "node")
+    sized = sized.join(lookup_table(sized.groupBy("leader").agg(F.min("size").alias("smallest"))), "leader")
+    least_union = F.col("size") + F.greatest(F.col("smallest") - F.col("shareable"), F.lit(0))
+    possible = sized.filter(100 * F.col("shareable") >= settings.min_percent * least_union)
+    return possible.select(*followers.columns).distinct()
+
+
+def _confirmed_links(
+    texts: DataFrame, neighbourhoods: DataFrame, settings: NearDuplicateSettings, sieve: Sieve
+) -> DataFrame:
     """Link the documents of each neighbourhood whose full shingle sets are similar enough."""
 
     def shingle(column):
@@ -188,10 +238,11 @@ def _confirmed_links(texts: DataFrame, neighbourhoods: DataFrame, settings: Near
         left, right = _sets(left), _sets(right)
         return similar(_intersections(*left, *right), np.diff(left[1])[:, None], np.diff(right[1]))
 
-    members, count = materialize_counted(neighbourhoods.select(F.col("component").alias("group"), "node"))
+    members, count = materialize_counted(neighbourhoods.withColumnRenamed("component", "group"))
     needed = texts.join(broadcast_if_few(members, count), "node", "left_semi").distinct()
     payloads = materialize(annotate(needed, [F.col("text")], "payload binary", lambda: shingle).drop("text"))
-    return spanning_links(members, payloads, Similarity(pairwise, matrix), settings.limits)
+    followers = under_leaders(members, F.max_by("node", F.struct("typicality", F.bitwise_not("node"))))
+    return spanning_links(followers, payloads, Similarity(pairwise, matrix), settings.limits, sieve)
 
 
 def _symbols(signatures: pa.Array) -> np.ndarray:

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from reportlift.llm.linking import BlockLimits
 from reportlift.llm.near_duplicates import (
     NearDuplicateSettings,
+    could_be_linked,
     drop_near_duplicates,
     hamming_links,
     near_duplicate_groups,
+    sign,
+    with_typicality,
 )
 from reportlift.llm.queries import near_duplicates
 from tests.llm.support import ODD_TEXTS, documents, made_up_words, prose, smallest_reachable
@@ -73,6 +76,30 @@ def test_every_pair_within_the_signature_distance_is_connected(spark):
     assert smallest_reachable(range(302), links) == smallest_reachable(range(302), close)
 
 
+def test_template_pages_are_ruled_out_but_no_page_with_a_link(spark):
+    def page(seed: int, words: int = 30) -> str:
+        return f"{prose(100, 1)} {prose(words, seed)}"
+
+    rows = [(seed, page(seed)) for seed in range(10, 60)]
+    # Pages 1 and 2 share exactly three of four shingles, and 3 is linked with 4 by the second of its two texts.
+    rows += [(1, page(2)), (2, page(2, 72)), (3, page(3)), (3, page(4)), (4, page(4, 31))]
+    texts = documents(spark, rows).toDF("node", "text")
+    followers = texts.select(F.lit(0).alias("leader"), "node").distinct()
+    assert {row[0] for row in plain_groups(rows) if not row[3]} == {2, 4}
+    kept = could_be_linked(followers, texts, NearDuplicateSettings())
+    assert tuples_of(kept, "leader", "node") == [(0, 1), (0, 2), (0, 3), (0, 4)]
+
+
+def test_the_original_is_more_typical_than_its_edited_copies(spark):
+    draw, original, settings = random.Random(3), made_up_words(150, 1), NearDuplicateSettings()
+    rows = [(100, " ".join(original))]
+    for node in range(100):
+        changed = draw.sample(range(150), 3)
+        rows.append((node, " ".join(f"e{node}" if place in changed else word for place, word in enumerate(original))))
+    signed = sign(documents(spark, rows).toDF("node", "text"), settings).withColumn("component", F.lit(0))
+    assert with_typicality(signed, settings).orderBy(F.desc("typicality"), "node").first().node == 100
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     first, second = prose(20, 1), prose(20, 2)
     rows = [(None, first), (None, first), (2, first), (2, first), (5, first), (5, second), (7, second), (8, None)]
