@@ -5,7 +5,8 @@ members that this leaves open are compared with all the others, in tiles of boun
 cluster, and a tile reports only a spanning forest of the links that it finds. No link is lost.
 
 Groups with the same leader mostly have the same members, so they are handled as one. Where many blocks of members
-stay open, the tiles would outnumber them, so the caller may first rule out those that cannot have a link.
+stay open, the tiles would outnumber them. Such a crowd first settles the members that other groups connect with its
+leader, and then lets the caller rule out those that cannot have a link.
 """
 
 import itertools
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportlift.llm.tasks import annotate
+from reportlift.operators.components import connected_components
 from reportlift.operators.skew import broadcast_if_few, join_summary, lookup_table
 from reportlift.scratch import materialize, materialize_counted
 
@@ -72,9 +74,8 @@ def spanning_links(
     verdicts = compared.groupBy("leader", "node").agg(F.max("settled").alias("settled"), F.max(share).alias("share"))
     verdicts = materialize(verdicts)
 
-    star = verdicts.filter("settled").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    remaining = _thin_crowds(verdicts, sieve, limits) if sieve else verdicts
-    return star.union(_compare_tiles(_tiles(remaining, payloads), similar))
+    tiles = _tiles(_thin_crowds(verdicts, sieve, limits), payloads)
+    return _star(verdicts).union(_compare_tiles(tiles, similar))
 
 
 def spanning_forest(a: np.ndarray, b: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,15 +90,30 @@ def spanning_forest(a: np.ndarray, b: np.ndarray, n_nodes: int) -> tuple[np.ndar
     return root[joined], joined
 
 
-def _thin_crowds(followers: DataFrame, sieve: Sieve, limits: BlockLimits) -> DataFrame:
-    """Sieve the groups in which that is cheaper than the comparisons that it can save."""
-    open_blocks = followers.filter("NOT settled").groupBy("leader").agg(F.sum("share").alias("blocks"))
-    crowds, n_crowds = materialize_counted(open_blocks.filter(F.col("blocks") > limits.crowd))
-    if not n_crowds:
-        return followers
-    crowds = broadcast_if_few(crowds, n_crowds)
-    crowded, others = (followers.join(crowds, "leader", how) for how in ("left_semi", "left_anti"))
-    return materialize(others.unionByName(sieve(crowded)))
+def settle_through_others(followers: DataFrame) -> DataFrame:
+    """Also mark as ``settled`` the rows ``(leader, node)`` whose two ends are connected by a chain of settled rows."""
+    nodes = followers.select(F.explode(F.array("leader", "node")).alias("node")).distinct()
+    components = lookup_table(connected_components(nodes, _star(followers)))
+    of_leaders = components.selectExpr("node AS leader", "component AS led")
+    placed = followers.join(components, "node").join(of_leaders, "leader")
+    return placed.withColumn("settled", F.col("component") == F.col("led")).select(*followers.columns)
+
+
+def _star(followers: DataFrame) -> DataFrame:
+    return followers.filter("settled").select(F.col("leader").alias("a"), F.col("node").alias("b"))
+
+
+def _thin_crowds(followers: DataFrame, sieve: Sieve | None, limits: BlockLimits) -> DataFrame:
+    """Leave fewer members open in the crowds, where finding them is cheaper than the comparisons that it saves."""
+    for thin in filter(None, (settle_through_others, sieve)):
+        open_blocks = followers.filter("NOT settled").groupBy("leader").agg(F.sum("share").alias("blocks"))
+        crowds, n_crowds = materialize_counted(open_blocks.filter(F.col("blocks") > limits.crowd))
+        if not n_crowds:
+            break
+        crowds = broadcast_if_few(crowds, n_crowds)
+        crowded, others = (followers.join(crowds, "leader", how) for how in ("left_semi", "left_anti"))
+        followers = materialize(others.unionByName(thin(crowded)))
+    return followers
 
 
 def _tiles(followers: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@
 3. The pairs within that distance connect the documents into neighbourhoods. Inside each, links are confirmed on
    the full shingle sets, and the confirmed links give the groups.
 
-Two kinds of crowd would make these comparisons quadratic, and both are settled exactly in linear time. Edited copies
-of one text need not resemble each other, so a neighbourhood is first compared with its most typical member. Pages
+Two common kinds of crowd would make these comparisons quadratic, and each has an exact shortcut. Edited copies of
+one text need not resemble each other, so a neighbourhood is first compared with its most typical member. Pages
 around one template are ruled out by counting the shingles that no other page has.
 """
 

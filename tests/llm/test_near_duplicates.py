@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reportlift.llm.linking import BlockLimits
+from reportlift.llm.linking import BlockLimits, settle_through_others
 from reportlift.llm.near_duplicates import (
     NearDuplicateSettings,
     could_be_linked,
@@ -90,6 +90,12 @@ def test_template_pages_are_ruled_out_but_no_page_with_a_link(spark):
     assert tuples_of(kept, "leader", "node") == [(0, 1), (0, 2), (0, 3), (0, 4)]
 
 
+def test_members_that_another_group_connects_with_their_leader_are_settled(spark):
+    rows = [(1, 3, True), (1, 4, False), (1, 5, False), (2, 3, True), (2, 4, True), (6, 5, True)]
+    followers = settle_through_others(spark.createDataFrame(rows, "leader bigint, node bigint, settled boolean"))
+    assert tuples_of(followers, "leader", "node", "settled") == [(a, b, (a, b) != (1, 5)) for a, b, _ in rows]
+
+
 def test_the_original_is_more_typical_than_its_edited_copies(spark):
     draw, original, settings = random.Random(3), made_up_words(150, 1), NearDuplicateSettings()
     rows = [(100, " ".join(original))]
