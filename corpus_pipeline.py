@@ -2,7 +2,9 @@
 
 Every stage takes the documents that the one before it kept, and all but the last return them with the columns
 that they came with. A null text is treated as an empty one and passes every filter, long texts are processed
-whole, and no documents give no documents.
+whole, and no documents give no documents. Rows that share an id, repeated rows among them, leave the near-duplicate
+stage as at most one, and rows without an id all pass it. Further columns, whatever their names and null or not, are
+carried along unchanged until the last stage.
 """
 
 import argparse
