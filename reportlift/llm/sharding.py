@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from reportlift.operators.skew import broadcast_if_few, join_summary, lookup_table, with_position, with_running
 from reportlift.scratch import keeps_only_result, materialize, materialize_counted
 
-# Moves are granted in lots, so that quotas are worked out from a table whose size depends only on the shards.
+# Moves are granted in lots, so that quotas are worked out from a table that stays small however many nodes move.
 _LOTS, _MAX_PRIORITY = 64, 4
-_SETTLED_SHARE = 0.005
 
 
 @keeps_only_result
@@ -91,23 +90,27 @@ def _loads(labels: DataFrame, n_shards: int) -> np.ndarray:
 def _propagate(
     labels: DataFrame, edges: DataFrame, n_edges: int, loads: np.ndarray, capacity: float, max_steps: int
 ) -> tuple[DataFrame, np.ndarray]:
-    """Move nodes towards their neighbours until a step moves next to nothing. Returns the new labels and loads."""
-    lot, full = ["shard", "target", "priority", "lot"], []
+    """Move nodes towards their neighbours until no move is granted. Returns the new labels and loads.
+
+    That takes two idle steps in a row, as the shards that one step finds full change who may move in the next.
+    """
+    lot, full, idle = ["shard", "target", "priority", "crowd", "lot"], [], 0
     for step in range(max_steps):
         wishes, n_wishes = materialize_counted(_wishes(broadcast_if_few(labels, n_edges), edges, step, full))
-        moved, full = 0, []
+        granted, full = [], []
         if n_wishes:
             wished = wishes.groupBy(lot).agg(F.sum("size").alias("size")).toArrow()
             granted = _grant(wished, loads, capacity)
             full = list(Counter(wished["target"].to_pylist()) - Counter(granted["target"].to_pylist()))
+        if len(granted):
             source, target, size = (granted[name].to_numpy() for name in ("shard", "target", "size"))
             loads = loads + np.bincount(target, size, len(loads)) - np.bincount(source, size, len(loads))
-            moved = size.sum()
             quotas = broadcast_if_few(labels.sparkSession.createDataFrame(granted), len(granted))
             moves = broadcast_if_few(wishes.join(quotas, lot, "left_semi").select("node", "target"), n_wishes)
             labels = labels.join(moves, "node", "left").withColumn("shard", F.coalesce("target", "shard"))
             labels = materialize(labels.drop("target"))
-        if step and moved <= _SETTLED_SHARE * loads.sum():
+        idle = 0 if len(granted) else idle + 1
+        if idle == 2:
             break
     return labels, loads
 
@@ -118,6 +121,7 @@ def _wishes(labels: DataFrame, edges: DataFrame, step: int, full: list[int]) ->
     Two neighbours that both moved would only trade places. So a node may only follow a neighbour of higher
     standing (more links, then a smaller id), except for a random half of the nodes in each step after the first.
     Between a shard that was too ``full`` for the last step's wishes and one that was not, moves only lead out.
+    ``crowd`` is the order of magnitude of the number of links of the neighbour that is followed.
     """
     standing = F.struct("degree", F.bitwise_not("node").alias("seniority"))
     seen = labels.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"), standing.alias("standing"))
@@ -135,14 +139,18 @@ def _wishes(labels: DataFrame, edges: DataFrame, step: int, full: list[int]) ->
     )
     gain = F.col("best.votes") - F.col("staying")
     priority = F.least(F.floor(F.log2(gain)), F.lit(_MAX_PRIORITY))
+    crowd = F.floor(F.log2("best.standing.degree")).alias("crowd")
     return best.filter(gain > 0).select(
-        "node", "size", "shard", "best.target", priority.alias("priority"), F.pmod(draw, _LOTS).alias("lot")
+        "node", "size", "shard", "best.target", priority.alias("priority"), crowd, F.pmod(draw, _LOTS).alias("lot")
     )
 
 
 def _grant(lots: pa.Table, loads: np.ndarray, capacity: float) -> pa.Table:
-    """Return the lots of moves that fit, best gains first. What leaves a shard makes room in it, so swaps pass."""
-    by_merit = [("target", "ascending"), ("priority", "descending"), ("size", "ascending")]
+    """Return the lots of moves that fit, best gains first. What leaves a shard makes room in it, so swaps pass.
+
+    Among equal gains small groups go first, or a huge one would take the room that they need to become whole.
+    """
+    by_merit = [("target", "ascending"), ("priority", "descending"), ("crowd", "ascending"), ("size", "ascending")]
     lots = lots.sort_by([*by_merit, ("lot", "ascending"), ("shard", "ascending")])
     while True:
         source, target, size = (lots[name].to_numpy() for name in ("shard", "target", "size"))

@@ -52,6 +52,16 @@ def test_equal_texts_share_a_shard_unless_they_would_overfill_it(spark, folder_o
     assert all(len(shards[text]) == 1 for text in pairs)
 
 
+def test_small_groups_come_together_beside_a_group_that_dwarfs_them(spark):
+    hot, groups = range(6000), [range(first, first + 3 + first % 3) for first in range(10_000, 12_000, 10)]
+    sizes = [(node, 1000) for node in [*hot, *range(20_000, 32_000)]] + [(node, 10) for own in groups for node in own]
+    links = [(own[0], node) for own in [hot, *groups] for node in own[1:]]
+    rows = rows_of(assign_shards(spark.createDataFrame(sizes, SIZES), spark.createDataFrame(links, LINKS), 8, slack=0))
+    assert_even(rows, 8, 0)
+    shard = {row["doc_id"]: row["shard"] for row in rows}
+    assert [own for own in groups if len({shard[node] for node in own}) > 1] == []
+
+
 def test_odd_rows_and_links_are_placed_alike_however_they_are_partitioned(spark):
     sizes = [(1, 5), (2, 5), (3, None), (4, -2), *[(None, 5)] * 20, *[(9, 5)] * 20]
     docs = spark.createDataFrame(sizes, SIZES).withColumns({"shard": F.lit("old"), "node": F.lit("mine")})
