@@ -1,7 +1,8 @@
 """Find the training documents into which benchmark items have leaked.
 
 Every passage of every document queries a BM25 index of the items. An item that scores above the threshold is a
-leak if the document also repeats enough of its question and answer word for word.
+leak if the document also repeats enough of its question and answer word for word. A long excerpt or a long answer
+is a leak however small a share of its item it is, so the items are also indexed in overlapping windows of words.
 """
 
 import math
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reportlift.llm.arrays import flat_values, list_array, ranges, row_numbers, sorted_distinct
+from reportlift.llm.arrays import flat_values, list_array, positions_in, ranges, row_numbers, sorted_distinct
 from reportlift.llm.bm25 import BlockMaxIndex, bm25_shares
 from reportlift.llm.tasks import annotate, whole_text
 from reportlift.llm.words import Words, ngrams, split_terms
@@ -33,6 +34,8 @@ class LeakSettings:
     ``passage_step``: words between the starts of passages. Passages overlap by the length of the items sought, so
     none can hide across an edge.
     ``index_words``: about how many item words one index holds; a larger benchmark takes more passes.
+    ``excerpt_words``: a verbatim run of so many words of an item is a leak whatever the score and the overlap, and
+    so is an answer of at least so many words that is repeated in full.
     """
 
     min_score: float = 0.4
@@ -40,6 +43,7 @@ class LeakSettings:
     run_words: int = 4
     passage_step: int = 96
     index_words: int = 2_000_000
+    excerpt_words: int = 13
 
 
 def as_completion_items(items: DataFrame, text_col: str = "text") -> DataFrame:
@@ -59,6 +63,7 @@ def find_leaks(
     for a part without words). Case and punctuation are ignored. Null texts, questions and answers are empty; an
     item without words never leaks, and one shorter than ``run_words`` must occur whole. Repeated items count once.
     Long texts are searched whole. Every document is kept, repeated or not; an existing ``leaks`` column is replaced.
+    The score is always a share of the whole item's, so that of an excerpt may be below ``min_score``.
     """
     indexed = _indexed_items(items)
     n_words = indexed.agg(F.sum(F.size("words"))).first()[0] or 0
@@ -107,14 +112,46 @@ def _search(docs: DataFrame, items: pa.Table, settings: LeakSettings, text_col:
     return annotate(docs, [whole_text(text_col), F.col("leaks")], f"leaks {_LEAKS}", lambda: extend)
 
 
+class _Windows:
+    """The hashes of some windows of ``size`` words in each item: ``counts`` of them, a word apart from ``starts``."""
+
+    def __init__(self, words: np.ndarray, starts: np.ndarray, counts: np.ndarray, size: int) -> None:
+        hashes = ngrams(words.view(np.uint64), size).view(np.int64)[ranges(starts, counts)]
+        order = np.argsort(hashes)
+        self.size, self.hashes, self.items = size, hashes[order], row_numbers(counts)[order]
+        # A table of the hashes' low bits spares most windows of a text the binary search.
+        self.low_bits = (16 << len(hashes).bit_length()) - 1
+        self.occupied = np.zeros(self.low_bits + 1, bool)
+        self.occupied[hashes & self.low_bits] = True
+
+    def matches(self, words: Words) -> Iterator[tuple[int, int]]:
+        """Yield each pair of a text and an item of which it holds a window."""
+        hashes = ngrams(words.hashes, self.size).view(np.int64)
+        start = np.flatnonzero(self.occupied[hashes & self.low_bits])
+        text = np.searchsorted(words.bounds, start, "right") - 1
+        first, stop = (np.searchsorted(self.hashes, hashes[start], side) for side in ("left", "right"))
+        held = (first < stop) & (start + self.size <= words.bounds[text + 1])
+        windows = sorted_distinct(text[held] << 32 | first[held])
+        text, first = windows >> 32, windows & 0xFFFFFFFF
+        counts = np.searchsorted(self.hashes, self.hashes[first], "right") - first
+        pairs = sorted_distinct(np.repeat(text, counts) << 32 | self.items[ranges(first, counts)])
+        return zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())
+
+
 class _Searcher:
     def __init__(self, items: pa.Table, settings: LeakSettings) -> None:
         self.settings = settings
         self.item_ids, self.asked = items["item_id"].to_pylist(), items["asked"].to_numpy()
         self.words, self.word_bounds = flat_values(items["words"])
-        terms, term_bounds = flat_values(items["term"])
-        self.index = BlockMaxIndex(terms, flat_values(items["weight"])[0], term_bounds)
-        self.longest = int(np.diff(self.word_bounds).max())
+        self.terms, self.term_bounds = flat_values(items["term"])
+        self.weights = flat_values(items["weight"])[0]
+        self.index = BlockMaxIndex(self.terms, self.weights, self.term_bounds)
+        lengths, excerpt = np.diff(self.word_bounds), settings.excerpt_words
+        self.longest = int(lengths.max())
+        self.excerpts = _Windows(self.words, self.word_bounds[:-1], np.maximum(0, lengths - excerpt + 1), excerpt)
+        # An answer may be repeated in several runs, but one of them has to end the item.
+        self.has_long_answer, ending = lengths - self.asked >= excerpt, min(settings.run_words, excerpt)
+        self.endings = _Windows(self.words, self.word_bounds[1:] - ending, self.has_long_answer.astype(int), ending)
 
     def leaks(self, words: Words) -> Iterator[tuple[int, dict]]:
         """Yield the number of a text and a leak in it, for all leaks."""
@@ -122,24 +159,41 @@ class _Searcher:
         for text, item, score in self._retrieve(words.hashes.view(np.int64), words.bounds):
             scores = best.setdefault(text, {})
             scores[item] = max(score, scores.get(item, 0))
+        quoted = set(self.excerpts.matches(words))
+        for text, item in quoted.union(self.endings.matches(words)):
+            best.setdefault(text, {}).setdefault(item, None)
         for text, scores in best.items():
-            for leak in self._verify(words.hashes[words.bounds[text] : words.bounds[text + 1]], scores):
+            hashes = words.hashes[words.bounds[text] : words.bounds[text + 1]]
+            for leak in self._verify(hashes, scores, {item for item in scores if (text, item) in quoted}):
                 yield text, leak
 
     def _retrieve(self, words: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, float]]:
+        text, passages, terms = self._passages(*self.index.look_up(words), bounds)
+        hits = self.index.search(passages, terms, self.settings.min_score)
+        return [(int(text[passage]), item, score) for passage, item, score in hits]
+
+    def _score(self, text: np.ndarray, item: int) -> float:
+        """Return the best score of any passage of a text for one item, however low."""
+        own = slice(self.term_bounds[item], self.term_bounds[item + 1])
+        known, term = positions_in(text.view(np.int64), self.terms[own])
+        _, passages, terms = self._passages(known, term, np.array([0, len(text)]))
+        pairs = sorted_distinct(passages << 32 | terms)
+        return float(np.bincount(pairs >> 32, self.weights[own][pairs & 0xFFFFFFFF]).max())
+
+    def _passages(self, known: np.ndarray, term: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Return the text of each passage, and the terms at the ``known`` places as pairs of passage and term."""
         step = max(self.settings.passage_step, self.longest)
         n_passages = np.maximum(1, -((self.longest - np.diff(bounds)) // step))
         text = row_numbers(n_passages)
         start = bounds[text] + step * ranges(0, n_passages)
         stop = np.minimum(start + step + self.longest, bounds[text + 1])
 
-        known, term = self.index.look_up(words)
         first = np.searchsorted(known, start)
         n_terms = np.searchsorted(known, stop) - first
-        hits = self.index.search(row_numbers(n_terms), term[ranges(first, n_terms)], self.settings.min_score)
-        return [(int(text[passage]), item, score) for passage, item, score in hits]
+        return text, row_numbers(n_terms), term[ranges(first, n_terms)]
 
-    def _verify(self, text: np.ndarray, scores: dict[int, float]) -> Iterator[dict]:
+    def _verify(self, text: np.ndarray, scores: dict[int, float | None], quoted: set[int]) -> Iterator[dict]:
+        """Yield the leaks among some items. Those without a score have stayed below ``min_score``."""
         runs_of_size = {}
         for item, score in scores.items():
             words = self.words[self.word_bounds[item] : self.word_bounds[item + 1]].view(np.uint64)
@@ -150,6 +204,7 @@ class _Searcher:
             present = np.searchsorted(runs, wanted, "right") > np.searchsorted(runs, wanted)
             repeated = np.convolve(present, np.ones(size)) > 0
             question, answer = (part.mean() if len(part) else None for part in np.split(repeated, [self.asked[item]]))
-            if max(question or 0, repeated.mean()) >= self.settings.min_overlap:
+            is_mostly_repeated = score is not None and max(question or 0, repeated.mean()) >= self.settings.min_overlap
+            if is_mostly_repeated or item in quoted or (self.has_long_answer[item] and answer == 1):
                 overlaps = {"question_overlap": question, "answer_overlap": answer}
-                yield {"item_id": self.item_ids[item], "score": round(score, 9), **overlaps}
+                yield {"item_id": self.item_ids[item], "score": round(score or self._score(text, item), 9), **overlaps}

@@ -90,6 +90,25 @@ def test_leaks_are_found_wherever_they_stand_and_lookalikes_are_not(spark, index
     assert leaks[len(texts) :] == [[(0, 1.0, 1.0)]] * len(placed) + [[]] * len(ODD_TEXTS)
 
 
+def test_long_excerpts_and_long_answers_leak_however_small_a_share_of_the_item_they_are(spark):
+    short, long = made_up_words(59, 1), made_up_words(300, 2)
+    items = [(1, " ".join(short[:40]), " ".join(short[40:])), (2, " ".join(long[:280]), " ".join(long[280:]))]
+    cases = [
+        (short[-35:], [1]),
+        (long[90:190], [2]),
+        ([*long[280:290], "aside", *long[290:]], [2]),
+        ([*long[280:289], "changed", *long[290:]], []),
+        (long[100:112], []),
+        (long[112:124], []),
+        *[(long[start : start + 13], [2]) for start in range(288)],
+    ]
+    docs = documents(spark, enumerate(" ".join(words) for words, _ in cases))
+    found = by_id(find_leaks(docs, spark.createDataFrame(items, ITEMS)), "leaks")
+    assert [[leak["item_id"] for leak in found[row]] for row in sorted(found)] == [leaked for _, leaked in cases]
+    evidence = {"item_id": 2, "score": 1 / 3, "question_overlap": 100 / 280, "answer_overlap": 0}
+    assert found[1] == [pytest.approx(evidence, abs=0.005)]
+
+
 def test_empty_tables_and_repeated_rows(spark):
     docs, items = documents(spark, [(None, "a b c d")] * 2), spark.createDataFrame([(1, "a b", "c d")], ITEMS)
     assert [len(row["leaks"]) for row in rows_of(find_leaks(docs, items))] == [1, 1]
