@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reportlift.config import DEFAULT_INGEST, IngestSettings
 from reportlift.functions.dates import utc_date
-from reportlift.operators.events import announced_reports
+from reportlift.operators.events import announced_reports, distinct_events
 from reportlift.operators.mailbox import is_report_mail
 from reportlift.operators.schedule import distinct_runs, with_latest_run
 from reportlift.schema import REPORT_TABLES
@@ -14,7 +14,7 @@ from reportlift.scratch import materialize
 
 def reconcile_events(events: DataFrame, rows: DataFrame, triggers: DataFrame) -> DataFrame:
     """Set the rows that each run announced against those that it stored, to find lost rows and lost events."""
-    results = announced_reports(events.dropDuplicates(["event_id"]))
+    results = announced_reports(distinct_events(events))
     announced = (
         results.filter(F.col("report_type").isin(*REPORT_TABLES))
         .groupBy("report_type", F.col("published_at").alias("moment"))

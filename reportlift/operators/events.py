@@ -1,13 +1,18 @@
-"""Ready events: the JSON messages ``{results: [...], timestamp}`` that announce what a run has loaded."""
+"""Ready events: the JSON messages ``{results: [...], timestamp}`` that announce what a run has loaded.
+
+The outbox holds each event in numbered pieces, while a subscriber receives it whole. The readers take either form.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reportlift.functions.dates import iso_instant
 from reportlift.functions.tags import split_variant_tag
+from reportlift.operators.skew import join_summary, with_position
 from reportlift.schema import TEST_KEY
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_OPENING = '{"results":['
 
 # The columns that describe a processed report, with their JSON names and types.
 RESULT_FIELDS = {
@@ -23,15 +28,45 @@ RESULT_FIELDS = {
 
 
 def build_events(reports: DataFrame) -> DataFrame:
-    """Build one event per run, however many reports it has, as ``(event_id, published_at, body)``.
+    """Build one event per run, however many reports it has, as ``(event_id, published_at, body, piece, pieces)``.
 
+    Each report gives one row. An event's bodies, joined in order of ``piece`` from 1 to ``pieces``, are its JSON.
     ``reports`` has ``run_time``, the ``RESULT_FIELDS``, and ``received_at`` and ``file_id`` to order them.
     """
-    result = ", ".join(f"{column} AS {name}" for column, (name, _) in RESULT_FIELDS.items())
-    results = F.expr(f"sort_array(collect_list(struct(received_at, file_id, struct({result}) AS result))).result")
-    body = F.to_json(F.struct(results.alias("results"), iso_instant(F.col("run_time")).alias("timestamp")))
-    events = reports.groupBy("run_time").agg(body.alias("body"))
-    return events.selectExpr("xxhash64(body) AS event_id", "run_time AS published_at", "body")
+    result = F.struct(*(F.col(column).alias(name) for column, (name, _) in RESULT_FIELDS.items()))
+    results = reports.select(F.col("run_time").alias("published_at"), "received_at", "file_id", result.alias("result"))
+    rendered = with_position(results, ["received_at", "file_id", "result"], ["published_at"]).selectExpr(
+        "struct(published_at) AS run", "published_at", "position AS piece", "to_json(result) AS json"
+    )
+    runs = rendered.groupBy("run").agg(F.expr("count(*) AS pieces"), F.expr("bit_xor(xxhash64(piece, json)) AS digest"))
+    before = F.when(F.col("piece") == 1, _OPENING).otherwise(",")
+    body = F.concat_ws("", before, "json", F.when(F.col("piece") == F.col("pieces"), _closing()))
+    return join_summary(rendered, runs, ["run"]).select(
+        F.xxhash64("published_at", "digest").alias("event_id"), "published_at", body.alias("body"), "piece", "pieces"
+    )
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Keep each event, or each of its pieces, once however often it arrives."""
+    return events.dropDuplicates(["event_id", "piece"] if _in_pieces(events) else ["event_id"])
+
+
+def _closing() -> Column:
+    timestamp = F.concat(F.lit(',"timestamp":"'), iso_instant(F.col("published_at")), F.lit('"'))
+    return F.concat_ws("", F.lit("]"), timestamp, F.lit("}"))
+
+
+def _in_pieces(events: DataFrame) -> bool:
+    return "piece" in events.columns
+
+
+def _self_contained(events: DataFrame) -> DataFrame:
+    """Give each piece the opening and closing that it lacks, so that it can be parsed without the others."""
+    if not _in_pieces(events):
+        return events
+    opened = F.when(F.col("piece") > 1, F.concat(F.lit(_OPENING), F.expr("substr(body, 2)"))).otherwise(F.col("body"))
+    closing = F.when(F.col("piece") < F.col("pieces"), _closing()).otherwise("")
+    return events.withColumn("body", F.concat(opened, closing)).drop("pieces")
 
 
 def _parsed_body(result_type: str) -> Column:
@@ -62,7 +97,8 @@ def _explode_results(parsed: DataFrame) -> DataFrame:
     exploded = parsed.selectExpr("*", "posexplode_outer(results) AS (position, result)").drop("results")
     exploded = exploded.withColumn("result", _texts(F.col("result")))
     fields = {column: _field(F.col("result"), column) for column in RESULT_FIELDS}
-    return exploded.withColumns({"position": F.expr("nvl(position + 1, 0)"), **fields}).drop("result")
+    first = "nvl(piece, 1)" if _in_pieces(parsed) else "1"
+    return exploded.withColumns({"position": F.expr(f"nvl(position + {first}, 0)"), **fields}).drop("result", "piece")
 
 
 def _texts(result: Column) -> Column:
@@ -77,13 +113,13 @@ def _field(texts: Column, column: str) -> Column:
 
 def announced_reports(events: DataFrame) -> DataFrame:
     """Give one row per result of the events, or of a stream of them, keeping the events' other columns."""
-    return _explode_results(_parse_bodies(events)).filter("position > 0")
+    return _explode_results(_parse_bodies(_self_contained(events))).filter("position > 0")
 
 
 def load_log(events: DataFrame) -> DataFrame:
     """List the reports that received events announce, with one 'unusable' row for every other event."""
     only_objects = F.forall(_parsed_body("struct<filename string>")["results"], lambda result: result.isNotNull())
-    usable = events.dropDuplicates(["event_id"]).withColumn("body", F.when(only_objects, F.col("body")))
+    usable = _self_contained(distinct_events(events)).withColumn("body", F.when(only_objects, F.col("body")))
     return _explode_results(_parse_bodies(usable)).selectExpr(
         "event_id",
         "position",
@@ -96,7 +132,8 @@ def load_log(events: DataFrame) -> DataFrame:
 def named_tests(events: DataFrame) -> DataFrame:
     """List the tests that each event names through its qualified tags, once however often it arrives.
 
-    Repeats within an event are dropped inside its row, so a stream has only event ids to remember.
+    Repeats within a whole event are dropped inside its row, so a stream has only event ids to remember. Pieces may
+    arrive in different batches, so for them it remembers each event's tests.
     """
 
     def tests_of(result: Column) -> Column:
@@ -105,5 +142,6 @@ def named_tests(events: DataFrame) -> DataFrame:
         return F.transform(tags, lambda tag: F.struct(report_type, split_variant_tag(tag)[0].alias("test_key")))
 
     tests = F.array_distinct(F.flatten(F.array_compact(F.transform(F.transform("results", _texts), tests_of))))
-    parsed = _parse_bodies(events.dropDuplicates(["event_id"]))
-    return parsed.select("event_id", "published_at", F.inline(tests)).dropna(subset=list(TEST_KEY))
+    parsed = _parse_bodies(_self_contained(events) if _in_pieces(events) else distinct_events(events))
+    named = parsed.select("event_id", "published_at", F.inline(tests)).dropna(subset=list(TEST_KEY))
+    return named.dropDuplicates(["event_id", *TEST_KEY]) if _in_pieces(events) else named

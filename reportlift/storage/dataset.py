@@ -120,7 +120,7 @@ class Dataset:
         return union_reports({report_type: self.read(spec) for report_type, spec in REPORTS.items()})
 
     def follow_outbox(self) -> DataFrame:
-        """Return the ready events as a stream."""
+        """Return the pieces of the ready events as a stream."""
         reader = self.spark.readStream.schema(ddl(OUTBOX.columns)).options(**ANY_FILE_AGE)
         return reader.parquet(escape_glob(self.table(OUTBOX).path))
 

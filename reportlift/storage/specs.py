@@ -78,7 +78,10 @@ LEDGER = TableSpec(
 HANDLED_TRIGGERS = TableSpec("handled_triggers", {"fired_at": "timestamp"})
 
 # Ready events, for a relay or a stream to pick up.
-OUTBOX = TableSpec("outbox", {"event_id": "bigint", "published_at": "timestamp", "body": "string"})
+OUTBOX = TableSpec(
+    "outbox",
+    {"event_id": "bigint", "published_at": "timestamp", "body": "string", **_typed("bigint", "piece", "pieces")},
+)
 
 _TOTALS = {
     **_typed("bigint", "row_count", "peak_imps"),

@@ -11,7 +11,7 @@ from reportlift.jobs.landing import ingest_folder
 from reportlift.jobs.load import load_records, publish_events, run_summary
 from reportlift.jobs.mailbox import follow_triggers, ingest_mailbox
 from reportlift.operators.cleaning import check_records, tally_tags, with_load_stats
-from reportlift.operators.events import announced_reports
+from reportlift.operators.events import announced_reports, build_events, load_log, named_tests
 from reportlift.operators.experiments import detect_tests
 from reportlift.plans import loading
 from reportlift.plans.common import read_mailbox
@@ -42,7 +42,12 @@ def stored_rows(results):
 
 
 def event_bodies(dataset):
-    return [json.loads(body) for _, body in tuples_of(dataset.read(OUTBOX), "published_at", "body")]
+    events = {}
+    for row in dataset.read(OUTBOX).orderBy("published_at", "event_id", "piece").collect():
+        events.setdefault(row.event_id, []).append(row)
+    for rows in events.values():
+        assert [(row.piece, row.pieces) for row in rows] == [(place + 1, len(rows)) for place in range(len(rows))]
+    return [json.loads("".join(row.body for row in rows)) for rows in events.values()]
 
 
 def test_a_mailbox_run_stores_notes_and_announces_each_thread_once(spark, data_dir, dataset):
@@ -98,7 +103,7 @@ def test_following_triggers_equals_making_their_runs_one_by_one(spark, data_dir,
     assert "fixed-after-lookback" not in expected
     assert_same_rows(dataset.reports(), stored_rows(expected))
     run_times = sorted({(result.entry["run_time"],) for result in expected.values()})
-    assert tuples_of(dataset.read(OUTBOX), "published_at") == run_times
+    assert tuples_of(dataset.read(OUTBOX).filter("piece = 1"), "published_at") == run_times
 
     written = data_files(dataset)
     follow_triggers(dataset, *mail, triggers)
@@ -190,10 +195,30 @@ def test_publishing_again_adds_no_event(dataset, processed):
 def test_a_run_of_any_size_is_one_event_that_reads_back_whole(dataset, processed):
     many = processed.limit(1).withColumn("file_id", F.explode(F.sequence(F.lit(1), F.lit(50_001))))
     publish_events(dataset, many.withColumn("total_rows", F.col("file_id")))
-    assert dataset.read(OUTBOX).count() == 1
+    (event,) = event_bodies(dataset)
+    assert [result["totalRows"] for result in event["results"]] == list(range(1, 50_002))
     assert announced_reports(dataset.read(OUTBOX)).filter("position = total_rows").count() == 50_001
 
 
+def test_no_value_of_an_event_grows_with_its_run(processed):
+    many = processed.limit(1).withColumn("file_id", F.explode(F.sequence(F.lit(1), F.lit(500))))
+    assert build_events(many).agg(F.max(F.length("body"))).first()[0] < 1000
+
+
+@pytest.mark.parametrize("run_time", ["run_time", "timestamp(NULL)"])
+def test_an_event_reads_alike_whole_and_in_pieces(spark, processed, run_time):
+    built = build_events(processed.withColumn("run_time", F.expr(run_time)))
+    pieces = spark.createDataFrame(built.toArrow())
+    body = "".join(text for _, text in tuples_of(pieces, "piece", "body"))
+    whole = pieces.filter("piece = 1").select("event_id", "published_at", F.lit(body).alias("body"))
+    unnumbered = whole.unionByName(pieces.limit(0), allowMissingColumns=True)
+    for read in (load_log, named_tests):
+        expected = rows_of(read(whole))
+        assert expected
+        assert_same_rows(read(pieces.union(pieces)), expected)
+        assert_same_rows(read(unnumbered), expected)
+
+
 def test_hidden_names_and_empty_files_are_loaded_and_all_tables_created(spark, dataset, tmp_path):
     files = dict.fromkeys(["a/media.csv", "_in/media.csv", "a/_media.csv", "a/b/.c/.media.csv"], csv_report("E/t/a"))
     folder = drop_files(tmp_path / "_landing", files | {"media: empty.csv": b""})
