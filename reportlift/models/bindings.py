@@ -15,9 +15,10 @@ from reportlift.functions.text import any_of
 from reportlift.operators.headers import FIELD_TERMS, bind_columns, locate_headers
 from reportlift.operators.records import parse_reports
 from reportlift.schema import FIELDS
-from reportlift.scratch import materialize
+from reportlift.scratch import materialize, materialize_counted
 
 _COLUMN = ["file_id", "position"]
+_FILES_PER_TASK = 20_000
 
 # The share that a field is assumed to have of a trait that it never showed.
 _UNSEEN_SHARE = 1e-4
@@ -38,16 +39,20 @@ def suggest_bindings(lines: DataFrame, min_confidence: float = 0.3) -> DataFrame
     the proposals for the tag and the impressions, without which a file loads nothing. Where a title was taken
     for the header, a proposed column may have a position but no name.
     """
-    headers = materialize(bind_columns(locate_headers(lines)).select("file_id", "names", "positions"))
+    headers, count = materialize_counted(bind_columns(locate_headers(lines)).select("file_id", "names", "positions"))
     traits = materialize(_count_traits(parse_reports(lines).records))
-    pairings = _open_pairings(_rate_columns(traits, headers).join(headers, "file_id"))
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(count / _FILES_PER_TASK))
+    columns = _rate_columns(traits, headers).repartition(tasks, "file_id")
+    # Stored headers repeat so much that Spark would take them for small enough to broadcast, however many they are.
+    headers = headers.repartition(tasks, "file_id").hint("shuffle_hash")
+    pairings = _open_pairings(columns.join(headers, "file_id"))
 
     best = pairings.filter(F.col("confidence") >= min_confidence)
     for rivals in ("position", "field_no"):
         by_merit = Window.partitionBy("file_id", rivals).orderBy(F.desc("fit"), "field_no", "position")
         best = best.withColumn("place", F.row_number().over(by_merit)).filter("place = 1")
 
-    return best.withColumn("field", F.get(F.lit(list(FIELDS)), "field_no")).selectExpr(
+    return best.join(headers, "file_id").withColumn("field", F.get(F.lit(list(FIELDS)), "field_no")).selectExpr(
         "file_id",
         "field",
         "nvl2(positions[field_no], 'wrongly_bound', 'unbound') AS problem",
@@ -101,7 +106,7 @@ def _rate_columns(traits: DataFrame, headers: DataFrame) -> DataFrame:
     bound = headers.select("file_id", F.posexplode("positions").alias("field_no", "position"))
     # A trait counts by the logarithm of its cells in a column, so that no huge file teaches on its own.
     weights = [F.expr(f"sum(if(field_no = {no}, log1p(count), 0)) AS {field}") for no, field in enumerate(FIELDS)]
-    model = materialize(traits.join(bound, _COLUMN).groupBy("trait").agg(*weights))
+    model = materialize(traits.join(bound.hint("merge"), _COLUMN).groupBy("trait").agg(*weights))
     totals = model.agg(*map(F.sum, FIELDS)).first()
 
     cell_count = F.expr("sum(count) FILTER (WHERE is_look)")
@@ -113,34 +118,46 @@ def _rate_columns(traits: DataFrame, headers: DataFrame) -> DataFrame:
     return columns.agg(cell_count.alias("cell_count"), F.array(*fits).alias("fits"))
 
 
+def _with_confidences(columns: DataFrame) -> DataFrame:
+    """Replace each column's ``name`` by its ``confidences``: how probable its name and values make each field."""
+    odds = [
+        F.when(F.col("name").rlike(any_of(*FIELD_TERMS[field])), _NAME_ODDS).otherwise(1)
+        * F.expr(f"exp(least(cell_count, {_MAX_EVIDENCE}) * fits[{no}])")
+        for no, field in enumerate(FIELDS)
+    ]
+    shares = F.expr("aggregate(odds, 0D, (total, one) -> total + one, total -> transform(odds, one -> one / total))")
+    return columns.withColumn("odds", F.array(*odds)).withColumn("confidences", shares).drop("name", "odds")
+
+
 def _open_pairings(columns: DataFrame) -> DataFrame:
-    """Pair the columns with the fields, and keep the pairs in which neither side is credibly bound.
+    """Pair the columns with the fields where neither side is credibly bound.
 
-    A file has only as many columns as one line holds, so its pairs are compared within one task.
+    A file has only as many columns as one line holds, so they are compared within one task. All comparisons share
+    one sort of one row per column, and only the few columns that stay open are then multiplied by the fields.
     """
-    of_file, of_column = Window.partitionBy("file_id"), Window.partitionBy(*_COLUMN)
-    of_field = Window.partitionBy("file_id", "field_no")
+    of_file, field_nos = Window.partitionBy("file_id"), range(len(FIELDS))
     # Every column of the header is real, however sparse. Beyond it, cells make a column only if records usually
     # have them, as they do where a title was taken for the header.
     is_usual = 2 * F.col("cell_count") >= F.max("cell_count").over(of_file)
-    is_real = (F.col("position") < F.size("names")) | is_usual
-    terms = F.get(F.lit([any_of(*FIELD_TERMS[field]) for field in FIELDS]), "field_no")
-    prior = F.when(F.regexp(F.get("names", "position"), terms), _NAME_ODDS).otherwise(1)
-    odds = prior * F.expr(f"exp(least(cell_count, {_MAX_EVIDENCE}) * fit)")
-    pairings = (
-        columns.withColumn("is_real", is_real)
-        .selectExpr("*", "posexplode(fits) AS (field_no, fit)")
-        .withColumn("confidence", odds / F.sum(odds).over(of_column))
-    )
+    is_rival = "is_real AND array_position(positions, position) = 0"
+    rival_fits = [F.expr(f"max(if(is_rival, fits[{no}], NULL))").over(of_file) for no in field_nos]
 
-    rival_fit = F.expr("max(if(is_real AND array_position(positions, position) = 0, fit, NULL))")
-    is_credible = (
-        F.expr("positions[field_no] <=> position")
-        & (F.col("confidence") >= _MIN_BOUND_CONFIDENCE)
-        & (F.expr("nvl(rival_fit - fit, 0)") < math.log(_MAX_RIVAL_ADVANTAGE))
-    )
+    def credible_bit(no: int) -> str:
+        return f"""if(
+            positions[{no}] <=> position AND confidences[{no}] >= {_MIN_BOUND_CONFIDENCE}D
+            AND nvl(rival_fits[{no}] - fits[{no}], 0) < {math.log(_MAX_RIVAL_ADVANTAGE)}D, {1 << no}, 0
+        )"""
+
+    named = columns.selectExpr("*", "get(names, position) AS name", "position < size(names) AS in_header")
     return (
-        pairings.withColumn("rival_fit", rival_fit.over(of_field))
-        .withColumn("is_settled", F.bool_or(is_credible).over(of_field) | F.bool_or(is_credible).over(of_column))
-        .filter("is_real AND NOT is_settled")
+        _with_confidences(named.drop("names"))
+        .withColumn("is_real", F.col("in_header") | is_usual)
+        .withColumn("is_rival", F.expr(is_rival))
+        .withColumn("rival_fits", F.array(*rival_fits))
+        .withColumn("served_fields", F.expr(" + ".join(map(credible_bit, field_nos))))
+        .withColumn("settled_fields", F.bit_or("served_fields").over(of_file))
+        .filter("is_real AND served_fields = 0")
+        .selectExpr("*", "posexplode(fits) AS (field_no, fit)")
+        .filter("getbit(settled_fields, field_no) = 0")
+        .selectExpr(*_COLUMN, "field_no", "fit", "confidences[field_no] AS confidence")
     )
