@@ -8,6 +8,8 @@ from reportlift.schema import FIELDS, LOAD_KEY
 from reportlift.scratch import materialize
 
 _DATED_SLICE = ("report_type", "date", "debug", "site")
+# What a later load replaces. Undated rows restate nothing, so each load's form slices of their own.
+_SLICE = (*_DATED_SLICE, "undated_load")
 
 
 def find_repeated_loads(rows: DataFrame) -> DataFrame:
@@ -41,12 +43,20 @@ def latest_statements(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame
     same load is on both sides, its stored rows win, so merging it again changes nothing.
     """
     rows = stored.withColumn("is_stored", F.lit(1)).unionByName(incoming.withColumn("is_stored", F.lit(0)))
-    versioned = rows.withColumns(
-        {"slice": _slice(), "version": F.expr("2 * unix_micros(ingest_timestamp) + is_stored")}
+    versioned = rows.filter("ingest_timestamp IS NOT NULL").selectExpr(
+        *stored.columns,
+        "if(date IS NULL, ingest_timestamp, NULL) AS undated_load",
+        "2 * unix_micros(ingest_timestamp) + is_stored AS version",
     )
-    latest = materialize(versioned.groupBy("slice").agg(F.max("version").alias("version")))
-    survivors = versioned.join(latest, ["slice", "version"], "left_semi").select(*stored.columns)
-    changed = latest.filter("version % 2 = 0").select("slice.report_type", "slice.date").distinct()
+    versions = [F.expr("max(version) AS latest"), F.expr("min(version) < max(version) AS is_restated")]
+    slices = materialize(versioned.groupBy(*_SLICE).agg(*versions))
+
+    # The key stays in plain columns, so that no second copy of it is shuffled with each row. Only slices with
+    # several loads take part; they grow with the history, so they are never broadcast.
+    restated = slices.filter("is_restated").hint("merge").alias("restated")
+    is_superseded = " AND ".join(["version < latest", *[f"stated.{key} <=> restated.{key}" for key in _SLICE]])
+    survivors = versioned.alias("stated").join(restated, F.expr(is_superseded), "left_anti").select(*stored.columns)
+    changed = slices.filter("latest % 2 = 0").select("report_type", "date").distinct()
     return survivors, changed
 
 
@@ -54,9 +64,3 @@ def latest_totals(rows: DataFrame, **totals: Column) -> DataFrame:
     """Total each day, tag and site over its latest load alone, which discards restated and repeated loads."""
     loads = rows.groupBy(*_DATED_SLICE, "ingest_timestamp").agg(*[total.alias(name) for name, total in totals.items()])
     return loads.groupBy(*_DATED_SLICE).agg(*[F.max_by(name, "ingest_timestamp").alias(name) for name in totals])
-
-
-def _slice() -> Column:
-    """What a later load replaces. Undated rows restate nothing, so each load's form slices of their own."""
-    undated_load = F.expr("if(date IS NULL, ingest_timestamp, NULL) AS undated_load")
-    return F.struct(*_DATED_SLICE, undated_load)
