@@ -19,7 +19,7 @@ from reportlift.operators.mailbox import (
     unpack_candidates,
 )
 from reportlift.operators.schedule import scheduled_attempts
-from reportlift.operators.skew import broadcast_if_few
+from reportlift.operators.skew import broadcast_if_few, broadcast_or_shuffle, shuffled
 from reportlift.scratch import materialize_counted
 from reportlift.storage.dataset import Dataset
 from reportlift.storage.journal import Write
@@ -49,9 +49,9 @@ def ingest_mailbox(
         threads, count = materialize_counted(threads)
         if not count:
             return
-        candidates = contenders(report_candidates(messages.join(threads, "thread_id", "left_semi")))
-        reports, chunks = unpack_candidates(candidates, payloads)
-        sources = threads.join(first_report_per_thread(reports), "thread_id", "left")
+        open_mail = messages.join(broadcast_or_shuffle(threads, count), "thread_id", "left_semi")
+        reports, chunks = unpack_candidates(contenders(report_candidates(open_mail)), payloads)
+        sources = threads.join(shuffled(first_report_per_thread(reports)), "thread_id", "left")
         sources = sources.withColumn("run_time", instant(run_time))
         store_sources(dataset, *_read_chosen(sources, chunks, settings), settings)
 

@@ -9,7 +9,7 @@ from reportlift.config import DEFAULT_INGEST, IngestSettings
 from reportlift.functions.dates import instant, lookback_cutoff
 from reportlift.functions.reports import classify_report, is_report_format
 from reportlift.functions.text import decode_base64, has_extension, is_filled
-from reportlift.operators.skew import MAX_BROADCAST_KEYS, broadcast_if_few, join_summary
+from reportlift.operators.skew import MAX_BROADCAST_KEYS, broadcast_or_shuffle, join_summary, shuffled
 from reportlift.scratch import materialize, materialize_counted
 from reportlift.sources.archives import archive_status, unpack_files
 
@@ -116,7 +116,7 @@ def contenders(candidates: DataFrame) -> DataFrame:
     """Drop the candidates after their thread's first plain CSV. It is never passed over, so they are never chosen."""
     place = F.struct("message_pos", "entry_pos")
     first_csv = candidates.filter(~_is_archive()).groupBy("thread_id").agg(F.min(place).alias("first_csv"))
-    narrowed = join_summary(candidates, first_csv, ["thread_id"], "left")
+    narrowed = join_summary(candidates, shuffled(first_csv), ["thread_id"], "left")
     return narrowed.filter(F.col("first_csv").isNull() | (place <= F.col("first_csv"))).drop("first_csv")
 
 
@@ -150,7 +150,8 @@ def unpack_candidates(candidates: DataFrame, payloads: DataFrame) -> tuple[DataF
     chunks = materialize(unpacked.select("file_id.*", *unpacked.columns[1:]))
     files = chunks.filter("line_no <= 0").groupBy(*_ENTRY_KEY)
     files = files.agg(F.min("file_id").alias("file_id"), F.min("status").alias("status"))
-    return candidates.join(files, _ENTRY_KEY, "left").filter("NOT status <=> 'no_csv'").drop("status"), chunks
+    reports = candidates.join(shuffled(files), _ENTRY_KEY, "left").filter("NOT status <=> 'no_csv'")
+    return reports.drop("status"), chunks
 
 
 def report_entry(reports: DataFrame) -> Column:
@@ -198,5 +199,5 @@ def _fetch(candidates: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataF
     Unless there are very many candidates, their names go to the payloads, which are decoded where they are read.
     """
     candidates, count = materialize_counted(candidates)
-    wanted = broadcast_if_few(candidates.select(*_PAYLOAD_KEY, "entry_pos", "filename"), count, MAX_BROADCAST_KEYS)
+    wanted = broadcast_or_shuffle(candidates.select(*_PAYLOAD_KEY, "entry_pos", "filename"), count, MAX_BROADCAST_KEYS)
     return candidates, payloads.join(wanted, _PAYLOAD_KEY).withColumn("content", decode_base64(F.col("data")))
