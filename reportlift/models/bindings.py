@@ -9,7 +9,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reportlift.functions.cells import unquote
 from reportlift.functions.numbers import parse_number
 from reportlift.functions.text import any_of
 from reportlift.operators.headers import FIELD_TERMS, bind_columns, locate_headers
@@ -81,15 +80,15 @@ def _count_traits(records: DataFrame) -> DataFrame:
     """
 
     def value_of(field: str) -> Column:
-        return parse_number(unquote(F.expr(f"get(quoted_cells, positions[{FIELDS.index(field)}])")))
+        return parse_number(F.expr(f"get(cells, positions[{FIELDS.index(field)}])"))
 
     per_thousand = F.try_divide(F.lit(1000), value_of("imps"))
     priced = records.withColumns({"scale": per_thousand, "revenue": F.nullif(value_of("revenue"), F.lit(0))})
-    cells = priced.select("file_id", "scale", "revenue", F.posexplode("quoted_cells").alias("position", "cell"))
+    cells = priced.select("file_id", "scale", "revenue", F.posexplode("cells").alias("position", "cell"))
 
     cell = F.col("cell")
     number = F.when(cell.rlike(r"\A[-$]*+[0-9][0-9,.\h]*+[$%]?\z"), parse_number(cell))
-    values = cells.withColumn("cell", unquote(cell)).filter(cell != "").withColumn("number", number)
+    values = cells.filter(cell != "").withColumn("number", number)
     # Revenue and CPM are both given to the cent.
     is_implied = "if(abs(number - revenue * scale) <= 0.006 * (1 + scale), '=implied', '=not implied')"
     counts = values.groupBy(
