test_date_gaps: shuffle a row per week instead of per day

Symptom: Finding date gaps shuffled nearly twice as many bytes as the report tables hold.
Evidence: Eight shuffles each carried the test's text key once per day; on 0.04 GB they wrote and read 76 MB, and the first alone moved 406,880 rows.
Fix: Total each variant by week with a flag per weekday, number and join the test's days at that grain, and unfold the days only after the last shuffle, into one sort whose task count follows the number of weeks.
Effect: at 1 GB of input CPU 417 -> 292 s, shuffle 0.81 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.15 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 151 -> 117 MB; at 6 GB of input CPU 1000 -> 722 s, shuffle 4.87 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 0.91 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 604 -> 235 MB; with hot keys, at 1 GB of input CPU 330 -> 286 s, shuffle 0.79 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.16 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 151 -> 117 MB.

@@ -1,5 +1,8 @@
 """Audits of the data itself: what arrives late, is missing, contradicts itself or is dropped on the way in."""
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +10,14 @@ from reportlift.config import DEFAULT_INGEST, MIN_IMPS, IngestSettings
 from reportlift.functions.dates import utc_date
 from reportlift.operators.cleaning import check_records
 from reportlift.operators.skew import join_summary
-from reportlift.operators.variants import qualified, variant_totals
+from reportlift.operators.variants import MEASURES, Measure, merge_totals, qualified, variant_totals
 from reportlift.schema import METRICS, TEST_KEY, VARIANT_KEY
 from reportlift.scratch import materialize
 
+# For each day of a week, 1 if it has rows and 0 if not. Undated rows fill the first day of a null week.
+_WEEKDAYS = {f"day_{number}": Measure(f"max(int(nvl(weekday(date), 0) = {number}))", "max") for number in range(7)}
+_WEEKS_PER_TASK = 50_000
+
 
 def late_row_profile(rows: DataFrame) -> DataFrame:
     """Count rows by the days between their report date and their load, with the share arrived by then."""
@@ -31,14 +38,11 @@ def date_gaps(rows: DataFrame, min_imps: int = MIN_IMPS) -> DataFrame:
     ``one_sided_days`` counts those on which another variant of the test has rows: a sign of a paused arm
     rather than of a lost report.
     """
-    days = materialize(variant_totals(rows, ["date"]).select(*VARIANT_KEY, "date", "peak_imps"))
-    test_days = days.select(*TEST_KEY, "date").distinct()
-    numbered = test_days.withColumn("day_no", F.row_number().over(Window.partitionBy(*TEST_KEY).orderBy("date")))
-
-    of_variant = Window.partitionBy(*VARIANT_KEY)
-    steps = join_summary(days, numbered, (*TEST_KEY, "date"), "left").withColumns(
+    in_order = Window.partitionBy(*VARIANT_KEY).orderBy("date")
+    of_variant = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    steps = _variant_days(rows).withColumns(
         {
-            "before": F.lag(F.struct("date", "day_no")).over(of_variant.orderBy("date")),
+            "before": F.lag(F.struct("date", "day_no")).over(in_order),
             "peak_imps": F.max("peak_imps").over(of_variant),
         }
     )
@@ -52,6 +56,29 @@ def date_gaps(rows: DataFrame, min_imps: int = MIN_IMPS) -> DataFrame:
     )
 
 
+def _variant_days(rows: DataFrame) -> DataFrame:
+    """List each variant's days, with the week's ``peak_imps`` and a ``day_no`` that counts the days of the test.
+
+    The days of a week share one row through all shuffles, the last of which brings each variant together.
+    """
+    in_weeks = rows.withColumn("week", F.expr("date - weekday(date)"))
+    weeks = materialize(variant_totals(in_weeks, ["week"], {"peak_imps": MEASURES["peak_imps"], **_WEEKDAYS}))
+
+    days_so_far = list(accumulate(map(F.col, _WEEKDAYS)))
+    running = F.sum(days_so_far[-1]).over(Window.partitionBy(*TEST_KEY).orderBy("week")).cast("int")
+    test_weeks = merge_totals(weeks, (*TEST_KEY, "week"), _WEEKDAYS).select(
+        *TEST_KEY, "week", (running - days_so_far[-1]).alias("earlier_days"), F.array(*days_so_far).alias("days_so_far")
+    )
+
+    # Spark would size the tasks by the shuffled weeks, but it is their days that have to be sorted.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(weeks.count() / _WEEKS_PER_TASK))
+    numbered = join_summary(weeks, test_weeks, (*TEST_KEY, "week"), "left").repartition(tasks, *VARIANT_KEY)
+    days = numbered.select("*", F.posexplode(F.array(*_WEEKDAYS)).alias("weekday", "has_rows")).filter("has_rows = 1")
+    return days.selectExpr(
+        *VARIANT_KEY, "peak_imps", "week + weekday AS date", "earlier_days + days_so_far[weekday] AS day_no"
+    )
+
+
 def metric_consistency(rows: DataFrame) -> DataFrame:
     """Count per site the rows whose rates, which are copied from the files, are absent or do not add up."""
 
